@@ -1,15 +1,13 @@
 """Text to dates, times and numbers.
 
-Outer spaces are ignored and anything else that is malformed becomes null. Spark's casts accept
-more than the exports may contain (``1.5d``, ``18:30``), so a pattern checks the shape and the
-cast checks the ranges. Nothing here depends on the session's time zone or ANSI mode.
+Outer spaces are ignored and anything else that is malformed becomes null. Spark's casts do the
+parsing, and each function first rules out what a cast would wrongly accept, such as ``1.5d`` or
+``18:30``. Nothing here depends on the session's time zone or ANSI mode.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST_DATE = r"^ *\d\d?/\d\d?/(?!0000)\d{4} *\z"
-_CLOCK_TIME = r"^ *(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d *\z"
 _ISO_DATE = r"^ *(?!0000)\d{4}-\d\d-\d\d *\z"
 _NOT_PART_OF_A_DECIMAL = r"[^ 0-9.eE+-]"
 
@@ -32,17 +30,19 @@ def parse_timestamp(date: Column, time: Column, strict: bool = False) -> Column:
 
     A pair that names no real moment gives null, or fails the query if ``strict``.
     """
-    bare_date = F.trim(date)
-    iso_date = F.concat_ws(
-        "-",
-        F.substring_index(bare_date, "/", -1),
-        F.substring_index(F.substring_index(bare_date, "/", 2), "/", -1),
-        F.substring_index(bare_date, "/", 1),
-    )
-    parsed = F.when(
-        date.rlike(_DAY_FIRST_DATE) & time.rlike(_CLOCK_TIME),
-        F.concat(iso_date, F.lit(" "), F.trim(time)).try_cast("timestamp_ntz"),
+    date, time = F.trim(date), F.trim(time)
+    day_and_month = F.substring_index(date, "/", 2)
+    day, month = F.substring_index(date, "/", 1), F.substring_index(day_and_month, "/", -1)
+    year = F.substring_index(date, "/", -1)
+    # This runs for every reading, and patterns would double its cost. The cast checks digits and
+    # ranges, the added fraction makes it insist on seconds, and that leaves only widths to check.
+    well_formed = (
+        (F.octet_length(date) - F.octet_length(day_and_month) == len("/yyyy"))
+        & (F.octet_length(time) - F.instr(time, ":") == len("mm:ss"))
+        & ~date.endswith("/0000")
     )
+    iso = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), time, F.lit(".0"))
+    parsed = F.when(well_formed, iso.try_cast("timestamp_ntz"))
     return _or_fail(parsed, "d/M/yyyy H:mm:ss time", date, time) if strict else parsed
 
 

@@ -62,7 +62,7 @@ class AnomalyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AnomalyModel:
-        trees, properties = load_model(spark, path, "anomaly", ["tree_id", "nodes", "score_limit"])
+        trees, properties = load_model(spark, path, "anomaly", ["tree_id", "nodes.leaf_size", "score_limit"])
         return cls(trees, trees["score_limit"][0].as_py(), properties.get("sample_size", SAMPLE_SIZE))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -126,7 +126,8 @@ def score_per_meter(forests: DataFrame, rows: DataFrame, row_id: str, rows_per_s
         return scored.append_column("score_limit", pa.repeat(forest["score_limit"][0], part.num_rows))
 
     schema = rows.withColumns({name: F.lit(None).cast("double") for name in ("score", "score_limit")}).schema
-    return sliced.groupBy("meter_id", "_slice").cogroup(copies.groupBy("meter_id", "_slice")).applyInArrow(score, schema)
+    together = sliced.groupBy("meter_id", "_slice").cogroup(copies.groupBy("meter_id", "_slice"))
+    return together.applyInArrow(score, schema)
 
 
 def label_per_meter(forests: DataFrame, readings: DataFrame) -> DataFrame:

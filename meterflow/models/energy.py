@@ -27,6 +27,7 @@ NODE = pa.struct(
     }
 )
 TREES = pa.schema({"tree_id": pa.int64(), "nodes": pa.list_(NODE)})
+_SAVED_FIELDS = ["tree_id", "nodes.split_feature", "nodes.leaf_kwh"]
 
 
 class EnergyModel:
@@ -43,7 +44,7 @@ class EnergyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EnergyModel:
-        trees, properties = load_model(spark, path, "energy", TREES.names)
+        trees, properties = load_model(spark, path, "energy", _SAVED_FIELDS)
         return cls(trees, properties.get("features", WEATHER_FEATURES))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -111,6 +112,7 @@ class EnergyModel:
 
 
 def _stop_early(curve: DataFrame, patience: int) -> DataFrame:
+    """Cut off a curve, which has only one row per tree, after ``patience`` rounds without a new best."""
     so_far = Window.orderBy("round_no")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     best = F.min_by("round_no", F.struct("test_rmse", "round_no"))
@@ -125,10 +127,11 @@ def _stop_early(curve: DataFrame, patience: int) -> DataFrame:
 
 def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     """The features that the model saved at ``path`` splits on, ranked by their number of ``splits``."""
-    trees, _ = saved_rows(spark, path, "energy", TREES.names)
+    trees, _ = saved_rows(spark, path, "energy", _SAVED_FIELDS)
     inner_nodes = trees.select(F.explode("nodes.split_feature").alias("feature")).dropna()
     splits = inner_nodes.groupBy("feature").agg(F.count("*").alias("splits"))
-    return splits.withColumn("importance_rank", F.row_number().over(Window.orderBy(F.desc("splits"), "feature")))
+    among_the_few_features = Window.orderBy(F.desc("splits"), "feature")
+    return splits.withColumn("importance_rank", F.row_number().over(among_the_few_features))
 
 
 def feature_matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:

@@ -16,10 +16,10 @@ from meterflow.models.saved import load_model, save_model
 from meterflow.operators.lookback import BLOCK_ROWS, LOOK_BACK, unpack_forecasts
 from meterflow.operators.skew import ROWS_PER_SALT, salted_join
 
-GATES = ("input", "cell", "output")
+GATES = ("input", "output", "cell")
 _UNIT_COLUMNS = [f"{gate}_{part}" for gate in GATES for part in ("weights", "bias")]
 # Histories are scored this many at a time, so that the activations stay in the processor's cache.
-_SCORING_BATCH = 256
+_SCORING_BATCH = 128
 
 
 class PowerModel:
@@ -55,38 +55,38 @@ class PowerModel:
         units |= {"dense_weight": self.dense.tolist(), "dense_bias": self.dense_bias.tolist() * self.units}
         save_model(spark, path, pa.table(units), {})
 
-    def activations(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``GATES`` (gates x units x samples) and the squashed cell state (units x samples)."""
-        inputs = np.ones((len(histories), LOOK_BACK + 1), self.weights.dtype)
-        inputs[:, :-1] = histories
-        gates = (self.gates.reshape(-1, LOOK_BACK + 1) @ inputs.T).reshape(len(GATES), self.units, -1)
+    def activations(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``GATES`` (gates x units x samples) and the squashed cell state (units x samples).
+
+        Each row of ``inputs`` is a scaled history followed by a 1.
+        """
+        gates = (self.gates.reshape(-1, LOOK_BACK + 1) @ inputs.T.copy()).reshape(len(GATES), self.units, -1)
         # sigmoid(x) = (1 + tanh(x / 2)) / 2, which cannot overflow.
-        sigmoids = gates[::2]
+        sigmoids = gates[:2]
         sigmoids *= 0.5
         np.tanh(gates, out=gates)
         sigmoids += 1
         sigmoids *= 0.5
-        return gates, np.tanh(gates[0] * gates[1])
-
-    def predict(self, histories: np.ndarray) -> np.ndarray:
-        """The next scaled value after each scaled history (samples x 30)."""
-        gates, state = self.activations(histories)
-        return self.dense @ (gates[2] * state) + self.dense_bias
+        return gates, np.tanh(gates[0] * gates[2])
 
-    def predict_from(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """``predict`` for the histories that begin at ``starts`` in ``values``."""
+    def predict(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The next value after each history that begins at one of ``starts`` in the scaled ``values``."""
+        windows = sliding_window_view(np.pad(values.astype(self.weights.dtype), (0, LOOK_BACK + 1)), LOOK_BACK + 1)
         predicted = np.empty(len(starts))
         for first in range(0, len(starts), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
-            predicted[batch] = self.predict(sliding_window_view(values, LOOK_BACK)[starts[batch]])
-        return predicted
+            inputs = windows[starts[batch]]
+            inputs[:, -1] = 1
+            gates, state = self.activations(inputs)
+            predicted[batch] = self.dense @ (gates[1] * state)
+        return predicted + self.dense_bias
 
     def transform(self, windows: DataFrame) -> DataFrame:
         """Add the scaled ``prediction`` to rows with a full scaled ``history``."""
 
         def predict(histories: pa.Array) -> pa.Array:
             values = histories.flatten().to_numpy()
-            return pa.array(self.predict_from(values, np.arange(0, len(values), LOOK_BACK)))
+            return pa.array(self.predict(values, np.arange(0, len(values), LOOK_BACK)))
 
         return windows.withColumn("prediction", F.arrow_udf(predict, "double")("history"))
 
@@ -101,7 +101,7 @@ class PowerModel:
     def forecast_lists(self, scaled: pa.Array) -> pa.Array:
         """For each list of scaled values, the predictions of those that have a full history."""
         values, starts, samples = block_samples(scaled)
-        predicted = pa.array(self.predict_from(values, starts), from_pandas=True)
+        predicted = pa.array(self.predict(values, starts), from_pandas=True)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(samples)), predicted)
 
 

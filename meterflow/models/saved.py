@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.errors import InvalidModelError, MissingModelError
@@ -18,27 +19,29 @@ def save_model(spark: SparkSession, path: str, members: pa.Table, properties: Ma
     StoredTable(spark, path).replace(spark.createDataFrame(members).coalesce(1), properties=properties)
 
 
-def saved_rows(spark: SparkSession, path: str, name: str, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Any]]:
-    """The rows and the properties of the model at ``path``.
+def saved_rows(spark: SparkSession, path: str, name: str, fields: Sequence[str]) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows and the properties of the model at ``path``, which must have these (nested) ``fields``.
 
-    The path is a folder written by ``save_model``, or a plain table whose name ends in ``.parquet``.
+    The path is a folder written by ``save_model``, or a plain Parquet table.
     """
     stored = StoredTable(spark, path)
     if stored.exists():
         rows, properties = stored.read(), stored.properties()
-    elif str(path).endswith(".parquet") and stored.location.exists():
+    elif stored.location.holds_parquet():
         rows, properties = spark.read.parquet(str(path)), {}
     else:
         raise MissingModelError(f"The {name} model was not found at {path}. Train and save it first.")
-    if not set(columns) <= set(rows.columns):
-        raise InvalidModelError(f"{path} does not hold the {name} model: it needs the columns {', '.join(columns)}.")
-    return rows.select(*columns), properties
+    try:
+        rows.select(*fields)
+    except AnalysisException as error:
+        raise InvalidModelError(f"{path} does not hold the {name} model, which has {', '.join(fields)}.") from error
+    return rows, properties
 
 
-def load_model(spark: SparkSession, path: str, name: str, columns: Sequence[str]) -> tuple[pa.Table, dict[str, Any]]:
-    """``saved_rows`` in memory, ordered by the first of ``columns``."""
-    rows, properties = saved_rows(spark, path, name, columns)
-    members = rows.orderBy(columns[0]).limit(MAX_MEMBERS + 1).toArrow()
+def load_model(spark: SparkSession, path: str, name: str, fields: Sequence[str]) -> tuple[pa.Table, dict[str, Any]]:
+    """``saved_rows`` in memory, ordered by the first of ``fields``."""
+    rows, properties = saved_rows(spark, path, name, fields)
+    members = rows.orderBy(fields[0]).limit(MAX_MEMBERS + 1).toArrow()
     if not 0 < members.num_rows <= MAX_MEMBERS:
         raise InvalidModelError(f"The {name} model at {path} must have 1 to {MAX_MEMBERS} rows.")
     return members, properties

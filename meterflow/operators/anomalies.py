@@ -17,7 +17,8 @@ CONTAMINATION = 0.01
 
 def label_anomalies(rows: DataFrame, is_anomaly: Column) -> DataFrame:
     """Add the verdict as ``anomaly`` (1 or -1) and as ``is_anomaly``."""
-    return rows.withColumns({"anomaly": F.when(is_anomaly, ANOMALY).when(~is_anomaly, NORMAL), "is_anomaly": is_anomaly})
+    label = F.when(is_anomaly, ANOMALY).when(~is_anomaly, NORMAL)
+    return rows.withColumns({"anomaly": label, "is_anomaly": is_anomaly})
 
 
 def filter_anomalies(labelled: DataFrame) -> DataFrame:
@@ -55,7 +56,10 @@ def nearest_rank_limits(counts: DataFrame, by: Sequence[str], contamination: flo
     ascending = Window.partitionBy(*by).orderBy("score")
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = counts.select(
-        *by, "score", F.sum("readings").over(ascending).alias("rank"), F.sum("readings").over(whole_group).alias("total")
+        *by,
+        "score",
+        F.sum("readings").over(ascending).alias("rank"),
+        F.sum("readings").over(whole_group).alias("total"),
     )
     return (
         ranked.where(F.col("rank") >= (1 - contamination) * F.col("total"))

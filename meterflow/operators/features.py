@@ -103,20 +103,21 @@ def training_serving_skew(joined: DataFrame, tolerance_kwh: float = 1e-6) -> Dat
     return pairs.groupBy("meter_id").agg(F.array(*counts).alias("counts")).select("meter_id", F.inline("counts"))
 
 
+def unique_requests(requests: DataFrame) -> DataFrame:
+    """Each caller's request once. Rain and wind that the caller did not supply count as 0."""
+    defaults = {name: F.coalesce(name, F.lit(0.0)) for name in OPTIONAL_MEASURES if name in requests.columns}
+    return requests.dropDuplicates(["request_id"]).withColumns(defaults)
+
+
 def assemble_features(rows: DataFrame, features: Sequence[str] = tuple(WEATHER_FEATURES)) -> DataFrame:
     """Add ``features``, the values in the given order, and ``missing``, the names of unusable ones.
 
-    Null or absent rain and wind count as 0. Any other absent column is an error, and ``features``
+    An absent rain or wind column counts as 0, and any other absent column is an error. ``features``
     is null in rows where a value is null, NaN or infinite.
     """
-    require_columns(rows, [name for name in features if name not in OPTIONAL_MEASURES], "The feature table")
-    present = {name.lower() for name in rows.columns}
-
-    def value(name: str) -> Column:
-        supplied = (F.col(name) if name.lower() in present else F.lit(None)).cast("double")
-        return F.coalesce(supplied, F.lit(0.0)) if name in OPTIONAL_MEASURES else supplied
-
-    values = {name: value(name) for name in features}
+    absent = [name for name in OPTIONAL_MEASURES if name not in rows.columns]
+    require_columns(rows, [name for name in features if name not in absent], "The feature table")
+    values = {name: F.lit(0.0) if name in absent else F.col(name).cast("double") for name in features}
     missing = F.concat_ws(",", *(F.when(finite(column).isNull(), name) for name, column in values.items()))
     return rows.withColumn("missing", missing).withColumn(
         "features", F.when(F.col("missing") == "", F.array(*values.values()))

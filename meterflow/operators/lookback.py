@@ -66,17 +66,22 @@ def history_blocks(
     )
 
 
+def _entries(blocks: DataFrame, field: str) -> DataFrame:
+    """A row per entry: its ``index``, the entry as ``row``, and ``field`` of all but the last as ``leading``."""
+    # Catalyst would move a bare ``rows.field`` above the explode, and so copy the array for every entry.
+    leading = F.slice(F.col("rows")[field], 1, F.size("rows") - 1)
+    return blocks.withColumn("leading", leading).select("*", F.posexplode("rows").alias("index", "row"))
+
+
 def lookback_windows(series: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
     """For each ``split_series`` row with a full history: scaled ``history``, oldest first, and ``target``."""
-    entries = history_blocks(series, look_back=look_back).select(
-        "meter_id", "split", F.col("rows.scaled").alias("values"), F.posexplode("rows").alias("index", "row")
-    )
+    entries = _entries(history_blocks(series, look_back=look_back), "scaled")
     return entries.where(F.col("index") >= look_back).select(
         "row.reading_id",
         "meter_id",
         "row.ts",
         "split",
-        F.slice("values", F.col("index") - look_back + 1, look_back).alias("history"),
+        F.slice("leading", F.col("index") - look_back + 1, look_back).alias("history"),
         F.col("row.scaled").alias("target"),
     )
 
@@ -89,13 +94,13 @@ def unpack_forecasts(blocks: DataFrame) -> DataFrame:
     """
     kept = [name for name in blocks.columns if name not in ("rows", "forecasts", "block", *BOUNDS)]
     index = F.col("index")
-    entries = blocks.withColumn("powers", F.col("rows.power_kw")).select("*", F.posexplode("rows").alias("index", "row"))
     return (
-        entries.where((index >= LOOK_BACK) | (F.col("block") == 0))
+        _entries(blocks, "power_kw")
+        .where((index >= LOOK_BACK) | (F.col("block") == 0))
         .select(
             *kept,
             "row.*",
-            F.get("powers", index - 1).alias("previous_kw"),
+            F.get("leading", index - 1).alias("previous_kw"),
             unscaled(F.get("forecasts", index - LOOK_BACK)).alias("predicted_kw"),
         )
         .withColumnRenamed("power_kw", "actual_kw")
@@ -150,7 +155,8 @@ def warm_start(readings: DataFrame, starts: DataFrame) -> DataFrame:
     """Per row of ``starts``: its warm-up ``readings``, their ``history``, and whether that is full."""
     keys = ["meter_id", "start_ts"]
     warm_up = materialize(warm_up_readings(readings, starts))
-    found = warm_up.groupBy(keys).agg(F.count("*").alias("readings")).join(last_values(warm_up, keys, SERIES_ORDER), keys)
+    counts = warm_up.groupBy(keys).agg(F.count("*").alias("readings"))
+    found = counts.join(last_values(warm_up, keys, SERIES_ORDER), keys)
     history = F.coalesce("history", F.array().cast("array<double>"))
     return starts.join(found, keys, "left").withColumns(
         {"readings": F.coalesce("readings", F.lit(0)), "history": history, "ready": F.size(history) == LOOK_BACK}

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from meterflow.sources.scratch import materialize
 
 CHUNK, ROW = "_chunk", "_row"
+# A chunk ends with its partition, or after 2 ** 18 rows.
+_CHUNK_BITS = 18
 
 
 def sort_into_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -23,7 +25,8 @@ def sort_into_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     so the result is stored: all its readers, and every retry, must see the same chunks.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return materialize(ordered.withColumns({CHUNK: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}))
+    counted = ordered.withColumn(ROW, F.monotonically_increasing_id())
+    return materialize(counted).withColumn(CHUNK, F.shiftright(ROW, _CHUNK_BITS))
 
 
 def number_rows(chunked: DataFrame, keys: Sequence[str], lookup: DataFrame | None = None) -> DataFrame:
@@ -40,10 +43,8 @@ def number_rows(chunked: DataFrame, keys: Sequence[str], lookup: DataFrame | Non
         (rows_before - F.col("_first")).alias("_shift"),
         F.sum("_rows").over(whole_series).alias("series_rows"),
     )
-    if lookup is not None:
-        offsets = offsets.join(lookup, list(keys), "left")
-    numbered = chunked.join(offsets, [*keys, CHUNK]).withColumn("position", F.col(ROW) + F.col("_shift"))
-    return numbered.drop("_shift")
+    shifted = _join_back(chunked, offsets, keys, lookup)
+    return shifted.withColumn("position", F.col(ROW) + F.col("_shift")).drop("_shift")
 
 
 def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -51,20 +52,25 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return number_rows(sort_into_chunks(rows, keys, order), keys).drop(CHUNK, ROW)
 
 
-def with_earlier_max(chunked: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """Add, under each name, the greatest value among the series' earlier rows; null if there is none."""
-    chunks = chunked.groupBy(*keys, CHUNK).agg(*(F.max(value).alias(name) for name, value in values.items()))
-    inherited = chunks.select(*keys, CHUNK, *(F.max(name).over(_before(keys, CHUNK)).alias(name) for name in values))
-    within_chunk = _before([*keys, CHUNK], ROW)
-    return chunked.join(inherited, [*keys, CHUNK]).withColumns(
-        {name: F.greatest(F.col(name), F.max(value).over(within_chunk)) for name, value in values.items()}
-    )
+def with_earlier_max(
+    chunked: DataFrame, keys: Sequence[str], value: str, name: str, lookup: DataFrame | None = None
+) -> DataFrame:
+    """Add as ``name`` the greatest ``value`` among the series' earlier rows; null if there is none.
 
+    ``lookup`` is as in ``number_rows``.
+    """
+    chunks = chunked.groupBy(*keys, CHUNK).agg(F.max(value).alias(name))
+    inherited = chunks.withColumn(name, F.max(name).over(_before(keys, CHUNK)))
+    within_chunk = F.max(value).over(_before([*keys, CHUNK], ROW))
+    return _join_back(chunked, inherited, keys, lookup).withColumn(name, F.greatest(F.col(name), within_chunk))
 
-def join_by_chunk(chunked: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per series, without bringing the series' chunks together."""
-    per_chunk = chunked.select(*keys, CHUNK).distinct().join(lookup, list(keys))
-    return chunked.join(per_chunk, [*keys, CHUNK], "left")
+
+def _join_back(chunked: DataFrame, per_chunk: DataFrame, keys: Sequence[str], lookup: DataFrame | None) -> DataFrame:
+    if lookup is not None:
+        per_chunk = per_chunk.join(lookup, list(keys), "left")
+    # Stored, the summaries have a known size. Spark broadcasts them if that is small, which spares
+    # the rows a shuffle, and otherwise joins on keys that no more than one chunk shares.
+    return chunked.join(materialize(per_chunk), [*keys, CHUNK])
 
 
 def _before(keys: Sequence[str], order: str) -> WindowSpec:

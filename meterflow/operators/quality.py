@@ -1,8 +1,4 @@
-"""How complete and clean each meter's data is.
-
-Both operators first reduce each meter and day to its set of distinct times. Times are whole
-seconds, so such a set holds at most 86,400 values, however often readings are repeated.
-"""
+"""How complete and clean each meter's data is."""
 
 from datetime import timedelta
 
@@ -15,30 +11,39 @@ from meterflow.functions.dates import duration, seconds_between
 def series_profile(parsed: DataFrame, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
     """Per meter, the size and time span of ``parse_readings`` rows and how many are flawed."""
     valid_ts = F.when(F.col("power_kw").isNotNull(), F.col("ts"))
-    days = (
+    day = valid_ts.cast("date").alias("day")
+    # Times that differ only in their minute share one 60-bit mask, so distinct times are counted
+    # without shuffling every reading.
+    hours = (
         parsed.where(F.col("meter_id").isNotNull())
-        .groupBy("meter_id", valid_ts.cast("date").alias("day"))
+        .groupBy("meter_id", day, F.hour(valid_ts), F.second(valid_ts))
         .agg(
             F.count("*").alias("raw_rows"),
             F.count_if(F.col("ts").isNull()).alias("bad_times"),
             F.count_if(F.col("power_kw").isNull()).alias("bad_powers"),
             F.count(valid_ts).alias("valid_rows"),
-            F.collect_set(valid_ts).alias("times"),
+            F.min(valid_ts).alias("first_ts"),
+            F.max(valid_ts).alias("last_ts"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.minute(valid_ts))).alias("minutes"),
             F.count_if(F.col("received_at") > valid_ts + duration(late_after)).alias("late_rows"),
         )
     )
-    return days.groupBy("meter_id").agg(
+    return hours.groupBy("meter_id").agg(
         *(F.sum(name).alias(name) for name in ("raw_rows", "bad_times", "bad_powers", "valid_rows")),
-        F.min(F.array_min("times")).alias("first_ts"),
-        F.max(F.array_max("times")).alias("last_ts"),
-        F.count("day").alias("days"),
-        F.sum(F.col("valid_rows") - F.size("times")).alias("repeated_rows"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count_distinct("day").alias("days"),
+        F.sum(F.col("valid_rows") - F.zeroifnull(F.bit_count("minutes"))).alias("repeated_rows"),
         F.sum("late_rows").alias("late_rows"),
     )
 
 
 def reading_gaps(readings: DataFrame, longer_than_seconds: int = 60) -> DataFrame:
-    """Each pair of a meter's neighbouring reading times that lie too far apart."""
+    """Each pair of a meter's neighbouring reading times that lie too far apart.
+
+    Gaps are sought within each day, whose distinct whole-second times number at most 86,400, and
+    between the days' first and last times.
+    """
     days = readings.groupBy("meter_id", F.col("ts").cast("date").alias("day")).agg(
         F.sort_array(F.collect_set("ts")).alias("times")
     )

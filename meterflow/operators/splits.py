@@ -1,6 +1,6 @@
 """Chronological train and test splits, made for each meter on its own."""
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ def holdout_by_fraction(numbered: DataFrame, train: float = TRAIN_FRACTION) -> D
     ``position`` and ``series_rows`` then count within the split.
     """
     position, rows = F.col("position"), F.col("series_rows")
-    train_rows = F.floor(rows * F.lit(Decimal(str(train)))).cast("long")
+    share = Fraction(train).limit_denominator(10_000)
+    train_rows = F.call_function("div", rows * share.numerator, F.lit(share.denominator))
     trains = position < train_rows
     return numbered.withColumns(
         {

@@ -17,6 +17,8 @@ MEASURE_NAMES = {
     "windspeed_10m_max_kmh": "wspd",
 }
 MEASURES = list(MEASURE_NAMES.values())
+# The table of reports spells the provider's names in lower case.
+REPORT_COLUMNS = {source.lower(): name for source, name in MEASURE_NAMES.items()}
 # Rain and wind count as 0 where a source does not supply them.
 OPTIONAL_MEASURES = ["prcp", "wspd"]
 STATION_DAY = ["station_id", "day"]
@@ -29,14 +31,10 @@ def normalize_weather(reports: DataFrame, strict: bool = False) -> DataFrame:
     a bad date fails the query instead.
     """
     dated = reports.select("*", parsed_once(day=parse_day(F.col("report_date"), strict)))
-    latest = [finite(F.max_by(source, "report_id")).alias(name) for source, name in _report_columns().items()]
+    latest = [finite(F.max_by(source, "report_id")).alias(name) for source, name in REPORT_COLUMNS.items()]
     return drop_incomplete(dated, STATION_DAY).groupBy(STATION_DAY).agg(*latest)
 
 
-def _report_columns() -> dict[str, str]:
-    return {source.lower(): name for source, name in MEASURE_NAMES.items()}
-
-
 def rejected_reports(reports: DataFrame) -> DataFrame:
     """The reports that ``normalize_weather`` leaves out, with a ``reason``."""
     reason = (

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 class DailySeries:
     """Window expressions for the series named by ``key``.
 
-    All forward-running windows share one partitioning and order, so any number of them cost one
-    shuffle, one sort and one pass. Offsets count rows unless a method's name says calendar.
+    All windows share one partitioning, so any number of them cost one shuffle.
+    Offsets count rows unless a method's name says calendar.
     """
 
     key: str = "meter_id"
@@ -20,10 +20,10 @@ class DailySeries:
 
     @property
     def _oldest_first(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(F.unix_date(self.day))
+        return Window.partitionBy(self.key).orderBy(self.day)
 
-    def _last_rows(self, rows: int) -> WindowSpec:
-        return self._oldest_first.rowsBetween(1 - rows, 0)
+    def _days_between(self, first: int, last: int) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(F.unix_date(self.day)).rangeBetween(first, last)
 
     def lag(self, value: str, rows: int) -> Column:
         """The value ``rows`` rows earlier."""
@@ -31,11 +31,11 @@ class DailySeries:
 
     def calendar_lag(self, value: str, days: int) -> Column:
         """The value exactly ``days`` days earlier; null if that day has no row."""
-        return F.max(value).over(self._oldest_first.rangeBetween(-days, -days))
+        return F.max(value).over(self._days_between(-days, -days))
 
     def rolling_partial(self, statistic: Column, rows: int) -> Column:
         """An aggregate over the last ``rows`` rows, this one included, or as many as exist."""
-        return statistic.over(self._last_rows(rows))
+        return statistic.over(self._oldest_first.rowsBetween(1 - rows, 0))
 
     def rolling_full(self, statistic: Column, rows: int) -> Column:
         """As ``rolling_partial``, but null until ``rows`` rows exist."""
@@ -43,7 +43,7 @@ class DailySeries:
 
     def calendar_rolling(self, statistic: Column, days: int) -> Column:
         """An aggregate over the rows of the last ``days`` days, this day included."""
-        return statistic.over(self._oldest_first.rangeBetween(1 - days, 0))
+        return statistic.over(self._days_between(1 - days, 0))
 
     def forward_sum(self, value: str, rows: int) -> Column:
         """The sum of the next ``rows`` rows, without this one; null if fewer follow."""

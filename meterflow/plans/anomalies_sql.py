@@ -20,7 +20,8 @@ walk AS (
     SELECT power_kw, tree_id, if(power_kw <= split_at, left_node, right_node), steps + 1
     FROM walk JOIN nodes USING (tree_id, node_no) WHERE leaf_size IS NULL
 ), scores AS (
-    SELECT power_kw, pow(2, -avg(steps + {_average_path("leaf_size")} ORDER BY tree_id) / {_average_path("256")}) AS score,
+    SELECT power_kw,
+           pow(2, -avg(steps + {_average_path("leaf_size")} ORDER BY tree_id) / {_average_path("256")}) AS score,
            score > any_value(score_limit) AS is_anomaly
     FROM walk JOIN nodes USING (tree_id, node_no) WHERE leaf_size IS NOT NULL GROUP BY power_kw
 )

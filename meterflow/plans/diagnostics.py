@@ -54,7 +54,8 @@ def series_diagnostics(spark: SparkSession, data_dir: str, out_dir: str | None =
     unit_root = stationarity.adf_test(rolling).withColumnsRenamed(
         {"statistic": "adf_statistic", "p_value": "adf_p", "lags": "adf_lags"}
     )
-    report = outputs.write("diagnostics", normality.withColumnRenamed("p_value", "normal_p").join(unit_root, "meter_id"))
+    both = normality.withColumnRenamed("p_value", "normal_p").join(unit_root, "meter_id")
+    report = outputs.write("diagnostics", both)
     return report.select(
         "meter_id", "readings", "first_ts", "last_ts", "skewness", "kurtosis", "k2", "normal_p", "gaussian",
         "days", "adf_statistic", "adf_p", "adf_lags",

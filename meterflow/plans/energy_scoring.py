@@ -65,8 +65,9 @@ def predict_30d(spark: SparkSession, data_dir: str, model_path: str | None = Non
 
 def regression_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Report MAE, RMSE and R² of the saved model and of the naive forecast, per meter and split."""
-    scored = predict_30d(spark, data_dir, model_path).withColumnsRenamed({"predicted_kwh": "saved", "naive_kwh": "naive"})
-    forecasts = scored.unpivot(["meter_id", "split", "actual_kwh"], ["saved", "naive"], "model", "predicted_kwh")
+    models = {"predicted_kwh": "saved", "naive_kwh": "naive"}
+    scored = predict_30d(spark, data_dir, model_path).withColumnsRenamed(models)
+    forecasts = scored.unpivot(["meter_id", "split", "actual_kwh"], list(models.values()), "model", "predicted_kwh")
     return evaluation.regression_metrics(forecasts, ["meter_id", "split", "model"]).withColumnRenamed("rows", "days")
 
 

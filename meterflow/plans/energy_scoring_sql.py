@@ -61,7 +61,8 @@ FROM (
 """
 
 _MONTH_ENDS = f"""
-SELECT meter_id, origin_day, {FEATURE_VECTOR} AS vector FROM ({FEATURES_AT_ORIGIN}) WHERE origin_day = last_day(origin_day)
+SELECT meter_id, origin_day, {FEATURE_VECTOR} AS vector
+FROM ({FEATURES_AT_ORIGIN}) WHERE origin_day = last_day(origin_day)
 """
 
 MONTH_BACKTEST = f"""
@@ -74,7 +75,9 @@ FROM (
 JOIN ({AVAILABLE_MONTHS}) USING (meter_id, month) LEFT JOIN ({_predicted(_MONTH_ENDS)}) USING (meter_id, origin_day)
 """
 
-_LABELLED = f"SELECT meter_id, day, split, target_kwh, rolling_30_sum, {FEATURE_VECTOR} AS vector FROM ({WEATHER_SPLITS})"
+_LABELLED = f"""
+SELECT meter_id, day, split, target_kwh, rolling_30_sum, {FEATURE_VECTOR} AS vector FROM ({WEATHER_SPLITS})
+"""
 
 PREDICT_30D = f"""
 SELECT meter_id, day, split, target_kwh AS actual_kwh, predicted_kwh, rolling_30_sum AS naive_kwh,
@@ -108,7 +111,9 @@ FROM (
 
 RECONCILE_TOTALS = _reconciled(_TEST_FORECASTS)
 
-_LAST_30 = f"SELECT * FROM ({_TEST_FORECASTS}) QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY day DESC) <= 30"
+_LAST_30 = f"""
+SELECT * FROM ({_TEST_FORECASTS}) QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY day DESC) <= 30
+"""
 
 RECONCILE_LAST_30 = f"SELECT * EXCLUDE (test_rows) FROM ({_reconciled(_LAST_30)}) WHERE test_rows = 30"
 
@@ -124,7 +129,8 @@ BOOSTING_LEARNING_CURVE = f"""{_walk(_LABELLED)}, errors AS (
     FROM leaves JOIN numbered USING (id)
 ), curve AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY tree_id)::INT AS round_no,
-           sqrt(avg(e * e) FILTER (split = 'train')) AS train_rmse, sqrt(avg(e * e) FILTER (split = 'test')) AS test_rmse
+           sqrt(avg(e * e) FILTER (split = 'train')) AS train_rmse,
+           sqrt(avg(e * e) FILTER (split = 'test')) AS test_rmse
     FROM errors GROUP BY tree_id
 ), tracked AS (
     SELECT *, arg_min(round_no, (test_rmse, round_no)) OVER (ORDER BY round_no) AS best FROM curve

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from meterflow.errors import BadDataError
 from meterflow.functions.measures import power_to_energy
-from meterflow.operators.readings import split_by_status, triage_readings
+from meterflow.operators.quality import series_profile
+from meterflow.operators.readings import parse_readings, split_by_status, triage_readings
 from meterflow.sources import meter_files, weather_files
 from meterflow.sources.scratch import materialize, scratch_scope
 from meterflow.sources.store import Outputs
-from meterflow.sources.tables import read_table
+from meterflow.sources.tables import read_table, table_location
 
 
 @scratch_scope()
@@ -43,7 +44,9 @@ def ingest_meter_files(
     return outputs.write("file_readings", meter_files.readings(lines))
 
 
-def validate_meter_files(spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False) -> DataFrame:
+def validate_meter_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """Check each meter export file's shape, and whether it would pass strict timestamp parsing.
 
     With ``strict``, a bad timestamp fails the job, naming its file and line.
@@ -51,7 +54,9 @@ def validate_meter_files(spark: SparkSession, data_dir: str, folder: str | None
     files = meter_files.validate(_meter_lines(spark, data_dir, folder))
     if strict:
         meter_files.fail_on_bad_time(files)
-    return files.select("file_id", "status", "header_columns", "data_lines", "bad_times", "first_bad_line", "bad_powers")
+    return files.select(
+        "file_id", "status", "header_columns", "data_lines", "bad_times", "first_bad_line", "bad_powers"
+    )
 
 
 @scratch_scope()
@@ -72,6 +77,26 @@ def ingest_weather_files(
     return outputs.write("file_weather", weather_files.weather_rows(lines, rejected))
 
 
+@scratch_scope()
+def import_household(spark: SparkSession, data_dir: str, meter_file: str, weather_file: str | None = None) -> DataFrame:
+    """Create the input tables in a new ``data_dir`` from one meter's export and its weather file.
+
+    Meter and station both get the id 1. Returns the meter's profile.
+    """
+    meter_lines = meter_files.folder_lines(spark, meter_file, meter_id=1)
+    tables = {"meter_readings": meter_files.archive_rows(meter_lines)}
+    if weather_file:
+        lines = weather_files.folder_lines(spark, weather_file, station_id=1)
+        rejected = weather_files.rejected_files(lines)
+        if refused := rejected.first():
+            raise BadDataError(f"The weather file {refused.file_name} was rejected: {refused.reason}")
+        tables["weather_daily"] = weather_files.as_reports(weather_files.weather_rows(lines, rejected))
+        tables["meters"] = spark.sql("SELECT 1L AS meter_id, 1L AS station_id")
+    for name, rows in tables.items():
+        rows.write.parquet(str(table_location(spark, data_dir, name)))
+    return series_profile(parse_readings(read_table(spark, data_dir, "meter_readings")))
+
+
 def _meter_lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     if folder:
         return meter_files.folder_lines(spark, folder)

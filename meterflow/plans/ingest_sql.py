@@ -38,7 +38,7 @@ SELECT * FROM parsed WHERE meter_id IS NOT NULL AND ts IS NOT NULL AND power_kw
 
 VALIDATE_METER_FILES = f"""{_METER_LINES}, counted AS (
     SELECT file_id, header, list_has_all(header, ['Date', 'Time', 'Global_active_power']) AS usable,
-           count(line_no) AS data_lines, count(line_no) - count(ts) AS times, count(line_no) - count(power_kw) AS powers,
+           count(line_no) AS data_lines, data_lines - count(ts) AS times, data_lines - count(power_kw) AS powers,
            min(line_no) FILTER (ts IS NULL) AS first_bad
     FROM files LEFT JOIN parsed USING (file_id) GROUP BY ALL
 )
@@ -61,5 +61,5 @@ SELECT file_id, line_no, station_id, {real_day(_field("date"))} AS day,
        if('windspeed_10m_max_kmh' IN header, {decimal(_field("windspeed_10m_max_kmh"))}, 0) AS wspd
 FROM lines
 WHERE station_id IS NOT NULL AND list_has_all(header, ['date', 'temp_mean_C', 'temp_min_C', 'temp_max_C'])
-QUALIFY bool_and(day IS NOT NULL) OVER (PARTITION BY file_id)
+QUALIFY bool_and({real_day(_field("date"))} IS NOT NULL) OVER (PARTITION BY file_id)
 """

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.models.anomaly import AnomalyModel
 from meterflow.models.energy import EnergyModel
 from meterflow.models.power import PowerModel
+from meterflow.operators.features import unique_requests
 from meterflow.operators.readings import valid_messages, valid_readings
 from meterflow.operators.resample import daily_totals, resample_daily_sum
 from meterflow.operators.weather import interpolate_weather, join_weather, normalize_weather
+from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import read_table, table_location
 
 # The tables in which the models in use are kept beside the data.
@@ -15,7 +17,7 @@ MODEL_TABLES = {"energy": "energy_model_trees", "anomaly": "anomaly_model_trees"
 
 
 class Inputs:
-    """The tables in ``data_dir``. Frames are lazy; models are loaded when asked for."""
+    """The tables in ``data_dir``. Nothing is read before it is asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
@@ -28,13 +30,17 @@ class Inputs:
         """The archive's minute series."""
         return valid_readings(self.table("meter_readings"))
 
+    def stored_readings(self) -> DataFrame:
+        """``readings``, parsed once into a scratch table, for jobs that pass over them several times."""
+        return materialize(self.readings())
+
     def messages(self) -> DataFrame:
         """The feed's valid messages, each once."""
         return valid_messages(self.table("meter_feed"))
 
     def requests(self) -> DataFrame:
         """The callers' forecast requests, each once."""
-        return self.table("forecast_requests").dropDuplicates(["request_id"])
+        return unique_requests(self.table("forecast_requests"))
 
     def daily(self) -> DataFrame:
         """The archive's gap-free daily kWh."""

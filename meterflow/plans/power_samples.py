@@ -13,10 +13,11 @@ from meterflow.sources.store import Outputs
 
 def minmax_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scale each meter's power to the range 0 to 1, and keep the bounds in ``scaling_bounds``."""
-    readings = materialize(Inputs(spark, data_dir).readings())
+    readings = Inputs(spark, data_dir).stored_readings()
     bounds = Outputs(spark, out_dir).write("scaling_bounds", scaling.fit_bounds(readings))
     sizes = bounds.select("meter_id", F.col("readings").alias("count"))
-    return scaling.scale_power(readings, bounds, "reading_id", sizes).select(*READING_COLUMNS, *scaling.BOUNDS, "scaled")
+    scaled = scaling.scale_power(readings, bounds, "reading_id", sizes)
+    return scaled.select(*READING_COLUMNS, *scaling.BOUNDS, "scaled")
 
 
 def scale_feed_with_saved_bounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

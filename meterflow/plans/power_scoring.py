@@ -53,7 +53,7 @@ def month_next_minute_backtest(
     """
     inputs = Inputs(spark, data_dir)
     model = inputs.power_model(model_path)
-    readings = materialize(inputs.readings())
+    readings = inputs.stored_readings()
     # An empty archive has no default month, and gives no rows for any.
     month = month or default_month(readings) or "1970-01"
     series = month_with_warm_up(readings, month)

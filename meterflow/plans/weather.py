@@ -7,7 +7,9 @@ from meterflow.plans.inputs import Inputs
 from meterflow.sources.store import Outputs
 
 
-def normalize_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def normalize_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Reduce the raw reports to one typed row per station and day.
 
     Reports without a station or a real date go to ``rejected_reports``. With ``strict``, a bad date

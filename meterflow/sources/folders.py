@@ -25,12 +25,15 @@ class Location:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    def holds_parquet(self) -> bool:
+        """Whether this is a file, or a folder with Parquet files directly in it."""
+        return self._file_system().isFile(self._hadoop_path()) or bool(self._glob("*.parquet"))
+
     def folders(self, holding: str | None = None) -> list[str]:
         """The sorted names of the entries of this folder, or only of those ``holding`` a file."""
-        literal = Location(self.spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self)))
-        pattern = literal / (f"*/{holding}" if holding else "*")
-        found = [status.getPath() for status in self._file_system().globStatus(pattern._hadoop_path()) or ()]
-        return sorted((path.getParent() if holding else path).getName() for path in found)
+        if holding:
+            return sorted(path.getParent().getName() for path in self._glob(f"*/{holding}"))
+        return sorted(path.getName() for path in self._glob("*"))
 
     def read_text(self) -> str:
         stream = self._file_system().open(self._hadoop_path())
@@ -50,6 +53,10 @@ class Location:
         if not self._file_system().rename(draft, self._hadoop_path()):
             raise OSError(f"Could not create {self}")
 
+    def _glob(self, pattern: str) -> list:
+        literal = Location(self.spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self)))
+        return [status.getPath() for status in self._file_system().globStatus((literal / pattern)._hadoop_path()) or ()]
+
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(str(self))
 

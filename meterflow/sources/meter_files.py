@@ -24,11 +24,25 @@ def folder_lines(spark: SparkSession, path: str, meter_id: int | None = None, se
     return delimited.folder_lines(spark, path, separator, "meter_id", meter_id)
 
 
-def read_meter_csv(spark: SparkSession, path: str, meter_id: int | None = None, separator: str = SEPARATOR) -> DataFrame:
+def read_meter_csv(
+    spark: SparkSession, path: str, meter_id: int | None = None, separator: str = SEPARATOR
+) -> DataFrame:
     """The valid readings in the exports at ``path``."""
     return readings(folder_lines(spark, path, meter_id, separator))
 
 
+def archive_rows(lines: DataFrame) -> DataFrame:
+    """The data lines, still as text, in the layout of the ``meter_readings`` table."""
+    return lines.where(is_data_line()).select(
+        F.monotonically_increasing_id().alias("reading_id"),
+        "meter_id",
+        field(DATE).alias("reading_date"),
+        field(TIME).alias("reading_time"),
+        field(POWER).alias("global_active_power"),
+        F.localtimestamp().alias("received_at"),
+    )
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     return lines.select(
         "*", parsed_once(ts=parse_timestamp(field(DATE), field(TIME)), power_kw=coerce_numeric(field(POWER)))

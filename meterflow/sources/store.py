@@ -46,22 +46,25 @@ class _Version(NamedTuple):
 class StoredTable:
     """The latest full version of a table and the rows added since.
 
-    With ``keys``, an added row replaces the earlier row of the same key.
+    With ``keys``, an added row replaces the earlier row of the same key. An instance lists the folder
+    once and then follows its own writes, so a stream's batches do not get slower as versions pile up.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.location = Location(spark, path)
         self.keys = list(keys)
+        self._versions = self._list(holding=_MARKER)
+        self._last_number = max((version.number for version in self._list()), default=0)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions())
+        return bool(self._versions)
 
     def labels(self, missing_from: StoredTable | None = None) -> list[str]:
         """The labels of completed appends and upserts, oldest first: all, or those another table lacks."""
         known = set(missing_from.labels()) if missing_from else set()
-        return [version.label for version in self._versions() if not version.full and version.label not in known]
+        return [version.label for version in self._versions if not version.full and version.label not in known]
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, Any] | None = None
@@ -92,6 +95,7 @@ class StoredTable:
         current = self._current()
         if not self.keys or len(current) == 1:
             return self._scan(current)
+        # Version numbers are zero-padded, so file paths sort by age.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
         changes = self._scan(current[1:])
         latest = (
@@ -104,22 +108,21 @@ class StoredTable:
 
     def read_label(self, label: str) -> DataFrame:
         """The rows of one append or upsert."""
-        return self._scan([v for v in self._versions() if not v.full and v.label == label])
+        return self._scan([v for v in self._versions if not v.full and v.label == label])
 
     def properties(self) -> dict[str, Any]:
         """What was passed to the latest ``replace``."""
         return self._marker(self._current()[0])["properties"]
 
-    def _versions(self, completed: bool = True) -> list[_Version]:
-        names = self.location.folders(holding=_MARKER if completed else None)
-        matches = filter(None, (re.fullmatch(_FOLDER_NAME, name) for name in names))
+    def _list(self, holding: str | None = None) -> list[_Version]:
+        matches = filter(None, (re.fullmatch(_FOLDER_NAME, name) for name in self.location.folders(holding)))
         return [_Version(int(match[1]), match[2] == "full", unquote(match[3])) for match in matches]
 
     def _current(self) -> list[_Version]:
-        versions = self._versions()
-        if not versions:
+        if not self._versions:
             raise MissingInputError(f"No table has been completely written at {self.location}.")
-        return versions[max((i for i, version in enumerate(versions) if version.full), default=0):]
+        last_full = max((index for index, version in enumerate(self._versions) if version.full), default=0)
+        return self._versions[last_full:]
 
     def _marker(self, version: _Version) -> dict[str, Any]:
         return json.loads((self.location / version.folder / _MARKER).read_text())
@@ -136,11 +139,13 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> None:
-        number = 1 + max((version.number for version in self._versions(completed=False)), default=0)
-        folder = self.location / _Version(number, full, label).folder
+        self._last_number += 1
+        version = _Version(self._last_number, full, label)
+        folder = self.location / version.folder
         rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
         marker = {"schema": rows.schema.jsonValue(), "properties": dict(properties or {})}
         (folder / _MARKER).write_text(json.dumps(marker))
+        self._versions.append(version)
 
 
 class Outputs:

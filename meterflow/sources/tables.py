@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterflow.errors import MissingInputError
 from meterflow.sources.folders import Location
@@ -42,6 +43,11 @@ SCHEMAS = {
 }
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 

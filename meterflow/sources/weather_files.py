@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.parsing import coerce_numeric, parse_day
 from meterflow.operators.readings import drop_incomplete
-from meterflow.operators.weather import MEASURE_NAMES, OPTIONAL_MEASURES
+from meterflow.operators.weather import MEASURE_NAMES, OPTIONAL_MEASURES, REPORT_COLUMNS
 from meterflow.sources import delimited
 from meterflow.sources.delimited import field, has_columns, is_data_line, is_empty_file
 
@@ -53,5 +53,15 @@ def weather_rows(lines: DataFrame, rejected: DataFrame) -> DataFrame:
     return accepted.select("file_id", "line_no", "station_id", parse_day(field(DATE)).alias("day"), *measures)
 
 
+def as_reports(rows: DataFrame) -> DataFrame:
+    """One file's ``weather_rows`` in the layout of the ``weather_daily`` table; later lines are later reports."""
+    return rows.select(
+        F.col("line_no").cast("long").alias("report_id"),
+        "station_id",
+        F.col("day").cast("string").alias("report_date"),
+        *(F.col(name).alias(source) for source, name in REPORT_COLUMNS.items()),
+    )
+
+
 def _measure(source: str) -> Column:
     return F.when(has_columns(source), coerce_numeric(field(source))).otherwise(0.0)

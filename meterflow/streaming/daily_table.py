@@ -8,6 +8,7 @@ from meterflow.operators.increments import METER_DAY, daily_changes
 from meterflow.operators.resample import daily_totals
 from meterflow.sources.scratch import materialize, scratch_scope
 from meterflow.sources.store import Outputs
+from meterflow.sources.tables import no_rows
 
 _NO_DAYS = "meter_id bigint, day date, readings bigint, energy_kwh double"
 
@@ -18,7 +19,7 @@ class DailyTable:
     def __init__(self, outputs: Outputs, first_load: DataFrame | None = None):
         self.table = outputs.table("daily_energy", METER_DAY)
         self._merged = outputs.table("merged_readings")
-        days = outputs.spark.createDataFrame([], _NO_DAYS) if first_load is None else first_load
+        days = no_rows(outputs.spark, _NO_DAYS) if first_load is None else first_load
         self.table.initialize(days.withColumn("change", F.lit(KEPT)))
 
     @scratch_scope()
@@ -33,9 +34,12 @@ class DailyTable:
         The new readings are recorded before they are counted, so a merge that was interrupted in
         between is finished by the next one.
         """
-        new = readings.select(F.lit(row_id).alias("id_kind"), F.col(row_id).alias("id"), "meter_id", "ts", "power_kw")
+        ids = F.lit(row_id).alias("id_kind"), F.col(row_id).alias("id")
+        new = materialize(readings.select(*ids, "meter_id", "ts", "power_kw"))
         if self._merged.exists():
-            new = materialize(new.join(self._merged.read(), ["id_kind", "id"], "left_anti"))
+            # Ids rise over time, so this range skips most of what was merged before.
+            seen = self._merged.read().where(F.col("id").between(*new.agg(F.min("id"), F.max("id")).first()))
+            new = materialize(new.join(seen, ["id_kind", "id"], "left_anti"))
         if not new.isEmpty():
             self._merged.append(new, f"merge-{len(self._merged.labels()) + 1}")
         for label in self._merged.labels(missing_from=self.table):

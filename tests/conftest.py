@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from meterflow.session import build_session
+from tests.fleet import write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tiny inputs finish before the optimising compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
@@ -25,13 +28,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_fleet():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_fleet(data_root):
-    return str(data_root / "sf0.001")
+def odd_fleet(tmp_path_factory):
+    return write_fleet(tmp_path_factory.mktemp("fleet"))
 
 
 @pytest.fixture

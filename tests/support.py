@@ -1,11 +1,19 @@
-"""Running SQL on DuckDB and comparing tables."""
+"""Helpers for running SQL on DuckDB, reading and comparing tables, and interrupting jobs."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+
+from meterflow.sources.folders import Location
+from meterflow.sources.store import StoredTable
 
 
 def run_sql(sql: str, data_dir) -> pa.Table:
@@ -17,14 +25,43 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def column(rows: DataFrame, name: str, *order: str) -> list:
+    """The values of a column, sorted by ``order`` or by themselves."""
+    return [row[name] for row in rows.orderBy(*order or [name]).collect()]
+
+
+def stored(spark: SparkSession, out_dir, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """A table that a job has written."""
+    return StoredTable(spark, f"{out_dir}/{name}", keys).read()
+
+
+class Crash(Exception):
+    """Stands for the application dying."""
+
+
+@contextmanager
+def crash_before_commit(table: str, kind: str = "added") -> Iterator[None]:
+    """Expect the block to die when it has written data to ``table`` but not yet marked it complete."""
+    write_text = Location.write_text
+
+    def failing(location: Location, text: str) -> None:
+        if f"/{table}/" in str(location) and f".{kind}." in str(location):
+            raise Crash("simulated crash")
+        write_text(location, text)
+
+    with patch.object(Location, "write_text", failing):
+        with pytest.raises((Crash, StreamingQueryException), match="simulated crash"):
+            yield
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, in any row order. Floats may differ by ``tolerance``."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in expected.schema if not (_is_float(field.type) or pa.types.is_list(field.type))]
-    if exact:
-        actual, expected = (rows.sort_by([(name, "ascending") for name in exact]) for rows in (actual, expected))
+    floats_last = sorted(expected.schema, key=lambda field: _is_float(field.type))
+    order = [(field.name, "ascending") for field in floats_last if not pa.types.is_list(field.type)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in expected.column_names:
         _assert_same_column(actual[name].combine_chunks(), expected[name].combine_chunks(), name, tolerance)
 
@@ -37,7 +74,7 @@ def _assert_same_column(actual: pa.Array, expected: pa.Array, name: str, toleran
         return
     assert actual.type == expected.type, f"type of {name}"
     if _is_float(expected.type):
-        values = [column.drop_null().to_numpy() for column in (actual, expected)]
+        values = [side.drop_null().to_numpy() for side in (actual, expected)]
         np.testing.assert_allclose(*values, rtol=tolerance, atol=tolerance, equal_nan=False, err_msg=name)
     else:
         assert actual.equals(expected), f"values of {name}: {actual.diff(expected)[:500]}"
