@@ -55,7 +55,7 @@ class AnomalyModel:
         split_at = node_values(trees, "split_at")
         cuts = np.unique(split_at[node_values(trees, "left_node") > 0])
         walk = Trees(trees, np.zeros(len(split_at)), np.nextafter(split_at, np.inf))
-        path = walk.depth + average_path(node_values(trees, "leaf_size"))
+        path = walk.depths() + average_path(node_values(trees, "leaf_size"))
         one_power_per_step = np.append(cuts, np.inf)[:, None]
         mean_path = sum(path[leaf] for leaf in walk.leaves(one_power_per_step)) / trees.num_rows
         self.steps = ScoreSteps(cuts, path_score(mean_path, sample_size))

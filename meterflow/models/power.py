@@ -72,14 +72,15 @@ class PowerModel:
     def predict(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The next value after each history that begins at one of ``starts`` in the scaled ``values``."""
         windows = sliding_window_view(np.pad(values.astype(self.weights.dtype), (0, LOOK_BACK + 1)), LOOK_BACK + 1)
-        predicted = np.empty(len(starts))
-        for first in range(0, len(starts), _SCORING_BATCH):
-            batch = slice(first, first + _SCORING_BATCH)
-            inputs = windows[starts[batch]]
+        # The last batch is filled up, because a shorter one would be rounded differently.
+        batches = np.pad(starts, (0, -len(starts) % _SCORING_BATCH)).reshape(-1, _SCORING_BATCH)
+        predicted = np.empty(batches.shape)
+        for batch, output in zip(batches, predicted):
+            inputs = windows[batch]
             inputs[:, -1] = 1
             gates, state = self.activations(inputs)
-            predicted[batch] = self.dense @ (gates[1] * state)
-        return predicted + self.dense_bias
+            output[:] = self.dense @ (gates[1] * state)
+        return predicted.ravel()[: len(starts)] + self.dense_bias
 
     def transform(self, windows: DataFrame) -> DataFrame:
         """Add the scaled ``prediction`` to rows with a full scaled ``history``."""

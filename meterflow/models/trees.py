@@ -1,4 +1,4 @@
-"""Decision trees as flat arrays, walked for a whole batch of rows at a time."""
+"""The decision trees of a model table, evaluated for a whole batch of rows at a time."""
 
 from collections.abc import Iterator
 
@@ -17,31 +17,33 @@ def node_values(trees: pa.Table, name: str) -> np.ndarray:
 
 
 class Trees:
-    """The trees of a model table. A row goes left where its ``feature`` is below the node's ``limit``."""
+    """All trees' nodes, numbered as in ``node_field``. A row goes left where its ``feature`` is below ``limit``."""
 
     def __init__(self, trees: pa.Table, feature: np.ndarray, limit: np.ndarray):
-        self.feature, self.limit = feature.astype(np.intp), limit
-        own = np.arange(len(limit))
-        root = own - node_values(trees, "node_no")
-        left, right = node_values(trees, "left_node"), node_values(trees, "right_node")
-        inner = left > 0
-        self.roots = np.unique(root)
-        # A leaf leads to itself, so all rows can take the same number of steps.
-        self.children = np.where(inner, [root + left, root + right], own).T.ravel()
-        self.depth = np.zeros(len(limit), int)
-        level = self.roots
-        while len(level := level[inner[level]]):
-            below = self.children.reshape(-1, 2)[level]
-            self.depth[below] = self.depth[level, None] + 1
-            level = below.ravel()
+        root = np.arange(len(limit)) - node_values(trees, "node_no")
+        left, right = root + node_values(trees, "left_node"), root + node_values(trees, "right_node")
+        inner = np.flatnonzero(left > root)
+        self._roots = np.unique(root).tolist()
+        self._splits = dict(zip(inner.tolist(), zip(*(part[inner].tolist() for part in (feature, limit, left, right)))))
+        self._nodes = len(limit)
+
+    def depths(self) -> np.ndarray:
+        """Each node's distance from its root."""
+        depths = np.zeros(self._nodes, int)
+        for node, (_, _, left, right) in self._splits.items():
+            depths[left] = depths[right] = depths[node] + 1
+        return depths
 
     def leaves(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree in turn, the node that each row of ``values`` (rows x features) ends in."""
-        flat, row_start = values.ravel(), np.arange(len(values)) * values.shape[1]
-        steps = self.depth.max()
-        for root in self.roots:
-            node = np.full(len(values), root)
-            for _ in range(steps):
-                goes_right = flat.take(row_start + self.feature.take(node)) >= self.limit.take(node)
-                node = self.children.take(2 * node + goes_right)
-            yield node
+        columns = np.ascontiguousarray(values.T)
+
+        # In trees this shallow, testing every split on whole columns beats following each row's path.
+        def leaf_below(node: int) -> np.ndarray | np.int32:
+            if node not in self._splits:
+                return np.int32(node)
+            feature, limit, left, right = self._splits[node]
+            if_left, if_right = leaf_below(left), leaf_below(right)
+            return if_left + (columns[feature] >= limit) * (if_right - if_left)
+
+        return (np.broadcast_to(leaf_below(root), len(values)) for root in self._roots)

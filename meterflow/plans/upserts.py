@@ -17,17 +17,24 @@ from meterflow.streaming.daily_table import DailyTable
 
 
 def upsert_daily_energy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed's new and late readings into ``daily_energy``, which the first run builds from the archive."""
+    """Merge the feed's new and late readings into the stored daily kWh.
+
+    The table is ``merged_daily_energy``. Only the first run reads the archive, to build it.
+    """
     inputs = Inputs(spark, data_dir)
-    daily = DailyTable(Outputs(spark, out_dir), first_load=inputs.daily())
+    daily = DailyTable(Outputs(spark, out_dir), "merged_daily_energy", first_load=inputs.daily())
     daily.merge(inputs.messages(), "message_id")
     return daily.table.read()
 
 
 def upsert_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge downloaded files into ``weather``, which the first run builds from the reports. The newest values win."""
+    """Merge downloaded files into the stored weather, the newest values winning.
+
+    The table is ``merged_weather``, which the first run builds from the reports. The files are read as
+    in ``ingest_weather_files``.
+    """
     outputs = Outputs(spark, out_dir)
-    table = outputs.table("weather", STATION_DAY)
+    table = outputs.table("merged_weather", STATION_DAY)
     reported = normalize_weather(Inputs(spark, data_dir).table("weather_daily"))
     stored = table.initialize(reported.withColumns({"file_id": F.lit(None).cast("long"), "change": F.lit(KEPT)}))
     downloaded = ingest_weather_files(spark, data_dir, str(outputs.root))
@@ -38,15 +45,16 @@ def upsert_weather(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def refresh_training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_before: str = "2024-10-01"
 ) -> DataFrame:
-    """Bring ``training_table`` up to date with new and late readings, rebuilding only the rows they affect.
+    """Bring a stored training table up to date with new and late readings, rebuilding only the rows they affect.
 
-    The first run builds it, and ``daily_energy``, from the rows received before ``first_load_before``.
-    Rows received since then are the increment.
+    The first run builds ``refreshed_daily_energy`` and ``refreshed_training_table`` from the rows
+    received before ``first_load_before``. Rows received since then are the increment.
     """
     raw, outputs = Inputs(spark, data_dir).table("meter_readings"), Outputs(spark, out_dir)
     in_first_load = F.col("received_at") < moment(first_load_before)
-    daily = DailyTable(outputs, resample_daily_sum(daily_totals(valid_readings(raw.where(in_first_load)))))
-    table = outputs.table("training_table", METER_DAY)
+    first_load = resample_daily_sum(daily_totals(valid_readings(raw.where(in_first_load))))
+    daily = DailyTable(outputs, "refreshed_daily_energy", first_load)
+    table = outputs.table("refreshed_training_table", METER_DAY)
     table.initialize(training_table(daily.table.read()).withColumn("is_new", F.lit(False)))
 
     daily.merge(valid_readings(raw.where(~in_first_load)), "reading_id")

@@ -14,11 +14,11 @@ _NO_DAYS = "meter_id bigint, day date, readings bigint, energy_kwh double"
 
 
 class DailyTable:
-    """The table ``daily_energy`` in ``outputs``. It starts from ``first_load`` unless it exists already."""
+    """The table ``name`` in ``outputs``. It starts from ``first_load`` unless it exists already."""
 
-    def __init__(self, outputs: Outputs, first_load: DataFrame | None = None):
-        self.table = outputs.table("daily_energy", METER_DAY)
-        self._merged = outputs.table("merged_readings")
+    def __init__(self, outputs: Outputs, name: str, first_load: DataFrame | None = None):
+        self.table = outputs.table(name, METER_DAY)
+        self._merged = outputs.table(f"{name}_increments")
         days = no_rows(outputs.spark, _NO_DAYS) if first_load is None else first_load
         self.table.initialize(days.withColumn("change", F.lit(KEPT)))
 

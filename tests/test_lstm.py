@@ -26,6 +26,13 @@ def test_the_gradient_matches_finite_differences():
     assert gradient(PowerModel(weights), samples, dropout)[1] == pytest.approx(expected, abs=1e-8)
 
 
+def test_equal_histories_get_identical_predictions_wherever_they_stand():
+    random = np.random.default_rng(0)
+    model, values = PowerModel(random.normal(0, 0.3, PowerModel.zeros(units=100).weights.shape)), random.random(40)
+    for start in range(10):
+        assert len({value for count in (1, 7, 301) for value in model.predict(values, np.full(count, start))}) == 1
+
+
 def test_adams_first_step_moves_each_weight_by_the_learning_rate():
     values, starts = np.random.default_rng(0).random(100, np.float32), np.arange(70)
     before = Progress.start(NetworkSettings())

@@ -8,7 +8,7 @@ from tests import fleet
 from tests.support import assert_same_rows, crash_before_commit, run_sql
 
 
-@pytest.mark.parametrize("interrupted_table", ["merged_readings", "daily_energy"])
+@pytest.mark.parametrize("interrupted_table", ["merged_daily_energy_increments", "merged_daily_energy"])
 def test_overlapping_feeds_count_each_message_once(spark, odd_fleet, tmp_path, interrupted_table):
     out_dir = str(tmp_path / "out")
     half_the_feed = fleet.write_fleet(tmp_path / "half", meter_feed=fleet.meter_feed()[::2])
@@ -31,7 +31,7 @@ def test_older_weather_files_never_replace_newer_ones(spark, odd_fleet, tmp_path
 
 def test_an_interrupted_refresh_finishes_from_the_increment_alone(spark, odd_fleet, tmp_path):
     out_dir = str(tmp_path / "out")
-    with crash_before_commit("training_table"):
+    with crash_before_commit("refreshed_training_table"):
         upserts.refresh_training_table(spark, odd_fleet, out_dir)
 
     increment = fleet.meter_readings().filter(pc.field("received_at") >= fleet.LAST_DAY.replace(month=10, day=1))
