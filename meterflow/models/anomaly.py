@@ -54,7 +54,7 @@ class AnomalyModel:
         self.trees, self.score_limit, self.sample_size = trees.select(["tree_id", "nodes"]), score_limit, sample_size
         split_at = node_values(trees, "split_at")
         cuts = np.unique(split_at[node_values(trees, "left_node") > 0])
-        walk = Trees(trees, np.zeros(len(split_at)), np.nextafter(split_at, np.inf))
+        walk = Trees(trees, np.zeros(len(split_at), int), np.nextafter(split_at, np.inf))
         path = walk.depths() + average_path(node_values(trees, "leaf_size"))
         one_power_per_step = np.append(cuts, np.inf)[:, None]
         mean_path = sum(path[leaf] for leaf in walk.leaves(one_power_per_step)) / trees.num_rows

@@ -14,6 +14,8 @@ SETTINGS = {
     # Raw readings compress to a few bytes a row but are costly to parse, so small files are
     # worth splitting too.
     "spark.sql.files.openCostInBytes": "512k",
+    # A stream's batch runs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Remembered message ids belong on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
