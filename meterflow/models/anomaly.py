@@ -48,9 +48,12 @@ class ScoreSteps(NamedTuple):
 
 
 class AnomalyModel:
-    """``trees`` has one row per tree; a power goes left where it is at most ``split_at``."""
+    """``trees`` has one row per tree; a power goes left where it is at most ``split_at``.
 
-    def __init__(self, trees: pa.Table, score_limit: float, sample_size: int = SAMPLE_SIZE):
+    A score above ``score_limit`` marks an anomaly. No score exceeds the default.
+    """
+
+    def __init__(self, trees: pa.Table, score_limit: float = 1.0, sample_size: int = SAMPLE_SIZE):
         self.trees, self.score_limit, self.sample_size = trees.select(["tree_id", "nodes"]), score_limit, sample_size
         split_at = node_values(trees, "split_at")
         cuts = np.unique(split_at[node_values(trees, "left_node") > 0])

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.models.saved import load_model, save_model
-from meterflow.operators.lookback import BLOCK_ROWS, LOOK_BACK, unpack_forecasts
-from meterflow.operators.skew import ROWS_PER_SALT, salted_join
+from meterflow.operators.lookback import BLOCKS_PER_SALT, LOOK_BACK, unpack_forecasts
+from meterflow.operators.skew import salted_join
 
 GATES = ("input", "output", "cell")
 _UNIT_COLUMNS = [f"{gate}_{part}" for gate in GATES for part in ("weights", "bias")]
@@ -123,6 +123,6 @@ def predict_per_meter(networks: DataFrame, blocks: DataFrame) -> DataFrame:
         return pa.concat_arrays([model.forecast_lists(scaled.slice(i, 1)) for i, model in enumerate(models)])
 
     own_weights = networks.select("meter_id", "weights")
-    paired = salted_join(blocks, own_weights, ["meter_id"], "block", rows_per_salt=ROWS_PER_SALT // BLOCK_ROWS)
+    paired = salted_join(blocks, own_weights, ["meter_id"], "block", rows_per_salt=BLOCKS_PER_SALT)
     forecasts = F.arrow_udf(forecast, "array<double>")("rows.scaled", "weights")
     return unpack_forecasts(paired.withColumn("forecasts", forecasts).drop("weights"))

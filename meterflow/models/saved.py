@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.errors import InvalidModelError, MissingModelError
 from meterflow.sources.store import StoredTable
 
-# Every scoring task receives the whole model, so its number of trees or units is checked on loading.
+# Every scoring task receives the whole model, so its number of trees or units and its size are checked.
 MAX_MEMBERS = 10_000
+MAX_MEGABYTES = 64
 
 
 def save_model(spark: SparkSession, path: str, members: pa.Table, properties: Mapping[str, Any]) -> None:
@@ -42,6 +43,6 @@ def load_model(spark: SparkSession, path: str, name: str, fields: Sequence[str])
     """``saved_rows`` in memory, ordered by the first of ``fields``."""
     rows, properties = saved_rows(spark, path, name, fields)
     members = rows.orderBy(fields[0]).limit(MAX_MEMBERS + 1).toArrow()
-    if not 0 < members.num_rows <= MAX_MEMBERS:
-        raise InvalidModelError(f"The {name} model at {path} must have 1 to {MAX_MEMBERS} rows.")
+    if not 0 < members.num_rows <= MAX_MEMBERS or members.nbytes > MAX_MEGABYTES << 20:
+        raise InvalidModelError(f"The {name} model at {path} must have 1 to {MAX_MEMBERS} rows in {MAX_MEGABYTES} MB.")
     return members, properties

@@ -16,11 +16,13 @@ from meterflow.functions.measures import power_error
 from meterflow.operators.ordering import number_rows, sort_into_chunks
 from meterflow.operators.readings import READING_COLUMNS, SERIES_ORDER, slice_month
 from meterflow.operators.scaling import BOUNDS, fit_bounds, scaled, unscaled
+from meterflow.operators.skew import ROWS_PER_SALT
 from meterflow.operators.splits import holdout_by_fraction
 from meterflow.sources.scratch import materialize
 
 LOOK_BACK = 30
 BLOCK_ROWS = 1024
+BLOCKS_PER_SALT = ROWS_PER_SALT // BLOCK_ROWS
 # A live history starts with the readings from this long before its first one, both ends included.
 WARM_UP_FROM, WARM_UP_TO = timedelta(minutes=30), timedelta(minutes=1)
 

@@ -3,8 +3,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from meterflow.models.lstm import fit_lstm, fit_lstm_per_meter
+from meterflow.models.lstm import fit_lstm
 from meterflow.models.lstm_epochs import NetworkSettings, Progress, gradient
+from meterflow.models.lstm_per_meter import fit_lstm_per_meter
 from meterflow.models.power import PowerModel
 from meterflow.operators.lookback import history_blocks, split_series
 from meterflow.plans import power_scoring, power_training
@@ -49,7 +50,8 @@ def test_training_ends_ten_epochs_after_the_best_or_after_twenty(test_losses, do
     assert replace(Progress.start(NetworkSettings()), test_losses=tuple(test_losses)).done == done
 
 
-def test_a_meter_of_many_shards_trains_as_if_it_were_the_whole_fleet(spark):
+def test_a_meter_of_many_shards_trains_as_if_it_were_the_whole_fleet(spark, monkeypatch):
+    monkeypatch.setattr("meterflow.models.lstm_per_meter._SHARDS_PER_GROUP", 2)
     readings = spark.range(6000).selectExpr(
         "id AS reading_id",
         "if(id < 5000, 1L, 2L) AS meter_id",
