@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.errors import InvalidModelError
+from meterflow.models.arrays import at_valid_rows, feature_matrix
 from meterflow.models.saved import load_model, save_model, saved_rows
 from meterflow.models.trees import Trees, node_field, node_values
 from meterflow.operators.features import WEATHER_FEATURES, assemble_features
@@ -67,10 +68,7 @@ class EnergyModel:
         """Add ``predicted_kwh``; null for rows that ``assemble_features`` finds incomplete."""
 
         def predict(vectors: pa.Array) -> pa.Array:
-            complete = vectors.is_valid().to_numpy(zero_copy_only=False)
-            predicted = np.zeros(len(vectors))
-            predicted[complete] = self.predict(self._matrix(vectors))
-            return pa.array(predicted, mask=~complete)
+            return at_valid_rows(vectors, self.predict(self._matrix(vectors)))
 
         predicted_kwh = F.arrow_udf(predict, "double")("features").alias("predicted_kwh")
         return assemble_features(rows, self.features).select(*rows.columns, predicted_kwh)
@@ -134,11 +132,6 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     return splits.withColumn("importance_rank", F.row_number().over(among_the_few_features))
 
 
-def feature_matrix(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
-    """The named columns as a rows x features array of doubles."""
-    return np.column_stack([rows[name].to_numpy() for name in features]).astype(float)
-
-
 def predict_per_meter(trees: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``predicted_kwh`` to complete daily feature rows, from their own meter's ``trees``.
 

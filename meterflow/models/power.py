@@ -12,6 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.models.arrays import at_valid_rows
 from meterflow.models.saved import load_model, save_model
 from meterflow.operators.lookback import BLOCKS_PER_SALT, LOOK_BACK, unpack_forecasts
 from meterflow.operators.skew import salted_join
@@ -83,13 +84,14 @@ class PowerModel:
         return predicted.ravel()[: len(starts)] + self.dense_bias
 
     def transform(self, windows: DataFrame) -> DataFrame:
-        """Add the scaled ``prediction`` to rows with a full scaled ``history``."""
+        """Add the scaled ``prediction`` that follows each scaled ``history``; null unless that has 30 values."""
 
         def predict(histories: pa.Array) -> pa.Array:
-            values = histories.flatten().to_numpy()
-            return pa.array(self.predict(values, np.arange(0, len(values), LOOK_BACK)))
+            values = histories.flatten().to_numpy(zero_copy_only=False)
+            return at_valid_rows(histories, self.predict(values, np.arange(0, len(values), LOOK_BACK)))
 
-        return windows.withColumn("prediction", F.arrow_udf(predict, "double")("history"))
+        full_history = F.when(F.size("history") == LOOK_BACK, F.col("history"))
+        return windows.withColumn("prediction", F.arrow_udf(predict, "double")(full_history))
 
     def predict_blocks(self, blocks: DataFrame) -> DataFrame:
         """Forecast every reading of ``history_blocks``; the result is as for ``unpack_forecasts``."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.dates import duration, moment, month_bounds
 from meterflow.functions.measures import power_error
 from meterflow.operators.ordering import number_rows, sort_into_chunks
-from meterflow.operators.readings import READING_COLUMNS, SERIES_ORDER, slice_month
+from meterflow.operators.readings import READING_COLUMNS, SERIES_ORDER, slice_month, slice_time
 from meterflow.operators.scaling import BOUNDS, fit_bounds, scaled, unscaled
 from meterflow.operators.skew import ROWS_PER_SALT
 from meterflow.operators.splits import holdout_by_fraction
@@ -129,8 +129,9 @@ def forecast_in_order(
 def warm_up_readings(readings: DataFrame, starts: DataFrame) -> DataFrame:
     """The readings that lie in the warm-up period of each of ``starts`` (meter_id, start_ts, ...).
 
-    A period touches at most two clock hours. Joining on meter and hour keeps a busy meter's
-    archive apart, and compares a start only with the readings near it.
+    A period touches at most two clock hours. Joining on meter and hour keeps a busy meter's archive
+    apart and compares a start only with the readings near it. Should one hour be crowded, adaptive
+    execution splits it.
     """
     first, last = F.col("start_ts") - duration(WARM_UP_FROM), F.col("start_ts") - duration(WARM_UP_TO)
     periods = starts.withColumn("_hour", F.explode(F.sequence(_hour_number(first), _hour_number(last))))
@@ -154,9 +155,14 @@ def last_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def warm_start(readings: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per row of ``starts``: its warm-up ``readings``, their ``history``, and whether that is full."""
+    """Per row of ``starts``: its warm-up ``readings``, their ``history``, and whether that is full.
+
+    Only the stretch of the archive between the earliest and the latest start is joined.
+    """
     keys = ["meter_id", "start_ts"]
-    warm_up = materialize(warm_up_readings(readings, starts))
+    stretch = F.min("start_ts") - duration(WARM_UP_FROM), F.max("start_ts")
+    first, last = starts.agg(*(time.cast("string") for time in stretch)).first()
+    warm_up = materialize(warm_up_readings(slice_time(readings, first, last) if first else readings.limit(0), starts))
     counts = warm_up.groupBy(keys).agg(F.count("*").alias("readings"))
     found = counts.join(last_values(warm_up, keys, SERIES_ORDER), keys)
     history = F.coalesce("history", F.array().cast("array<double>"))

@@ -55,30 +55,25 @@ class DailySeries:
         whole = self._oldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.max(self.day).over(whole)
 
-    def previous_known(self, value: Column) -> Column:
-        """The nearest non-null value on or before this day."""
-        return F.last(value, ignorenulls=True).over(self._oldest_first.rowsBetween(Window.unboundedPreceding, 0))
-
-    def next_known(self, value: Column) -> Column:
-        """The nearest non-null value on or after this day."""
-        # A running frame in reverse order is linear; a frame that is open to the end is quadratic.
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc(self.day))
-        return F.last(value, ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
-
     def backfill(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each null in ``columns`` with the column's next known value, if there is one."""
-        return rows.withColumns({name: self.next_known(F.col(name)) for name in columns})
+        return rows.withColumns({name: F.coalesce(name, self._nearest_known("lead", f"`{name}`")) for name in columns})
 
     def interpolate(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Fill nulls linearly in elapsed days. Trailing nulls repeat the last value; leading ones stay."""
-        return rows.withColumns({name: self._interpolated(F.col(name)) for name in columns})
+        return rows.withColumns({name: self._interpolated(name) for name in columns})
 
-    def _interpolated(self, value: Column) -> Column:
-        known_day = F.when(value.isNotNull(), F.col(self.day))
-        before, after = self.previous_known(value), self.next_known(value)
-        day_before, day_after = self.previous_known(known_day), self.next_known(known_day)
+    def _interpolated(self, name: str) -> Column:
+        value, known_day = f"`{name}`", f"nvl2(`{name}`, `{self.day}`, NULL)"
+        before, after = self._nearest_known("lag", value), self._nearest_known("lead", value)
+        day_before, day_after = self._nearest_known("lag", known_day), self._nearest_known("lead", known_day)
         rise = F.try_divide((after - before) * F.datediff(self.day, day_before), F.datediff(day_after, day_before))
-        return F.coalesce(value, before + rise, before)
+        return F.coalesce(name, before + rise, before)
+
+    def _nearest_known(self, direction: str, expression: str) -> Column:
+        # Only SQL can say IGNORE NULLS here. It takes one pass, where a frame that is open to the end
+        # would take one for every row.
+        return F.expr(f"{direction}({expression}) IGNORE NULLS").over(self._oldest_first)
 
 
 BY_METER = DailySeries("meter_id")

@@ -94,7 +94,7 @@ def import_household(spark: SparkSession, data_dir: str, meter_file: str, weathe
         tables["meters"] = spark.sql("SELECT 1L AS meter_id, 1L AS station_id")
     for name, rows in tables.items():
         rows.write.parquet(str(table_location(spark, data_dir, name)))
-    return series_profile(parse_readings(read_table(spark, data_dir, "meter_readings")))
+    return series_profile(parse_readings(read_table(spark, data_dir, "meter_readings"))).drop("late_rows")
 
 
 def _meter_lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:

@@ -10,7 +10,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.errors import MissingInputError
 from meterflow.operators.ordering import CHUNK, ROW, number_rows
+from meterflow.sources.folders import Location
 from meterflow.sources.scratch import materialize
 
 
@@ -29,6 +31,8 @@ def folder_lines(spark: SparkSession, path: str, separator: str, owner: str, own
     The ``owner`` column is ``owner_id`` or else comes from folder names such as ``meter_id=7``.
     ``file_name`` is the file's full path and ``file_id`` a hash of it. Spark skips files of 0 bytes.
     """
+    if not Location(spark, path).exists():
+        raise MissingInputError(f"There is no file or folder at {path}.")
     text = spark.read.text(path, lineSep="\n")
     owner_column = F.col(owner) if owner_id is None and owner in text.columns else F.lit(owner_id)
     chunked = materialize(

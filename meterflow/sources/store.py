@@ -2,8 +2,10 @@
 
 Every write goes to a new numbered folder of the table and counts only once its marker file exists.
 So an interrupted write is never read, nothing is overwritten in place, and a labelled write that
-is tried again is recognised and skipped. A table takes one writer at a time. Superseded folders
-stay until the owner's retention policy removes them.
+is tried again is recognised and skipped. A table takes one writer at a time.
+
+Nothing is deleted here. The owner may remove the Parquet files of versions before the latest full
+one, but must keep their markers, which record what has been applied.
 """
 
 from __future__ import annotations

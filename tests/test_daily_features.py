@@ -57,7 +57,8 @@ def test_training_and_serving_agree_on_a_series_without_gaps(spark):
 
 def test_gap_filling_matches_pandas(spark):
     random = np.random.default_rng(0)
-    days = pd.date_range("2020-01-01", periods=200)[random.random(200) < 0.6]
+    # Enough rows per site for Spark to move them out of its in-memory window buffer.
+    days = pd.date_range("2000-01-01", periods=8000)[random.random(8000) < 0.6]
     measured = pd.Series(random.normal(size=len(days)), days)
     known = {site: measured.mask(random.random(len(days)) < site / 5) for site in range(6)}
 

@@ -34,6 +34,12 @@ def test_equal_histories_get_identical_predictions_wherever_they_stand():
         assert len({value for count in (1, 7, 301) for value in model.predict(values, np.full(count, start))}) == 1
 
 
+def test_only_full_histories_get_a_prediction(spark):
+    histories = enumerate([[0.5] * 29, None, [0.5] * 30, [None] + [0.5] * 29, [0.5] * 31])
+    scored = PowerModel.zeros(units=2).transform(spark.createDataFrame(histories, "id int, history array<double>"))
+    assert column(scored, "prediction", "id") == [None, None, 0, None, None]
+
+
 def test_adams_first_step_moves_each_weight_by_the_learning_rate():
     values, starts = np.random.default_rng(0).random(100, np.float32), np.arange(70)
     before = Progress.start(NetworkSettings())

@@ -38,5 +38,9 @@ def test_blocks_are_not_copied_onto_each_of_their_readings(plan_of, name):
     assert "rows#" not in carried
 
 
+def test_warm_up_histories_are_cut_short_before_they_are_shuffled(plan_of):
+    assert re.search(r"row_number\(\), 30, Partial", plan_of("warm_start"))
+
+
 def test_tables_that_grow_with_the_fleet_are_never_forced_into_a_broadcast(plan_of, many_partitions):
     assert "Broadcast" not in plan_of("predict_30d") + plan_of("predict_next_minute")
