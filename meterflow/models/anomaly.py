@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterflow.models.saved import load_model, save_model
 from meterflow.models.trees import Trees, node_values
 from meterflow.operators.anomalies import label_anomalies, score_counts
-from meterflow.operators.skew import ROWS_PER_SALT, each_slice, salted_join
+from meterflow.operators.skew import ROWS_PER_SALT, numbered_copies, salted_join
 
 # How many readings each tree is grown on.
 SAMPLE_SIZE = 256
@@ -121,7 +121,7 @@ def score_per_meter(forests: DataFrame, rows: DataFrame, row_id: str, rows_per_s
     sizes = forests.select("meter_id", F.col("readings").alias("count"))
     sliced = salted_join(rows, forests.select("meter_id", slices.alias("_slices")), ["meter_id"], row_id, sizes=sizes)
     sliced = sliced.select(*rows.columns, F.pmod(F.xxhash64(row_id), F.col("_slices")).alias("_slice"))
-    copies = forests.withColumn("_slice", each_slice(slices))
+    copies = numbered_copies(forests, "meter_id", slices, "_slice")
 
     def score(part: pa.Table, forest: pa.Table) -> pa.Table:
         steps = ScoreSteps(*(forest[name][0].values.to_numpy() for name in ScoreSteps._fields))

@@ -16,7 +16,7 @@ from meterflow.functions.measures import power_error
 from meterflow.operators.ordering import number_rows, sort_into_chunks
 from meterflow.operators.readings import READING_COLUMNS, SERIES_ORDER, slice_month, slice_time
 from meterflow.operators.scaling import BOUNDS, fit_bounds, scaled, unscaled
-from meterflow.operators.skew import ROWS_PER_SALT
+from meterflow.operators.skew import ROWS_PER_SALT, salted_join
 from meterflow.operators.splits import holdout_by_fraction
 from meterflow.sources.scratch import materialize
 
@@ -129,13 +129,13 @@ def forecast_in_order(
 def warm_up_readings(readings: DataFrame, starts: DataFrame) -> DataFrame:
     """The readings that lie in the warm-up period of each of ``starts`` (meter_id, start_ts, ...).
 
-    A period touches at most two clock hours. Joining on meter and hour keeps a busy meter's archive
-    apart and compares a start only with the readings near it. Should one hour be crowded, adaptive
-    execution splits it.
+    A period touches at most two clock hours, so joining on meter and hour compares a start only with
+    the readings near it.
     """
     first, last = F.col("start_ts") - duration(WARM_UP_FROM), F.col("start_ts") - duration(WARM_UP_TO)
     periods = starts.withColumn("_hour", F.explode(F.sequence(_hour_number(first), _hour_number(last))))
-    near = readings.withColumn("_hour", _hour_number(F.col("ts"))).join(periods, ["meter_id", "_hour"])
+    hourly = readings.withColumn("_hour", _hour_number(F.col("ts")))
+    near = salted_join(hourly, periods, ["meter_id", "_hour"], "reading_id")
     return near.where(F.col("ts").between(first, last)).drop("_hour")
 
 
@@ -162,7 +162,8 @@ def warm_start(readings: DataFrame, starts: DataFrame) -> DataFrame:
     keys = ["meter_id", "start_ts"]
     stretch = F.min("start_ts") - duration(WARM_UP_FROM), F.max("start_ts")
     first, last = starts.agg(*(time.cast("string") for time in stretch)).first()
-    warm_up = materialize(warm_up_readings(slice_time(readings, first, last) if first else readings.limit(0), starts))
+    candidates = materialize(slice_time(readings, first, last) if first else readings.limit(0))
+    warm_up = materialize(warm_up_readings(candidates, starts))
     counts = warm_up.groupBy(keys).agg(F.count("*").alias("readings"))
     found = counts.join(last_values(warm_up, keys, SERIES_ORDER), keys)
     history = F.coalesce("history", F.array().cast("array<double>"))

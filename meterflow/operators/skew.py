@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 100_000
 # Bounds the broadcast list of salted keys. A key that does not make the list is joined unsalted,
 # and holds less than one part in this many of the rows.
 MAX_SALTED_KEYS = 10_000
+# No task makes more than this many copies of a row in one step.
+COPIES_PER_STEP = 2048
 
 
 def salted_join(
@@ -20,7 +22,7 @@ def salted_join(
     sizes: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner- or left-join ``rows`` to a table with one row per key, splitting the largest keys.
+    """Inner- or left-join ``rows`` to a table with few rows per key, splitting the largest keys.
 
     ``sizes`` holds the keys and their number of rows as ``count``. Pass it where it is already known,
     to save a pass over ``rows``.
@@ -28,19 +30,32 @@ def salted_join(
     keys = list(keys)
     sizes = rows.groupBy(keys).count() if sizes is None else sizes
     largest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
-    salted_keys = F.broadcast(largest.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
+    # A few salts per partition are enough to spread a key evenly.
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
+    salted_keys = F.broadcast(largest.select(*keys, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     # Rows with a null key match nothing, so they can go anywhere.
     keyless = F.greatest(F.lit(False), *(F.col(key).isNull() for key in keys))
     salt = F.when(keyless, F.xxhash64(row_id)).otherwise(F.pmod(F.xxhash64(row_id), salts))
     left = rows.join(salted_keys, keys, "left").withColumn("_salt", salt)
-    right = lookup.join(salted_keys, keys, "left").withColumn("_salt", each_slice(salts))
+    right = lookup.join(salted_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def each_slice(slices: Column) -> Column:
-    """Repeat a row once for each number from 0 to ``slices`` - 1."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), slices.cast("long") - 1))
+def numbered_copies(rows: DataFrame, key: str, copies: Column, name: str) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered from 0 as ``name``.
+
+    The copying takes two steps with a shuffle in between, so that one key's many copies are made by
+    many tasks.
+    """
+    first = F.col("_first")
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(0), copies.cast("long") - 1, F.lit(COPIES_PER_STEP))))
+        .repartition(key, "_first")
+        .withColumn(name, F.explode(F.sequence(first, F.least(first + COPIES_PER_STEP, copies) - 1)))
+        .drop("_first")
+    )
 
 
 def random_draw(seed: int, *row_id: str) -> Column:

@@ -86,6 +86,12 @@ def test_windows_stay_within_their_split_and_skip_its_last_reading(spark):
     assert lookback.lookback_windows(lookback.split_series(ramp, drop_last=False)).count() == len(windows) + 2
 
 
+def test_copies_are_numbered_without_gaps_across_steps(spark, monkeypatch):
+    monkeypatch.setattr(skew, "COPIES_PER_STEP", 3)
+    copies = skew.numbered_copies(spark.range(1, 9), "id", F.col("id"), "copy")
+    assert sorted(copies.collect()) == [(key, copy) for key in range(1, 9) for copy in range(key)]
+
+
 def test_thinning_keeps_the_lowest_draws_and_few_others(spark):
     rows = spark.range(100_000).withColumn("draw", skew.random_draw(42, "id"))
     assert 2000 <= rows.where(skew.among_lowest(F.col("draw"), 2000, F.lit(100_000))).count() < 3000
