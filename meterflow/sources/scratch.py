@@ -1,10 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.errors import MeterflowError
@@ -17,13 +18,17 @@ _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", d
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in one process may leave it unset. It then uses the application's own
+    folder under ``spark.local.dir``, which Spark removes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise MeterflowError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="meterflow-")
+        folder = f"file://{SparkFiles.getRootDirectory()}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
@@ -34,13 +39,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     The table lasts until the enclosing ``scratch_scope`` ends or, without one, the application.
     """
-    spark = spark or rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    path = str(folder / "rows")
-    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, spark or rows.sparkSession, _scope.get())
 
 
 @contextmanager
@@ -54,3 +53,25 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is materialized and its other scratch tables are removed."""
+
+    @functools.wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_scope = _scope.get()
+        with scratch_scope():
+            result = step(*args, **kwargs)
+            return _store(result, result.sparkSession, callers_scope)
+
+    return run
+
+
+def _store(rows: DataFrame, spark: SparkSession, scope: list[TemporaryFolder] | None) -> DataFrame:
+    folder = TemporaryFolder(shared_folder(spark))
+    if scope is not None:
+        scope.append(folder)
+    path = str(folder / "rows")
+    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
