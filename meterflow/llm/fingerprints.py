@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.parsing import parsed_once
 from meterflow.llm.documents import WORD, text_or_empty
 
 SAMPLES = 64
 _HEX_DIGITS = 8
-# A text's lowest key times its total weight is standard exponential, so it exceeds this once in 10 ** 13 samples.
-_HOPELESS = 30
+# A text's lowest key times its total weight is standard exponential, so higher keys are not worth computing. Once
+# in 500 million samples that leaves none, and the sample is blank, as for an empty text.
+_HOPELESS = 20.0
 
 
 def weighted_fingerprints(
@@ -36,13 +38,21 @@ def weighted_fingerprints(
         docs.select(*keys, terms).toDF(*slots, "terms")
         .select(*slots, "terms", _run_ends(F.col("terms")).alias("ends"))
         .withColumn("weighted", _weighted_terms(F.col("terms"), F.col("ends")))
-        .select(*slots, "weighted", F.size("terms").cast("double").alias("total_weight"))
-        .select(*slots, "total_weight", F.inline_outer("weighted"))
+        .select(*slots, "weighted", F.try_divide(F.lit(_HOPELESS), F.size("terms")).alias("hopeless"))
+        .select(*slots, "hopeless", F.inline_outer("weighted"))
+    )
+    key, lower_bound = _sample_key()
+    hopeless = F.col("hopeless")
+    contenders = (
+        weighted.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+        .where(hopeless.isNull() | (lower_bound < hopeless))
+        .select(*slots, "sample", "hopeless", parsed_once(key=key))
+        .where(hopeless.isNull() | (F.col("key") < hopeless))
     )
     # A key is a function of its term and level, so the lowest key also identifies the sample.
-    lowest = [F.hash(F.min(_sample_key(sample))) for sample in range(samples)]
+    lowest = [F.hash(F.min(F.when(F.col("sample") == sample, F.col("key")))) for sample in range(samples)]
     fingerprint = F.format_string(f"%0{_HEX_DIGITS}x" * samples, *lowest)
-    return weighted.groupBy(slots).agg(fingerprint).toDF(*keys, "fingerprint")
+    return contenders.groupBy(slots).agg(fingerprint).toDF(*keys, "fingerprint")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -66,25 +76,23 @@ def _weighted_terms(terms: Column, ends: Column) -> Column:
     return F.transform(ends, run)
 
 
-def _sample_key(sample: int) -> Column:
-    """The key with which a row's ``term`` of some ``weight`` competes for a sample. The lowest key wins.
+def _sample_key() -> tuple[Column, Column]:
+    """The key with which a row's ``term`` of some ``weight`` competes for a ``sample``, and a lower bound on it.
 
     With r and c from Gamma(2, 1) and a uniform beta, all fixed by the term and the sample, the term's level is
     t = floor(ln(weight) / r + beta) and its key is c / exp(r (t - beta + 1)). From four uniform numbers take
     r = -ln(u1 u2), beta = -ln(u1) / r and c = -ln(u3 u4), which are distributed just so and independent. The key
-    is then c u2 (u1 u2) ** t, where t is 0 unless weight u2 reaches 1.
-
-    Logarithms are the main cost, and most terms need none: a lower bound shows that their key is hopeless.
+    is then c u2 (u1 u2) ** t, where t is 0 unless weight u2 reaches 1. The bound needs no logarithm.
     """
-    u1 = _uniform(2 * sample + 1, 0, 32)
-    u2, u3, u4 = (_uniform(2 * sample, *bits) for bits in ((32, 32), (16, 16), (0, 16)))
-    r, c = f"-ln({u1} * {u2})", f"-ln({u3} * {u4})"
-    at_level_0, level = f"weight * {u2} < 1", f"floor(ln(weight / {u1}) / {r})"
-    key = f"{c} * {u2} * if({at_level_0}, 1d, power({u1} * {u2}, {level}))"
-    at_least = f"(1 - {u3} * {u4}) * {u2} * if({at_level_0}, 1d, {u1} / weight)"
-    return F.expr(f"if({at_least} * total_weight < {_HOPELESS}, {key}, null)")
-
-
-def _uniform(stream: int, first_bit: int, bits: int) -> str:
-    """SQL for a number strictly between 0 and 1, made of some bits of a hash of ``term``."""
-    return f"(((shiftright(xxhash64(term ^ {stream}), {first_bit}) & {2**bits - 1}) + 0.5d) * {2.0**-bits}d)"
+    stream = F.col("term").bitwiseXOR(F.col("sample"))
+    u1 = _uniform(F.xxhash64(F.bitwise_not(stream)), 0, 32)
+    u2, u3, u4 = (_uniform(F.xxhash64(stream), *bits) for bits in ((32, 32), (16, 16), (0, 16)))
+    weight, r, c = F.col("weight"), -F.log(u1 * u2), -F.log(u3 * u4)
+    at_level_0, level = weight * u2 < 1, F.floor(F.log(weight / u1) / r)
+    key = c * u2 * F.when(at_level_0, 1.0).otherwise(F.pow(u1 * u2, level))
+    return key, (1 - u3 * u4) * u2 * F.when(at_level_0, 1.0).otherwise(u1 / weight)
+
+
+def _uniform(hashed: Column, first_bit: int, bits: int) -> Column:
+    """A number strictly between 0 and 1, made of some bits of a hash."""
+    return (F.shiftright(hashed, first_bit).bitwiseAND(2**bits - 1) + 0.5) * 2.0**-bits
