@@ -28,8 +28,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_fleet():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_data():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_fleet(sample_data):
+    return str(sample_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")
