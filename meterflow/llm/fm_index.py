@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from meterflow.llm.arrays import RankedBits, expand, offsets_of
+from meterflow.llm.arrays import RankedBits, offsets_of
 
 
 class WaveletTree:
@@ -104,7 +104,8 @@ class FmIndex:
     def _shorten(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next wider range of suffixes with a common prefix, and the length of that prefix."""
         lengths = np.maximum(self._least_common[0][firsts], self._least_common[0][ends])
-        return np.stack([self._skip(firsts, lengths, False), self._skip(ends, lengths, True)]), lengths
+        wider = [self._skip(firsts, lengths, False), self._skip(ends, lengths, True)]
+        return np.where(lengths > 0, wider, [[0], [self._size]]), lengths
 
     def _skip(self, borders: np.ndarray, lengths: np.ndarray, rightwards: bool, level: int = 0) -> np.ndarray:
         """Move borders past all blocks of 2 ** ``level`` neighbours that share ``lengths`` symbols or more."""
