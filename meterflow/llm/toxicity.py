@@ -193,20 +193,20 @@ def _toxic_expressions(words: DataFrame, limit: int) -> tuple[list[str], list[st
     """The words and the stems that lean most significantly towards toxic documents.
 
     The evidence for a word is its number of witnesses: documents that were first to use it after some word.
-    Neither copies of a document nor one document that dwells on a word can raise that.
+    Neither copies of a document nor one document that dwells on a word can raise that. A stem must lean so even
+    without its strongest word, or "worthless" alone would make "word" and "work" toxic.
     """
-    per_class = [
-        F.sum(F.when(F.col("label") == label, F.col("witnesses")).otherwise(0)).alias(name)
-        for label, name in ((TOXIC, "toxic"), (ORDINARY, "ordinary"))
-    ]
-    all_toxic, all_ordinary = words.agg(*per_class).first()
+    in_toxic, in_ordinary = (F.when(F.col("label") == c, F.col("witnesses")).otherwise(0) for c in (TOXIC, ORDINARY))
+    all_toxic, all_ordinary = words.agg(F.sum(in_toxic), F.sum(in_ordinary)).first()
     if not all_toxic or not all_ordinary:
         return [], []
     # Length 0 stands for the whole word.
     cut = words.withColumn("length", F.explode(F.lit([0, *STEM_LENGTHS]))).where(F.length("word") >= F.col("length"))
     is_stem = F.col("length") > 0
     form = F.when(is_stem, F.left("word", "length")).otherwise(F.col("word"))
-    counted = cut.groupBy(is_stem.alias("is_stem"), form.alias("form")).agg(*per_class)
+    counted = cut.groupBy(is_stem.alias("is_stem"), form.alias("form")).agg(
+        (F.sum(in_toxic) - F.max(in_toxic * is_stem.cast("int"))).alias("toxic"), F.sum(in_ordinary).alias("ordinary")
+    )
     share = MIN_LIFT * all_toxic / (MIN_LIFT * all_toxic + all_ordinary)
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     g = _deviance(toxic, (toxic + ordinary) * share) + _deviance(ordinary, (toxic + ordinary) * (1 - share))
