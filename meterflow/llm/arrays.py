@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-# The odd number nearest to 2 ** 64 over the golden ratio, and the multipliers of the SplitMix64 generator.
-_GOLDEN = 0x9E3779B97F4A7C15
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+from meterflow.models.hashing import GOLDEN, scramble
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -22,24 +20,13 @@ def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(lengths)[runs]
 
 
-def scramble(values: np.ndarray, stream: int = 0) -> np.ndarray:
-    """A pseudo-random one-to-one mapping of unsigned 64-bit values, another one for each ``stream``."""
-    mixed = values + np.uint64((stream + 1) * _GOLDEN % 2**64)
-    mixed ^= mixed >> 30
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
-
-
 class RollingHash:
     """64-bit hashes of any short stretches of a sequence of hashes, in constant time each."""
 
     def __init__(self, hashes: np.ndarray):
         self._sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * np.cumprod(np.full(len(hashes), _GOLDEN, np.uint64)), out=self._sums[1:])
-        self._inverse_powers = np.cumprod(np.full(len(hashes), pow(_GOLDEN, -1, 2**64), np.uint64))
+        np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN, np.uint64)), out=self._sums[1:])
+        self._inverse_powers = np.cumprod(np.full(len(hashes), pow(GOLDEN, -1, 2**64), np.uint64))
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])

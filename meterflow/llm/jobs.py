@@ -50,7 +50,7 @@ logger = logging.getLogger(__name__)
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest site rule that fits it, or else by the look of its host name."""
     rules = [*site_rules(SITES), *(Rule(BLOCK, host) for host in UNWANTED_HOSTS)]
-    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules).drop("glob")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words that repeats of 35 words or more take away, and a digest of the rest."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

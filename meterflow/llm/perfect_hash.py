@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from meterflow.llm.arrays import RankedBits, scramble
+from meterflow.llm.arrays import RankedBits
+from meterflow.models.hashing import scramble
 
 _BITS_PER_KEY_AND_LEVEL = 2
 

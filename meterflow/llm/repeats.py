@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import expand, offsets_of
+from meterflow.llm.arrays import expand
 from meterflow.llm.documents import ROWS_PER_SALT, document_id, shuffle_partitions, text_or_empty
 from meterflow.llm.fm_index import FmIndex
 from meterflow.llm.words import Words, bounded_slices

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from meterflow.llm.arrays import expand, offsets_of, scramble
+from meterflow.llm.arrays import expand, offsets_of
 from meterflow.llm.words import Words
+from meterflow.models.hashing import scramble
 
 _UNFILLED = np.iinfo(np.uint64).max
 
