@@ -1,8 +1,10 @@
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from meterflow.models import lstm_epochs
 from meterflow.models.lstm import fit_lstm
 from meterflow.models.lstm_epochs import NetworkSettings, Progress, gradient
 from meterflow.models.lstm_per_meter import fit_lstm_per_meter
@@ -43,11 +45,33 @@ def test_only_full_histories_get_a_prediction(spark):
 def test_adams_first_step_moves_each_weight_by_the_learning_rate():
     values, starts = np.random.default_rng(0).random(100, np.float32), np.arange(70)
     before = Progress.start(NetworkSettings())
-    after = before.advance(before.measure((values, starts, values, starts)))
+    after = before.advance(before.measure((0, values, starts, values, starts)))
     assert after.steps == 1
     assert np.median(np.abs(after.weights - before.weights)) == pytest.approx(0.001, rel=0.02)
 
 
+def test_every_batch_of_every_shard_and_epoch_gets_a_fresh_dropout_mask(monkeypatch):
+    masks = []
+    monkeypatch.setattr(lstm_epochs, "gradient", lambda *given: masks.append(given[2].ravel() > 0) or gradient(*given))
+    values, starts = np.random.default_rng(0).random(1500, np.float32), np.arange(1400)
+    progress = Progress.start(NetworkSettings())
+    for _ in range(2):
+        progress = progress.advance(sum(progress.measure((shard, values, starts, values, starts)) for shard in (0, 1)))
+    assert len(masks) == 80 and np.mean(masks) == pytest.approx(0.8, abs=0.005)
+    assert not any(ours[:200].tobytes() in theirs.tobytes() for ours, theirs in combinations(masks, 2))
+
+
+def test_a_lone_large_meter_gets_the_same_network_from_both_jobs(spark, tmp_path):
+    times = (fleet.NEW_YEAR + step * fleet.MINUTE for step in range(42_000))
+    rows = [(i, 1, f"{ts:%d/%m/%Y}", f"{ts:%H:%M:%S}", str(np.sin(i / 5)), ts) for i, ts in enumerate(times)]
+    data_dir = fleet.write_fleet(tmp_path / "data", meter_readings=fleet.table("meter_readings", rows))
+    forecasts = power_training.forecast_next_minute(spark, data_dir, str(tmp_path))
+    power_training.forecast_next_minute_per_meter(spark, data_dir, str(tmp_path))
+    assert forecasts.where("split = 'train'").count() > NetworkSettings().samples_per_shard
+    fleets = PowerModel.load(spark, f"{tmp_path}/power_model").weights
+    assert stored(spark, tmp_path, "meter_power_models").first().weights == pytest.approx(fleets, abs=1e-5)
+
+
 @pytest.mark.parametrize(
     ("test_losses", "done"),
     [([2, 1] + [1] * 9, False), ([2, 1] + [1] * 10, True), (range(19, 0, -1), False), (range(20, 0, -1), True)],
