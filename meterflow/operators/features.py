@@ -47,10 +47,15 @@ def forward_target(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     return daily.withColumn("target_kwh", BY_METER.forward_sum("energy_kwh", horizon))
 
 
+def plain_features(daily: DataFrame) -> DataFrame:
+    """Every day's plain features and ``target_kwh``, null where the days before or after it are too few."""
+    labelled = forward_target(daily).withColumns(_features(BY_METER.lag, BY_METER.rolling_full))
+    return labelled.select("meter_id", "day", "energy_kwh", *PLAIN_FEATURES, "target_kwh")
+
+
 def training_table(daily: DataFrame) -> DataFrame:
     """The labelled plain features of every day with a year before it and 30 days after it."""
-    labelled = forward_target(daily).withColumns(_features(BY_METER.lag, BY_METER.rolling_full))
-    return drop_incomplete(labelled.select("meter_id", "day", "energy_kwh", *PLAIN_FEATURES, "target_kwh"))
+    return drop_incomplete(plain_features(daily))
 
 
 def training_table_weather(joined: DataFrame) -> DataFrame:
@@ -85,6 +90,12 @@ def latest_features(joined: DataFrame) -> DataFrame:
     return features.where(age == 0).select("meter_id", F.col("day").alias("origin_day"), *WEATHER_FEATURES)
 
 
+def days_behind(origins: DataFrame) -> DataFrame:
+    """For each ``meter_id`` and ``day``, the days that its serving features are made from."""
+    age = F.explode(F.lit(sorted({*range(ROLLING_DAYS), *LAG_DAYS.values()}))).alias("age")
+    return origins.select("meter_id", "day", age).select("meter_id", F.date_sub("day", "age").alias("day"))
+
+
 def training_serving_skew(joined: DataFrame, tolerance_kwh: float = 1e-6) -> DataFrame:
     """Per meter and history feature, how often serving would not see the value that training saw."""
     serving = features_at(joined).select(

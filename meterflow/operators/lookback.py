@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import duration, moment, month_bounds
 from meterflow.functions.measures import power_error
-from meterflow.operators.ordering import number_rows, sort_into_chunks
-from meterflow.operators.readings import READING_COLUMNS, SERIES_ORDER, slice_month, slice_time
+from meterflow.operators.ordering import CHUNK, ROW, number_rows, sort_into_chunks
+from meterflow.operators.readings import READING_COLUMNS, SERIES_ORDER, slice_days, slice_month
 from meterflow.operators.scaling import BOUNDS, fit_bounds, scaled, unscaled
 from meterflow.operators.skew import ROWS_PER_SALT, salted_join
 from meterflow.operators.splits import holdout_by_fraction
@@ -34,7 +34,17 @@ def split_series(readings: DataFrame, bounds: DataFrame | None = None, drop_last
     reading is left out, so that it is never a sample.
     """
     chunked = sort_into_chunks(readings.select(READING_COLUMNS), ["meter_id"], SERIES_ORDER)
-    bounds = fit_bounds(chunked) if bounds is None else bounds
+    return _split_chunks(chunked, fit_bounds(chunked) if bounds is None else bounds, drop_last)
+
+
+def bounds_and_blocks(readings: DataFrame, bounds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """What training starts from: the bounds, fitted once unless given, and the stored blocks of ``split_series``."""
+    chunked = sort_into_chunks(readings.select(READING_COLUMNS), ["meter_id"], SERIES_ORDER)
+    bounds = materialize(fit_bounds(chunked)) if bounds is None else bounds
+    return bounds, materialize(history_blocks(_split_chunks(chunked, bounds, drop_last=True)))
+
+
+def _split_chunks(chunked: DataFrame, bounds: DataFrame, drop_last: bool) -> DataFrame:
     series = holdout_by_fraction(number_rows(chunked, ["meter_id"], bounds.select("meter_id", *BOUNDS)))
     return series.where(F.col("position") < F.col("series_rows") - 1) if drop_last else series
 
@@ -110,33 +120,30 @@ def unpack_forecasts(blocks: DataFrame) -> DataFrame:
     )
 
 
-def forecast_in_order(
-    rows: DataFrame,
-    bounds: DataFrame,
-    predict: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    """Predict every row's ``power_kw`` from the rows before it in its series.
+def forecast_in_order(chunked: DataFrame, bounds: DataFrame, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Predict every row's ``power_kw`` from its meter's rows before it, in the order of ``sort_into_chunks``.
 
-    ``predict`` is a model's ``predict_blocks``, and ``bounds`` has one row per series or none.
+    ``predict`` is a model's ``predict_blocks``, and ``bounds`` has one row per meter or none.
     """
-    numbered = number_rows(sort_into_chunks(rows, keys, order), keys, bounds.select(*keys, *BOUNDS))
-    carried = [name for name in rows.columns if name not in (*keys, "power_kw")]
-    return predict(history_blocks(numbered, keys, carried))
+    numbered = number_rows(chunked, ["meter_id"], bounds.select("meter_id", *BOUNDS))
+    carried = [name for name in chunked.columns if name not in ("meter_id", "power_kw", CHUNK, ROW)]
+    return predict(history_blocks(numbered, ["meter_id"], carried))
 
 
 def warm_up_readings(readings: DataFrame, starts: DataFrame) -> DataFrame:
     """The readings that lie in the warm-up period of each of ``starts`` (meter_id, start_ts, ...).
 
-    A period touches at most two clock hours, so joining on meter and hour compares a start only with
-    the readings near it.
+    A period touches at most two clock hours. Only the days with such hours are read, and only a meter's
+    readings in its own hours are stored and compared with its starts.
     """
     first, last = F.col("start_ts") - duration(WARM_UP_FROM), F.col("start_ts") - duration(WARM_UP_TO)
     periods = starts.withColumn("_hour", F.explode(F.sequence(_hour_number(first), _hour_number(last))))
-    hourly = readings.withColumn("_hour", _hour_number(F.col("ts")))
-    near = salted_join(hourly, periods, ["meter_id", "_hour"], "reading_id")
-    return near.where(F.col("ts").between(first, last)).drop("_hour")
+    days = starts.select(F.explode(F.array(first, last).cast("array<date>").cast("array<string>"))).distinct()
+    on_those_days = slice_days(readings, [day for (day,) in days.collect()])
+    hourly = on_those_days.select(*READING_COLUMNS, _hour_number(F.col("ts")).alias("_hour"))
+    near = materialize(hourly.join(periods, ["meter_id", "_hour"], "left_semi"))
+    paired = salted_join(near, periods, ["meter_id", "_hour"], "reading_id")
+    return paired.where(F.col("ts").between(first, last)).drop("_hour")
 
 
 def _hour_number(ts: Column) -> Column:
@@ -155,15 +162,9 @@ def last_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def warm_start(readings: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per row of ``starts``: its warm-up ``readings``, their ``history``, and whether that is full.
-
-    Only the stretch of the archive between the earliest and the latest start is joined.
-    """
+    """Per row of ``starts``: its warm-up ``readings``, their ``history``, and whether that is full."""
     keys = ["meter_id", "start_ts"]
-    stretch = F.min("start_ts") - duration(WARM_UP_FROM), F.max("start_ts")
-    first, last = starts.agg(*(time.cast("string") for time in stretch)).first()
-    candidates = materialize(slice_time(readings, first, last) if first else readings.limit(0))
-    warm_up = materialize(warm_up_readings(candidates, starts))
+    warm_up = materialize(warm_up_readings(readings, starts))
     counts = warm_up.groupBy(keys).agg(F.count("*").alias("readings"))
     found = counts.join(last_values(warm_up, keys, SERIES_ORDER), keys)
     history = F.coalesce("history", F.array().cast("array<double>"))
@@ -172,10 +173,14 @@ def warm_start(readings: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def month_with_warm_up(readings: DataFrame, month: str) -> DataFrame:
-    """The readings of a ``yyyy-MM`` month, and each meter's warm-up for its first one."""
-    inside = slice_month(readings, month)
-    start = moment(month_bounds(month)[0])
-    just_before = readings.where((F.col("ts") >= start - duration(WARM_UP_FROM)) & (F.col("ts") < start))
-    starts = inside.groupBy("meter_id").agg(F.min("ts").alias("start_ts"))
-    return inside.unionByName(warm_up_readings(just_before, starts).drop("start_ts"))
+def forecast_month(
+    readings: DataFrame, bounds: DataFrame, predict: Callable[[DataFrame], DataFrame], month: str
+) -> DataFrame:
+    """Predict the readings of a ``yyyy-MM`` month as if live: each meter warms up afresh for its first one."""
+    inside = slice_month(readings, month).select(READING_COLUMNS)
+    starts = materialize(inside.groupBy("meter_id").agg(F.min("ts").alias("start_ts")))
+    # Only a start right at the beginning of the month has a warm-up period that can hold readings.
+    early = starts.where(F.col("start_ts") < moment(month_bounds(month)[0]) + duration(WARM_UP_FROM))
+    series = inside.unionByName(warm_up_readings(readings, early).drop("start_ts"))
+    forecasts = forecast_in_order(sort_into_chunks(series, ["meter_id"], SERIES_ORDER), bounds, predict)
+    return slice_month(forecasts, month).select("reading_id", "meter_id", "ts", "actual_kw", "predicted_kw", "error_kw")

@@ -52,17 +52,12 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return number_rows(sort_into_chunks(rows, keys, order), keys).drop(CHUNK, ROW)
 
 
-def with_earlier_max(
-    chunked: DataFrame, keys: Sequence[str], value: str, name: str, lookup: DataFrame | None = None
-) -> DataFrame:
-    """Add as ``name`` the greatest ``value`` among the series' earlier rows; null if there is none.
-
-    ``lookup`` is as in ``number_rows``.
-    """
+def with_earlier_max(chunked: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add as ``name`` the greatest ``value`` among the series' earlier rows; null if there is none."""
     chunks = chunked.groupBy(*keys, CHUNK).agg(F.max(value).alias(name))
     inherited = chunks.withColumn(name, F.max(name).over(_before(keys, CHUNK)))
     within_chunk = F.max(value).over(_before([*keys, CHUNK], ROW))
-    return _join_back(chunked, inherited, keys, lookup).withColumn(name, F.greatest(F.col(name), within_chunk))
+    return _join_back(chunked, inherited, keys, None).withColumn(name, F.greatest(F.col(name), within_chunk))
 
 
 def _join_back(chunked: DataFrame, per_chunk: DataFrame, keys: Sequence[str], lookup: DataFrame | None) -> DataFrame:

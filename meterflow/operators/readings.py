@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ READING_COLUMNS = ["reading_id", "meter_id", "ts", "power_kw"]
 RAW_TEXT_COLUMNS = ["reading_date", "reading_time", "global_active_power"]
 SERIES_ORDER = ["ts", "reading_id"]
 MONTH_PARTITION = "year_month"
+# Testing a date's text for more months than this costs more than parsing it.
+_MOST_MONTH_TESTS = 24
 
 
 def parse_readings(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -86,6 +90,22 @@ def slice_time(rows: DataFrame, start: str | datetime, end: str | datetime, time
     return rows.where(F.col(time).between(moment(start), moment(end)))
 
 
+def raw_rows_near(raw: DataFrame, start: str | datetime, end: str | datetime) -> DataFrame:
+    """A cheap filter on the date's text that spares parsing most archive rows outside ``start`` to ``end``."""
+    first, last = (12 * time.year + time.month - 1 for time in map(datetime.fromisoformat, (str(start), str(end))))
+    if last - first >= _MOST_MONTH_TESTS:
+        return raw
+    months = (f"{number % 12 + 1}/{number // 12:04d}" for number in range(first, last + 1))
+    return raw.where(reduce(or_, (F.col("reading_date").contains(month) for month in months), F.lit(False)))
+
+
+def slice_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The rows of some ``yyyy-MM-dd`` days. Of a ``by_month`` table, only their months are read."""
+    if MONTH_PARTITION in rows.columns:
+        rows = rows.where(F.col(MONTH_PARTITION).isin({day[: len("yyyy-MM")] for day in days}))
+    return rows.where(F.col("ts").cast("date").isin([F.lit(day).cast("date") for day in days]))
+
+
 def slice_month(rows: DataFrame, month: str, time: str = "ts") -> DataFrame:
     """The rows of one ``yyyy-MM`` month."""
     return slice_time(rows, *month_bounds(month), time)

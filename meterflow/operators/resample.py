@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import month_label
 from meterflow.functions.measures import mean_power, power_to_energy
-from meterflow.operators.readings import slice_time
 
 EMPTY_DAY = {"readings": 0, "energy_kwh": 0.0}
 RECENT_DAYS = 180
@@ -21,6 +20,16 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def day_spans(days: DataFrame) -> DataFrame:
+    """Each meter's ``first_day`` and ``last_day``."""
+    return days.groupBy("meter_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+
+def span_ends(spans: DataFrame) -> DataFrame:
+    """``day_spans`` as two rows of ``meter_id`` and ``day``."""
+    return spans.select("meter_id", F.explode(F.array("first_day", "last_day")).alias("day"))
+
+
 def fill_empty_days(days: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Add a row with ``values`` for each day that is missing between a meter's first and last.
 
@@ -60,10 +69,22 @@ def monthly_totals(daily: DataFrame) -> DataFrame:
     )
 
 
-def period_totals(daily: DataFrame, start: str, end: str) -> DataFrame:
-    """Per meter, the days and kWh from day ``start`` to day ``end``, both included."""
-    period = slice_time(daily, start, end, time="day")
-    return period.groupBy("meter_id").agg(F.count("*").alias("days"), F.sum("energy_kwh").alias("energy_kwh"))
+def period_totals(readings: DataFrame, start: str, end: str, spans: DataFrame | None = None) -> DataFrame:
+    """Per meter, the kWh from day ``start`` to day ``end``, both included, and how many of its days lie there.
+
+    A meter's days run from its first to its last reading. Given their ``day_spans``, only the period's
+    readings are needed.
+    """
+    days = readings.select("meter_id", F.col("ts").cast("date").alias("day"), "power_kw")
+    if spans is not None:
+        days = days.unionByName(span_ends(spans), allowMissingColumns=True)
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    power_in_period = F.when(F.col("day").between(first, last), F.col("power_kw")).otherwise(0.0)
+    totals = days.groupBy("meter_id").agg(
+        (F.datediff(F.least(F.max("day"), last), F.greatest(F.min("day"), first)) + 1).cast("long").alias("days"),
+        power_to_energy(F.sum(power_in_period)).alias("energy_kwh"),
+    )
+    return totals.where(F.col("days") > 0)
 
 
 def recent_months(daily: DataFrame, days: int = RECENT_DAYS) -> DataFrame:

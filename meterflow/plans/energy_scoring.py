@@ -29,22 +29,29 @@ def align_requests_with_actuals(spark: SparkSession, data_dir: str, model_path:
 
 
 def latest_forecast_30d(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Forecast every meter's coming 30 days from its newest day, written to ``latest_forecasts``."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, prepared_dir)
     forecasts = backtests.latest_forecast(inputs.daily_with_weather(), inputs.energy_model(model_path).transform)
     return Outputs(spark, out_dir).write("latest_forecasts", forecasts)
 
 
-def available_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def available_months(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
     """List the recent months that can be forecast or replayed for each meter, and mark the default."""
-    return recent_months(Inputs(spark, data_dir).daily_with_weather()).select("meter_id", "month", "is_default")
+    months = recent_months(Inputs(spark, data_dir, prepared_dir).daily_with_weather())
+    return months.select("meter_id", "month", "is_default")
 
 
-def month_backtest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def month_backtest(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, prepared_dir: str | None = None
+) -> DataFrame:
     """Forecast each recent month's kWh from the day before it, and compare with what was used."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, prepared_dir)
     model = inputs.energy_model(model_path)
     return backtests.month_backtest(materialize(inputs.daily_with_weather()), model.transform)
 

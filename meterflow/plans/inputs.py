@@ -1,15 +1,20 @@
 """The cleaned inputs and the models that the jobs start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.errors import MissingInputError
 from meterflow.models.anomaly import AnomalyModel
 from meterflow.models.energy import EnergyModel
 from meterflow.models.power import PowerModel
 from meterflow.operators.features import unique_requests
-from meterflow.operators.readings import valid_messages, valid_readings
+from meterflow.operators.readings import READING_COLUMNS, raw_rows_near, slice_time, valid_messages, valid_readings
 from meterflow.operators.resample import daily_totals, resample_daily_sum
 from meterflow.operators.weather import interpolate_weather, join_weather, normalize_weather
+from meterflow.sources.folders import Location
 from meterflow.sources.scratch import materialize
+from meterflow.sources.store import StoredTable
 from meterflow.sources.tables import read_table, table_location
 
 # The tables in which the models in use are kept beside the data.
@@ -17,22 +22,45 @@ MODEL_TABLES = {"energy": "energy_model_trees", "anomaly": "anomaly_model_trees"
 
 
 class Inputs:
-    """The tables in ``data_dir``. Nothing is read before it is asked for."""
+    """The tables in ``data_dir``. Nothing is read before it is asked for.
+
+    ``prepared_dir`` is an output folder of ``prepare_serving_data``. With it, the minute series, its bounds and
+    the daily table with weather are read from there, and the raw archive is not parsed again.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+    def __init__(self, spark: SparkSession, data_dir: str, prepared_dir: str | None = None):
+        self.spark, self.data_dir, self.prepared_dir = spark, data_dir, prepared_dir
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
+    def prepared(self, name: str) -> DataFrame:
+        """A table that ``prepare_serving_data`` has written."""
+        table = StoredTable(self.spark, str(Location(self.spark, self.prepared_dir) / name))
+        if not table.exists():
+            raise MissingInputError(f"{self.prepared_dir} lacks the prepared table {name}. Run prepare_serving_data.")
+        return table.read()
+
     def readings(self) -> DataFrame:
         """The archive's minute series."""
+        if self.prepared_dir:
+            return self.prepared("minute_series").select(READING_COLUMNS)
         return valid_readings(self.table("meter_readings"))
 
+    def readings_between(self, start: str | datetime, end: str | datetime) -> DataFrame:
+        """The ``readings`` from one moment to another, both included. Other months are not read, or not parsed."""
+        if self.prepared_dir:
+            return slice_time(self.prepared("minute_series"), start, end).select(READING_COLUMNS)
+        return slice_time(valid_readings(raw_rows_near(self.table("meter_readings"), start, end)), start, end)
+
     def stored_readings(self) -> DataFrame:
-        """``readings``, parsed once into a scratch table, for jobs that pass over them several times."""
-        return materialize(self.readings())
+        """``readings``, parsed only once, for jobs that pass over them several times."""
+        return self.readings() if self.prepared_dir else materialize(self.readings())
+
+    def prepared_bounds(self) -> DataFrame | None:
+        """Each meter's scaling bounds, if they are known already."""
+        return self.prepared("scaling_bounds") if self.prepared_dir else None
 
     def messages(self) -> DataFrame:
         """The feed's valid messages, each once."""
@@ -52,6 +80,8 @@ class Inputs:
 
     def daily_with_weather(self, daily: DataFrame | None = None) -> DataFrame:
         """``daily``, by default the archive's, beside each meter's weather."""
+        if self.prepared_dir and daily is None:
+            return self.prepared("daily_with_weather")
         return join_weather(self.daily() if daily is None else daily, self.table("meters"), self.weather())
 
     def model_path(self, kind: str) -> str:

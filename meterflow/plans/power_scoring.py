@@ -1,19 +1,15 @@
 """Jobs that run a saved next-minute network over the archive."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.dates import moment
+from meterflow.models.power import PowerModel
 from meterflow.operators.evaluation import power_metrics
-from meterflow.operators.lookback import (
-    LOOK_BACK,
-    forecast_in_order,
-    has_history,
-    history_blocks,
-    month_with_warm_up,
-    split_series,
-)
-from meterflow.operators.readings import SERIES_ORDER, default_month, slice_month
+from meterflow.operators.lookback import LOOK_BACK, forecast_month, has_history, history_blocks, split_series
+from meterflow.operators.readings import default_month
 from meterflow.operators.scaling import fit_bounds
 from meterflow.operators.splits import is_test
 from meterflow.plans.inputs import Inputs
@@ -23,42 +19,51 @@ from meterflow.sources.store import Outputs
 _SAMPLE = ["reading_id", "meter_id", "ts"]
 
 
-def predict_next_minute(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def predict_next_minute(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, prepared_dir: str | None = None
+) -> DataFrame:
     """Predict, in kW, every reading that has 30 before it in its meter's train or test split."""
-    return _forecasts(spark, data_dir, model_path).select(*_SAMPLE, "split", "actual_kw", "predicted_kw", "error_kw")
+    inputs = Inputs(spark, data_dir, prepared_dir)
+    forecasts = _forecasts(inputs, inputs.power_model(model_path))
+    return forecasts.select(*_SAMPLE, "split", "actual_kw", "predicted_kw", "error_kw")
 
 
-def next_minute_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def next_minute_metrics(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, prepared_dir: str | None = None
+) -> DataFrame:
     """Report each meter's train and test error in kW, beside that of repeating the last reading."""
-    return power_metrics(_forecasts(spark, data_dir, model_path), ["meter_id", "split"])
+    inputs = Inputs(spark, data_dir, prepared_dir)
+    return power_metrics(_forecasts(inputs, inputs.power_model(model_path)), ["meter_id", "split"])
 
 
 def first_test_predictions(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, steps: int = 200
+    spark: SparkSession, data_dir: str, model_path: str | None = None, steps: int = 200, prepared_dir: str | None = None
 ) -> DataFrame:
     """Take each meter's first test predictions, for a view of actual against predicted power."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, prepared_dir)
     model, step = inputs.power_model(model_path), F.col("position") - LOOK_BACK
-    beginnings = split_series(inputs.readings()).where(is_test() & (step < steps))
+    beginnings = split_series(inputs.readings(), inputs.prepared_bounds()).where(is_test() & (step < steps))
     forecasts = model.predict_blocks(history_blocks(beginnings)).where(has_history())
     return forecasts.select("meter_id", step.cast("int").alias("step"), "reading_id", "ts", "actual_kw", "predicted_kw")
 
 
 def month_next_minute_backtest(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, month: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    month: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Run the network over one archived month as it would have run live, warm-up included.
 
     ``month`` is ``yyyy-MM``; by default, the archive's second-to-last.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, prepared_dir)
     model = inputs.power_model(model_path)
-    readings = inputs.stored_readings()
+    readings = inputs.prepared("minute_series") if prepared_dir else inputs.stored_readings()
+    bounds = inputs.prepared_bounds() if prepared_dir else fit_bounds(readings)
     # An empty archive has no default month, and gives no rows for any.
-    month = month or default_month(readings) or "1970-01"
-    series = month_with_warm_up(readings, month)
-    forecasts = forecast_in_order(series, fit_bounds(readings), model.predict_blocks, ["meter_id"], SERIES_ORDER)
-    return slice_month(forecasts, month).select(*_SAMPLE, "actual_kw", "predicted_kw", "error_kw")
+    return forecast_month(readings, bounds, model.predict_blocks, month or default_month(readings) or "1970-01")
 
 
 @scratch_scope()
@@ -69,20 +74,27 @@ def append_predictions(
     model_path: str | None = None,
     first_run_before: str = "2024-07-01",
     second_run_from: str = "2024-06-01",
+    run_name: str = "",
 ) -> DataFrame:
-    """Append two scoring runs to ``prediction_history``. Where they overlap, both predictions stay.
+    """Append two scoring runs to ``prediction_history``. Where runs overlap, all their predictions stay.
 
-    Each run is appended under its own label, so trying it again adds its rows only once.
+    Runs are numbered on from those in the table. A run with the same model, dates and ``run_name`` as an earlier
+    one is a retry, and its rows are added only once. Give a new name to score the same dates again.
     """
-    forecasts = materialize(_forecasts(spark, data_dir, model_path).select(*_SAMPLE, "actual_kw", "predicted_kw"))
+    inputs = Inputs(spark, data_dir)
+    model = inputs.power_model(model_path)
+    forecasts = materialize(_forecasts(inputs, model).select(*_SAMPLE, "actual_kw", "predicted_kw"))
     history = Outputs(spark, out_dir).table("prediction_history")
-    runs = (F.col("ts") < moment(first_run_before), F.col("ts") >= moment(second_run_from))
-    for run_no, in_run in enumerate(runs, 1):
-        history.append(forecasts.where(in_run).select(F.lit(run_no).alias("run_no"), "*"), f"run-{run_no}")
+    runs = {
+        f"before {first_run_before}": F.col("ts") < moment(first_run_before),
+        f"from {second_run_from}": F.col("ts") >= moment(second_run_from),
+    }
+    for dates, in_run in runs.items():
+        label = hashlib.sha256(f"{run_name} {dates}".encode() + model.weights.tobytes()).hexdigest()
+        history.append(forecasts.where(in_run).select(F.lit(len(history.labels()) + 1).alias("run_no"), "*"), label)
     return history.read()
 
 
-def _forecasts(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    model = inputs.power_model(model_path)
-    return model.predict_blocks(history_blocks(split_series(inputs.readings()))).where(has_history())
+def _forecasts(inputs: Inputs, model: PowerModel) -> DataFrame:
+    series = split_series(inputs.readings(), inputs.prepared_bounds())
+    return model.predict_blocks(history_blocks(series)).where(has_history())

@@ -55,13 +55,19 @@ FROM ({PREDICT_NEXT_MINUTE}) WHERE split = 'test' QUALIFY step < 200
 _MONTH_STARTS = "SELECT meter_id, min(ts) AS start_ts FROM in_month GROUP BY meter_id"
 _MONTH_SERIES = with_history(f"FROM in_month UNION ALL {warm_up(_MONTH_STARTS)}", "ts, reading_id")
 
-MONTH_NEXT_MINUTE_BACKTEST = f"""
-WITH latest_months AS (SELECT DISTINCT date_trunc('month', ts) AS start FROM ({READINGS}) ORDER BY start DESC LIMIT 2),
-in_month AS (SELECT * FROM ({READINGS}) WHERE date_trunc('month', ts) = (SELECT min(start) FROM latest_months))
+
+def month_predictions(month_start: str) -> str:
+    """Every reading of the month that begins at ``month_start``, predicted as if live."""
+    return f"""
+WITH in_month AS (SELECT * FROM ({READINGS}) WHERE date_trunc('month', ts) = ({month_start}))
 SELECT reading_id, meter_id, ts, power_kw AS actual_kw, predicted_kw, power_kw - predicted_kw AS error_kw
 FROM in_month LEFT JOIN ({predicted_power(_MONTH_SERIES, "reading_id")}) USING (reading_id)
 """
 
+
+_LATEST_MONTHS = f"SELECT DISTINCT date_trunc('month', ts) AS start FROM ({READINGS}) ORDER BY start DESC LIMIT 2"
+MONTH_NEXT_MINUTE_BACKTEST = month_predictions(f"SELECT min(start) FROM ({_LATEST_MONTHS})")
+
 APPEND_PREDICTIONS = f"""
 WITH scored AS MATERIALIZED (SELECT reading_id, meter_id, ts, actual_kw, predicted_kw FROM ({PREDICT_NEXT_MINUTE}))
 SELECT 1 AS run_no, * FROM scored WHERE ts < TIMESTAMP '2024-07-01'

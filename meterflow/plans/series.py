@@ -1,9 +1,11 @@
 """Jobs that describe, order, slice and total each meter's readings."""
 
+from datetime import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.dates import date_parts, weekday_flag
+from meterflow.functions.dates import date_parts, month_bounds, weekday_flag
 from meterflow.operators import quality, readings, resample
 from meterflow.operators.ordering import order_series
 from meterflow.plans.inputs import Inputs
@@ -29,32 +31,54 @@ def ordered_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_time_range(
-    spark: SparkSession, data_dir: str, start: str = "2024-01-01 00:00:00", end: str = "2024-07-01 00:00:00"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-01-01 00:00:00",
+    end: str = "2024-07-01 00:00:00",
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Extract all meters' readings from one moment to another, both included."""
-    return readings.slice_time(Inputs(spark, data_dir).readings(), start, end)
+    return Inputs(spark, data_dir, prepared_dir).readings_between(start, end)
 
 
-def slice_month(spark: SparkSession, data_dir: str, month: str = "2024-11") -> DataFrame:
+def slice_month(
+    spark: SparkSession, data_dir: str, month: str = "2024-11", prepared_dir: str | None = None
+) -> DataFrame:
     """Extract all meters' readings of one calendar month."""
-    return readings.slice_month(Inputs(spark, data_dir).readings(), month)
+    return Inputs(spark, data_dir, prepared_dir).readings_between(*month_bounds(month))
 
 
-def daily_energy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_energy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prepared_dir: str | None = None
+) -> DataFrame:
     """Sum each meter's readings into a gap-free series of kWh per day, written to ``daily_energy``."""
-    return Outputs(spark, out_dir).write("daily_energy", Inputs(spark, data_dir).daily())
+    return Outputs(spark, out_dir).write("daily_energy", Inputs(spark, data_dir, prepared_dir).daily())
 
 
-def daily_mean_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_mean_power(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
     """Average each meter's power per day, leaving outage days null."""
-    return resample.resample_daily_mean(resample.daily_totals(Inputs(spark, data_dir).readings()))
+    return resample.resample_daily_mean(resample.daily_totals(Inputs(spark, data_dir, prepared_dir).readings()))
 
 
-def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_energy(spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> DataFrame:
     """Total each meter's kWh per calendar month, with how much of the month was observed."""
-    return resample.monthly_totals(Inputs(spark, data_dir).daily())
+    return resample.monthly_totals(Inputs(spark, data_dir, prepared_dir).daily())
 
 
-def period_total(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
-    """Total each meter's kWh from one day to another, both included, as for a billing period."""
-    return resample.period_totals(Inputs(spark, data_dir).daily(), start, end)
+def period_total(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-01-01",
+    end: str = "2024-06-30",
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """Total each meter's kWh from one day to another, both included, as for a billing period.
+
+    The raw archive must be read whole to find each meter's first and last day. Of prepared tables, only the
+    period's months are.
+    """
+    inputs = Inputs(spark, data_dir, prepared_dir)
+    if not prepared_dir:
+        return resample.period_totals(inputs.readings(), start, end)
+    in_period = inputs.readings_between(start, f"{end} {time.max}")
+    return resample.period_totals(in_period, start, end, inputs.prepared("meter_spans"))

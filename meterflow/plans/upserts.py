@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.changes import KEPT
 from meterflow.functions.dates import moment
 from meterflow.operators.features import training_table
-from meterflow.operators.increments import METER_DAY, training_changes
+from meterflow.operators.increments import METER_DAY, days_in_reach, month_partition, training_changes
 from meterflow.operators.readings import valid_readings
 from meterflow.operators.resample import daily_totals, resample_daily_sum
 from meterflow.operators.weather import STATION_DAY, normalize_weather, weather_changes
@@ -34,11 +34,11 @@ def upsert_weather(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     in ``ingest_weather_files``.
     """
     outputs = Outputs(spark, out_dir)
-    table = outputs.table("merged_weather", STATION_DAY)
+    table = outputs.table("merged_weather", STATION_DAY, month_partition())
     reported = normalize_weather(Inputs(spark, data_dir).table("weather_daily"))
-    stored = table.initialize(reported.withColumns({"file_id": F.lit(None).cast("long"), "change": F.lit(KEPT)}))
+    table.initialize(reported.withColumns({"file_id": F.lit(None).cast("long"), "change": F.lit(KEPT)}))
     downloaded = ingest_weather_files(spark, data_dir, str(outputs.root))
-    table.upsert(weather_changes(stored, downloaded), f"merge-{len(table.labels()) + 1}")
+    table.upsert(weather_changes(table.read_near(downloaded), downloaded), f"merge-{len(table.labels()) + 1}")
     return table.read()
 
 
@@ -54,10 +54,11 @@ def refresh_training_table(
     in_first_load = F.col("received_at") < moment(first_load_before)
     first_load = resample_daily_sum(daily_totals(valid_readings(raw.where(in_first_load))))
     daily = DailyTable(outputs, "refreshed_daily_energy", first_load)
-    table = outputs.table("refreshed_training_table", METER_DAY)
+    table = outputs.table("refreshed_training_table", METER_DAY, month_partition())
     table.initialize(training_table(daily.table.read()).withColumn("is_new", F.lit(False)))
 
     daily.merge(valid_readings(raw.where(~in_first_load)), "reading_id")
     for label in daily.table.labels(missing_from=table):
-        table.upsert(training_changes(table.read(), daily.table.read(), daily.table.read_label(label)), label)
+        in_reach = days_in_reach(daily.table.read_label(label))
+        table.upsert(training_changes(table.read_near(in_reach), daily.table.read_near(in_reach), in_reach), label)
     return table.read()

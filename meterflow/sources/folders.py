@@ -29,11 +29,11 @@ class Location:
         """Whether this is a file, or a folder with Parquet files directly in it."""
         return self._file_system().isFile(self._hadoop_path()) or bool(self._glob("*.parquet"))
 
-    def folders(self, holding: str | None = None) -> list[str]:
-        """The sorted names of the entries of this folder, or only of those ``holding`` a file."""
+    def folders(self, pattern: str, holding: str | None = None) -> list[str]:
+        """The sorted names of the entries of this folder that fit a glob, or only of those ``holding`` a file."""
         if holding:
-            return sorted(path.getParent().getName() for path in self._glob(f"*/{holding}"))
-        return sorted(path.getName() for path in self._glob("*"))
+            return sorted(path.getParent().getName() for path in self._glob(f"{pattern}/{holding}"))
+        return sorted(path.getName() for path in self._glob(pattern))
 
     def read_text(self) -> str:
         stream = self._file_system().open(self._hadoop_path())

@@ -34,12 +34,12 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and read that back in their session or in ``spark``.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and read that back.
 
     The table lasts until the enclosing ``scratch_scope`` ends or, without one, the application.
     """
-    return _store(rows, spark or rows.sparkSession, _scope.get())
+    return _store(rows, _scope.get())
 
 
 @contextmanager
@@ -62,13 +62,13 @@ def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(*args, **kwargs) -> DataFrame:
         callers_scope = _scope.get()
         with scratch_scope():
-            result = step(*args, **kwargs)
-            return _store(result, result.sparkSession, callers_scope)
+            return _store(step(*args, **kwargs), callers_scope)
 
     return run
 
 
-def _store(rows: DataFrame, spark: SparkSession, scope: list[TemporaryFolder] | None) -> DataFrame:
+def _store(rows: DataFrame, scope: list[TemporaryFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark))
     if scope is not None:
         scope.append(folder)

@@ -4,8 +4,8 @@ Every write goes to a new numbered folder of the table and counts only once its
 So an interrupted write is never read, nothing is overwritten in place, and a labelled write that
 is tried again is recognised and skipped. A table takes one writer at a time.
 
-Nothing is deleted here. The owner may remove the Parquet files of versions before the latest full
-one, but must keep their markers, which record what has been applied.
+Nothing is deleted here. The owner may remove the Parquet files of the folders that ``superseded`` lists,
+but must keep the markers, which record what has been applied.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,11 +28,12 @@ from meterflow.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-# A keyed table is rewritten after this many upserts, which bounds the merging left to readers.
+# Additions are compacted after this many, which bounds the files and the merging left to readers.
 COMPACT_AFTER = 32
 
 _MARKER = "_commit.json"
-_FOLDER_NAME = r"version=(\d{10})\.(full|added)\.([^/]*)"
+_PART = "part"
+_FOLDER_NAME = re.compile(r"version=(\d{10})\.(full|added)\.([^/]*)")
 
 
 class _Version(NamedTuple):
@@ -48,16 +49,22 @@ class _Version(NamedTuple):
 class StoredTable:
     """The latest full version of a table and the rows added since.
 
-    With ``keys``, an added row replaces the earlier row of the same key. An instance lists the folder
-    once and then follows its own writes, so a stream's batches do not get slower as versions pile up.
+    With ``keys``, an added row replaces the earlier row of the same key. ``partition`` is an integer expression
+    of the keys, with few values, by which the rows are stored apart: reading for an increment and compacting
+    then touch only the increment's partitions.
+
+    An instance lists the folder once and then follows its own writes, so a stream's batches do not get slower as
+    versions pile up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition: Column | None = None):
         self.spark = spark
         self.location = Location(spark, path)
         self.keys = list(keys)
+        self._partition = partition
         self._versions = self._list(holding=_MARKER)
         self._last_number = max((version.number for version in self._list()), default=0)
+        self._markers: dict[_Version, dict[str, Any]] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -75,49 +82,49 @@ class StoredTable:
         self._write(rows, True, "snapshot", partition_by, properties)
         return self.read()
 
-    def initialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def initialize(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Write ``rows`` only if the table does not exist yet, and return the table."""
-        return self.read() if self.exists() else self.replace(rows, partition_by)
+        return self.read() if self.exists() else self.replace(rows, partition_by, properties)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless a write with this label has already completed."""
+        """Add ``rows``, partitioned as the table is, unless a write with this label has already completed."""
         if label not in self.labels():
-            self._write(rows, False, label)
+            self._write(rows, False, label, self._layout()["partition_by"] if self.exists() else ())
+        if len(self._current()) > COMPACT_AFTER:
+            self._compact()
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, one per key, unless a write with this label has completed."""
         if not self.keys:
             raise ValueError(f"The table at {self.location} needs keys for an upsert.")
         self.append(rows, label)
-        if len(self._current()) > COMPACT_AFTER:
-            self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        current = self._current()
-        if not self.keys or len(current) == 1:
-            return self._scan(current)
-        # Version numbers are zero-padded, so file paths sort by age.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-        changes = self._scan(current[1:])
-        latest = (
-            changes.withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_rank", F.row_number().over(newest_first))
-            .where(F.col("_rank") == 1)
-            .drop("_file", "_rank")
-        )
-        return latest.unionByName(self._scan(current[:1]).join(changes, self.keys, "left_anti"))
+        return self._merge(*self._current_folders())
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those partitions that ``rows`` would fall into."""
+        wanted = {f"{_PART}={value}" for (value,) in rows.select(self._partition).distinct().collect()}
+        return self._merge(*([f for f in folders if _partition_of(f) in wanted] for folders in self._current_folders()))
 
     def read_label(self, label: str) -> DataFrame:
         """The rows of one append or upsert."""
-        return self._scan([v for v in self._versions if not v.full and v.label == label])
+        return self._merge(self._folders([v for v in self._versions if not v.full and v.label == label]), [])
 
     def properties(self) -> dict[str, Any]:
         """What was passed to the latest ``replace``."""
-        return self._marker(self._current()[0])["properties"]
+        return self._layout()["properties"]
+
+    def superseded(self) -> list[str]:
+        """The paths of the completed folders that hold no current row."""
+        base, added = self._current_folders()
+        return [str(self.location / folder) for folder in sorted({*self._folders(self._versions)} - {*base, *added})]
 
     def _list(self, holding: str | None = None) -> list[_Version]:
-        matches = filter(None, (re.fullmatch(_FOLDER_NAME, name) for name in self.location.folders(holding)))
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.location.folders("version=*", holding)))
         return [_Version(int(match[1]), match[2] == "full", unquote(match[3])) for match in matches]
 
     def _current(self) -> list[_Version]:
@@ -127,11 +134,46 @@ class StoredTable:
         return self._versions[last_full:]
 
     def _marker(self, version: _Version) -> dict[str, Any]:
-        return json.loads((self.location / version.folder / _MARKER).read_text())
+        if version not in self._markers:
+            self._markers[version] = json.loads((self.location / version.folder / _MARKER).read_text())
+        return self._markers[version]
+
+    def _layout(self) -> dict[str, Any]:
+        return self._marker(self._current()[0])
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        schema = StructType.fromJson(self._marker(versions[0])["schema"])
-        return self.spark.read.schema(schema).parquet(*(str(self.location / v.folder) for v in versions))
+    def _folders(self, versions: Sequence[_Version]) -> list[str]:
+        return [folder for version in versions for folder in self._marker(version)["folders"]]
+
+    def _current_folders(self) -> tuple[list[str], list[str]]:
+        """Those of the latest full version, and those added since."""
+        current = self._current()
+        return self._folders(current[:1]), self._folders(current[1:])
+
+    def _merge(self, base: Sequence[str], added: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._layout()["schema"])
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            if not folders:
+                return no_rows(self.spark, schema.toNullable())
+            reader = self.spark.read.schema(schema).option("basePath", str(self.location))
+            return reader.parquet(*(str(self.location / folder) for folder in folders))
+
+        if not self.keys or not added:
+            return scan([*base, *added]).select(schema.names)
+        # Version numbers are zero-padded, so file paths sort by age.
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
+        changes = scan(added).select(*schema.names, F.col("_metadata.file_path").alias("_file"))
+        latest = changes.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1)
+        return latest.select(schema.names).union(scan(base).join(changes, self.keys, "left_anti").select(schema.names))
+
+    def _compact(self) -> None:
+        """Merge the additions into a full version, which takes over the folders that they leave unchanged."""
+        base, added = self._current_folders()
+        touched = set(map(_partition_of, added)) if self.keys else set()
+        changed = [folder for folder in base if _partition_of(folder) in touched]
+        unchanged = [folder for folder in base if _partition_of(folder) not in touched]
+        merged = self._merge(changed, added)
+        self._write(merged, True, "snapshot", self._layout()["partition_by"], self.properties(), unchanged)
 
     def _write(
         self,
@@ -140,16 +182,36 @@ class StoredTable:
         label: str,
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
+        taken_over: Sequence[str] = (),
     ) -> None:
         self._last_number += 1
-        version = _Version(self._last_number, full, label)
+        version, schema = _Version(self._last_number, full, label), rows.schema
         folder = self.location / version.folder
+        if self._partition is not None:
+            rows, partition_by = rows.withColumn(_PART, self._partition).hint("rebalance", _PART), [_PART]
         rows.write.parquet(str(folder), partitionBy=list(partition_by) or None)
-        marker = {"schema": rows.schema.jsonValue(), "properties": dict(properties or {})}
+        own = [version.folder]
+        if partition_by:
+            own = [f"{version.folder}/{name}" for name in folder.folders("*=*")]
+        marker = {
+            "schema": schema.jsonValue(),
+            "partition_by": list(partition_by),
+            "folders": [*taken_over, *own],
+            "properties": dict(properties or {}),
+        }
         (folder / _MARKER).write_text(json.dumps(marker))
         self._versions.append(version)
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class Outputs:
     """A job's output folder; without ``out_dir``, a new one in the cluster's shared folder."""
 
@@ -161,8 +223,8 @@ class Outputs:
     def path(self, name: str) -> str:
         return str(self.root / name)
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), keys)
+    def table(self, name: str, keys: Sequence[str] = (), partition: Column | None = None) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), keys, partition)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the named table with ``rows``, and return them as stored."""

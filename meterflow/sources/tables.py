@@ -1,12 +1,12 @@
-"""The input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The input tables. Each is a Parquet file or folder, or a ``StoredTable``, at ``<data_dir>/<name>.parquet``."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from meterflow.errors import MissingInputError
 from meterflow.sources.folders import Location
+from meterflow.sources.store import StoredTable
 
 # The columns that the jobs use. A table may have more.
 SCHEMAS = {
@@ -41,17 +41,18 @@ SCHEMAS = {
     # The model that scores the requests decides which feature columns they need.
     "forecast_requests": {"request_id": "bigint"},
 }
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that Catalyst knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+SCHEMAS["recent_readings"] = SCHEMAS["meter_readings"]
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """The input table as one that jobs can add to."""
+    return StoredTable(spark, str(table_location(spark, data_dir, name)))
+
+
 def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Fail, naming every one of these tables that does not exist."""
     missing = [name for name in names if not table_location(spark, data_dir, name).exists()]
@@ -70,7 +71,8 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, checked for the columns that the jobs use."""
     require_tables(spark, data_dir, name)
-    rows = spark.read.parquet(str(table_location(spark, data_dir, name)))
+    stored = stored_table(spark, data_dir, name)
+    rows = stored.read() if stored.exists() else spark.read.parquet(str(stored.location))
     require_columns(rows, SCHEMAS[name], f"Table {name}")
     return rows
 
@@ -78,6 +80,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, oldest first, with the declared schema."""
     require_tables(spark, data_dir, name)
+    if stored_table(spark, data_dir, name).exists():
+        raise MissingInputError(f"A stream needs {name} as plain Parquet files, not as a versioned table.")
     reader = spark.readStream.schema(", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items()))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

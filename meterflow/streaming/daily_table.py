@@ -4,43 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.changes import KEPT
-from meterflow.operators.increments import METER_DAY, daily_changes
-from meterflow.operators.resample import daily_totals
+from meterflow.operators.increments import METER_DAY, daily_changes, month_partition
+from meterflow.operators.resample import daily_totals, day_spans, span_ends
 from meterflow.sources.scratch import materialize, scratch_scope
-from meterflow.sources.store import Outputs
-from meterflow.sources.tables import no_rows
+from meterflow.sources.store import Outputs, no_rows
 
 _NO_DAYS = "meter_id bigint, day date, readings bigint, energy_kwh double"
 
 
 class DailyTable:
-    """The table ``name`` in ``outputs``. It starts from ``first_load`` unless it exists already."""
+    """The table ``name`` in ``outputs``. It starts from ``first_load`` unless it exists already.
 
-    def __init__(self, outputs: Outputs, name: str, first_load: DataFrame | None = None):
-        self.table = outputs.table(name, METER_DAY)
-        self._merged = outputs.table(f"{name}_increments")
-        days = no_rows(outputs.spark, _NO_DAYS) if first_load is None else first_load
-        self.table.initialize(days.withColumn("change", F.lit(KEPT)))
+    An increment reads only the months that it falls into. Three small tables make that possible and safe to
+    repeat: ``<name>_spans`` has each meter's first and last day, ``<name>_increments`` the daily totals of every
+    merge, and ``<name>_ids`` the ids that have been counted.
+    """
 
-    @scratch_scope()
-    def add(self, readings: DataFrame, label: str) -> None:
-        """Count ``readings`` in, unless that was already done under this label."""
-        self.table.upsert(daily_changes(self.table.read(), materialize(daily_totals(readings))), label)
+    def __init__(self, outputs: Outputs, name: str, first_load: DataFrame | None = None):
+        self.table = outputs.table(name, METER_DAY, month_partition())
+        self._spans = outputs.table(f"{name}_spans", ["meter_id"])
+        self._increments, self._ids = outputs.table(f"{name}_increments"), outputs.table(f"{name}_ids")
+        if not self._spans.exists():
+            days = no_rows(outputs.spark, _NO_DAYS) if first_load is None else first_load
+            self._spans.replace(day_spans(self.table.initialize(days.withColumn("change", F.lit(KEPT)))))
 
     @scratch_scope()
     def merge(self, readings: DataFrame, row_id: str) -> None:
-        """Count in those ``readings`` whose ``row_id`` no earlier merge has seen.
+        """Count in those ``readings`` whose ``row_id``, which must not repeat among them, no earlier merge has seen.
 
-        The new readings are recorded before they are counted, so a merge that was interrupted in
-        between is finished by the next one.
+        A merge counts from the moment that its ids are recorded. If it is interrupted after that, the next one
+        finishes it from the totals stored just before.
         """
-        ids = F.lit(row_id).alias("id_kind"), F.col(row_id).alias("id")
-        new = materialize(readings.select(*ids, "meter_id", "ts", "power_kw"))
-        if self._merged.exists():
+        new = materialize(readings.select(row_id, "meter_id", "ts", "power_kw"))
+        if self._ids.exists():
             # Ids rise over time, so this range skips most of what was merged before.
-            seen = self._merged.read().where(F.col("id").between(*new.agg(F.min("id"), F.max("id")).first()))
-            new = materialize(new.join(seen, ["id_kind", "id"], "left_anti"))
+            seen = self._ids.read().where(F.col(row_id).between(*new.agg(F.min(row_id), F.max(row_id)).first()))
+            new = materialize(new.join(seen, row_id, "left_anti"))
         if not new.isEmpty():
-            self._merged.append(new, f"merge-{len(self._merged.labels()) + 1}")
-        for label in self._merged.labels(missing_from=self.table):
-            self.add(self._merged.read_label(label), label)
+            label = f"merge-{len(self._increments.labels()) + 1}"
+            self._increments.append(daily_totals(new), label)
+            self._ids.append(new.select(row_id), label)
+        for label in self._ids.labels(missing_from=self._spans):
+            self._count_in(self._increments.read_label(label), label)
+
+    def _count_in(self, totals: DataFrame, label: str) -> None:
+        old_spans = self._spans.read().join(totals, "meter_id", "left_semi")
+        self.table.upsert(daily_changes(self.table.read_near(totals), old_spans, totals), label)
+        self._spans.upsert(day_spans(span_ends(old_spans).union(totals.select(METER_DAY))), label)

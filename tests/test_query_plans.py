@@ -28,6 +28,16 @@ def test_daily_features_parse_each_reading_once_and_shuffle_only_days(plan_of):
     assert steps.count("Exchange") == 2 and steps.index("HashAggregate") < steps.index("Exchange")
 
 
+def test_a_period_total_is_one_aggregate_with_no_day_expansion(plan_of):
+    plan = plan_of("period_total")
+    assert operators(plan).count("Exchange") == 1
+    assert "Window" not in plan and "explode" not in plan
+
+
+def test_a_slice_of_the_raw_archive_is_filtered_before_it_is_parsed(plan_of):
+    assert re.search(r"PushedFilters: .*StringContains\(reading_date,11/2024\)", plan_of("slice_month"))
+
+
 def test_anomaly_rates_stay_in_the_jvm(plan_of):
     assert "Python" not in plan_of("monthly_anomaly_rates")
 

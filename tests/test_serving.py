@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from meterflow.errors import InvalidModelError, MissingInputError, MissingModelError
@@ -60,7 +61,7 @@ def test_serving_data_is_replaced_by_a_rerun_and_a_month_can_be_read_alone(spark
     november = slice_month(stored(spark, tmp_path, "minute_series"), "2024-11")
     # Other months are made unreadable on purpose.
     for file in Path(tmp_path).glob("minute_series/*/year_month=2024-1[02]/*.parquet"):
-        file.write_bytes(b"")
+        file.write_bytes(b"not a Parquet file")
     assert_same_rows(november.select(READING_COLUMNS), run_sql(series_sql.SLICE_MONTH, odd_fleet))
 
 
@@ -73,9 +74,12 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
 
 def test_the_whole_system_resumes_without_retraining_and_serves_its_own_models(spark, tmp_path):
     tables = {table: f"{kind}_model" for kind, table in MODEL_TABLES.items()}
-    data_dir, out_dir = fleet.write_fleet(tmp_path / "data", **dict.fromkeys(tables)), tmp_path / "out"
+    still_to_come = (pc.field("meter_id") == fleet.LARGE) & pc.ends_with(pc.field("reading_date"), "/12/2024")
+    so_far, out_dir = fleet.meter_readings().filter(~still_to_come), tmp_path / "out"
+    data_dir = fleet.write_fleet(tmp_path / "data", meter_readings=so_far, **dict.fromkeys(tables))
     with crash_before_commit("forecaster_state"):
         serving.train_and_serve_all(spark, data_dir, str(out_dir))
+    fleet.write_fleet(tmp_path / "data", **dict.fromkeys(tables))
     summary = serving.train_and_serve_all(spark, data_dir, str(out_dir))
     assert len(list(out_dir.glob("*_model/version=*"))) == 3
 
@@ -83,5 +87,5 @@ def test_the_whole_system_resumes_without_retraining_and_serves_its_own_models(s
     trained = fleet.write_fleet(tmp_path / "trained", **models)
     predictions, alerts = run_sql(live_sql.STREAM_FORECAST, trained), run_sql(live_sql.STREAM_ANOMALY_ALERTS, trained)
     assert_same_rows(stored(spark, out_dir, "month_forecasts"), run_sql(energy_scoring_sql.MONTH_BACKTEST, trained))
-    assert_same_rows(stored(spark, out_dir, "predictions").drop("warmed_up"), predictions)
+    assert_same_rows(stored(spark, out_dir, "predictions").select(predictions.column_names), predictions)
     assert (sum(column(summary, "messages")), sum(column(summary, "alerts"))) == (len(predictions), len(alerts))

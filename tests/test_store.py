@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from meterflow.errors import MeterflowError, MissingInputError
 from meterflow.sources import store
-from meterflow.sources.scratch import materialize, scratch_scope, shared_folder
+from meterflow.sources.scratch import keeps_only_result, materialize, scratch_scope, shared_folder
 from meterflow.sources.store import StoredTable
 from tests.support import column, crash_before_commit
 
@@ -53,6 +53,35 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, tmp_path, row
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_increments_read_and_rewrite_only_their_own_partitions(spark, tmp_path, rows, monkeypatch):
+    def folders(table):
+        return sorted({file.partition("version=0000000")[2].rpartition("/")[0] for file in table.inputFiles()})
+
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    table = StoredTable(spark, str(tmp_path / "state"), ["id"], F.floor(F.col("id") / 10))
+    table.replace(rows(0, 29, "a"), properties={"kept": True})
+    table.upsert(rows(28, 29, "b"), "first")
+    assert folders(table.read_near(rows(20, 20, ""))) == ["001.full.snapshot/part=2", "002.added.first/part=2"]
+    assert table.read_near(rows(50, 50, "")).collect() == []
+    table.upsert(rows(29, 30, "c"), "second")
+
+    reopened = StoredTable(spark, str(tmp_path / "state"), ["id"])
+    assert column(reopened.read(), "text", "id") == ["a"] * 28 + list("bcc")
+    assert [folder[:3] + folder[-1] for folder in folders(reopened.read())] == ["0010", "0011", "0042", "0043"]
+    assert (reopened.properties(), len(reopened.superseded())) == ({"kept": True}, 4)
+
+
+def test_appends_are_compacted_without_rewriting_older_rows(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 3)
+    table = StoredTable(spark, str(tmp_path / "log"))
+    oldest = table.replace(rows(0, 0, "a")).inputFiles()
+    for number in [*range(1, 7), 2]:
+        table.append(rows(number, number, "b"), str(number))
+    assert column(table.read(), "id") == list(range(7))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert set(oldest) < set(table.read().inputFiles())
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path, rows):
     assert StoredTable(spark, str(tmp_path / "empty")).replace(rows(1, 0, "a"), ["text"]).columns == ["id", "text"]
 
@@ -68,10 +97,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark,
     assert outside[0].exists() and not inside[0].exists()
 
 
-def test_a_cluster_must_name_its_shared_folder(spark):
+def test_a_step_can_keep_only_its_result(spark, rows):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("scratch-*"))
+    result = keeps_only_result(lambda: materialize(rows(1, 2, "a")).where("id = 2"))()
+    assert column(result, "id") == [2] and len(set(shared.glob("scratch-*")) - before) == 1
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(spark, master):
     with (
         patch.object(type(spark.conf), "get", return_value=None),
-        patch.multiple(spark.sparkContext, master="yarn", getCheckpointDir=lambda: None),
+        patch.multiple(spark.sparkContext, master=master, getCheckpointDir=lambda: None),
         pytest.raises(MeterflowError, match="spark.checkpoint.dir"),
     ):
         shared_folder(spark)

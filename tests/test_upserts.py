@@ -4,15 +4,20 @@ import pyarrow.compute as pc
 import pytest
 
 from meterflow.plans import upserts, upserts_sql
+from meterflow.sources import store
 from tests import fleet
-from tests.support import assert_same_rows, crash_before_commit, run_sql
+from tests.support import assert_same_rows, crash_before_commit, run_sql, stored
 
 
-@pytest.mark.parametrize("interrupted_table", ["merged_daily_energy_increments", "merged_daily_energy"])
+def messages(count):
+    return fleet.table("meter_feed", [(i, fleet.SEASONAL, fleet.LAST_DAY, 1.5, fleet.NEW_YEAR) for i in range(count)])
+
+
+@pytest.mark.parametrize("interrupted_table", ["_increments", "_ids", "", "_spans"])
 def test_overlapping_feeds_count_each_message_once(spark, odd_fleet, tmp_path, interrupted_table):
     out_dir = str(tmp_path / "out")
     half_the_feed = fleet.write_fleet(tmp_path / "half", meter_feed=fleet.meter_feed()[::2])
-    with crash_before_commit(interrupted_table):
+    with crash_before_commit(f"merged_daily_energy{interrupted_table}"):
         upserts.upsert_daily_energy(spark, half_the_feed, out_dir)
 
     archive_gone = fleet.write_fleet(tmp_path / "later", meter_readings=fleet.meter_readings()[:0])
@@ -21,6 +26,28 @@ def test_overlapping_feeds_count_each_message_once(spark, odd_fleet, tmp_path, i
     assert_same_rows(merged, run_sql(upserts_sql.UPSERT_DAILY_ENERGY, odd_fleet))
 
 
+def test_one_days_messages_read_and_rewrite_only_their_month(spark, odd_fleet, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    upserts.upsert_daily_energy(spark, fleet.write_fleet(tmp_path / "start", meter_feed=messages(0)), str(tmp_path))
+    december = f"part={(2024 * 12 + 12) % 120}"
+    files = [file for file in tmp_path.glob("merged_daily_energy/*/*/*.parquet") if file.parent.name != december]
+    contents = [file.read_bytes() for file in files]
+    # The other months are made unreadable on purpose, through two merges and a compaction.
+    for file in files:
+        file.write_bytes(b"not a Parquet file")
+    for count in (1, 2):
+        data_dir = fleet.write_fleet(tmp_path / f"day_{count}", meter_feed=messages(count))
+        upserts.upsert_daily_energy(spark, data_dir, str(tmp_path))
+    assert len(files) > 30
+    assert [folder.name for folder in tmp_path.glob("merged_daily_energy/*[234].*/part=*")] == [december] * 3
+
+    for file, content in zip(files, contents):
+        file.write_bytes(content)
+    merged = upserts.upsert_daily_energy(spark, data_dir, str(tmp_path))
+    assert_same_rows(merged, run_sql(upserts_sql.UPSERT_DAILY_ENERGY, data_dir))
+    assert stored(spark, tmp_path, "merged_daily_energy_ids").columns == ["message_id"]
+
+
 def test_older_weather_files_never_replace_newer_ones(spark, odd_fleet, tmp_path):
     out_dir = str(tmp_path / "out")
     only_the_oldest = fleet.write_fleet(tmp_path / "old", weather_files=fleet.weather_files()[:1])
