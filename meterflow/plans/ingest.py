@@ -6,28 +6,25 @@ from pyspark.sql import functions as F
 from meterflow.errors import BadDataError
 from meterflow.functions.measures import power_to_energy
 from meterflow.operators.quality import series_profile
-from meterflow.operators.readings import parse_readings, split_by_status, triage_readings
+from meterflow.operators.readings import READING_COLUMNS, parse_readings, triage_readings
 from meterflow.sources import meter_files, weather_files
-from meterflow.sources.scratch import materialize, scratch_scope
-from meterflow.sources.store import Outputs
-from meterflow.sources.tables import read_table, table_location
+from meterflow.sources.scratch import scratch_scope
+from meterflow.sources.store import Outputs, StoredTable
+from meterflow.sources.tables import read_table, stored_table, table_location
 
 
-@scratch_scope()
 def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Turn the raw archive into a typed minute series with the energy of each reading.
 
-    Writes ``readings``, and the other rows with their flaw to ``rejected_readings``. With ``strict``,
-    a bad timestamp fails the job.
+    Writes ``readings``, partitioned by ``status``: the valid rows under ``ok``, and the others, with their raw
+    text, set aside under their flaw. With ``strict``, a bad timestamp fails the job.
     """
-    raw, outputs = read_table(spark, data_dir, "meter_readings"), Outputs(spark, out_dir)
-    valid, flawed = split_by_status(materialize(triage_readings(raw, strict)))
-    kept = outputs.write("readings", valid.withColumn("energy_kwh", power_to_energy(F.col("power_kw"))))
-    set_aside = outputs.write("rejected_readings", flawed.withColumnRenamed("status", "reason"))
-    written, read = kept.select("reading_id").union(set_aside.select("reading_id")).count(), raw.count()
-    if written != read:
+    raw = read_table(spark, data_dir, "meter_readings")
+    triaged = triage_readings(raw, strict).withColumn("energy_kwh", power_to_energy(F.col("power_kw")))
+    stored = Outputs(spark, out_dir).write("readings", triaged, ["status"])
+    if (written := stored.count()) != (read := raw.count()):
         raise BadDataError(f"The archive has {read} rows, but {written} were kept or set aside.")
-    return kept
+    return stored.where(F.col("status") == "ok").select(*READING_COLUMNS, "energy_kwh")
 
 
 @scratch_scope()
@@ -81,9 +78,10 @@ def ingest_weather_files(
 def import_household(spark: SparkSession, data_dir: str, meter_file: str, weather_file: str | None = None) -> DataFrame:
     """Create the input tables in a new ``data_dir`` from one meter's export and its weather file.
 
-    Meter and station both get the id 1. Returns the meter's profile.
+    Meter and station both get the id 1. Returns the meter's profile. Nothing is written if a file is unusable.
     """
     meter_lines = meter_files.folder_lines(spark, meter_file, meter_id=1)
+    meter_files.fail_on_missing_header(meter_files.check_headers(meter_lines))
     tables = {"meter_readings": meter_files.archive_rows(meter_lines)}
     if weather_file:
         lines = weather_files.folder_lines(spark, weather_file, station_id=1)
@@ -97,6 +95,67 @@ def import_household(spark: SparkSession, data_dir: str, meter_file: str, weathe
     return series_profile(parse_readings(read_table(spark, data_dir, "meter_readings"))).drop("late_rows")
 
 
+@scratch_scope()
+def import_meter_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Add the lines of meter exports to the raw archive, and summarise that archive per meter.
+
+    The files are those of the ``meter_files`` table, or those in ``folder``. The first run stores the archive of
+    ``data_dir`` as the ``meter_readings`` table of ``out_dir``, which other jobs can then take as their data
+    folder. A file is imported once, however often it is offered. One without a meter or a required header is
+    refused whole and listed in ``export_checks``; with ``strict``, a missing header fails the job before
+    anything is written.
+    """
+    lines = _meter_lines(spark, data_dir, folder)
+    if strict:
+        meter_files.fail_on_missing_header(meter_files.check_headers(lines))
+    outputs = Outputs(spark, out_dir)
+    archive = stored_table(spark, str(outputs.root), "meter_readings")
+    if not archive.exists():
+        raw = read_table(spark, data_dir, "meter_readings")
+        archive.replace(raw, properties={"first_imported_id": _next_reading_id(raw)})
+    files = outputs.write("export_checks", meter_files.check_headers(lines))
+    _import_once(lines, files.where(~F.col("refused")).select("file_id"), archive, outputs.table("export_imports"))
+    return _archive_summary(archive, files)
+
+
+def _next_reading_id(archive: DataFrame) -> int:
+    return archive.agg(F.coalesce(F.max("reading_id") + 1, F.lit(0))).first()[0]
+
+
+def _import_once(lines: DataFrame, file_ids: DataFrame, archive: StoredTable, attempts: StoredTable) -> None:
+    """An attempt's files are recorded first, and count as imported once the archive has rows under its label."""
+    if attempts.exists():
+        imported = attempts.read().where(~F.col("label").isin(attempts.labels(missing_from=archive)))
+        file_ids = file_ids.join(imported, "file_id", "left_anti")
+    if file_ids.isEmpty():
+        return
+    label, stored = f"import-{len(attempts.labels()) + 1}", archive.read()
+    attempts.append(file_ids.withColumn("label", F.lit(label)), label)
+    rows = meter_files.archive_rows(lines.join(file_ids, "file_id", "left_semi"), _next_reading_id(stored))
+    archive.append(stored.limit(0).unionByName(rows, allowMissingColumns=True), label)
+
+
+def _archive_summary(archive: StoredTable, files: DataFrame) -> DataFrame:
+    missing = [
+        F.when(F.bool_or(F.array_contains("missing_headers", name)), name) for name in meter_files.REQUIRED_HEADERS
+    ]
+    per_meter_files = files.groupBy("meter_id").agg(
+        F.count_if(~F.col("refused")).alias("imported_files"),
+        F.count_if("refused").alias("refused_files"),
+        F.concat_ws(",", *missing).alias("missing_headers"),
+    )
+    is_valid = F.col("status") == "ok"
+    per_meter_rows = parse_readings(archive.read()).groupBy("meter_id").agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(F.col("reading_id") >= archive.properties()["first_imported_id"]).alias("added_rows"),
+        F.count_if(is_valid).alias("valid_rows"),
+        power_to_energy(F.sum(F.when(is_valid, F.col("power_kw")))).alias("energy_kwh"),
+    )
+    return per_meter_files.join(per_meter_rows, "meter_id", "full").dropna(subset="meter_id").fillna(0).fillna("")
+
+
 def _meter_lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     if folder:
         return meter_files.folder_lines(spark, folder)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the ingest jobs."""
 
-from meterflow.plans.inputs_sql import READINGS, decimal, real_day, real_time
+from meterflow.plans.inputs_sql import PARSED_READINGS, READINGS, decimal, real_day, real_time
 
 
 def _files_and_lines(table: str, separator: str) -> str:
@@ -63,3 +63,31 @@ FROM lines
 WHERE station_id IS NOT NULL AND list_has_all(header, ['date', 'temp_mean_C', 'temp_min_C', 'temp_max_C'])
 QUALIFY bool_and({real_day(_field("date"))} IS NOT NULL) OVER (PARTITION BY file_id)
 """
+
+_IMPORTED_LINES = f"""
+SELECT meter_id, {real_time(_field("Date"), _field("Time"))}, {decimal(_field("Global_active_power"))}, true
+FROM lines WHERE list_has_all(header, ['Date', 'Time', 'Global_active_power'])
+"""
+
+IMPORT_METER_EXPORTS = f"""
+WITH {_files_and_lines("meter_files", ";")}, checked AS (
+    SELECT meter_id, [name FOR name IN ['Date', 'Time', 'Global_active_power']
+                      IF NOT coalesce(list_contains(header, name), false)] AS lacks
+    FROM files
+), per_meter_files AS (
+    SELECT meter_id, count(*) FILTER (lacks = []) AS imported, count(*) - imported AS refused,
+           flatten(list(lacks)) AS lacking
+    FROM checked GROUP BY meter_id
+), per_meter_rows AS (
+    SELECT meter_id, count(*) AS raw, count(*) FILTER (is_added) AS added,
+           count(power_kw) FILTER (ts IS NOT NULL) AS valid, sum(power_kw) FILTER (ts IS NOT NULL) / 60 AS kwh
+    FROM (SELECT meter_id, ts, power_kw, false AS is_added FROM ({PARSED_READINGS}) UNION ALL {_IMPORTED_LINES})
+    GROUP BY meter_id
+)
+SELECT meter_id, coalesce(imported, 0) AS imported_files, coalesce(refused, 0) AS refused_files,
+       concat_ws(',', if('Date' IN lacking, 'Date', NULL), if('Time' IN lacking, 'Time', NULL),
+                 if('Global_active_power' IN lacking, 'Global_active_power', NULL)) AS missing_headers,
+       coalesce(raw, 0) AS raw_rows, coalesce(added, 0) AS added_rows, coalesce(valid, 0) AS valid_rows,
+       coalesce(kwh, 0) AS energy_kwh
+FROM per_meter_files FULL JOIN per_meter_rows USING (meter_id) WHERE meter_id IS NOT NULL
+"""

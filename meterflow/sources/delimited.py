@@ -7,6 +7,7 @@ numbers. So files are read as *lines*: one row per line with the file's own colu
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def folder_lines(spark: SparkSession, path: str, separator: str, owner: str, own
     """The lines of a file, or of all files in a folder. A large file is read by many tasks.
 
     The ``owner`` column is ``owner_id`` or else comes from folder names such as ``meter_id=7``.
-    ``file_name`` is the file's full path and ``file_id`` a hash of it. Spark skips files of 0 bytes.
+    ``file_name`` is the file's full path and ``file_id`` a hash of it. An empty file gives one row of nulls.
     """
     if not Location(spark, path).exists():
         raise MissingInputError(f"There is no file or folder at {path}.")
@@ -37,7 +38,7 @@ def folder_lines(spark: SparkSession, path: str, separator: str, owner: str, own
     owner_column = F.col(owner) if owner_id is None and owner in text.columns else F.lit(owner_id)
     chunked = materialize(
         text.select(
-            F.col("_metadata.file_path").alias("file_name"),
+            _file_name(F.col("_metadata.file_path")),
             owner_column.cast("long").alias(owner),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
             F.col("_metadata.file_block_start").alias(CHUNK),
@@ -47,7 +48,22 @@ def folder_lines(spark: SparkSession, path: str, separator: str, owner: str, own
     first_chunks = chunked.where(F.col(CHUNK) == 0)
     headers = first_chunks.groupBy("file_name").agg(_split(F.min_by("line", ROW), separator).alias("header"))
     lines = number_rows(chunked, ["file_name"], headers).drop(CHUNK, ROW, "series_rows")
-    return _numbered(lines.withColumn("file_id", F.xxhash64("file_name")), separator)
+    empty_files = _listed_files(text, owner, owner_id).join(headers, "file_name", "left_anti")
+    every_file = lines.unionByName(empty_files, allowMissingColumns=True)
+    return _numbered(every_file.withColumn("file_id", F.xxhash64("file_name")), separator)
+
+
+def _listed_files(text: DataFrame, owner: str, owner_id: int | None) -> DataFrame:
+    """``file_name`` and ``owner`` of every file that Spark has listed for a scan, even if it gives no line."""
+    paths = text.sparkSession.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
+    from_path = F.regexp_extract("path", rf".*/{owner}=([^/]*)/", 1).try_cast("long")
+    owner_column = from_path if owner_id is None and owner in text.columns else F.lit(owner_id).cast("long")
+    return paths.select(_file_name(F.col("path")), owner_column.alias(owner))
+
+
+def _file_name(uri: Column) -> Column:
+    """Listings and scans spell a path without a host differently."""
+    return F.regexp_replace(uri, r"^(\w+):///", "$1:/").alias("file_name")
 
 
 def _split(line: Column, separator: str) -> Column:

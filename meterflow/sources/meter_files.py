@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from meterflow.errors import BadDataError
 from meterflow.functions.parsing import coerce_numeric, parse_timestamp, parsed_once
+from meterflow.operators.ordering import order_series
 from meterflow.operators.readings import drop_incomplete
 from meterflow.sources import delimited
 from meterflow.sources.delimited import field, has_columns, is_data_line, is_empty_file, is_first_row
 
 # The export format: its separator and the header names of the three columns that are used.
 SEPARATOR = ";"
-DATE, TIME, POWER = "Date", "Time", "Global_active_power"
+DATE, TIME, POWER = REQUIRED_HEADERS = "Date", "Time", "Global_active_power"
 
 
 def uploaded_lines(files: DataFrame) -> DataFrame:
@@ -31,16 +32,33 @@ def read_meter_csv(
     return readings(folder_lines(spark, path, meter_id, separator))
 
 
-def archive_rows(lines: DataFrame) -> DataFrame:
-    """The data lines, still as text, in the layout of the ``meter_readings`` table."""
-    return lines.where(is_data_line()).select(
-        F.monotonically_increasing_id().alias("reading_id"),
+def check_headers(lines: DataFrame) -> DataFrame:
+    """One row per file, with the required ``missing_headers`` as an array, and ``refused`` if any or the meter is."""
+    missing = F.array_compact(F.array(*(F.when(~has_columns(name), name) for name in REQUIRED_HEADERS)))
+    files = lines.where(is_first_row()).select("file_id", "file_name", "meter_id", missing.alias("missing_headers"))
+    return files.withColumn("refused", F.col("meter_id").isNull() | (F.size("missing_headers") > 0))
+
+
+def fail_on_missing_header(checked: DataFrame) -> None:
+    """Raise for the first file in which ``check_headers`` missed a header."""
+    if bad := checked.where(F.size("missing_headers") > 0).orderBy("file_id").first():
+        raise BadDataError(f"{bad.file_name} (file {bad.file_id}) lacks the headers: {', '.join(bad.missing_headers)}")
+
+
+def archive_rows(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """The data lines, still as text, in the layout of the ``meter_readings`` table, numbered in file order."""
+    received_at = F.col("received_at") if "received_at" in lines.columns else F.localtimestamp()
+    rows = lines.where(is_data_line()).select(
+        "file_id",
+        "line_no",
         "meter_id",
         field(DATE).alias("reading_date"),
         field(TIME).alias("reading_time"),
         field(POWER).alias("global_active_power"),
-        F.localtimestamp().alias("received_at"),
+        received_at.alias("received_at"),
     )
+    numbered = order_series(rows, [], ["file_id", "line_no"])
+    return numbered.select((F.col("position") + first_id).alias("reading_id"), *rows.columns[2:])
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -58,7 +76,7 @@ def rejects(lines: DataFrame) -> DataFrame:
     """What ``readings`` leaves out, with a ``reason``: one row per unusable file and per other bad line."""
     file_reason = (
         F.when(is_empty_file(), "empty")
-        .when(~has_columns(DATE, TIME, POWER), "missing_column")
+        .when(~has_columns(*REQUIRED_HEADERS), "missing_column")
         .when(F.col("meter_id").isNull(), "no_meter")
     )
     line_reason = F.when(F.col("ts").isNull(), "bad_time").when(F.col("power_kw").isNull(), "bad_power")
@@ -73,7 +91,7 @@ def validate(lines: DataFrame) -> DataFrame:
     A bad time fails a file, as it would under strict parsing. A bad power alone does not.
     """
     bad_time = is_data_line() & F.col("ts").isNull()
-    shape = {"header_columns": F.coalesce(F.array_size("header"), F.lit(0)), "usable": has_columns(DATE, TIME, POWER)}
+    shape = {"header_columns": F.coalesce(F.array_size("header"), F.lit(0)), "usable": has_columns(*REQUIRED_HEADERS)}
     usable = F.col("usable")
     files = (
         _parsed(lines.withColumns(shape))
