@@ -13,6 +13,7 @@ from meterflow.plans import (
     features,
     ingest,
     live,
+    meter_models,
     power_samples,
     power_scoring,
     power_training,
@@ -24,7 +25,7 @@ from meterflow.plans import (
 
 _MODULES = (
     ingest, series, weather, features, diagnostics, energy_training, energy_scoring,
-    power_samples, power_training, power_scoring, anomalies, upserts, live, serving,
+    power_samples, power_training, power_scoring, anomalies, meter_models, upserts, live, serving,
 )
 
 
