@@ -5,17 +5,21 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from meterflow.errors import MeterflowError
 from meterflow.plans.catalog import all_jobs
 from meterflow.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="meterflow", description="Analytics for a fleet of electricity meters.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="meterflow", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -35,10 +39,14 @@ def _option_for(parameter: inspect.Parameter) -> dict:
     return {"type": kind, "default": parameter.default, "help": "default: %(default)s"}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that ``argv`` names, and save its result or show the first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(argv))
-    job, save_to = all_jobs()[options.pop("job")], options.pop("save")
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
+    """Run the job that ``argv`` names, and save its result or show the first rows. Returns the exit status.
+
+    ``jobs`` are those on offer; by default, all jobs for meters.
+    """
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
+    job, save_to = jobs[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("meterflow").setLevel(logging.INFO)
     try:
