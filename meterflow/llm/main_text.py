@@ -2,9 +2,11 @@
 
 The first pass judges each block by its length, link density and stop-word density. It decides the clear cases
 and leaves the others open. The second pass lets each open block inherit from its nearest decided neighbours.
-Where the markup marks an article, the rules are milder inside it and nothing outside it counts.
+Where the markup marks an article, the rules are milder inside it and nothing outside it counts. Where it
+does not, the article is taken to run from the title to the end of the element that holds the most prose.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from enum import Enum
 
@@ -62,6 +64,9 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     blocks = page_blocks(html)
     region = _main_region(blocks)
     labels = [_classify(block, region, stop_words) for block in blocks]
+    if region < Region.ARTICLE:
+        extent = _article_extent(blocks, labels)
+        labels = [label if number in extent else Label.BOILERPLATE for number, label in enumerate(labels)]
     kept = _resolve(blocks, labels, region)
     return "\n".join(block.text for block, is_content in zip(blocks, kept, strict=True) if is_content)
 
@@ -79,7 +84,7 @@ def _classify(block: Block, region: Region, stop_words: frozenset[str]) -> Label
         return Label.BOILERPLATE
     if block.region < region:
         # A title often stands just before the element that holds the article's body.
-        return Label.AMBIGUOUS if block.is_heading else Label.BOILERPLATE
+        return Label.AMBIGUOUS if block.heading else Label.BOILERPLATE
     if "©" in block.text and not is_marked:
         return Label.BOILERPLATE
     if len(block.text) < SHORT:
@@ -93,6 +98,26 @@ def _classify(block: Block, region: Region, stop_words: frozenset[str]) -> Label
     return Label.LIKELY
 
 
+def _article_extent(blocks: Sequence[Block], labels: Sequence[Label]) -> range:
+    """The blocks that an unmarked article can span. Notices before it and comments after it also read like prose.
+
+    Elements that look like the one with the most prose are further sections of the article.
+    """
+    numbers = [number for number, label in enumerate(labels) if label is not Label.BOILERPLATE]
+    title = next((number for number in numbers if blocks[number].heading == "h1"), 0)
+    prose = [number for number in numbers if number >= title and labels[number] is not Label.AMBIGUOUS]
+    if not prose:
+        return range(len(blocks))
+    lengths = Counter()
+    for number in prose:
+        lengths[blocks[number].container] += len(blocks[number].text)
+    body = max(lengths, key=lengths.get)
+    end = max(number for number in numbers if blocks[number].container.template == body.template) + 1
+    while end < len(blocks) and blocks[end].shared_depth >= body.depth:
+        end += 1
+    return range(title, end)
+
+
 def _resolve(blocks: Sequence[Block], labels: Sequence[Label], region: Region) -> Iterator[bool]:
     """The second pass: whether each block is content.
 
@@ -119,7 +144,7 @@ def _resolve(blocks: Sequence[Block], labels: Sequence[Label], region: Region) -
             yield label is Label.CONTENT
         elif label is Label.LIKELY:
             yield from_previous or from_following
-        elif block.is_heading:
+        elif block.heading:
             # An article's title stays even if links follow it.
             yield from_following or (in_article and (number == 0 or blocks[number - 1].region < region))
         else:

@@ -59,48 +59,58 @@ class Block:
     link_density: float
     region: Region
     is_furniture: bool
-    is_heading: bool
+    heading: str | None
+    # The element around the block's own, which it shares with its sibling paragraphs.
+    container: Element
     # The depth of the innermost element that also holds the block before this one.
     shared_depth: int
 
 
-@dataclass(frozen=True, slots=True)
-class _Element:
-    """An open element, with the properties that it has itself or inherits."""
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
+    """An element with the properties that it has itself or inherits."""
 
     tag: str = ""
+    parent: Element | None = None
+    depth: int = 1
+    # Equal for elements that are reached through the same tags and classes.
+    template: int = 0
     region: Region = Region.PAGE
     is_unseen: bool = False
     is_furniture: bool = False
     is_header: bool = False
-    is_heading: bool = False
     is_link: bool = False
+    heading: str | None = None
+    container: Element | None = None
 
-    def child(self, tag: str, attributes: dict[str, str]) -> _Element:
+    def child(self, tag: str, attributes: dict[str, str]) -> Element:
         names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('itemprop', '')}".split()
         spelled = [_NAME_WORDS.findall(name) for name in names if not _DESCRIPTIVE_NAME.search(name)]
         whole_names = {"".join(words).lower() for words in spelled}
         # The names of elements around everything describe the page's layout.
         name_words = set() if tag in ("html", "body", "main") else {word.lower() for words in spelled for word in words}
         role = attributes.get("role", "").lower()
-        if tag == "article" or role == "article" or whole_names & _ARTICLE_NAMES:
+        is_main = "main" in (tag, role)
+        if "article" in (tag, role) or whole_names & _ARTICLE_NAMES:
             region = Region.ARTICLE
-        elif tag == "main" or role == "main" or whole_names & _MAIN_NAMES:
-            region = Region.MAIN
         else:
-            region = Region.PAGE
+            region = max(self.region, Region.MAIN if is_main or whole_names & _MAIN_NAMES else Region.PAGE)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(name_words & _FURNITURE_NAMES)
         is_header = tag == "header" or "header" in name_words
-        region = max(region, self.region)
-        return _Element(
-            tag,
-            region,
-            self.is_unseen or tag in _UNSEEN_TAGS or is_hidden,
-            self.is_furniture or is_furniture or (is_header and region == Region.PAGE),
-            self.is_header or is_header,
-            self.is_heading or tag in _HEADING_TAGS,
-            self.is_link or (tag == "a" and "href" in attributes),
+        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(name_words & _FURNITURE_NAMES)
+        return Element(
+            tag=tag,
+            parent=self,
+            depth=self.depth + 1,
+            template=hash((self.template, tag, attributes.get("class"))),
+            region=region,
+            is_unseen=self.is_unseen or tag in _UNSEEN_TAGS or is_hidden,
+            # Whatever holds the main element is a wrapper, however it is named.
+            is_furniture=(self.is_furniture and not is_main) or is_furniture or (is_header and region == Region.PAGE),
+            is_header=(self.is_header and not is_main) or is_header,
+            is_link=self.is_link or (tag == "a" and "href" in attributes),
+            heading=tag if tag in _HEADING_TAGS else self.heading,
+            container=self if tag in _BLOCK_TAGS else self.container,
         )
 
 
@@ -120,19 +130,19 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [_Element()], Counter()
-        self._pieces: list[tuple[str, _Element]] = []
+        self._open, self._open_tags = Element(container=Element()), Counter()
+        self._pieces: list[tuple[str, Element]] = []
         self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
+        if tag in _SELF_ENDING_TAGS and self._open.tag == tag:
             self.handle_endtag(tag)
         if tag in _BLOCK_TAGS:
             self.handle_endtag("p")
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID_TAGS:
-            self._open.append(self._open[-1].child(tag, {name: value or "" for name, value in attrs}))
+            self._open = self._open.child(tag, {name: value or "" for name, value in attrs})
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -140,14 +150,14 @@ class _BlockReader(HTMLParser):
             self.end_block()
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
+            closed, self._open = self._open.tag, self._open.parent
             self._open_tags[closed] -= 1
         if not self._pieces:
-            self._shared_depth = min(self._shared_depth, len(self._open))
+            self._shared_depth = min(self._shared_depth, self._open.depth)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen and (self._pieces or data.strip()):
-            self._pieces.append((data, self._open[-1]))
+        if not self._open.is_unseen and (self._pieces or data.strip()):
+            self._pieces.append((data, self._open))
 
     def end_block(self) -> None:
         if not self._pieces:
@@ -159,8 +169,9 @@ class _BlockReader(HTMLParser):
         linked = sum(len(" ".join(data.split())) for data, element in pieces if element.is_link)
         first = next(element for data, element in pieces if data.strip())
         # Of an article's own header, only the headings belong to its text.
-        is_furniture = first.is_furniture or (first.is_header and not first.is_heading)
+        is_furniture = first.is_furniture or (first.is_header and not first.heading)
+        link_density = linked / len(text)
         self.blocks.append(
-            Block(text, linked / len(text), first.region, is_furniture, first.is_heading, self._shared_depth)
+            Block(text, link_density, first.region, is_furniture, first.heading, first.container, self._shared_depth)
         )
-        self._pieces, self._shared_depth = [], len(self._open)
+        self._pieces, self._shared_depth = [], self._open.depth

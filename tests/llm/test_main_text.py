@@ -39,6 +39,18 @@ def test_without_hints_short_blocks_follow_their_nearest_decided_neighbours():
     assert main_text(page).split("\n") == ["A heading", prose("river"), "Between.", prose("sea"), "The end."]
 
 
+def test_an_unmarked_article_runs_from_its_title_to_its_last_section():
+    sections = "".join(f'<div class="c"><p>{prose(name)}</p><p>{prose(name)}</p></div>' for name in ("river", "sea"))
+    page = f"""<div class="a"><p>{prose("notice")}</p></div>
+        <div class="b"><h1>The title</h1><p>{prose("lead")}</p>{sections}</div>
+        <div class="d"><div><b>A reader</b><p>{prose("comment")}</p></div><div><p>{prose("answer")}</p></div></div>"""
+    assert main_text(page).split("\n") == ["The title", *map(prose, ["lead", "river", "river", "sea", "sea"])]
+
+
+def test_a_form_or_a_layout_class_around_the_main_element_hides_nothing():
+    assert main_text(f'<form><div class="content-sidebar-wrap"><main><p>{prose("river")}') == prose("river")
+
+
 def test_long_blocks_need_stop_words_and_few_links():
     keywords, linked = "cheap shoes boots sandals " * 12, f'<a href="/">{prose("link")}</a> and more'
     page = f"<div><p>{prose('river')}</p></div><div><p>{linked}</p><p>{keywords}</p></div>"
