@@ -26,7 +26,7 @@ _FORMS = {
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)\p{Punct}{0,3} ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[\p{Punct} ]{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "secret": r"AKIA[A-Z\d]{16}|gh[oprsu]_[A-Za-z\d]{36}",
 }
