@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.errors import MissingInputError
 from meterflow.llm.exact_dedup import deduplicate
+from meterflow.llm.fingerprints import weighted_fingerprints
 from meterflow.llm.main_text import extract_main_text
 from meterflow.llm.mixing import cycling_weights, mix_sources
 from meterflow.llm.near_dedup import near_duplicates
@@ -88,6 +89,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, a fingerprint from which its similarity to any other can be estimated."""
+    return weighted_fingerprints(read_corpus_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the corpus's own size takes."""
     return production_mix(read_corpus_table(spark, data_dir, "documents"))
@@ -99,6 +105,15 @@ def sequence_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts, page_texts, toxicity_scores, pseudonymised_texts, exact_duplicate_groups,
+        near_duplicate_groups, repeated_passages, document_fingerprints, source_mix, sequence_layout,
+    )
+}
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     require_tables(spark, data_dir, name)
     return spark.read.parquet(str(table_location(spark, data_dir, name)))

@@ -1,7 +1,9 @@
 """The jobs whose results SQL can state return exactly those results."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from meterflow import cli
 from meterflow.llm import jobs, jobs_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -17,3 +19,10 @@ from tests.support import assert_same_rows, run_sql
 )
 def test_job_matches_its_sql(spark, sample_corpus, job, statement):
     assert_same_rows(job(spark, sample_corpus), run_sql(statement, sample_corpus))
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert all(name in cli.build_parser(jobs.JOBS).format_help() for name in jobs.JOBS)
+    assert cli.main(["document_fingerprints", sample_corpus, "--save", f"{tmp_path}/result"], jobs.JOBS) == 0
+    assert len(pq.read_table(tmp_path / "result")) == len(pq.read_table(f"{sample_corpus}/documents.parquet"))
