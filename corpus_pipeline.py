@@ -65,9 +65,11 @@ STAGES = [
 ]
 
 
+@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and reread."""
+    *preparing, (_, last_stage) = STAGES
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in preparing:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
-    return docs
+    return last_stage(spark, docs, sf_dir)
