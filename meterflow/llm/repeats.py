@@ -17,7 +17,6 @@ An anchor in a stock phrase would draw a growing number of different passages in
 a *crowded* anchor are passages of their own, anchored by their whole content.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,12 +63,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, passages_per_shard: int =
     one_copy = F.min(F.struct(*_ROW, "start", "length")).alias("copy")
     counted = suspects.groupBy(_PASSAGE).agg(F.count("*").alias("count"), one_copy)
     distinct = materialize(counted.select(*_PASSAGE, "count", "copy.*"))
-    shards = max(math.ceil(distinct.count() / passages_per_shard), shuffle_partitions(docs))
+    tasks = shuffle_partitions(docs)
+    shards = tasks * (distinct.count() // (tasks * passages_per_shard) + 1)
 
     # Both joins with the texts have the same shape, so Spark shuffles the texts once.
     cut = _beside_texts(texts, distinct, "start", "length", "count", *_PASSAGE).where(F.size("listed") > 0)
     passages = cut.mapInArrow(_cut_passages, "anchor long, content long, count long, text string")
-    matches = passages.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(
+    sharded = passages.withColumn("shard", F.pmod(F.hash("anchor"), F.lit(shards)))
+    # Hashing the shard numbers would give some tasks several shards and others none.
+    matches = sharded.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, window), "anchor long, content long, offset int, length int"
     )
     spans = salted_join(suspects.drop("length"), matches, _PASSAGE, "row_id", "inner", distinct, ROWS_PER_SALT)
