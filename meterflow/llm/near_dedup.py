@@ -56,12 +56,12 @@ def near_duplicates(
     sets = materialize(_shingle_sets(one_per_id(candidates), shingle_words))
 
     forest = connected_components(_confirmed(_pivot_pairs(members, min_percent), sets, min_percent))
-    unsettled = sets.join(_unsettled_documents(members, forest).hint("shuffle_hash"), "doc_id")
-    prefixes = _prefixes(unsettled, min_percent)
+    unsettled = materialize(sets.join(_unsettled_documents(members, forest).hint("shuffle_hash"), "doc_id"))
+    prefixes, sets = _prefixes(unsettled, min_percent), unsettled.drop("component_id")
     for search in (_likeliest_pairs, _remaining_pairs):
         pairs = materialize(search(with_component(prefixes, forest)))
-        if not pairs.isEmpty():
-            forest = connected_components(forest.union(_confirmed(pairs, sets, min_percent)))
+        if not pairs.isEmpty() and not (links := _confirmed(pairs, sets, min_percent)).isEmpty():
+            forest = connected_components(forest.union(links))
 
     groups = with_component(representatives, forest).select("set_digest", "component_id")
     grouped = _lookup(with_words, groups, ["set_digest"], representatives)
@@ -140,7 +140,6 @@ def _is_similar(ours: np.ndarray, theirs: np.ndarray, min_percent: int) -> bool:
     return 100 * common >= min_percent * (len(ours) + len(theirs) - common)
 
 
-@keeps_only_result
 def _unsettled_documents(members: DataFrame, forest: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` of those that share a bucket with an unchecked member of another component."""
     others = materialize(with_component(members.where(F.col("doc_id") != F.col("pivot")), forest))
