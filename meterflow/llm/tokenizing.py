@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
@@ -14,7 +15,7 @@ from meterflow.llm.words import SLICE_BYTES, Words, bounded_slices
 
 ID_TYPE = np.dtype("<u4")
 # The larger a slice, the smaller the share of its words that are distinct.
-_WORDWISE_SLICE_BYTES = 24 << 20
+_WORDWISE_SLICE_BYTES = 48 << 20
 _WORDS_PER_CALL = 500
 
 
@@ -25,8 +26,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     ``ids`` (binary, little-endian unsigned 32-bit). All pieces but a document's last are full.
 
     ``tokenizer_file`` is a local file of the ``tokenizers`` library; executors need no copy. Set ``wordwise`` for
-    tokenizers that drop white space and never look across it: each distinct word of a batch is then encoded
-    only once, which gives the same ids several times faster.
+    tokenizers that drop white space and never look across it, or from a letter to the punctuation after it. Each
+    distinct word of a batch is then encoded only once, which gives the same ids several times faster.
 
     Every row counts, also repeated ones and those without an id. A null or empty text is one piece holding
     ``end_id``. Other columns are ignored, and an empty table gives no rows.
@@ -37,8 +38,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         encoder = None
         for batch in bounded_slices(batches, _WORDWISE_SLICE_BYTES if wordwise else SLICE_BYTES):
             encoder = encoder or (_WordEncoder if wordwise else _TextEncoder)(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
-            yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            encoded = encoder.encode(batch["text"])
+            ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+            yield _cut(batch["doc_id"], ids, encoded.value_lengths().to_numpy() + 1, capacity)
 
     texts = docs.select(document_id(), text_or_empty())
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
@@ -50,10 +52,10 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets of each text's ids in it."""
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of each text."""
         encoded = [self._ids(text) for text in texts.to_pylist()]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+        return pa.LargeListArray.from_arrays(offsets_of([len(ids) for ids in encoded]), np.concatenate(encoded))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -66,10 +68,10 @@ class _WordEncoder(_TextEncoder):
         self._tokenizer.add_tokens([AddedToken("\t", normalized=False)])
         self._tab_id = self._tokenizer.token_to_id("\t")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
         words = Words.of(texts)
-        per_word = self._ids_per_word(words.vocabulary).take(words.codes)
-        return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[words.offsets]
+        parts = Words.of(pc.replace_substring_regex(words.vocabulary, r"([A-Za-z])([.,;:!?]+)$", r"\1 \2"))
+        return _spelled_out(words, _spelled_out(parts, self._ids_per_word(parts.vocabulary)))
 
     def _ids_per_word(self, vocabulary: pa.Array) -> pa.LargeListArray:
         calls = (vocabulary[first : first + _WORDS_PER_CALL] for first in range(0, len(vocabulary), _WORDS_PER_CALL))
@@ -80,6 +82,12 @@ class _WordEncoder(_TextEncoder):
         return pa.LargeListArray.from_arrays(offsets_of(lengths), ids[~is_tab])
 
 
+def _spelled_out(words: Words, ids_per_word: pa.LargeListArray) -> pa.LargeListArray:
+    """The ids of each text, given those of each word of the vocabulary."""
+    in_order = ids_per_word.take(words.codes)
+    return pa.LargeListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
     rows, pieces = expand(-(-counts // capacity))
     lengths = np.minimum(counts[rows] - pieces * capacity, capacity)

@@ -25,6 +25,7 @@ AWKWARD_TEXTS = [
     "It's  John's\tcafé ́, isn't it?!",
     "ΟΔΟΣ İstanbul ǅ 3.14 a b c\x1cd\x00e 漢字 😀",
     "before<|endoftext|>after <|startoftext|>",
+    "it's. isn't, 'd. a'. <|endoftext|>. e.g., x.y.z... A!? 3. é.",
     "x" * 5000,
     "many words here " * 20_000,
 ]
