@@ -17,6 +17,8 @@ An anchor in a stock phrase would draw a growing number of different passages in
 a *crowded* anchor are passages of their own, anchored by their whole content.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -113,7 +115,7 @@ class _WindowRuns:
     contents: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, starts: np.ndarray, window: int, crowded: np.ndarray) -> "_WindowRuns":
+    def of(cls, words: Words, starts: np.ndarray, window: int, crowded: np.ndarray) -> _WindowRuns:
         """Group the windows that begin at ``starts``. ``crowded`` must be sorted."""
         rolling, anchor_words = words.rolling_hash(), min(ANCHOR_WORDS, window)
         positions = np.arange(len(words.codes) - anchor_words + 1)
@@ -154,8 +156,11 @@ def _with_repeated_anchor(passages: DataFrame) -> DataFrame:
 
 
 def _beside_texts(texts: DataFrame, rows: DataFrame, *fields: str) -> DataFrame:
-    """Every ``doc_id`` and ``text``, with the ``fields`` of its ``rows`` as ``listed``, which is null without any."""
-    listed = rows.groupBy(_ROW).agg(F.collect_list(F.struct(*fields)).alias("listed"))
+    """Every ``doc_id`` and ``text``, with the ``fields`` of its ``rows`` as ``listed``, which is null without any.
+
+    As a set, that is bounded by the text's length however often its row is repeated.
+    """
+    listed = rows.groupBy(_ROW).agg(F.collect_set(F.struct(*fields)).alias("listed"))
     return texts.join(listed.hint("shuffle_hash"), _ROW, "left").select("doc_id", "text", "listed")
 
 
