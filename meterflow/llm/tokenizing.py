@@ -1,5 +1,6 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from meterflow.llm.words import SLICE_BYTES, Words, bounded_slices
 ID_TYPE = np.dtype("<u4")
 # The larger a slice, the smaller the share of its words that are distinct.
 _WORDWISE_SLICE_BYTES = 48 << 20
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, wordwise: bool = False) -> DataFrame:
@@ -26,8 +28,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     ``ids`` (binary, little-endian unsigned 32-bit). All pieces but a document's last are full.
 
     ``tokenizer_file`` is a local file of the ``tokenizers`` library; executors need no copy. Set ``wordwise`` for
-    tokenizers that drop white space and never look across it, or from a letter to the punctuation after it. Each
-    distinct word of a batch is then encoded only once, which gives the same ids several times faster.
+    a BPE tokenizer with word ends, which drops white space and splits letters from punctuation. Each distinct
+    word of a batch is then encoded only once, which gives the same ids several times faster.
 
     Every row counts, also repeated ones and those without an id. A null or empty text is one piece holding
     ``end_id``. Other columns are ignored, and an empty table gives no rows.
@@ -48,6 +50,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
 class _TextEncoder:
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -62,24 +66,38 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
+    """Encodes many distinct words in each call, and must then find where each one's ids end.
+
+    A word of Latin letters ends with the one token that has the model's word-end suffix. Any other word is
+    followed by a tab, as a token of its own. That works for all words but takes twice as long.
+    """
+
     def __init__(self, definition: str):
         super().__init__(definition)
-        # No word holds a tab, so as a token of its own it shows where the words of one call end.
         self._tokenizer.add_tokens([AddedToken("\t", normalized=False)])
         self._tab_id = self._tokenizer.token_to_id("\t")
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("Only a tokenizer with a word-end suffix can be used wordwise")
+        self._ending_ids = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         words = Words.of(texts)
         parts = Words.of(pc.replace_substring_regex(words.vocabulary, r"([A-Za-z])([.,;:!?]+)$", r"\1 \2"))
-        return _spelled_out(words, _spelled_out(parts, self._ids_per_word(parts.vocabulary)))
-
-    def _ids_per_word(self, vocabulary: pa.Array) -> pa.LargeListArray:
-        calls = (vocabulary[first : first + _WORDS_PER_CALL] for first in range(0, len(vocabulary), _WORDS_PER_CALL))
-        encoded = [self._ids("\t".join(words.to_numpy(zero_copy_only=False)) + "\t") for words in calls]
+        is_letters = pc.match_substring_regex(parts.vocabulary, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._ids_per_word(parts.vocabulary.filter(is_letters), " ", self._ending_ids)
+        others = self._ids_per_word(parts.vocabulary.filter(~is_letters), "\t", [self._tab_id])
+        places = np.where(is_letters, np.cumsum(is_letters), len(plain) + np.cumsum(~is_letters)) - 1
+        return _spelled_out(words, _spelled_out(parts, pa.concat_arrays([plain, others]).take(places)))
+
+    def _ids_per_word(self, words: pa.Array, separator: str, ending_ids: list[int]) -> pa.LargeListArray:
+        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        encoded = [self._ids(separator.join([*call.to_numpy(zero_copy_only=False), ""])) for call in calls]
         ids = np.concatenate([*encoded, np.zeros(0, ID_TYPE)])
-        is_tab = ids == self._tab_id
-        lengths = np.diff(np.flatnonzero(is_tab), prepend=-1) - 1
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), ids[~is_tab])
+        is_text, is_end = ids != self._tab_id, np.isin(ids, ending_ids)
+        if is_end.sum() != len(words):
+            raise ValueError("This tokenizer does not keep words of letters whole, so it cannot be used wordwise")
+        return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(is_text)[is_end]), ids[is_text])
 
 
 def _spelled_out(words: Words, ids_per_word: pa.LargeListArray) -> pa.LargeListArray:

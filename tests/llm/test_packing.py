@@ -6,6 +6,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterflow.errors import BadDataError
-from meterflow.llm import jobs
+from meterflow.llm import jobs, tokenizing
 from meterflow.llm.packing import assemble_sequences, pack_pieces, place
 from meterflow.llm.tokenizing import token_pieces
 from tests.llm.corpus import documents
@@ -74,6 +75,14 @@ def test_pieces_hold_the_ids_of_encoding_each_text_alone(spark, name, wordwise):
     assert Counter((*row[:4], bytes(row.ids)) for row in pieces) == Counter(pieces_one_by_one(rows, name, 1000))
 
 
+def test_encoding_wordwise_changes_no_id_in_random_texts():
+    generator, definition = random.Random(0), Path(tokenizer_file()).read_text(encoding="utf-8")
+    pieces = [*map(chr, range(0x400)), *"a '.,!\t\u2028\u3000" * 60, *["'s", "'ll", "</w>", "<|endoftext|>"] * 20]
+    texts = pa.array(["".join(generator.choices(pieces, k=generator.randrange(40))) for _ in range(5000)])
+    wordwise, whole = tokenizing._WordEncoder(definition), tokenizing._TextEncoder(definition)
+    assert wordwise.encode(texts) == whole.encode(texts)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(34, 100), max_size=9))
 def test_large_pieces_are_matched_optimally(lengths):
