@@ -1,7 +1,8 @@
 """The jobs: functions of ``(spark, data_dir)`` that return a DataFrame.
 
 ``data_dir`` holds the input tables (see ``sources.tables``). Jobs that write take an ``out_dir``, and
-jobs that score take a ``model_path`` in place of the model that is kept with the inputs.
+jobs that score take a ``model_path`` in place of the model that is kept with the inputs. Jobs with a
+``prepared_dir`` can read the output of ``prepare_serving_data`` in place of the raw archive and weather.
 
 The ``*_sql`` modules state the same results as plain DuckDB SQL, which the tests compare them with.
 """
