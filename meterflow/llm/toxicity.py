@@ -77,25 +77,25 @@ class ToxicityModel:
         else. A text that is null or has no words has ratio 0 and so scores the prior. Ids may be null or
         repeated, other columns are ignored, and an empty table gives no rows.
         """
-        scored = docs.select(document_id(), self._log_ratio(docs).alias("log_ratio"))
+        scored = docs.select(document_id(), self._log_ratio().alias("log_ratio"))
         score = self._posterior(F.col("log_ratio"))
         return scored.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "log_ratio")
 
     def without_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, that ``score`` does not predict to be toxic."""
-        return docs.where(self._posterior(self._log_ratio(docs)) < 0.5)
+        return docs.where(self._posterior(self._log_ratio()) < 0.5)
 
     def _posterior(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-self.prior_log_odds - NORMAL_LENGTH * log_ratio))
 
-    def _log_ratio(self, docs: DataFrame) -> Column:
-        ratios = np.log(self.probabilities[TOXIC] / self.probabilities[ORDINARY])
-        shared = docs.sparkSession.sparkContext.broadcast((self.lexicon, ratios))
+    def _log_ratio(self) -> Column:
+        lexicon, ratios = self.lexicon, np.log(self.probabilities[TOXIC] / self.probabilities[ORDINARY])
 
         @F.arrow_udf("double")
         def mean_log_ratio(texts: pa.Array) -> pa.Array:
             slices = bounded_slices([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([[], *(_mean_log_ratios(part["text"], *shared.value) for part in slices)]))
+            means = [_mean_log_ratios(part["text"], lexicon, ratios) for part in slices]
+            return pa.array(np.concatenate([[], *means]))
 
         return mean_log_ratio(text_or_empty())
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.arrays import offsets_of
 
 ALLOW, BLOCK = "allow", "block"
-# Bounds the broadcast masks, which take 64 bytes a state.
+# Bounds the masks that every task receives, which take 64 bytes a state.
 MAX_STATES = 1_000_000
 
 # Stands between host and path, neither of which can contain it.
@@ -65,12 +65,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
         [*((rule.name, rule.verdict, rule.glob) for rule in rules), (None, default, None)],
         pa.struct({"rule": pa.string(), "verdict": pa.string(), "glob": pa.string()}),
     )
-    shared = pages.sparkSession.sparkContext.broadcast((GlobAutomaton([rule.glob for rule in rules]), outcomes))
+    automaton = GlobAutomaton([rule.glob for rule in rules])
 
     @F.arrow_udf("rule string, verdict string, glob string")
     def decide(addresses: pa.Array) -> pa.Array:
-        automaton, by_rule = shared.value
-        return by_rule.take(automaton.first_match(addresses))
+        return outcomes.take(automaton.first_match(addresses))
 
     host, path = _host_and_path(F.col("url").cast("string"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))

@@ -1,6 +1,21 @@
+import pickle
+
 import pytest
+from pyspark import SparkContext
 
 
 @pytest.fixture(scope="session")
 def sample_corpus(sample_data):
     return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def executors_without_the_package(monkeypatch):
+    """Unlike a task's function, a broadcast object names its class, which executors would have to import."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert isinstance(value, bytes) or b"meterflow" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
