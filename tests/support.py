@@ -1,8 +1,10 @@
 """Helpers for running SQL on DuckDB, reading and comparing tables, and interrupting jobs."""
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
 import duckdb
@@ -54,6 +56,37 @@ def crash_before_commit(table: str, kind: str = "added") -> Iterator[None]:
             yield
 
 
+@contextmanager
+def losing_shuffle_files(spark: SparkSession, pause: float = 0.5) -> Iterator[None]:
+    """Keep telling Spark that all shuffle output is gone, as a lost executor does, and expect stages to be rerun.
+
+    Losses are at least ``pause`` seconds apart. No job is hit twice, so that none runs out of attempts.
+    """
+    context, done = spark.sparkContext, Event()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+    hit: set[int] = set()
+
+    def lose() -> None:
+        while not done.wait(0.005):
+            running = set(status.getActiveJobsIds())
+            if not running & hit and any(len(status.getJobInfo(job).stageIds) > 1 for job in running):
+                outputs.removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+                hit.update(running)
+                done.wait(pause)
+
+    first_job = context._jsc.sc().dagScheduler().numTotalJobs()
+    with ThreadPoolExecutor(1) as background:
+        losses = background.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    losses.result()
+    jobs = filter(None, map(status.getJobInfo, range(first_job, context._jsc.sc().dagScheduler().numTotalJobs())))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId > 0 for stage in stages), "no stage had to be run again"
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, in any row order. Floats may differ by ``tolerance``."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
