@@ -4,10 +4,14 @@ The first pass judges each block by its length, link density and stop-word densi
 and leaves the others open. The second pass lets each open block inherit from its nearest decided neighbours.
 Where the markup marks an article, the rules are milder inside it and nothing outside it counts. Where it
 does not, the article is taken to run from the title to the end of the element that holds the most prose.
+
+Markup can mislead, so what it calls furniture is first checked against the page's title and captions.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from enum import Enum
 
 import pyarrow as pa
@@ -33,6 +37,13 @@ LOW_STOP_DENSITY, HIGH_STOP_DENSITY = 0.1, 0.2
 MAX_LINK_DENSITY, MAX_LINK_DENSITY_IN_ARTICLE = 0.3, 0.7
 
 _PUNCTUATION = ".,;:!?\"'()«»“”‘’¿¡"
+# Whole blocks that announce an advert, and whole headings that announce reader comments, in the same languages.
+_ADVERT_CAPTION = re.compile(r"advertisement|sponsored content|anzeige|werbung|publicité|publicidad", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments|leave a (?:comment|reply)|(?:leser)?kommentare|commentaires"
+    r"|laisser un commentaire|comentarios|deja un comentario)(?: \(\d+\)| ?:)?|1 comment",
+    re.IGNORECASE,
+)
 
 
 class Label(Enum):
@@ -61,9 +72,12 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 
 
 def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
-    blocks = page_blocks(html)
+    blocks = _unwrapped(page_blocks(html))
+    foreign = {*_announced_furniture(blocks), *_other_articles(blocks)}
+    blocks = [replace(block, is_furniture=True) if number in foreign else block for number, block in enumerate(blocks)]
     region = _main_region(blocks)
-    labels = [_classify(block, region, stop_words) for block in blocks]
+    has_title = any(block.heading == "h1" and block.region >= region and not block.is_furniture for block in blocks)
+    labels = [_classify(block, region, has_title, stop_words) for block in blocks]
     if region < Region.ARTICLE:
         extent = _article_extent(blocks, labels)
         labels = [label if number in extent else Label.BOILERPLATE for number, label in enumerate(labels)]
@@ -71,20 +85,68 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     return "\n".join(block.text for block, is_content in zip(blocks, kept, strict=True) if is_content)
 
 
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Clear a form or an element with a name like "sidebar-layout" if it turns out to be around the article.
+
+    It must hold a title and more text than lies outside all furniture, where there must be no article.
+    """
+    readable = [block for block in blocks if block.link_density <= MAX_LINK_DENSITY or block.heading == "h1"]
+    free = [block for block in readable if not block.is_furniture]
+    titled = sorted({block.suspect for block in readable if block.suspect and block.heading == "h1"})
+    if not titled or _include_an_article(free):
+        return blocks
+    lengths = Counter()
+    for block in readable:
+        lengths[block.suspect] += len(block.text)
+    wrapper = max(titled, key=lengths.get)
+    if lengths[wrapper] <= sum(len(block.text) for block in free):
+        return blocks
+    return [replace(block, is_furniture=False, suspect=0) if block.suspect == wrapper else block for block in blocks]
+
+
+def _include_an_article(blocks: Sequence[Block]) -> bool:
+    has_title = any(block.heading == "h1" for block in blocks)
+    return any(block.region is Region.ARTICLE or (has_title and len(block.text) >= SHORT) for block in blocks)
+
+
+def _announced_furniture(blocks: Sequence[Block]) -> Iterator[int]:
+    """The numbers of adverts' captions, and of the blocks under a heading such as "12 comments".
+
+    Comments end with the element that holds their heading, or at the next heading of at least its rank.
+    """
+    opener = None
+    for number, block in enumerate(blocks):
+        if opener and (block.shared_depth < opener.container.depth or "h1" <= (block.heading or "") <= opener.heading):
+            opener = None
+        if not opener and block.heading not in (None, "h1") and _COMMENTS_HEADING.fullmatch(block.text):
+            opener = block
+        if opener or (not block.heading and _ADVERT_CAPTION.fullmatch(block.text)):
+            yield number
+
+
+def _other_articles(blocks: Sequence[Block]) -> list[int]:
+    """If an article element has a title and a body, the numbers of the blocks in untitled ones: comments, teasers."""
+    own = [block for block in blocks if block.article and not block.is_furniture]
+    titled = {block.article for block in own if block.heading == "h1"}
+    if not any(block.article in titled and not block.heading and len(block.text) >= SHORT for block in own):
+        return []
+    return [number for number, block in enumerate(blocks) if block.article and block.article not in titled]
+
+
 def _main_region(blocks: Sequence[Block]) -> Region:
     """The narrowest marked region that has text of its own, rather than only links and furniture."""
     candidates = (block for block in blocks if not block.is_furniture and block.link_density <= MAX_LINK_DENSITY)
     return max((block.region for block in candidates), default=Region.PAGE)
 
 
-def _classify(block: Block, region: Region, stop_words: frozenset[str]) -> Label:
-    """The first pass: what a block is, judged on its own."""
+def _classify(block: Block, region: Region, has_title: bool, stop_words: frozenset[str]) -> Label:
+    """The first pass: what a block is on its own, given the main ``region`` and whether that holds a title."""
     is_marked = region > Region.PAGE
     if block.is_furniture or block.link_density > (MAX_LINK_DENSITY_IN_ARTICLE if is_marked else MAX_LINK_DENSITY):
         return Label.BOILERPLATE
     if block.region < region:
         # A title often stands just before the element that holds the article's body.
-        return Label.AMBIGUOUS if block.heading else Label.BOILERPLATE
+        return Label.AMBIGUOUS if block.heading and not has_title else Label.BOILERPLATE
     if "©" in block.text and not is_marked:
         return Label.BOILERPLATE
     if len(block.text) < SHORT:

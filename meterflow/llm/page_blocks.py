@@ -23,14 +23,15 @@ _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 # Elements, ARIA roles, and words in class names and ids that mark a page's furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
     copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
+    anzeige kommentare werbung commentaires publicite comentarios publicidad""".split()
 )
 # Whole class names and ids that mark the main text, without their separators.
 _MAIN_NAMES = frozenset("content main maincontent pagecontent".split())
@@ -59,6 +60,10 @@ class Block:
     link_density: float
     region: Region
     is_furniture: bool
+    # If it is furniture only by lying in a form or under a telling name, the number of that element; else 0.
+    suspect: int
+    # The number of the innermost article element around it, or 0.
+    article: int
     heading: str | None
     # The element around the block's own, which it shares with its sibling paragraphs.
     container: Element
@@ -78,26 +83,31 @@ class Element:
     region: Region = Region.PAGE
     is_unseen: bool = False
     is_furniture: bool = False
+    suspect: int = 0
+    article: int = 0
     is_header: bool = False
     is_link: bool = False
     heading: str | None = None
     container: Element | None = None
 
-    def child(self, tag: str, attributes: dict[str, str]) -> Element:
+    def child(self, number: int, tag: str, attributes: dict[str, str]) -> Element:
+        """The element that opens inside this one. ``number`` counts the page's elements from 1."""
         names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('itemprop', '')}".split()
         spelled = [_NAME_WORDS.findall(name) for name in names if not _DESCRIPTIVE_NAME.search(name)]
         whole_names = {"".join(words).lower() for words in spelled}
         # The names of elements around everything describe the page's layout.
         name_words = set() if tag in ("html", "body", "main") else {word.lower() for words in spelled for word in words}
         role = attributes.get("role", "").lower()
-        is_main = "main" in (tag, role)
-        if "article" in (tag, role) or whole_names & _ARTICLE_NAMES:
+        is_main, is_article = "main" in (tag, role), "article" in (tag, role)
+        if is_article or whole_names & _ARTICLE_NAMES:
             region = Region.ARTICLE
         else:
             region = max(self.region, Region.MAIN if is_main or whole_names & _MAIN_NAMES else Region.PAGE)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         is_header = tag == "header" or "header" in name_words
-        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(name_words & _FURNITURE_NAMES)
+        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (is_header and region == Region.PAGE)
+        # Whatever holds the main element is a wrapper, however it is named.
+        outer = Element() if is_main else self
         return Element(
             tag=tag,
             parent=self,
@@ -105,9 +115,10 @@ class Element:
             template=hash((self.template, tag, attributes.get("class"))),
             region=region,
             is_unseen=self.is_unseen or tag in _UNSEEN_TAGS or is_hidden,
-            # Whatever holds the main element is a wrapper, however it is named.
-            is_furniture=(self.is_furniture and not is_main) or is_furniture or (is_header and region == Region.PAGE),
-            is_header=(self.is_header and not is_main) or is_header,
+            is_furniture=outer.is_furniture or is_furniture,
+            suspect=number if tag == "form" or name_words & _FURNITURE_NAMES else outer.suspect,
+            article=number if is_article else self.article,
+            is_header=outer.is_header or is_header,
             is_link=self.is_link or (tag == "a" and "href" in attributes),
             heading=tag if tag in _HEADING_TAGS else self.heading,
             container=self if tag in _BLOCK_TAGS else self.container,
@@ -132,7 +143,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags = Element(container=Element()), Counter()
         self._pieces: list[tuple[str, Element]] = []
-        self._shared_depth = 0
+        self._shared_depth = self._elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _SELF_ENDING_TAGS and self._open.tag == tag:
@@ -142,7 +153,8 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID_TAGS:
-            self._open = self._open.child(tag, {name: value or "" for name, value in attrs})
+            self._elements += 1
+            self._open = self._open.child(self._elements, tag, {name: value or "" for name, value in attrs})
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -163,15 +175,24 @@ class _BlockReader(HTMLParser):
         if not self._pieces:
             return
         # Furniture inside a line of prose, such as a share button, is cut out of it.
-        prose = [(data, element) for data, element in self._pieces if not element.is_furniture]
-        pieces = prose if any(data.strip() for data, _ in prose) else self._pieces
+        plainest = min((element.is_furniture, element.suspect) for data, element in self._pieces if data.strip())
+        pieces = [piece for piece in self._pieces if (piece[1].is_furniture, piece[1].suspect) <= plainest]
         text = " ".join("".join(data for data, _ in pieces).split())
         linked = sum(len(" ".join(data.split())) for data, element in pieces if element.is_link)
         first = next(element for data, element in pieces if data.strip())
         # Of an article's own header, only the headings belong to its text.
-        is_furniture = first.is_furniture or (first.is_header and not first.heading)
-        link_density = linked / len(text)
+        is_certain = first.is_furniture or (first.is_header and not first.heading)
         self.blocks.append(
-            Block(text, link_density, first.region, is_furniture, first.heading, first.container, self._shared_depth)
+            Block(
+                text=text,
+                link_density=linked / len(text),
+                region=first.region,
+                is_furniture=is_certain or first.suspect > 0,
+                suspect=0 if is_certain else first.suspect,
+                article=first.article,
+                heading=first.heading,
+                container=first.container,
+                shared_depth=self._shared_depth,
+            )
         )
         self._pieces, self._shared_depth = [], self._open.depth

@@ -51,6 +51,50 @@ def test_a_form_or_a_layout_class_around_the_main_element_hides_nothing():
     assert main_text(f'<form><div class="content-sidebar-wrap"><main><p>{prose("river")}') == prose("river")
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<form id="page"><div>',
+        '<form><div class="layout-sidebar-right"><article>',
+        '<div id="top"><h1>Site</h1></div><div class="content-sidebar-wrap"><article>',
+        '<main><article class="post comments-open">',
+    ],
+)
+def test_a_wrapper_that_holds_the_title_and_the_prose_is_no_furniture(opening):
+    page = f"""{opening}<h1>The title</h1><p>{prose("river")}<a class="share"> Share</a></p>
+        <div class="advert">{prose("advert")}</div><p>{prose("sea")}</p><div id="comments">{prose("comment")}</div>"""
+    assert main_text(page).split("\n") == ["The title", prose("river"), prose("sea")]
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_notice_with_a_title_does_not_pass_for_a_shorter_article(tag):
+    notice = f'<div class="cookie-modal"><h1>Your privacy</h1><p>{prose("notice") * 5}</p></div>'
+    assert main_text(f"{notice}<{tag}><h1>The title</h1><p>{prose('river')}") == f"The title\n{prose('river')}"
+
+
+def test_a_page_of_only_comments_or_sidebars_has_no_text():
+    assert main_text(f'<div id="comments"><article><p>{prose("comment")}</p></article></div>') == ""
+    assert main_text(f'<aside><div class="widget"><h1>About us</h1><p>{prose("site")}</p></div></aside>') == ""
+
+
+def test_articles_within_and_beside_the_titled_one_are_comments_and_teasers():
+    page = f"""<article><h2>Earlier</h2><p>{prose("teaser")}</p></article>
+        <article><h1>The title</h1><div class="entry-content"><p>{prose("river")}</p></div>
+        <section><article><p>{prose("comment") * 3}</p></article></section></article>"""
+    assert main_text(page).split("\n") == ["The title", prose("river")]
+    body_apart = f"<article><h1>The title</h1><article><p>{prose('river')}</p></article></article>"
+    assert main_text(body_apart).split("\n") == ["The title", prose("river")]
+
+
+@pytest.mark.parametrize("heading", ["12 Comments", "Kommentare (3)", "Laisser un commentaire", "Comentarios:"])
+def test_comments_and_adverts_are_known_by_their_captions_alone(heading):
+    page = f"""<article><h1>The title</h1><p>{prose("river")}</p><p>Advertisement</p><h2>Comments on the sea</h2>
+        <p>{prose("sea")}</p><div><h3>{heading}</h3><div><h4>A reader</h4><p>{prose("comment")}</p></div></div>
+        <p>{prose("lake")}</p><h2>{heading}</h2><p>{prose("answer")}</p><h2>Later</h2><p>{prose("pond")}</p>"""
+    expected = ["The title", prose("river"), "Comments on the sea", prose("sea"), prose("lake"), "Later", prose("pond")]
+    assert main_text(page).split("\n") == expected
+
+
 def test_long_blocks_need_stop_words_and_few_links():
     keywords, linked = "cheap shoes boots sandals " * 12, f'<a href="/">{prose("link")}</a> and more'
     page = f"<div><p>{prose('river')}</p></div><div><p>{linked}</p><p>{keywords}</p></div>"
