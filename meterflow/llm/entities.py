@@ -19,16 +19,31 @@ GIVEN_NAMES = {
 # Forms of address in English, German, French and Spanish.
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora".split()
 
+# How vendors' access keys begin, and what follows.
+KEY_FORMS = {
+    "A[KS]IA": r"[A-Z\d]{16}",
+    "gh[oprsu]_": r"[A-Za-z\d]{36}",
+    "glpat-": r"[\w-]{20}",
+    "AIza": r"[\w-]{35}",
+    "[rs]k_(?:live|test)_": r"[A-Za-z\d]{24,99}",
+    "xox[abp]-": r"\d{10,13}-[A-Za-z\d-]{10,72}",
+}
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4})"
 # Kinds of entity that can be told from their own form. The first that fits counts.
 _FORMS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    # Only global and local unicast addresses, which rules out times and names with a scope such as "face::add".
+    "ipv6": r"(?:[23]\p{XDigit}|[fF][c-eC-E])"
+    rf"{_HEX_PAIR}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})(?!:\p{{XDigit}})",
+    "mac": rf"(?<!\b{_HEX_PAIR}:){_HEX_PAIR}(?::{_HEX_PAIR}){{5}}(?!:\p{{XDigit}})",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[\p{Punct} ]{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
-    "secret": r"AKIA[A-Z\d]{16}|gh[oprsu]_[A-Za-z\d]{36}",
+    "secret": "|".join(start + rest for start, rest in KEY_FORMS.items()),
 }
 # A value with a digit that is assigned to a password, secret, token or key. The first test only saves time.
 _ASSIGNED_SECRET = (
@@ -64,7 +79,7 @@ def mention_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """One of email, card, ssn, ip, phone, iban, secret, given_name and name."""
+    """One of email, card, ssn, ip, ipv6, mac, phone, iban, secret, given_name and name."""
     forms = {**_FORMS, "given_name": _GIVEN_NAME, "name": _NAME_PART}
     fitting = (F.when(mention.rlike(f"^(?:{form})$"), F.lit(kind)) for kind, form in forms.items())
     return F.coalesce(*fitting, F.lit("secret"))

@@ -10,8 +10,9 @@ name            Letters of the same script, vowels for vowels; endings that show
 email           Likewise; punctuation and the top-level domain stay
 phone, ssn      Other digits; punctuation and the country code stay
 card            Other digits; the first digit stays, and so does passing or failing the Luhn check
-iban            Other digits; the letters stay, and check digits are not recomputed
+iban            Other digits; the letters stay, and so does passing or failing the check by 97
 ip              Other octets with as many digits
+ipv6, mac       Other hexadecimal digits; the group that gives an IPv6 address's scope stays
 secret          Other characters of the same class; hexadecimal stays so, and a vendor's prefix stays
 ==============  ==========================================================================================
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from meterflow.errors import BadDataError
 from meterflow.llm.documents import ROWS_PER_SALT, document_id
-from meterflow.llm.entities import GIVEN_NAMES, has_entities, kind_of, mention_pattern
+from meterflow.llm.entities import GIVEN_NAMES, KEY_FORMS, has_entities, kind_of, mention_pattern
 from meterflow.operators.skew import salted_join
 from meterflow.sources.scratch import keeps_only_result, materialize
 
@@ -35,7 +36,7 @@ MAX_ATTEMPTS = 40
 _ENTITY = ["kind", "identity"]
 _NUMBER_KINDS = ("phone", "ssn", "card", "iban")
 # A telephone number's country code, or the prefix by which a vendor's keys are recognised.
-_KEPT_PREFIX = {"phone": r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)", "secret": r"^(?:AKIA|gh[oprsu]_)"}
+_KEPT_PREFIX = {"phone": r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)", "secret": f"^(?:{'|'.join(KEY_FORMS)})"}
 # The top-level domain, and endings of family and given names that show gender.
 _KEPT_ENDING = {
     "email": r"\.[^.]+$",
@@ -101,13 +102,13 @@ def _identified_mentions(split: DataFrame) -> DataFrame:
     def placed(mention: Column, place: Column) -> Column:
         return F.struct(place.alias("place"), mention.alias("mention"), F.length(F.get("gaps", place)).alias("gap"))
 
-    body = F.col("body")
+    without_layout = F.when(_is_number(), F.regexp_replace("body", r"\P{Alnum}", "")).otherwise(F.col("body"))
     return (
         split.select("row", F.inline(F.transform("mentions", placed)))
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("prefix", _extract_by_kind(F.col("mention"), _KEPT_PREFIX))
         .withColumn("body", F.substr("mention", F.length("prefix") + 1))
-        .withColumn("identity", F.when(_is_number(), F.regexp_replace(body, r"\D", "")).otherwise(F.lower(body)))
+        .withColumn("identity", F.lower(without_layout))
     )
 
 
@@ -117,9 +118,9 @@ def _list_per_row(mentions: DataFrame) -> DataFrame:
     def cased_like(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    body, characters = F.col("body"), _characters(F.col("surrogate"))
-    in_layout = _interleave(F.split(body, r"\d"), characters)
-    in_case = F.zip_with(_characters(body), characters, cased_like)
+    body, surrogate = F.col("body"), F.col("surrogate")
+    in_layout = _interleave(F.split(body, r"\d"), F.regexp_extract_all(surrogate, F.lit(r"\d"), 0))
+    in_case = F.zip_with(_characters(body), _characters(surrogate), cased_like)
     written = F.concat("prefix", F.when(_is_number(), in_layout).otherwise(F.array_join(in_case, "")))
     length = F.length("mention")
     end = F.sum(F.col("gap") + length).over(Window.partitionBy("row").orderBy("place"))
@@ -169,12 +170,14 @@ def _draw(entities: DataFrame, widen: int) -> DataFrame:
     wider = F.concat(stem, F.repeat(F.right(stem, F.lit(1)), widen))
     scrambled = (
         entities.withColumn("ending", _extract_by_kind(identity, _KEPT_ENDING))
-        .withColumn("is_hex", (kind == "secret") & identity.rlike(r"^[a-f\d]+$"))
+        .withColumn("is_hex", kind.isin("secret", "ipv6", "mac") & identity.rlike(r"^[a-f\d:]+$"))
         .withColumn("drawn", _scrambled(wider, seed, F.col("is_hex")))
     )
     surrogate = (
         F.when(kind == "ip", _other_address(identity, seed, any_length=widen > 0))
+        .when(kind == "ipv6", F.overlay(drawn, F.substring_index(identity, ":", 1), 1))
         .when(kind == "card", _as_card_like(identity, drawn))
+        .when(kind == "iban", _as_account_like(wider, drawn, _iban_remainder(identity)))
         .otherwise(F.concat(drawn, "ending"))
     )
     return scrambled.select(*_ENTITY, surrogate.alias("surrogate"))
@@ -216,6 +219,28 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(_characters(F.reverse(digits)), worth), F.lit(0), lambda total, part: total + part)
 
 
+def _as_account_like(layout: Column, drawn: Column, remainder: Column) -> Column:
+    """The letters of ``layout`` and the digits of ``drawn``, with the check digits that leave ``remainder``."""
+
+    def keep_letter(old: Column, new: Column) -> Column:
+        return F.when(old >= "a", old).otherwise(new)
+
+    account = F.array_join(F.zip_with(_characters(layout), _characters(drawn), keep_letter), "")
+    # Check digits run from 02 to 98.
+    check = F.pmod(remainder - _iban_remainder(F.overlay(account, F.lit("02"), 3)), F.lit(97)) + 2
+    return F.overlay(account, F.format_string("%02d", check), 3)
+
+
+def _iban_remainder(iban: Column) -> Column:
+    """1 for a valid account number: its remainder by 97, with the first four characters last and letters from 10."""
+
+    def extend(remainder: Column, character: Column) -> Column:
+        worth = F.conv(character, 36, 10).try_cast("int")
+        return (remainder * F.when(worth < 10, 10).otherwise(100) + worth) % 97
+
+    return F.aggregate(_characters(F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4)))), F.lit(0), extend)
+
+
 def _extract_by_kind(text: Column, patterns: dict[str, str]) -> Column:
     """What the pattern for the row's ``kind`` finds in ``text``; empty without a pattern or a match."""
     found = (F.when(F.col("kind") == kind, F.regexp_extract(text, pattern, 0)) for kind, pattern in patterns.items())
