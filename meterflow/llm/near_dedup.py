@@ -7,12 +7,14 @@ No step lists the pairs of a bucket, and no bucket is capped:
    *pivot*, its smallest set. That costs one check per member and unites most groups.
 3. A bucket whose other members still lie in several components may hide more links. All such members go
    through an exact search by prefix filtering (Xiao, Wang, Lin and Yu 2008), which pairs only documents of
-   different components that could still reach the threshold. Documents that merely share boilerplate cannot.
+   different components that could still reach the threshold. Documents that merely share boilerplate cannot,
+   and nor can one that has too little in common with all of a large component's members put together.
 
 Every grouping is a partial aggregate and every join on a key that many rows may share is salted.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ from meterflow.llm.words import bounded_slices
 from meterflow.operators.skew import salted_join
 from meterflow.sources.scratch import keeps_only_result, materialize
 
+# Up to this many members of a component, comparing a document with each costs less than pooling their shingles.
+_FEW_PARTNERS = 16
+_MEETING = ["doc_id", "partner_component"]
+
 
 @keeps_only_result
 def near_duplicates(
@@ -58,8 +64,8 @@ def near_duplicates(
     forest = connected_components(_confirmed(_pivot_pairs(members, min_percent), sets, min_percent))
     unsettled = materialize(sets.join(_unsettled_documents(members, forest).hint("shuffle_hash"), "doc_id"))
     prefixes, sets = _prefixes(unsettled, min_percent), unsettled.drop("component_id")
-    for search in (_likeliest_pairs, _remaining_pairs):
-        pairs = materialize(search(with_component(prefixes, forest)))
+    for search in (_likeliest_pairs, partial(_remaining_pairs, sets=sets, min_percent=min_percent)):
+        pairs = search(with_component(prefixes, forest))
         if not pairs.isEmpty() and not (links := _confirmed(pairs, sets, min_percent)).isEmpty():
             forest = connected_components(forest.union(links))
 
@@ -159,12 +165,17 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     frequent_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
     ordered = _across_components(shingles, "shingle").groupBy("doc_id", "size").agg(frequent_first.alias("shared"))
     placed = ordered.select("doc_id", "size", F.posexplode("shared").alias("place", "shingle"))
-    largest_overlap = F.col("place").cast("long") + 1
-    reach = F.floor(largest_overlap * (100 + min_percent) / min_percent) - F.col("size")
+    reach = _reach(F.col("place").cast("long") + 1, min_percent)
     reaching = placed.select("doc_id", "size", "shingle", reach.alias("reach"))
     return reaching.where(100 * F.col("reach") >= min_percent * F.col("size"))
 
 
+def _reach(largest_overlap: Column, min_percent: int) -> Column:
+    """The size of the largest partner to which that overlap would link a set of the row's ``size``."""
+    return F.floor(largest_overlap * (100 + min_percent) / min_percent) - F.col("size")
+
+
+@keeps_only_result
 def _likeliest_pairs(prefixes: DataFrame) -> DataFrame:
     """Each document with the most promising partner of each of its prefix shingles.
 
@@ -177,21 +188,40 @@ def _likeliest_pairs(prefixes: DataFrame) -> DataFrame:
     return _lookup(prefixes, leaders, ["shingle"]).where(_could_link()).select("doc_id", "partner").distinct()
 
 
-def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
+@keeps_only_result
+def _remaining_pairs(prefixes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """All pairs across components that the prefixes cannot rule out.
 
     A document first meets one best-case summary per component, and the members only where that passes.
     """
     partners, group = _as_partners(prefixes), ["shingle", "partner_component"]
     summaries = partners.groupBy(group).agg(
-        F.min("partner_size").alias("partner_size"), F.max("partner_reach").alias("partner_reach")
+        F.min("partner_size").alias("partner_size"),
+        F.max("partner_reach").alias("partner_reach"),
+        F.count("*").alias("count"),
     )
-    hopeful = _lookup(prefixes, summaries, ["shingle"]).where(_could_link()).drop("partner_size", "partner_reach")
-    met = salted_join(partners, hopeful, group, "partner", rows_per_salt=ROWS_PER_SALT)
+    hopeful = materialize(_lookup(prefixes, summaries, ["shingle"]).where(_could_link()))
+    crowded = hopeful.where(F.col("count") > _FEW_PARTNERS)
+    if not crowded.isEmpty():
+        bounded = hopeful.join(_pooled_overlaps(crowded, partners, sets), _MEETING, "left")
+        reach = F.least("reach", _reach(F.col("overlap"), min_percent))
+        hopeful = bounded.withColumn("reach", reach).where(_could_link())
+    asking, sizes = hopeful.select(*prefixes.columns, "partner_component"), crowded.select(*group, "count").distinct()
+    met = salted_join(partners, asking, group, "partner", sizes=sizes, rows_per_salt=ROWS_PER_SALT)
     partner_is_smaller = F.struct("partner_size", "partner") < F.struct("size", "doc_id")
     return met.where(_could_link() & partner_is_smaller).select("doc_id", "partner").distinct()
 
 
+def _pooled_overlaps(meetings: DataFrame, partners: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per ``doc_id`` and ``partner_component`` that meet, the ``overlap`` with all its partners' sets united."""
+    meetings, shingle = materialize(meetings.select(_MEETING).distinct()), F.explode("shingles").alias("shingle")
+    members = partners.select("partner", "partner_component").distinct().toDF(*_MEETING)
+    members = _lookup(members, meetings.select("partner_component").distinct(), ["partner_component"])
+    pools = sets.join(members.hint("shuffle_hash"), "doc_id").select("partner_component", shingle).distinct()
+    asked = sets.join(meetings.hint("shuffle_hash"), "doc_id").select(*_MEETING, shingle)
+    return _lookup(asked, pools, ["partner_component", "shingle"]).groupBy(_MEETING).agg(F.count("*").alias("overlap"))
+
+
 def _as_partners(prefixes: DataFrame) -> DataFrame:
     """Prefixes for the smaller set of a pair. They are shorter, as they must reach at least the set's own size."""
     reaching = prefixes.where(F.col("reach") >= F.col("size"))
