@@ -1,7 +1,7 @@
 """Documents as pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +12,11 @@ from tokenizers import AddedToken, Tokenizer
 
 from meterflow.llm.arrays import expand, offsets_of
 from meterflow.llm.documents import document_id, text_or_empty
-from meterflow.llm.words import SLICE_BYTES, Words, bounded_slices
+from meterflow.llm.words import Words, bounded_slices
 
 ID_TYPE = np.dtype("<u4")
-# The larger a slice, the smaller the share of its words that are distinct.
-_WORDWISE_SLICE_BYTES = 48 << 20
+# Texts that share one vocabulary. The more there are, the smaller the share of their words that are distinct.
+_BYTES_PER_VOCABULARY = 48 << 20
 _WORDS_PER_CALL = 200
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
@@ -38,11 +38,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in bounded_slices(batches, _WORDWISE_SLICE_BYTES if wordwise else SLICE_BYTES):
+        for batch in bounded_slices(batches, _BYTES_PER_VOCABULARY):
             encoder = encoder or (_WordEncoder if wordwise else _TextEncoder)(definition.value)
-            encoded = encoder.encode(batch["text"])
-            ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
-            yield _cut(batch["doc_id"], ids, encoded.value_lengths().to_numpy() + 1, capacity)
+            slices = list(bounded_slices([batch]))
+            for part, encoded in zip(slices, encoder.encode([part["text"] for part in slices]), strict=True):
+                ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+                yield _cut(part["doc_id"], ids, encoded.value_lengths().to_numpy() + 1, capacity)
 
     texts = docs.select(document_id(), text_or_empty())
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
@@ -56,10 +57,11 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The ids of each text."""
-        encoded = [self._ids(text) for text in texts.to_pylist()]
-        return pa.LargeListArray.from_arrays(offsets_of([len(ids) for ids in encoded]), np.concatenate(encoded))
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[pa.LargeListArray]:
+        """The ids of each text, one slice at a time."""
+        for texts in slices:
+            encoded = [self._ids(text) for text in texts.to_pylist()]
+            yield pa.LargeListArray.from_arrays(offsets_of([len(ids) for ids in encoded]), np.concatenate(encoded))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -81,14 +83,21 @@ class _WordEncoder(_TextEncoder):
             raise ValueError("Only a tokenizer with a word-end suffix can be used wordwise")
         self._ending_ids = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        words = Words.of(texts)
-        parts = Words.of(pc.replace_substring_regex(words.vocabulary, r"([A-Za-z])([.,;:!?]+)$", r"\1 \2"))
-        is_letters = pc.match_substring_regex(parts.vocabulary, _LATIN_WORD).to_numpy(zero_copy_only=False)
-        plain = self._ids_per_word(parts.vocabulary.filter(is_letters), " ", self._ending_ids)
-        others = self._ids_per_word(parts.vocabulary.filter(~is_letters), "\t", [self._tab_id])
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[pa.LargeListArray]:
+        sliced = _with_one_vocabulary(slices)
+        spellings = (part["text"] for part in bounded_slices([pa.record_batch({"text": sliced[0].vocabulary})]))
+        apart = [pc.replace_substring_regex(words, r"([A-Za-z])([.,;:!?]+)$", r"\1 \2") for words in spellings]
+        parts = _with_one_vocabulary(apart or [sliced[0].vocabulary])
+        ids_per_part = self._ids_per_part(parts[0].vocabulary)
+        ids_per_word = pa.concat_arrays([_spelled_out(words, ids_per_part) for words in parts])
+        return (_spelled_out(words, ids_per_word) for words in sliced)
+
+    def _ids_per_part(self, parts: pa.Array) -> pa.LargeListArray:
+        is_letters = pc.match_substring_regex(parts, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._ids_per_word(parts.filter(is_letters), " ", self._ending_ids)
+        others = self._ids_per_word(parts.filter(~is_letters), "\t", [self._tab_id])
         places = np.where(is_letters, np.cumsum(is_letters), len(plain) + np.cumsum(~is_letters)) - 1
-        return _spelled_out(words, _spelled_out(parts, pa.concat_arrays([plain, others]).take(places)))
+        return pa.concat_arrays([plain, others]).take(places)
 
     def _ids_per_word(self, words: pa.Array, separator: str, ending_ids: list[int]) -> pa.LargeListArray:
         calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
@@ -100,6 +109,18 @@ class _WordEncoder(_TextEncoder):
         return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(is_text)[is_end]), ids[is_text])
 
 
+def _with_one_vocabulary(slices: Sequence[pa.Array]) -> list[Words]:
+    """The words of each slice of texts. Only one slice at a time is held as separate strings."""
+    sliced = [Words.of(texts) for texts in slices]
+    shared = pa.concat_arrays([words.vocabulary for words in sliced]).dictionary_encode()
+    codes = shared.indices.to_numpy()
+    for number, words in enumerate(sliced):
+        sliced[number] = Words(shared.dictionary, codes[words.codes], words.offsets)
+        codes = codes[len(words.vocabulary) :]
+    pa.default_memory_pool().release_unused()
+    return sliced
+
+
 def _spelled_out(words: Words, ids_per_word: pa.LargeListArray) -> pa.LargeListArray:
     """The ids of each text, given those of each word of the vocabulary."""
     in_order = ids_per_word.take(words.codes)

@@ -80,7 +80,8 @@ def test_encoding_wordwise_changes_no_id_in_random_texts():
     pieces = [*map(chr, range(0x400)), *"a '.,!\t\u2028\u3000" * 60, *["'s", "'ll", "</w>", "<|endoftext|>"] * 20]
     texts = pa.array(["".join(generator.choices(pieces, k=generator.randrange(40))) for _ in range(5000)])
     wordwise, whole = tokenizing._WordEncoder(definition), tokenizing._TextEncoder(definition)
-    assert wordwise.encode(texts) == whole.encode(texts)
+    for slices in ([texts], [texts[:1], texts[1:40], texts[40:]], [pa.array(["", " "])]):
+        assert list(wordwise.encode(slices)) == list(whole.encode(slices))
 
 
 @settings(deadline=None, database=None)
