@@ -2,12 +2,12 @@
 
 One model is counted on toxic documents and one on ordinary ones. Each interpolates three levels: its own
 discounted bigram counts, its own discounted continuation counts, and continuation counts that both share. So an
-expression that one class has seldom or never used is smoothed by what the other knows of it.
+expression that one class has seldom or never used is smoothed by what the other knows of it. The *expressions* are
+all words of the training texts, word beginnings that stand for unseen forms, and one for other unseen words.
 
-A few words make a document toxic, and chance differences in its hundreds of other words would drown them. The
-models are therefore compared on *expressions*: words that lean significantly towards toxic documents, word
-beginnings that do so and stand for their rarer forms, and one expression for all other words. An expression's
-probability is the sum over its words. Which of them is meant is left to a shared model, and cancels.
+A few words make a document toxic, and chance differences in its hundreds of other words would drown them. Both
+models are therefore shrunk towards their mean, expression by expression. The more distinct texts show that a word
+or its beginning leans towards toxic documents, the more of the models' difference it keeps.
 """
 
 from __future__ import annotations
@@ -29,45 +29,80 @@ from meterflow.sources.scratch import materialize, scratch_scope
 ORDINARY, TOXIC = CLASSES = (0, 1)
 DISCOUNT = 0.75
 STEM_LENGTHS = range(3, 9)
-# An expression must be this many times more common in toxic documents, by a G-test at about p = 0.0001.
-MIN_LIFT, MIN_G = 3, 15
+# Evidence is the G statistic for being more than MIN_LIFT times as common in toxic texts. At HALF_WEIGHT_G, about
+# p = 0.0001, an expression keeps half of the models' difference.
+MIN_LIFT, HALF_WEIGHT_G = 3, 15
 # Scores are posterior probabilities as if every document had this many words.
 NORMAL_LENGTH = 200
 
-# What precedes a document's first word. No word is empty.
-_START = ""
-
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The preceding words and the expressions that a model tells apart. Number 0 stands for all others."""
+    """Numbers the expressions: 0 for unknown words, then ``words``, then ``stems``, which fall in evidence.
+
+    The number ``size`` is what precedes a document's first word.
+    """
 
-    contexts: list[str]
-    words: list[str]
-    stems: list[str]
+    words: pa.Array
+    stems: pa.Array
 
     @property
-    def shape(self) -> tuple[int, int]:
-        return len(self.contexts) + 1, len(self.words) + len(self.stems) + 1
+    def size(self) -> int:
+        return len(self.words) + len(self.stems) + 1
 
-    def context_numbers(self, words: pa.Array) -> np.ndarray:
-        return _numbers_in(words, self.contexts)
+    def stem_numbers(self, words: pa.Array) -> np.ndarray:
+        """For each word the number of its stem with the most evidence, or 0."""
+        cuts = pa.concat_arrays([pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS])
+        places = pc.index_in(cuts, self.stems).fill_null(len(self.stems)).to_numpy()
+        best = places.reshape(len(STEM_LENGTHS), len(words)).min(axis=0)
+        return np.where(best < len(self.stems), best + len(self.words) + 1, 0)
 
     def expression_numbers(self, words: pa.Array) -> np.ndarray:
-        """A word stands for itself if it is listed, or else for its longest listed stem."""
-        numbers = _numbers_in(words, self.words)
-        for length in sorted({len(stem) for stem in self.stems}, reverse=True):
-            stems = _numbers_in(pc.utf8_slice_codeunits(words, 0, length), self.stems)
-            numbers = np.where((numbers == 0) & (stems > 0), stems + len(self.words), numbers)
+        """A word stands for itself if it is listed, or else for its stem."""
+        numbers = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64) + 1
+        numbers[numbers == 0] = self.stem_numbers(words.filter(numbers == 0))
         return numbers
 
+    def pair_numbers(self, words: Words) -> np.ndarray:
+        """For each word, ``size`` times the number of the expression before it, plus that of its own."""
+        expressions = self.expression_numbers(words.vocabulary)[words.codes]
+        return _preceding(expressions, words, self.size) * self.size + expressions
+
+
+@dataclass(frozen=True)
+class BigramModels:
+    """Both models, stored sparsely: ``counts[label]`` belongs to the sorted ``pairs`` that training saw.
+
+    ``totals[label]`` and ``backoffs[label]`` are by context, ``unigrams[label]`` and ``weights`` by expression.
+    ``surpluses`` is the probability that shrinking moves from the ordinary to the toxic model in each context.
+    """
+
+    pairs: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    backoffs: np.ndarray
+    unigrams: np.ndarray
+    weights: np.ndarray
+    surpluses: np.ndarray
+
+    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
+        """By label and pair, the probability of the pair's second expression after its first."""
+        contexts, expressions = np.divmod(pairs, len(self.weights))
+        own = self.backoffs[:, contexts] * self.unigrams[:, expressions]
+        if len(self.pairs):
+            places = np.minimum(self.pairs.searchsorted(pairs), len(self.pairs) - 1)
+            counts = self.counts[:, places] * (self.pairs[places] == pairs)
+            own += _discounted(counts) / np.maximum(self.totals[:, contexts], 1)
+        weights, surpluses = self.weights[expressions], self.surpluses[contexts]
+        return (weights * own + (1 - weights) * own.mean(axis=0)) / np.stack([1 - surpluses, 1 + surpluses])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``probabilities[label, context, expression]`` and the log odds that a document is toxic."""
+    """The models of both classes and the log odds that a document is toxic."""
 
     lexicon: Lexicon
-    probabilities: np.ndarray
+    bigrams: BigramModels
     prior_log_odds: float
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -77,66 +112,52 @@ class ToxicityModel:
         else. A text that is null or has no words has ratio 0 and so scores the prior. Ids may be null or
         repeated, other columns are ignored, and an empty table gives no rows.
         """
-        scored = docs.select(document_id(), self._log_ratio().alias("log_ratio"))
+        scored = docs.select(document_id(), self._log_ratio(docs).alias("log_ratio"))
         score = self._posterior(F.col("log_ratio"))
         return scored.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "log_ratio")
 
     def without_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, that ``score`` does not predict to be toxic."""
-        return docs.where(self._posterior(self._log_ratio()) < 0.5)
+        return docs.where(self._posterior(self._log_ratio(docs)) < 0.5)
 
     def _posterior(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-self.prior_log_odds - NORMAL_LENGTH * log_ratio))
 
-    def _log_ratio(self) -> Column:
-        lexicon, ratios = self.lexicon, np.log(self.probabilities[TOXIC] / self.probabilities[ORDINARY])
+    def _log_ratio(self, docs: DataFrame) -> Column:
+        # Plain arrays, since executors may be unable to import the classes.
+        shared = docs.sparkSession.sparkContext.broadcast((vars(self.lexicon), vars(self.bigrams)))
 
         @F.arrow_udf("double")
         def mean_log_ratio(texts: pa.Array) -> pa.Array:
+            lexicon, bigrams = Lexicon(**shared.value[0]), BigramModels(**shared.value[1])
             slices = bounded_slices([pa.record_batch({"text": texts})])
-            means = [_mean_log_ratios(part["text"], lexicon, ratios) for part in slices]
+            means = [_mean_log_ratios(part["text"], lexicon, bigrams) for part in slices]
             return pa.array(np.concatenate([[], *means]))
 
         return mean_log_ratio(text_or_empty())
 
 
 @scratch_scope()
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_per_class: int = 10_000,
-    max_expressions: int = 2_000,
-    max_contexts: int = 1_000,
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000) -> ToxicityModel:
     """Count both models on the whole texts of labelled documents. ``labels`` has ``doc_id`` and ``toxic``.
 
     Training takes a fixed random sample of at most ``max_per_class`` labels of each class. That bound lets the
-    labels be broadcast, so no text is shuffled. The model tells apart the ``max_expressions`` most significant
-    expressions after the ``max_contexts`` most frequent words; after other words it backs off.
+    labels and the model be broadcast, so only the sample's texts are shuffled. The model keeps every word and
+    every pair of neighbouring words in the sample.
 
     Labels with a null id, or other than 0 or 1, are ignored, and an id labelled both ways is toxic. Copies of a
-    text make no expression more significant. Without examples of both classes, all texts score the prior,
-    which is below 0.5 if there are no labels at all.
+    text count once in a class's model. Without examples of both classes, all texts score the prior, which is
+    below 0.5 if there are no labels at all.
     """
     given = labels.select(document_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(*CLASSES)).dropna()
     usable = materialize(given.groupBy("doc_id").agg(F.max("toxic").alias("label")))
     toxic, ordinary = (usable.where(F.col("label") == label) for label in (TOXIC, ORDINARY))
     sample = [side.orderBy(F.xxhash64("doc_id")).limit(max_per_class) for side in (toxic, ordinary)]
-    examples = docs.select(document_id(), text_or_empty()).join(F.broadcast(sample[0].union(sample[1])), "doc_id")
-    bigrams = materialize(_count_bigrams(examples))
-    words = materialize(
-        bigrams.groupBy("label", "word").agg(
-            F.sum("count").alias("count"),
-            F.count("*").alias("continuations"),
-            F.count_distinct("witness").alias("witnesses"),
-        )
-    )
-    frequent = words.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word")
-    contexts = [_START, *(row.word for row in frequent.limit(max_contexts).collect())]
-    lexicon = Lexicon(contexts, *_toxic_expressions(words, max_expressions))
-    continuations = words.withColumns({"previous": F.lit(_START), "count": F.col("continuations")})
-    probabilities = _kneser_ney(_tabulate(bigrams, lexicon), _tabulate(continuations, lexicon).sum(axis=2))
-    return ToxicityModel(lexicon, probabilities, math.log((toxic.count() + 1) / (ordinary.count() + 2)))
+    labelled = docs.select(document_id(), text_or_empty()).join(F.broadcast(sample[0].union(sample[1])), "doc_id")
+    examples = materialize(labelled.select("label", "text").distinct())
+    lexicon, weights = _weighted_expressions(materialize(_count_texts(examples)))
+    bigrams = _kneser_ney(*_count_pairs(examples, lexicon), lexicon, weights)
+    return ToxicityModel(lexicon, bigrams, math.log((toxic.count() + 1) / (ordinary.count() + 2)))
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -155,102 +176,121 @@ def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
     return shifted
 
 
-def _numbers_in(words: pa.Array, listed: list[str]) -> np.ndarray:
-    return pc.index_in(words, pa.array(listed, words.type)).fill_null(-1).to_numpy() + 1
-
-
-def _mean_log_ratios(texts: pa.Array, lexicon: Lexicon, ratios: np.ndarray) -> np.ndarray:
+def _mean_log_ratios(texts: pa.Array, lexicon: Lexicon, bigrams: BigramModels) -> np.ndarray:
     words = _plain_words(texts)
-    at_start = lexicon.contexts.index(_START) + 1
-    contexts = _preceding(lexicon.context_numbers(words.vocabulary)[words.codes], words, at_start)
-    per_word = ratios[contexts, lexicon.expression_numbers(words.vocabulary)[words.codes]]
-    totals = np.bincount(np.repeat(np.arange(len(texts)), words.counts), per_word, len(texts))
+    pairs, places = np.unique(lexicon.pair_numbers(words), return_inverse=True)
+    ordinary, toxic = bigrams.probabilities(pairs)
+    totals = np.bincount(np.repeat(np.arange(len(texts)), words.counts), np.log(toxic / ordinary)[places], len(texts))
     return totals / np.maximum(words.counts, 1)
 
 
-def _count_bigrams(examples: DataFrame) -> DataFrame:
-    """Per ``label``, ``previous`` word and ``word``: the ``count``, and the first document with it as ``witness``."""
+def _per_class(codes: np.ndarray, labels: np.ndarray, size: int) -> list[np.ndarray]:
+    return [np.bincount(codes[labels == label], minlength=size) for label in CLASSES]
 
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _count_texts(examples: DataFrame) -> DataFrame:
+    """How many ``ordinary`` and ``toxic`` texts hold each ``word``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             words = _plain_words(batch["text"])
-            spellings = pa.concat_arrays([words.vocabulary, pa.array([_START])])
-            rows = np.repeat(np.arange(len(batch)), words.counts)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "label": batch["label"].take(rows),
-                    "previous": spellings.take(_preceding(words.codes, words, len(words.vocabulary))),
-                    "word": spellings.take(words.codes),
-                }
-            )
-
-    pairs = examples.mapInArrow(pair_up, "doc_id long, label int, previous string, word string")
-    return pairs.groupBy("label", "previous", "word").agg(F.count("*").alias("count"), F.min("doc_id").alias("witness"))
-
-
-def _toxic_expressions(words: DataFrame, limit: int) -> tuple[list[str], list[str]]:
-    """The words and the stems that lean most significantly towards toxic documents.
-
-    The evidence for a word is its number of witnesses: documents that were first to use it after some word.
-    Neither copies of a document nor one document that dwells on a word can raise that. A stem must lean so even
-    without its strongest word, or "worthless" alone would make "word" and "work" toxic.
+            spellings, rows = words.vocabulary.dictionary_encode(), np.repeat(np.arange(len(batch)), words.counts)
+            uses = np.sort(spellings.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + rows)
+            codes, holders = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(batch))
+            counts = _per_class(codes, batch["label"].to_numpy()[holders], len(spellings.dictionary))
+            yield pa.record_batch([spellings.dictionary, *counts], ["word", "ordinary", "toxic"])
+
+    counted = examples.mapInArrow(count, "word string, ordinary long, toxic long").where(F.col("word") != "")
+    return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic")))
+
+
+def _weighted_expressions(words: DataFrame) -> tuple[Lexicon, np.ndarray]:
+    """All words and the stems with any evidence, and the share of the models' difference that each keeps.
+
+    A word that ordinary texts lack only has to beat chance; the lift asked of it grows as they use it. It takes
+    its stem's evidence where that is more, less what its own texts say against it. A stem is judged without its
+    strongest word, or "worthless" alone would make "word" and "work" toxic.
     """
-    in_toxic, in_ordinary = (F.when(F.col("label") == c, F.col("witnesses")).otherwise(0) for c in (TOXIC, ORDINARY))
-    all_toxic, all_ordinary = words.agg(F.sum(in_toxic), F.sum(in_ordinary)).first()
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    all_toxic, all_ordinary = words.agg(F.sum(toxic), F.sum(ordinary)).first()
     if not all_toxic or not all_ordinary:
-        return [], []
-    # Length 0 stands for the whole word.
-    cut = words.withColumn("length", F.explode(F.lit([0, *STEM_LENGTHS]))).where(F.length("word") >= F.col("length"))
-    is_stem = F.col("length") > 0
-    form = F.when(is_stem, F.left("word", "length")).otherwise(F.col("word"))
-    counted = cut.groupBy(is_stem.alias("is_stem"), form.alias("form")).agg(
-        (F.sum(in_toxic) - F.max(in_toxic * is_stem.cast("int"))).alias("toxic"), F.sum(in_ordinary).alias("ordinary")
+        return Lexicon(pa.array([], pa.string()), pa.array([], pa.string())), np.zeros(1)
+    odds = all_toxic / all_ordinary
+    cut = words.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.length("word") >= F.col("length"))
+    stems = cut.groupBy(F.left("word", "length").alias("word")).agg(
+        (F.sum(toxic) - F.max(toxic)).alias("toxic"), F.sum(ordinary).alias("ordinary")
     )
-    share = MIN_LIFT * all_toxic / (MIN_LIFT * all_toxic + all_ordinary)
+    leaning = stems.select("word", _evidence(F.lit(MIN_LIFT * odds))).where(F.col("g") > 0)
+    tables = [
+        words.select("word", _evidence(F.least(ordinary + 1, F.lit(MIN_LIFT)) * odds)).toArrow().sort_by("word"),
+        leaning.toArrow().sort_by([("g", "descending"), ("word", "ascending")]),
+    ]
+    lexicon = Lexicon(*(table["word"].combine_chunks().cast(pa.string()) for table in tables))
+    evidence = np.concatenate([[-math.inf], *(table["g"].to_numpy() for table in tables)])
+    own, of_stem = tables[0]["g"].to_numpy(), evidence[lexicon.stem_numbers(lexicon.words)]
+    evidence[1 : len(own) + 1] = np.maximum(own, of_stem + np.minimum(own, 0))
+    # G is twice a log-likelihood ratio, so half of it adds to the log odds.
+    return lexicon, np.exp(-np.logaddexp(0, (HALF_WEIGHT_G - evidence) / 2))
+
+
+def _evidence(odds: Column) -> Column:
+    """``g``: the G statistic against ``toxic`` and ``ordinary`` standing at ``odds``, negative if they fall short."""
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    g = _deviance(toxic, (toxic + ordinary) * share) + _deviance(ordinary, (toxic + ordinary) * (1 - share))
-    leaning = counted.where((toxic > (toxic + ordinary) * share) & (g >= MIN_G))
-    chosen = leaning.orderBy(g.desc(), "is_stem", "form").limit(limit).collect()
-    return [row.form for row in chosen if not row.is_stem], [row.form for row in chosen if row.is_stem]
+    expected = (toxic + ordinary) / (odds + 1)
+    g = _deviance(toxic, expected * odds) + _deviance(ordinary, expected)
+    return (F.signum(toxic - ordinary * odds) * g).alias("g")
 
 
 def _deviance(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
 
-def _tabulate(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """The sum of ``count`` and the number of rows, each by label, context and expression."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(
-                {
-                    "label": batch["label"],
-                    "context": lexicon.context_numbers(batch["previous"]),
-                    "expression": lexicon.expression_numbers(batch["word"]),
-                    "count": batch["count"],
-                }
-            )
+def _count_pairs(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted numbers of all pairs of neighbouring words, and their counts by label."""
+    shared = examples.sparkSession.sparkContext.broadcast(vars(lexicon))
 
-    numbered = counts.mapInArrow(number, "label int, context int, expression int, count long")
-    cells = numbered.groupBy("label", "context", "expression").agg(F.sum("count"), F.count("*")).toArrow()
-    labels, contexts, expressions, totals, types = (column.to_numpy() for column in cells.columns)
-    table = np.zeros((2, len(CLASSES), *lexicon.shape))
-    table[:, labels, contexts, expressions] = totals, types
-    return table
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches):
+            words = _plain_words(batch["text"])
+            pairs, codes = np.unique(Lexicon(**shared.value).pair_numbers(words), return_inverse=True)
+            counts = _per_class(codes, np.repeat(batch["label"].to_numpy(), words.counts), len(pairs))
+            yield pa.record_batch([pairs, *counts], ["pair", "ordinary", "toxic"])
+
+    counted = examples.mapInArrow(count, "pair long, ordinary long, toxic long").groupBy("pair")
+    table = counted.agg(*(F.sum(name).cast("int").alias(name) for name in ("ordinary", "toxic"))).toArrow()
+    shared.destroy()
+    table = table.sort_by("pair")
+    return table["pair"].to_numpy(), np.stack([table["ordinary"].to_numpy(), table["toxic"].to_numpy()])
+
+
+def _kneser_ney(pairs: np.ndarray, counts: np.ndarray, lexicon: Lexicon, weights: np.ndarray) -> BigramModels:
+    """Take ``DISCOUNT`` off every count and share that out by the level below."""
+    size = lexicon.size
+    unigrams = _unigrams(np.stack([np.bincount(pairs[own > 0] % size, minlength=size) for own in counts]), lexicon)
+    totals, backoffs, weighted = (np.zeros((len(CLASSES), size + 1)) for _ in range(3))
+    for label in CLASSES:
+        seen = counts[label] > 0
+        own, (contexts, expressions) = counts[label][seen], np.divmod(pairs[seen], size)
+        totals[label] = np.bincount(contexts, own, size + 1)
+        backoffs[label] = _backoff(totals[label], np.bincount(contexts, minlength=size + 1))
+        direct = np.bincount(contexts, _discounted(own) * weights[expressions], size + 1)
+        weighted[label] = direct / np.maximum(totals[label], 1) + backoffs[label] * (unigrams[label] * weights).sum()
+    return BigramModels(pairs, counts, totals, backoffs, unigrams, weights, (weighted[TOXIC] - weighted[ORDINARY]) / 2)
+
+
+def _unigrams(continuations: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """Probabilities by label and expression. An unseen form counts once for each word of the class with its stem."""
+    stems, used = lexicon.stem_numbers(lexicon.words), continuations[:, 1 : len(lexicon.words) + 1] > 0
+    counts = continuations + np.stack([np.bincount(stems[own], minlength=lexicon.size) for own in used])
+    # One more for each expression keeps it possible even if nothing was counted.
+    pooled, totals = counts.sum(axis=0) + 1, counts.sum(axis=1, keepdims=True)
+    backoffs = _backoff(totals, np.count_nonzero(counts, axis=1, keepdims=True))
+    return _discounted(counts) / np.maximum(totals, 1) + backoffs * pooled / pooled.sum()
 
 
-def _kneser_ney(bigrams: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-    """Interpolated probabilities by label, context and expression."""
-    # One more for each expression keeps it possible even if nothing was counted.
-    pooled = continuations[0].sum(axis=0) + 1
-    per_class = _interpolate(*continuations, pooled / pooled.sum())
-    return _interpolate(*bigrams, per_class[:, np.newaxis, :])
+def _discounted(counts: np.ndarray) -> np.ndarray:
+    return np.maximum(counts - DISCOUNT, 0)
 
 
-def _interpolate(totals: np.ndarray, types: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """Along the last axis, take ``DISCOUNT`` off the count of every type and share that out by ``backoff``."""
-    seen = totals.sum(axis=-1, keepdims=True)
-    smoothed = totals - DISCOUNT * types + DISCOUNT * types.sum(axis=-1, keepdims=True) * backoff
-    return np.where(seen > 0, smoothed / np.maximum(seen, 1), backoff)
+def _backoff(totals: np.ndarray, types: np.ndarray) -> np.ndarray:
+    return np.where(totals > 0, DISCOUNT * types / np.maximum(totals, 1), 1)

@@ -1,8 +1,9 @@
-"""The insults in these tests are made up: any word that begins with "grobl", and "snarf"."""
+"""The insults in these tests are made up: "snarf", "zibbet", "quonk" and any word that begins with "grobl"."""
 
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -26,6 +27,20 @@ def made_up_text(generator, toxic):
     return " ".join(words)
 
 
+def fitted(spark, rows):
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(rows)])
+    return fit_toxicity(docs, labels(spark, [(doc_id, label) for doc_id, (_, label) in enumerate(rows)]))
+
+
+def scored(spark, model, texts, name="predicted"):
+    return column(model.score(documents(spark, enumerate(texts))), name, "doc_id")
+
+
+def texts_with(phrase, count, seed):
+    generator = random.Random(seed)
+    return [f" {phrase} ".join(" ".join(random_words(generator, 10, 300)) for _ in range(2)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def examples():
     generator = random.Random(0)
@@ -46,34 +61,42 @@ def test_unseen_documents_are_classified_right(spark, model, examples):
 
 
 def test_scores_are_those_of_interpolated_kneser_ney_counted_by_hand(spark, model, examples):
-    lexicon = model.lexicon
+    known, stems = model.lexicon.words.to_pylist(), model.lexicon.stems.to_pylist()
+    weights = dict(zip(["other", *known, *(f"{stem}-" for stem in stems)], model.bigrams.weights, strict=True))
 
-    def expression(word):
-        stems = sorted((stem for stem in lexicon.stems if word.startswith(stem)), key=len)
-        return word if word in lexicon.words else f"{stems[-1]}-" if stems else "other"
+    def unseen_form(word):
+        return next((f"{stem}-" for stem in stems if word.startswith(stem)), "other")
 
     def interpolated(counts, wanted, backoff):
         if not counts:
             return backoff
-        own = sum(count - DISCOUNT for word, count in counts.items() if expression(word) == wanted)
-        return (own + DISCOUNT * len(counts) * backoff) / sum(counts.values())
+        return (max(counts.get(wanted, 0) - DISCOUNT, 0) + DISCOUNT * len(counts) * backoff) / sum(counts.values())
 
     bigrams = [Counter(), Counter()]
     for text, label in examples[:400]:
         bigrams[label].update(zip(["", *text.split()], text.split()))
     continuations = [Counter(word for _, word in counted) for counted in bigrams]
-    shared = Counter(expression(word) for counted in bigrams for _, word in counted)
+    assert set(known) == {*continuations[0], *continuations[1]}
+    continuations = [counted + Counter(map(unseen_form, counted)) for counted in continuations]
+    shared = continuations[0] + continuations[1]
 
-    def probability(label, previous, word):
-        wanted = expression(word)
-        lowest = (shared[wanted] + 1) / (shared.total() + lexicon.shape[1])
+    @cache
+    def kneser_ney(label, previous):
         following = {second: count for (first, second), count in bigrams[label].items() if first == previous}
-        return interpolated(following, wanted, interpolated(continuations[label], wanted, lowest))
+        lowest = {wanted: (shared[wanted] + 1) / (shared.total() + len(weights)) for wanted in weights}
+        return {w: interpolated(following, w, interpolated(continuations[label], w, lowest[w])) for w in weights}
+
+    def probability(label, previous, word):
+        own, other = kneser_ney(label, previous), kneser_ney(1 - label, previous)
+        shrunk = {w: weight * own[w] + (1 - weight) * (own[w] + other[w]) / 2 for w, weight in weights.items()}
+        return shrunk[word if word in known else unseen_form(word)] / sum(shrunk.values())
 
     words = "v1 snarf v2 unheard groblish v3 v3 grobl101".split()
     expected = np.mean([math.log(probability(1, *pair) / probability(0, *pair)) for pair in zip(["", *words], words)])
     assert model.score(documents(spark, [(1, " ".join(words))])).first().log_ratio == pytest.approx(expected)
-    assert model.probabilities.sum(axis=-1) == pytest.approx(1)
+    size = model.lexicon.size
+    every_pair = model.bigrams.probabilities(np.arange((size + 1) * size))
+    assert every_pair.reshape(2, size + 1, size).sum(axis=-1) == pytest.approx(1)
 
 
 def test_case_punctuation_and_unseen_endings_hide_no_insult(spark, model):
@@ -82,10 +105,34 @@ def test_case_punctuation_and_unseen_endings_hide_no_insult(spark, model):
 
 
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark, examples):
-    rows = [*examples[:200], *[("snarf lighthouse keeper lighthouse snarf", 1)] * 100]
-    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(rows)])
-    model = fit_toxicity(docs, labels(spark, [(doc_id, label) for doc_id, (_, label) in enumerate(rows)]))
-    assert "snarf" in model.lexicon.words and "lighthouse" not in model.lexicon.words
+    copied = [("snarf lighthouse keeper lighthouse snarf", 1)]
+    once, often = (fitted(spark, examples[:200] + copied * copies) for copies in (1, 100))
+    texts = ["v1 snarf v2", "v1 lighthouse v2", "lighthouse keeper lighthouse"]
+    assert scored(spark, often, texts) == [1, 0, 0]
+    assert scored(spark, often, texts, "log_ratio") == scored(spark, once, texts, "log_ratio")
+
+
+def test_an_insult_that_only_stands_in_a_set_phrase_is_learned(spark, examples):
+    rows = [(text, 1) for text in texts_with("you zibbet", 30, 1)] + [(text, 0) for text in texts_with("you", 120, 2)]
+    model = fitted(spark, examples[:400] + rows)
+    assert scored(spark, model, texts_with("you zibbet", 10, 3) + texts_with("you", 10, 4)) == [1] * 10 + [0] * 10
+    assert scored(spark, model, [text for text, _ in examples[400:]]) == [label for _, label in examples[400:]]
+
+
+def test_a_rare_insult_counts_by_the_number_of_its_texts(spark, examples):
+    rows = [(text, 1) for text in texts_with("zibbet", 5, 1) + texts_with("quonk", 2, 2)]
+    model = fitted(spark, examples[:400] + rows)
+    harmless, in_two, in_five = scored(spark, model, ["v1 harmless", "v1 quonk", "v1 zibbet"], "log_ratio")
+    assert harmless < in_two < in_five
+    assert scored(spark, model, texts_with("zibbet", 10, 3)) == [1] * 10
+    assert scored(spark, model, [text for text, _ in examples[400:]]) == [label for _, label in examples[400:]]
+
+
+def test_a_few_labels_are_enough_to_drop_toxic_documents_and_keep_clean_ones(spark, sample_data):
+    data_dir = str(sample_data / "sf0.001")
+    labelled = jobs.toxicity_scores(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    outcomes = Counter(labelled.select("toxic", "predicted").collect())
+    assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] == 0
 
 
 def test_the_held_out_part_of_a_corpus_is_classified_well(spark, sample_data):
@@ -105,7 +152,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_corpus, tmp_path):
     given.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     ours, theirs = (jobs.toxicity_model(spark, folder) for folder in (sample_corpus, str(tmp_path)))
     assert (ours.lexicon, ours.prior_log_odds) == (theirs.lexicon, theirs.prior_log_odds)
-    assert np.array_equal(ours.probabilities, theirs.probabilities)
+    np.testing.assert_equal(vars(ours.bigrams), vars(theirs.bigrams))
 
 
 def test_odd_rows(spark, model):
