@@ -10,7 +10,7 @@ import pytest
 
 from meterflow.llm import jobs
 from meterflow.llm.toxicity import DISCOUNT, fit_toxicity
-from tests.llm.corpus import by_id, documents, random_words
+from tests.llm.corpus import by_id, documents, fresh_words, random_words
 from tests.support import column
 
 INSULTS = ["snarf"] * 30 + [f"grobl{ending}" for ending in range(100, 130)]
@@ -128,6 +128,25 @@ def test_a_rare_insult_counts_by_the_number_of_its_texts(spark, examples):
     assert scored(spark, model, [text for text, _ in examples[400:]]) == [label for _, label in examples[400:]]
 
 
+def test_a_large_toxic_vocabulary_is_kept_whole(spark, examples):
+    # Made-up insults with no stem in common, so that each must be learned for itself.
+    generator = random.Random(1)
+    insults = [f"{np.base_repr(36**2 + number, 36).lower()}quonk" for number in range(2500)]
+    shuffled = [generator.sample(insults, len(insults)) for _ in range(40)]
+    toxic = [(" ".join(words[first : first + 500]), 1) for words in shuffled for first in range(0, 2500, 500)]
+    ordinary = [(" ".join(random_words(generator, 500, 300)), 0) for _ in range(400)]
+    model = fitted(spark, toxic + ordinary)
+    assert scored(spark, model, insults) == [1] * len(insults)
+    assert not any(scored(spark, model, [text for text, label in examples if not label]))
+
+
+def test_rare_preceding_words_keep_their_own_counts(spark, examples):
+    frequent = [(" ".join(fresh_words(seed, 600) * 5), 0) for seed in range(2)]
+    model = fitted(spark, [*examples[:400], *frequent, ("utter snarf", 1), ("gentle v1", 1)])
+    after_utter, after_gentle = scored(spark, model, ["utter snarf", "gentle snarf"], "log_ratio")
+    assert after_utter > after_gentle + 1
+
+
 def test_a_few_labels_are_enough_to_drop_toxic_documents_and_keep_clean_ones(spark, sample_data):
     data_dir = str(sample_data / "sf0.001")
     labelled = jobs.toxicity_scores(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
