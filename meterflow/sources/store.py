@@ -107,8 +107,9 @@ class StoredTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those partitions that ``rows`` would fall into."""
-        wanted = {f"{_PART}={value}" for (value,) in rows.select(self._partition).distinct().collect()}
-        return self._merge(*([f for f in folders if _partition_of(f) in wanted] for folders in self._current_folders()))
+        values = [value for (value,) in rows.select(self._partition).distinct().collect()]
+        wanted = F.col(_PART).isin(values) | (F.col(_PART).isNull() & F.lit(None in values))
+        return self._merge(*self._current_folders(), wanted)
 
     def read_label(self, label: str) -> DataFrame:
         """The rows of one append or upsert."""
@@ -149,14 +150,17 @@ class StoredTable:
         current = self._current()
         return self._folders(current[:1]), self._folders(current[1:])
 
-    def _merge(self, base: Sequence[str], added: Sequence[str]) -> DataFrame:
+    def _merge(self, base: Sequence[str], added: Sequence[str], partitions: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(self._layout()["schema"])
 
         def scan(folders: Sequence[str]) -> DataFrame:
             if not folders:
                 return no_rows(self.spark, schema.toNullable())
-            reader = self.spark.read.schema(schema).option("basePath", str(self.location))
-            return reader.parquet(*(str(self.location / folder) for folder in folders))
+            reader = self.spark.read.option("basePath", str(self.location))
+            paths = [str(self.location / folder) for folder in folders]
+            if partitions is None:
+                return reader.schema(schema).parquet(*paths)
+            return reader.schema(StructType([*schema]).add(_PART, "long")).parquet(*paths).where(partitions)
 
         if not self.keys or not added:
             return scan([*base, *added]).select(schema.names)

@@ -61,8 +61,15 @@ def test_increments_read_and_rewrite_only_their_own_partitions(spark, tmp_path,
     table = StoredTable(spark, str(tmp_path / "state"), ["id"], F.floor(F.col("id") / 10))
     table.replace(rows(0, 29, "a"), properties={"kept": True})
     table.upsert(rows(28, 29, "b"), "first")
-    assert folders(table.read_near(rows(20, 20, ""))) == ["001.full.snapshot/part=2", "002.added.first/part=2"]
+    others = {file: file.read_bytes() for file in tmp_path.glob("state/*/part=[01]/*.parquet")}
+    assert len(others) == 2
+    # Damage made up for the test: opening any other partition would fail.
+    for file in others:
+        file.write_bytes(b"not parquet")
+    assert column(table.read_near(rows(20, 20, "")), "text", "id") == ["a"] * 8 + ["b"] * 2
     assert table.read_near(rows(50, 50, "")).collect() == []
+    for file, content in others.items():
+        file.write_bytes(content)
     table.upsert(rows(29, 30, "c"), "second")
 
     reopened = StoredTable(spark, str(tmp_path / "state"), ["id"])
@@ -71,6 +78,15 @@ def test_increments_read_and_rewrite_only_their_own_partitions(spark, tmp_path,
     assert (reopened.properties(), len(reopened.superseded())) == ({"kept": True}, 4)
 
 
+def test_spark_prunes_the_partitions_and_finds_the_null_one(spark, tmp_path, rows, capsys):
+    table = StoredTable(spark, str(tmp_path / "state"), ["id"], F.nullif(F.floor(F.col("id") / 10), F.lit(0)))
+    table.replace(rows(0, 29, "a"))
+    table.read_near(rows(20, 20, "")).explain()
+    assert "part#" in capsys.readouterr().out.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert column(table.read_near(rows(9, 10, "")), "id") == list(range(20))
+    assert table.read_near(rows(1, 0, "")).collect() == []
+
+
 def test_appends_are_compacted_without_rewriting_older_rows(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_AFTER", 3)
     table = StoredTable(spark, str(tmp_path / "log"))
