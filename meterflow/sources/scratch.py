@@ -34,12 +34,12 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and read that back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table with these Parquet ``options``, and read that back.
 
     The table lasts until the enclosing ``scratch_scope`` ends or, without one, the application.
     """
-    return _store(rows, _scope.get())
+    return _store(rows, _scope.get(), **options)
 
 
 @contextmanager
@@ -67,11 +67,11 @@ def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
-def _store(rows: DataFrame, scope: list[TemporaryFolder] | None) -> DataFrame:
+def _store(rows: DataFrame, scope: list[TemporaryFolder] | None, **options: str) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark))
     if scope is not None:
         scope.append(folder)
     path = str(folder / "rows")
-    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
+    rows.write.options(**_SCRATCH_FORMAT, **options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
