@@ -10,6 +10,9 @@ Module             Job                                         Method
 ``exact_dedup``    Find equal texts                            Minimal perfect hash over digests
 ``near_dedup``     Group similar texts                         SuperMinHash, banding, exact verification
 ``repeats``        Cut passages that occur more than once      Matching statistics on sharded FM-indexes
+``line_dedup``     Drop lines that many documents share        Range-sorted hashes, keep bitmaps
+``search``         Rank documents for queries                  BM25 by MaxScore with bounds on term pairs
+``alignment``      Line up the tokens of two tokenizers        A monoid of fragments, joined in a tree
 ``fingerprints``   Summarise texts for comparison              Consistent weighted sampling
 ``mixing``         Bring sources to target shares              Whole epochs, then Efraimidis-Spirakis keys
 ``packing``        Fill training sequences                     Large-item matching, then best fit

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 from meterflow.models.hashing import GOLDEN, scramble
 
@@ -20,6 +23,27 @@ def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(lengths)[runs]
 
 
+def run_lengths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the length of each run of equal neighbours."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    firsts = np.flatnonzero(is_first)
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
+def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """One binary value for each of consecutive runs of these lengths along the first axis."""
+    values = np.ascontiguousarray(values)
+    borders = pa.array(offsets_of(lengths) * values.strides[0], pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, borders.buffers()[1], pa.py_buffer(values)])
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, item: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all binary values in a row, and how many each value holds."""
+    values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), item)
+    return values, pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(item).itemsize
+
+
 class RollingHash:
     """64-bit hashes of any short stretches of a sequence of hashes, in constant time each."""
 

@@ -8,6 +8,8 @@
   operators pick the same text.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case, and all other characters as they are."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 

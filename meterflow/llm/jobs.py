@@ -1,7 +1,7 @@
 """Each operator with its production settings, applied to the tables of a data folder.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``toxic``) and ``pages``
-(``page_id``, ``url``, ``html``).
+The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``toxic``), ``pages``
+(``page_id``, ``url``, ``html``) and ``benchmark`` (``item_id``, ``text``).
 """
 
 import logging
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.errors import MissingInputError
+from meterflow.llm.alignment import TokenAligner
 from meterflow.llm.exact_dedup import deduplicate
 from meterflow.llm.fingerprints import weighted_fingerprints
+from meterflow.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from meterflow.llm.main_text import extract_main_text
 from meterflow.llm.mixing import cycling_weights, mix_sources
 from meterflow.llm.near_dedup import near_duplicates
 from meterflow.llm.packing import pack_pieces
 from meterflow.llm.repeats import remove_repeats
+from meterflow.llm.search import LexicalIndex
 from meterflow.llm.surrogates import replace_entities
 from meterflow.llm.tokenizing import token_pieces
 from meterflow.llm.toxicity import ToxicityModel, fit_toxicity
@@ -27,6 +30,8 @@ from meterflow.sources.tables import require_tables, table_location
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE, END_OF_DOCUMENT, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+MATCHES_PER_ITEM = 50
 SITES = (
     (ALLOW, "org", "/"),
     (BLOCK, "example.org", "/es/"),
@@ -89,6 +94,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its lines go because three documents or more hold them, and a digest of the rest.
+
+    Such a line stays in the document with the largest id, and lines of under 20 characters always stay.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = apply_keep_bitmaps(docs, keep_bitmaps(docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match it best by BM25, and so are likeliest to give it away."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    index = LexicalIndex.build(read_corpus_table(spark, data_dir, "documents"))
+    return index.with_pair_lists(items).search(items, MATCHES_PER_ITEM)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every document, how two tokenizers' tokens line up, how usual their links are, and a digest of the groups."""
+    aligner = TokenAligner(*(_tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZER_FILES))
+    alignments = aligner.align(read_corpus_table(spark, data_dir, "documents"))
+    described = aligner.describe(alignments, aligner.link_counts(alignments))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return described.withColumn("groups_sha256", digest).drop("groups")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, a fingerprint from which its similarity to any other can be estimated."""
     return weighted_fingerprints(read_corpus_table(spark, data_dir, "documents"))
@@ -109,7 +140,8 @@ JOBS = {
     job.__name__: job
     for job in (
         url_verdicts, page_texts, toxicity_scores, pseudonymised_texts, exact_duplicate_groups,
-        near_duplicate_groups, repeated_passages, document_fingerprints, source_mix, sequence_layout,
+        near_duplicate_groups, repeated_passages, shared_lines, benchmark_matches, token_alignments,
+        document_fingerprints, source_mix, sequence_layout,
     )
 }
 
@@ -132,11 +164,16 @@ def production_mix(docs: DataFrame) -> DataFrame:
 
 def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``token_pieces`` with their ``ids_crc32``. The folder defaults to the environment's ``TOKENIZER_DIR``."""
+    tokenizer_file = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, wordwise=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    pieces = token_pieces(docs, str(Path(folder, TOKENIZER_FILE)), END_OF_DOCUMENT, SEQUENCE_TOKENS, wordwise=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+        raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return str(Path(folder, name))
 
 
 def _is_held_out() -> Column:

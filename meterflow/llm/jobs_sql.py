@@ -2,6 +2,7 @@
 
 from meterflow.llm.documents import WHITE_SPACE, WORD
 from meterflow.llm.jobs import SITES, UNWANTED_HOSTS
+from meterflow.llm.search import TERM
 
 
 def _ascii_lower(text: str) -> str:
@@ -74,3 +75,39 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+SHARED_LINES = f"""
+WITH lines AS (
+    SELECT doc_id, unnest(listed) AS line, generate_subscripts(listed, 1) AS place
+    FROM (SELECT doc_id, string_split({_TEXT}, chr(10)) AS listed FROM documents)
+), keyed AS (
+    SELECT *, {_ascii_lower(f"regexp_replace(line, '^{WHITE_SPACE}|{WHITE_SPACE}$', '', 'g')")} AS key FROM lines
+), judged AS (
+    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER equal >= 3 AND doc_id < max(doc_id) OVER equal AS goes
+    FROM keyed WINDOW equal AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+_TERMS = f"unnest(regexp_extract_all({_ascii_lower(_TEXT)}, '{TERM}')) AS term"
+
+BENCHMARK_MATCHES = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY doc_id))::BIGINT AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS size, sum(tf)::BIGINT AS total_length FROM postings
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+               * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * length * size) // total_length))) AS impact
+    FROM postings, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} FROM benchmark) JOIN impacts USING (term) GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores QUALIFY rank <= 50
+"""

@@ -16,14 +16,16 @@ from meterflow.llm.arrays import RollingHash, expand, offsets_of
 SLICE_BYTES = 2 << 20
 
 
-def bounded_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into even slices whose ``text`` has at most ``limit`` bytes and one more row.
+def bounded_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into even slices whose ``column`` has at most ``limit`` bytes and one more row.
 
     Spark sizes batches by rows, and work on words needs many times the memory of the text. What a batch has freed
     goes back to the system, as workers outlive their tasks.
     """
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)
+        offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)
         marks = np.linspace(0, offsets[-1], offsets[-1] // limit + 2)
         for first, end in pairwise(np.unique(np.searchsorted(offsets, marks))):
             yield batch.slice(first, end - first)

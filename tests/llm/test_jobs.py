@@ -15,6 +15,8 @@ from tests.support import assert_same_rows, run_sql
         pytest.param(jobs.exact_duplicate_groups, jobs_sql.EXACT_DUPLICATE_GROUPS, id="exact"),
         pytest.param(jobs.near_duplicate_groups, jobs_sql.NEAR_DUPLICATE_GROUPS, id="near"),
         pytest.param(jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES, id="passages"),
+        pytest.param(jobs.shared_lines, jobs_sql.SHARED_LINES, id="lines"),
+        pytest.param(jobs.benchmark_matches, jobs_sql.BENCHMARK_MATCHES, id="search"),
     ],
 )
 def test_job_matches_its_sql(spark, sample_corpus, job, statement):
