@@ -13,6 +13,7 @@ their fragments.
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -39,7 +40,7 @@ _BYTES_PER_VOCABULARY = 32 << 20
 _PLACE = ["doc_id", "row", "chunk"]
 # ``text`` reaches from a word border before the chunk's range to one after it. ``first`` and ``end`` lie in it.
 _CHUNK = pa.struct({"text": pa.binary(), "first": pa.int64(), "end": pa.int64()})
-_CUT_TEXTS = pa.schema({"doc_id": pa.int64(), "chunks": pa.list_(_CHUNK)})
+_CUT_TEXTS = pa.schema({"doc_id": pa.int64(), "levels": pa.int32(), "chunks": pa.list_(_CHUNK)})
 _FRAGMENTS = "doc_id long, row long, chunk int, a_ids binary, b_ids binary, sizes binary, faithful boolean"
 _DESCRIPTIONS = """
     doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string
@@ -74,20 +75,17 @@ class TokenAligner:
         whole = {"row": F.lit(0).cast("long"), "chunk": F.lit(0), "first": F.lit(0).cast("long"), "end": size}
         finished = [self._fragments(texts.where(size <= chunk_bytes).withColumns(whole))]
 
-        long_texts = texts.where(size > chunk_bytes)
-        cut = long_texts.mapInArrow(partial(_cut_into_chunks, chunk_bytes=chunk_bytes), from_arrow_schema(_CUT_TEXTS))
-        numbered = cut.withColumns({"row": F.monotonically_increasing_id(), "n_chunks": F.size("chunks")})
-        exploded = numbered.select("doc_id", "row", "n_chunks", F.posexplode("chunks").alias("chunk", "range"))
-        chunks = materialize(exploded.select(*_PLACE, "n_chunks", "range.*"), compression="zstd")
+        cut_into_chunks = partial(_cut_into_chunks, chunk_bytes=chunk_bytes, fan_in=fan_in)
+        cut = texts.where(size > chunk_bytes).mapInArrow(cut_into_chunks, from_arrow_schema(_CUT_TEXTS))
+        numbered = cut.withColumn("row", F.monotonically_increasing_id())
+        exploded = numbered.select("doc_id", "row", "levels", F.posexplode("chunks").alias("chunk", "range"))
+        chunks = materialize(exploded.select(*_PLACE, "levels", "range.*"), compression="zstd")
         # Each text goes through only as many levels as it needs.
-        most_chunks, levels = chunks.agg(F.max("n_chunks")).first()[0] or 1, 1
-        while fan_in ** (levels - 1) < most_chunks:
-            own = chunks.where(F.col("n_chunks").between(fan_in ** (levels - 1) + 1, fan_in**levels))
-            tree = self._fragments(own.repartition("row", "chunk"))
+        for levels in sorted(chunks.agg(F.collect_set("levels")).first()[0]):
+            tree = self._fragments(chunks.where(F.col("levels") == levels).repartition("row", "chunk"))
             for _ in range(levels):
                 tree = _join_neighbours(tree, fan_in)
             finished.append(tree)
-            levels += 1
         return materialize(_closed(reduce(DataFrame.union, finished)), compression="zstd")
 
     def link_counts(self, alignments: DataFrame) -> DataFrame:
@@ -97,11 +95,11 @@ class TokenAligner:
         """
         lengths = self._token_lengths
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in _alignment_slices(batches):
                 yield pa.record_batch(list(run_lengths(_distinct_links(part, lengths).pairs)), ["pair", "documents"])
 
-        counted = alignments.select("a_ids", "b_ids").mapInArrow(count, "pair long, documents long")
+        counted = alignments.select("a_ids", "b_ids").mapInArrow(count_pairs, "pair long, documents long")
         return counted.groupBy("pair").agg(F.sum("documents").alias("documents")).select(
             F.expr(f"pair div {len(lengths[1])}").cast("int").alias("a_id"),
             (F.col("pair") % len(lengths[1])).cast("int").alias("b_id"),
@@ -141,7 +139,7 @@ class TokenAligner:
         return chunks.select(*_PLACE, "text", "first", "end").mapInArrow(align, _FRAGMENTS)
 
 
-def _cut_into_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut_into_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int, fan_in: int) -> Iterator[pa.RecordBatch]:
     """Ranges of ``chunk_bytes`` bytes, which may begin inside a token or a character, with the words around them."""
 
     def chunks_of(text: bytes) -> Iterator[dict]:
@@ -153,7 +151,8 @@ def _cut_into_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Ite
 
     for part in bounded_slices(batches):
         chunks = [list(chunks_of(text)) for text in part["text"].to_pylist()]
-        yield pa.record_batch({"doc_id": part["doc_id"], "chunks": chunks}, _CUT_TEXTS)
+        levels = [next(level for level in count(1) if fan_in**level >= len(own)) for own in chunks]
+        yield pa.record_batch({"doc_id": part["doc_id"], "levels": levels, "chunks": chunks}, _CUT_TEXTS)
 
 
 def _aligned(chunks: pa.RecordBatch, tokenizers: Sequence[ByteTokenizer]) -> Iterator[pa.RecordBatch]:
@@ -226,15 +225,15 @@ def _described(alignments: pa.RecordBatch, counts: KeyedTable, token_lengths: Se
         np.add.at(sums, found.documents, found.occurrences * values)
         return sums
 
-    def count(column: str, item: np.dtype) -> np.ndarray:
+    def items(column: str, item: np.dtype) -> np.ndarray:
         return pc.binary_length(alignments[column]).to_numpy().astype(np.int64) // item.itemsize
 
     return pa.record_batch(
         {
             "doc_id": alignments["doc_id"],
-            "n_a": count("a_ids", TOKEN_ID),
-            "n_b": count("b_ids", TOKEN_ID),
-            "n_groups": count("group_sizes", GROUP_SIZE),
+            "n_a": items("a_ids", TOKEN_ID),
+            "n_b": items("b_ids", TOKEN_ID),
+            "n_groups": items("group_sizes", GROUP_SIZE),
             "n_links": sum_over_links(1),
             "n_best": sum_over_links(counts["is_best"][places]),
             "count_sum": sum_over_links(counts["documents"][places]),
