@@ -44,8 +44,10 @@ class KeyedTable:
         return self.columns[name]
 
     def places(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key, or -1. Sorted keys are found fastest."""
-        places = self["key"][:-1].searchsorted(keys)
+        """The row of each key, or -1."""
+        # Searches in ascending order stay in the processor's cache.
+        order, places = np.argsort(keys), np.empty(len(keys), np.intp)
+        places[order] = self["key"][:-1].searchsorted(keys[order])
         return np.where((self["key"][places] == keys) & (places < len(self["key"]) - 1), places, -1)
 
 

@@ -8,25 +8,33 @@ all words of the training texts, word beginnings that stand for unseen forms, an
 A few words make a document toxic, and chance differences in its hundreds of other words would drown them. Both
 models are therefore shrunk towards their mean, expression by expression. The more distinct texts show that a word
 or its beginning leans towards toxic documents, the more of the models' difference it keeps.
+
+Spark builds and stores the models as two tables, which ``lookups.map_with_tables`` brings to the texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from meterflow.llm.arrays import run_lengths
 from meterflow.llm.documents import document_id, text_or_empty
+from meterflow.llm.lookups import KeyedTable, lookup_join, map_with_tables
 from meterflow.llm.words import Words, bounded_slices
-from meterflow.sources.scratch import materialize, scratch_scope
+from meterflow.sources.scratch import keeps_only_result, materialize
 
-ORDINARY, TOXIC = CLASSES = (0, 1)
+# In the order of their labels.
+CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 STEM_LENGTHS = range(3, 9)
 # Evidence is the G statistic for being more than MIN_LIFT times as common in toxic texts. At HALF_WEIGHT_G, about
@@ -35,74 +43,26 @@ MIN_LIFT, HALF_WEIGHT_G = 3, 15
 # Scores are posterior probabilities as if every document had this many words.
 NORMAL_LENGTH = 200
 
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Numbers the expressions: 0 for unknown words, then ``words``, then ``stems``, which fall in evidence.
-
-    The number ``size`` is what precedes a document's first word.
-    """
-
-    words: pa.Array
-    stems: pa.Array
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + len(self.stems) + 1
-
-    def stem_numbers(self, words: pa.Array) -> np.ndarray:
-        """For each word the number of its stem with the most evidence, or 0."""
-        cuts = pa.concat_arrays([pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS])
-        places = pc.index_in(cuts, self.stems).fill_null(len(self.stems)).to_numpy()
-        best = places.reshape(len(STEM_LENGTHS), len(words)).min(axis=0)
-        return np.where(best < len(self.stems), best + len(self.words) + 1, 0)
-
-    def expression_numbers(self, words: pa.Array) -> np.ndarray:
-        """A word stands for itself if it is listed, or else for its stem."""
-        numbers = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64) + 1
-        numbers[numbers == 0] = self.stem_numbers(words.filter(numbers == 0))
-        return numbers
-
-    def pair_numbers(self, words: Words) -> np.ndarray:
-        """For each word, ``size`` times the number of the expression before it, plus that of its own."""
-        expressions = self.expression_numbers(words.vocabulary)[words.codes]
-        return _preceding(expressions, words, self.size) * self.size + expressions
+# A stem is spelled with this mark at its end. Alone, the mark is the expression for words that have no known stem.
+_STEM_MARK = "-"
+# The spelling of what precedes a text's first word.
+_START = ""
+# With this seed, xxhash agrees with Spark's xxhash64.
+_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
-class BigramModels:
-    """Both models, stored sparsely: ``counts[label]`` belongs to the sorted ``pairs`` that training saw.
+class ToxicityModel:
+    """The models of both classes, and the log odds that a document is toxic.
 
-    ``totals[label]`` and ``backoffs[label]`` are by context, ``unigrams[label]`` and ``weights`` by expression.
-    ``surpluses`` is the probability that shrinking moves from the ordinary to the toxic model in each context.
+    ``expressions`` is keyed by the hash of a spelling. It has the expression's ``evidence``, its ``weight`` (the share
+    of the models' difference that it keeps) and its ``<class>_unigram`` probability. As a context, the expression has
+    a ``<class>_total`` of followers, of ``<class>_types`` kinds, and a ``surplus``: the probability that shrinking
+    moves from the ordinary to the toxic model. ``pairs`` has each class's count of two neighbouring words.
     """
 
-    pairs: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
-    weights: np.ndarray
-    surpluses: np.ndarray
-
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """By label and pair, the probability of the pair's second expression after its first."""
-        contexts, expressions = np.divmod(pairs, len(self.weights))
-        own = self.backoffs[:, contexts] * self.unigrams[:, expressions]
-        if len(self.pairs):
-            places = np.minimum(self.pairs.searchsorted(pairs), len(self.pairs) - 1)
-            counts = self.counts[:, places] * (self.pairs[places] == pairs)
-            own += _discounted(counts) / np.maximum(self.totals[:, contexts], 1)
-        weights, surpluses = self.weights[expressions], self.surpluses[contexts]
-        return (weights * own + (1 - weights) * own.mean(axis=0)) / np.stack([1 - surpluses, 1 + surpluses])
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The models of both classes and the log odds that a document is toxic."""
-
-    lexicon: Lexicon
-    bigrams: BigramModels
+    expressions: DataFrame
+    pairs: DataFrame
     prior_log_odds: float
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -112,80 +72,118 @@ class ToxicityModel:
         else. A text that is null or has no words has ratio 0 and so scores the prior. Ids may be null or
         repeated, other columns are ignored, and an empty table gives no rows.
         """
-        scored = docs.select(document_id(), self._log_ratio(docs).alias("log_ratio"))
-        score = self._posterior(F.col("log_ratio"))
+        scored = self._with_log_ratios(
+            docs.select(document_id(), text_or_empty()),
+            lambda rows, log_ratios: pa.record_batch({"doc_id": rows["doc_id"], "log_ratio": log_ratios}),
+            "doc_id long, log_ratio double",
+        )
+        score = 1 / (1 + F.exp(-self.prior_log_odds - NORMAL_LENGTH * F.col("log_ratio")))
         return scored.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "log_ratio")
 
     def without_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, that ``score`` does not predict to be toxic."""
-        return docs.where(self._posterior(self._log_ratio(docs)) < 0.5)
-
-    def _posterior(self, log_ratio: Column) -> Column:
-        return 1 / (1 + F.exp(-self.prior_log_odds - NORMAL_LENGTH * log_ratio))
+        limit = -self.prior_log_odds / NORMAL_LENGTH
+        return self._with_log_ratios(docs, lambda rows, log_ratios: rows.filter(log_ratios < limit), docs.schema)
 
-    def _log_ratio(self, docs: DataFrame) -> Column:
-        # Plain arrays, since executors may be unable to import the classes.
-        shared = docs.sparkSession.sparkContext.broadcast((vars(self.lexicon), vars(self.bigrams)))
+    def _with_log_ratios(
+        self, docs: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: StructType | str
+    ) -> DataFrame:
+        def judge(rows: pa.RecordBatch, expressions: KeyedTable, pairs: KeyedTable) -> pa.RecordBatch:
+            return finish(rows, _mean_log_ratios(_plain_words(rows["text"]), expressions, pairs))
 
-        @F.arrow_udf("double")
-        def mean_log_ratio(texts: pa.Array) -> pa.Array:
-            lexicon, bigrams = Lexicon(**shared.value[0]), BigramModels(**shared.value[1])
-            slices = bounded_slices([pa.record_batch({"text": texts})])
-            means = [_mean_log_ratios(part["text"], lexicon, bigrams) for part in slices]
-            return pa.array(np.concatenate([[], *means]))
+        return map_with_tables(docs, [self.expressions, self.pairs], _wanted_keys, judge, schema)
 
-        return mean_log_ratio(text_or_empty())
 
-
-@scratch_scope()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000) -> ToxicityModel:
     """Count both models on the whole texts of labelled documents. ``labels`` has ``doc_id`` and ``toxic``.
 
     Training takes a fixed random sample of at most ``max_per_class`` labels of each class. That bound lets the
-    labels and the model be broadcast, so only the sample's texts are shuffled. The model keeps every word and
-    every pair of neighbouring words in the sample.
+    labels be broadcast, so only the sample's texts are shuffled. The model keeps every word and every pair of
+    neighbouring words in the sample, however long its texts are, in scratch tables.
 
     Labels with a null id, or other than 0 or 1, are ignored, and an id labelled both ways is toxic. Copies of a
     text count once in a class's model. Without examples of both classes, all texts score the prior, which is
     below 0.5 if there are no labels at all.
     """
-    given = labels.select(document_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(*CLASSES)).dropna()
+    given = labels.select(document_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).dropna()
     usable = materialize(given.groupBy("doc_id").agg(F.max("toxic").alias("label")))
-    toxic, ordinary = (usable.where(F.col("label") == label) for label in (TOXIC, ORDINARY))
-    sample = [side.orderBy(F.xxhash64("doc_id")).limit(max_per_class) for side in (toxic, ordinary)]
+    classes = [F.col("label") == label for label in range(len(CLASSES))]
+    n_ordinary, n_toxic = usable.agg(*map(F.count_if, classes)).first()
+    sample = [usable.where(own).orderBy(F.xxhash64("doc_id")).limit(max_per_class) for own in classes]
     labelled = docs.select(document_id(), text_or_empty()).join(F.broadcast(sample[0].union(sample[1])), "doc_id")
-    examples = materialize(labelled.select("label", "text").distinct())
-    lexicon, weights = _weighted_expressions(materialize(_count_texts(examples)))
-    bigrams = _kneser_ney(*_count_pairs(examples, lexicon), lexicon, weights)
-    return ToxicityModel(lexicon, bigrams, math.log((toxic.count() + 1) / (ordinary.count() + 2)))
+    examples = materialize(labelled.select("label", "text").distinct(), compression="zstd")
+    pairs = materialize(_count_pairs(examples), compression="zstd")
+    key = F.shiftleft("context", 1).bitwiseXOR(F.col("key"))
+    keyed_pairs = pairs.select(key.alias("key"), *CLASSES)
+    return ToxicityModel(_expressions(examples, pairs), keyed_pairs, math.log((n_toxic + 1) / (n_ordinary + 2)))
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    """Words in lower case, reduced to their letters and digits."""
-    words = Words.of(texts)
+    """Words in lower case, reduced to their letters and digits. No spelling is listed twice."""
+    words = Words.of(texts.cast(pa.string()).fill_null(""))
     spellings = pc.utf8_lower(words.vocabulary)
     decorated = pc.invert(pc.utf8_is_alnum(spellings))
     stripped = pc.replace_substring_regex(spellings.filter(decorated), r"[^\pL\pM\pN]+", "")
-    return words.respelled(pc.replace_with_mask(spellings, decorated, stripped))
+    words = words.respelled(pc.replace_with_mask(spellings, decorated, stripped))
+    distinct = words.vocabulary.dictionary_encode()
+    return Words(distinct.dictionary, distinct.indices.to_numpy()[words.codes], words.offsets)
+
+
+def _keys(spellings: pa.Array) -> np.ndarray:
+    encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_HASH_SEED)), np.uint64).view(np.int64)
+
+
+def _stem_keys(words: pa.Array) -> np.ndarray:
+    """By word, the key of the bare mark and then those of its beginnings, shortest first."""
+    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in (0, *STEM_LENGTHS))
+    return np.column_stack([_keys(pc.binary_join_element_wise(stem, _STEM_MARK, "")) for stem in stems])
+
+
+def _distinct_pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of the first and of the second word of each distinct pair, and for each word the pair that it ends.
+
+    The code after the vocabulary's last stands for the start of a text.
+    """
+    size, preceding = len(words.vocabulary) + 1, np.roll(words.codes, 1).astype(np.int64)
+    preceding[words.offsets[:-1][words.counts > 0]] = size - 1
+    pairs = pa.array(preceding * size + words.codes).dictionary_encode()
+    return *np.divmod(pairs.dictionary.to_numpy(), size), pairs.indices.to_numpy()
 
 
-def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
-    """For each word the value of the word before it, or ``at_start`` for a text's first."""
-    shifted = np.roll(values, 1)
-    shifted[words.offsets[:-1][words.counts > 0]] = at_start
-    return shifted
+def _word_keys(words: Words) -> np.ndarray:
+    return _keys(pa.concat_arrays([words.vocabulary, pa.array([_START])]))
 
 
-def _mean_log_ratios(texts: pa.Array, lexicon: Lexicon, bigrams: BigramModels) -> np.ndarray:
-    words = _plain_words(texts)
-    pairs, places = np.unique(lexicon.pair_numbers(words), return_inverse=True)
-    ordinary, toxic = bigrams.probabilities(pairs)
-    totals = np.bincount(np.repeat(np.arange(len(texts)), words.counts), np.log(toxic / ordinary)[places], len(texts))
-    return totals / np.maximum(words.counts, 1)
+def _wanted_keys(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    words = _plain_words(rows["text"])
+    keys, (firsts, seconds, _) = _word_keys(words), _distinct_pairs(words)
+    return np.append(keys, _stem_keys(words.vocabulary)), keys[firsts] << 1 ^ keys[seconds]
+
+
+def _mean_log_ratios(words: Words, expressions: KeyedTable, pairs: KeyedTable) -> np.ndarray:
+    keys, (firsts, seconds, uses) = _word_keys(words), _distinct_pairs(words)
+    places = expressions.places(keys)
+    unseen = np.flatnonzero(places[:-1] < 0)
+    # An unseen word stands for its stem with the most evidence. Only stems with some are listed.
+    stems = expressions.places(_stem_keys(words.vocabulary.take(unseen)).ravel()).reshape(-1, len(STEM_LENGTHS) + 1)
+    places[unseen] = stems[np.arange(len(unseen)), expressions["evidence"][stems].argmax(axis=1)]
+
+    contexts, followers, seen = places[firsts], places[seconds], pairs.places(keys[firsts] << 1 ^ keys[seconds])
+    own = []
+    for name in CLASSES:
+        totals, unigrams = expressions[f"{name}_total"][contexts], expressions[f"{name}_unigram"][followers]
+        mass = np.maximum(pairs[name][seen] - DISCOUNT, 0) + DISCOUNT * expressions[f"{name}_types"][contexts] * unigrams
+        own.append(np.where(totals > 0, mass / np.maximum(totals, 1), unigrams))
+    mean, kept = (own[0] + own[1]) / 2, expressions["weight"][followers] * (own[1] - own[0]) / 2
+    surpluses = expressions["surplus"][contexts]
+    log_ratios = np.log((mean + kept) * (1 - surpluses) / ((mean - kept) * (1 + surpluses)))
+    texts = np.arange(len(words.counts))
+    return np.bincount(np.repeat(texts, words.counts), log_ratios[uses], len(texts)) / np.maximum(words.counts, 1)
 
 
 def _per_class(codes: np.ndarray, labels: np.ndarray, size: int) -> list[np.ndarray]:
-    return [np.bincount(codes[labels == label], minlength=size) for label in CLASSES]
+    return [np.bincount(codes[labels == label], minlength=size) for label in range(len(CLASSES))]
 
 
 def _count_texts(examples: DataFrame) -> DataFrame:
@@ -194,103 +192,119 @@ def _count_texts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             words = _plain_words(batch["text"])
-            spellings, rows = words.vocabulary.dictionary_encode(), np.repeat(np.arange(len(batch)), words.counts)
-            uses = np.sort(spellings.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + rows)
-            codes, holders = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(batch))
-            counts = _per_class(codes, batch["label"].to_numpy()[holders], len(spellings.dictionary))
-            yield pa.record_batch([spellings.dictionary, *counts], ["word", "ordinary", "toxic"])
+            uses = words.codes.astype(np.int64) * len(batch) + np.repeat(np.arange(len(batch)), words.counts)
+            codes, holders = np.divmod(run_lengths(np.sort(uses))[0], len(batch))
+            counts = _per_class(codes, batch["label"].to_numpy()[holders], len(words.vocabulary))
+            yield pa.record_batch([words.vocabulary, *counts], ["word", *CLASSES])
 
     counted = examples.mapInArrow(count, "word string, ordinary long, toxic long").where(F.col("word") != "")
-    return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic")))
+    return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in CLASSES))
+
 
+def _count_pairs(examples: DataFrame) -> DataFrame:
+    """How often, in ``ordinary`` and in ``toxic`` texts, the word with a ``key`` follows the one with a ``context``."""
 
-def _weighted_expressions(words: DataFrame) -> tuple[Lexicon, np.ndarray]:
-    """All words and the stems with any evidence, and the share of the models' difference that each keeps.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches):
+            words = _plain_words(batch["text"])
+            keys, (firsts, seconds, uses) = _word_keys(words), _distinct_pairs(words)
+            counts = _per_class(uses, np.repeat(batch["label"].to_numpy(), words.counts), len(firsts))
+            yield pa.record_batch([keys[firsts], keys[seconds], *counts], ["context", "key", *CLASSES])
+
+    counted = examples.mapInArrow(count, "context long, key long, ordinary long, toxic long")
+    return counted.groupBy("context", "key").agg(*(F.sum(name).cast("int").alias(name) for name in CLASSES))
+
+
+@keeps_only_result
+def _lexicon(examples: DataFrame) -> DataFrame:
+    """Per expression: ``key``, ``evidence``, ``weight`` and, by class, the number of words whose stem it is.
 
     A word that ordinary texts lack only has to beat chance; the lift asked of it grows as they use it. It takes
     its stem's evidence where that is more, less what its own texts say against it. A stem is judged without its
     strongest word, or "worthless" alone would make "word" and "work" toxic.
     """
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    all_toxic, all_ordinary = words.agg(F.sum(toxic), F.sum(ordinary)).first()
-    if not all_toxic or not all_ordinary:
-        return Lexicon(pa.array([], pa.string()), pa.array([], pa.string())), np.zeros(1)
-    odds = all_toxic / all_ordinary
+    words, (ordinary, toxic), g = materialize(_count_texts(examples)), map(F.col, CLASSES), F.col("evidence")
+    all_ordinary, all_toxic = words.agg(*map(F.sum, CLASSES)).first()
+    odds = F.lit(all_toxic / all_ordinary if all_toxic and all_ordinary else None).cast("double")
+
     cut = words.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.length("word") >= F.col("length"))
-    stems = cut.groupBy(F.left("word", "length").alias("word")).agg(
-        (F.sum(toxic) - F.max(toxic)).alias("toxic"), F.sum(ordinary).alias("ordinary")
-    )
-    leaning = stems.select("word", _evidence(F.lit(MIN_LIFT * odds))).where(F.col("g") > 0)
-    tables = [
-        words.select("word", _evidence(F.least(ordinary + 1, F.lit(MIN_LIFT)) * odds)).toArrow().sort_by("word"),
-        leaning.toArrow().sort_by([("g", "descending"), ("word", "ascending")]),
-    ]
-    lexicon = Lexicon(*(table["word"].combine_chunks().cast(pa.string()) for table in tables))
-    evidence = np.concatenate([[-math.inf], *(table["g"].to_numpy() for table in tables)])
-    own, of_stem = tables[0]["g"].to_numpy(), evidence[lexicon.stem_numbers(lexicon.words)]
-    evidence[1 : len(own) + 1] = np.maximum(own, of_stem + np.minimum(own, 0))
+    cut = cut.withColumn("stem", F.xxhash64(F.concat(F.left("word", "length"), F.lit(_STEM_MARK))))
+    pooled = cut.groupBy("stem").agg((F.sum(toxic) - F.max(toxic)).alias("toxic"), F.sum(ordinary).alias("ordinary"))
+    stems = materialize(pooled.select("stem", _evidence(MIN_LIFT * odds)).where(g > 0))
+    best_stem = F.max(F.struct(g, -F.col("length"), "stem")).alias("best")
+    stemmed = words.join(lookup_join(cut, stems, "stem", "word").groupBy("word").agg(best_stem), "word", "left")
+
+    own = _evidence(F.least(ordinary + 1, F.lit(MIN_LIFT)) * odds)
+    as_word = F.xxhash64("word"), F.greatest(own, F.col("best.evidence") + F.least(own, F.lit(0))), F.lit(0), F.lit(0)
+    mark, no_evidence = F.xxhash64(F.lit(_STEM_MARK)), F.lit(None).cast("double")
+    as_form = F.coalesce("best.stem", mark), no_evidence, (ordinary > 0).cast("int"), (toxic > 0).cast("int")
+    roles = stemmed.select(F.stack(F.lit(2), *as_word, *as_form).alias("key", "evidence", *CLASSES))
+    listed = stems.toDF("key", "evidence").union(words.sparkSession.range(1).select(mark, no_evidence))
+    merged = roles.unionByName(listed, allowMissingColumns=True).groupBy("key")
     # G is twice a log-likelihood ratio, so half of it adds to the log odds.
-    return lexicon, np.exp(-np.logaddexp(0, (HALF_WEIGHT_G - evidence) / 2))
+    weight = 1 / (1 + F.exp((HALF_WEIGHT_G - F.max(g)) / 2))
+    forms = (F.sum(name).alias(name) for name in CLASSES)
+    return merged.agg(F.max(g).alias("evidence"), weight.alias("weight"), *forms).fillna(0)
 
 
 def _evidence(odds: Column) -> Column:
-    """``g``: the G statistic against ``toxic`` and ``ordinary`` standing at ``odds``, negative if they fall short."""
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
+    """The G statistic against ``toxic`` and ``ordinary`` standing at ``odds``, negative if they fall short."""
+    ordinary, toxic = map(F.col, CLASSES)
     expected = (toxic + ordinary) / (odds + 1)
     g = _deviance(toxic, expected * odds) + _deviance(ordinary, expected)
-    return (F.signum(toxic - ordinary * odds) * g).alias("g")
+    return (F.signum(toxic - ordinary * odds) * g).alias("evidence")
 
 
 def _deviance(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
 
-def _count_pairs(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted numbers of all pairs of neighbouring words, and their counts by label."""
-    shared = examples.sparkSession.sparkContext.broadcast(vars(lexicon))
+@keeps_only_result
+def _expressions(examples: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Take ``DISCOUNT`` off every count and share that out by the level below."""
+    counted = materialize(_counts_per_expression(_lexicon(examples), pairs))
+    # One more for each expression keeps it possible even if nothing was counted. The start is only a context.
+    pooled = sum(map(F.col, CLASSES), (F.col("key") != F.xxhash64(F.lit(_START))).cast("int"))
+    sizes = (F.array(F.sum(name), F.count_if(F.col(name) > 0)) for name in CLASSES)
+    all_pooled, *class_sizes = counted.agg(F.sum(pooled), *sizes).first()
+    for name, (total, types) in zip(CLASSES, class_sizes, strict=True):
+        unigram = _interpolated(_discounted(name), F.lit(total), F.lit(types), pooled / all_pooled)
+        counted = counted.withColumn(f"{name}_unigram", unigram)
+
+    overall = counted.agg(*(_repeatable_sum(F.col(f"{name}_unigram") * F.col("weight"), 60) for name in CLASSES))
+    ordinary, toxic = (
+        _interpolated(*(F.col(f"{name}_{part}") for part in ("weighted", "total", "types")), F.lit(mean_weight))
+        for name, mean_weight in zip(CLASSES, overall.first(), strict=True)
+    )
+    per_class = (f"{name}_{part}" for name in CLASSES for part in ("unigram", "total", "types"))
+    return counted.select("key", "evidence", "weight", *per_class, ((toxic - ordinary) / 2).alias("surplus"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
-            words = _plain_words(batch["text"])
-            pairs, codes = np.unique(Lexicon(**shared.value).pair_numbers(words), return_inverse=True)
-            counts = _per_class(codes, np.repeat(batch["label"].to_numpy(), words.counts), len(pairs))
-            yield pa.record_batch([pairs, *counts], ["pair", "ordinary", "toxic"])
 
-    counted = examples.mapInArrow(count, "pair long, ordinary long, toxic long").groupBy("pair")
-    table = counted.agg(*(F.sum(name).cast("int").alias(name) for name in ("ordinary", "toxic"))).toArrow()
-    shared.destroy()
-    table = table.sort_by("pair")
-    return table["pair"].to_numpy(), np.stack([table["ordinary"].to_numpy(), table["toxic"].to_numpy()])
+def _counts_per_expression(lexicon: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lexicon with each class's continuation counts, and with sums over the pairs that each context begins.
+
+    An unseen form counts once for each word of the class with its stem.
+    """
+    used = {name: F.count_if(F.col(name) > 0).cast("int") for name in CLASSES}
+    continued = pairs.groupBy("key").agg(*(used[name].alias(f"{name}_contexts") for name in CLASSES))
+    weighted = lookup_join(pairs, lexicon.select("key", "weight"), "key", "context")
+    begun = weighted.groupBy(F.col("context").alias("key")).agg(
+        *(F.sum(name).cast("int").alias(f"{name}_total") for name in CLASSES),
+        *(used[name].alias(f"{name}_types") for name in CLASSES),
+        *(_repeatable_sum(_discounted(name) * F.col("weight"), 32).alias(f"{name}_weighted") for name in CLASSES),
+    )
+    joined = lexicon.join(continued, "key", "left").join(begun, "key", "full").fillna(0)
+    return joined.withColumns({name: F.col(name) + F.col(f"{name}_contexts") for name in CLASSES})
+
 
+def _discounted(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0))
 
-def _kneser_ney(pairs: np.ndarray, counts: np.ndarray, lexicon: Lexicon, weights: np.ndarray) -> BigramModels:
-    """Take ``DISCOUNT`` off every count and share that out by the level below."""
-    size = lexicon.size
-    unigrams = _unigrams(np.stack([np.bincount(pairs[own > 0] % size, minlength=size) for own in counts]), lexicon)
-    totals, backoffs, weighted = (np.zeros((len(CLASSES), size + 1)) for _ in range(3))
-    for label in CLASSES:
-        seen = counts[label] > 0
-        own, (contexts, expressions) = counts[label][seen], np.divmod(pairs[seen], size)
-        totals[label] = np.bincount(contexts, own, size + 1)
-        backoffs[label] = _backoff(totals[label], np.bincount(contexts, minlength=size + 1))
-        direct = np.bincount(contexts, _discounted(own) * weights[expressions], size + 1)
-        weighted[label] = direct / np.maximum(totals[label], 1) + backoffs[label] * (unigrams[label] * weights).sum()
-    return BigramModels(pairs, counts, totals, backoffs, unigrams, weights, (weighted[TOXIC] - weighted[ORDINARY]) / 2)
-
-
-def _unigrams(continuations: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    """Probabilities by label and expression. An unseen form counts once for each word of the class with its stem."""
-    stems, used = lexicon.stem_numbers(lexicon.words), continuations[:, 1 : len(lexicon.words) + 1] > 0
-    counts = continuations + np.stack([np.bincount(stems[own], minlength=lexicon.size) for own in used])
-    # One more for each expression keeps it possible even if nothing was counted.
-    pooled, totals = counts.sum(axis=0) + 1, counts.sum(axis=1, keepdims=True)
-    backoffs = _backoff(totals, np.count_nonzero(counts, axis=1, keepdims=True))
-    return _discounted(counts) / np.maximum(totals, 1) + backoffs * pooled / pooled.sum()
-
-
-def _discounted(counts: np.ndarray) -> np.ndarray:
-    return np.maximum(counts - DISCOUNT, 0)
-
-
-def _backoff(totals: np.ndarray, types: np.ndarray) -> np.ndarray:
-    return np.where(totals > 0, DISCOUNT * types / np.maximum(totals, 1), 1)
+
+def _interpolated(discounted: Column, total: Column, types: Column, lower_level: Column) -> Column:
+    return F.coalesce(F.try_divide(discounted + DISCOUNT * types * lower_level, total), lower_level)
+
+
+def _repeatable_sum(value: Column, fraction_bits: int) -> Column:
+    """A sum in fixed point, which does not depend on the order of the rows."""
+    return F.sum(F.rint(value * 2.0**fraction_bits).cast("long")) / 2.0**fraction_bits

@@ -8,10 +8,10 @@ from functools import cache
 import numpy as np
 import pytest
 
-from meterflow.llm import jobs
+from meterflow.llm import jobs, lookups
 from meterflow.llm.toxicity import DISCOUNT, fit_toxicity
 from tests.llm.corpus import by_id, documents, fresh_words, random_words
-from tests.support import column
+from tests.support import assert_same_rows, column
 
 INSULTS = ["snarf"] * 30 + [f"grobl{ending}" for ending in range(100, 130)]
 
@@ -60,9 +60,30 @@ def test_unseen_documents_are_classified_right(spark, model, examples):
     assert (kept.columns, column(kept, "doc_id")) == (docs.columns, [doc_id for doc_id in range(200) if doc_id % 5])
 
 
+def weights_by_hand(examples):
+    """The stems with evidence, strongest first, and the weight of every expression."""
+
+    def evidence(ordinary, toxic, lift):
+        odds = lift * holding[1].total() / holding[0].total()
+        expected = [(ordinary + toxic) * share / (1 + odds) for share in (1, odds)]
+        g = sum(2 * seen * math.log(seen / due) for seen, due in zip((ordinary, toxic), expected) if seen)
+        return math.copysign(g, toxic - expected[1])
+
+    holding = [Counter(w for text, own in examples if own == label for w in set(text.split())) for label in (0, 1)]
+    words, of_stems = {*holding[0], *holding[1]}, {}
+    for stem in {word[:length] for word in words for length in range(3, min(len(word), 8) + 1)}:
+        ordinary, toxic = ([texts[word] for word in words if word.startswith(stem)] for texts in holding)
+        of_stems[stem] = evidence(sum(ordinary), sum(toxic) - max(toxic), 3)
+    stems = sorted((stem for stem, g in of_stems.items() if g > 0), key=lambda stem: (-of_stems[stem], stem))
+    g = {f"{stem}-": of_stems[stem] for stem in stems}
+    for word in words:
+        own = evidence(holding[0][word], holding[1][word], min(holding[0][word] + 1, 3))
+        g[word] = max([own, *(of_stems[stem] + min(own, 0) for stem in stems if word.startswith(stem))])
+    return stems, {"other": 0} | {spelling: 1 / (1 + math.exp((15 - own) / 2)) for spelling, own in g.items()}
+
+
 def test_scores_are_those_of_interpolated_kneser_ney_counted_by_hand(spark, model, examples):
-    known, stems = model.lexicon.words.to_pylist(), model.lexicon.stems.to_pylist()
-    weights = dict(zip(["other", *known, *(f"{stem}-" for stem in stems)], model.bigrams.weights, strict=True))
+    stems, weights = weights_by_hand(examples[:400])
 
     def unseen_form(word):
         return next((f"{stem}-" for stem in stems if word.startswith(stem)), "other")
@@ -76,7 +97,7 @@ def test_scores_are_those_of_interpolated_kneser_ney_counted_by_hand(spark, mode
     for text, label in examples[:400]:
         bigrams[label].update(zip(["", *text.split()], text.split()))
     continuations = [Counter(word for _, word in counted) for counted in bigrams]
-    assert set(known) == {*continuations[0], *continuations[1]}
+    known = {*continuations[0], *continuations[1]}
     continuations = [counted + Counter(map(unseen_form, counted)) for counted in continuations]
     shared = continuations[0] + continuations[1]
 
@@ -94,9 +115,22 @@ def test_scores_are_those_of_interpolated_kneser_ney_counted_by_hand(spark, mode
     words = "v1 snarf v2 unheard groblish v3 v3 grobl101".split()
     expected = np.mean([math.log(probability(1, *pair) / probability(0, *pair)) for pair in zip(["", *words], words)])
     assert model.score(documents(spark, [(1, " ".join(words))])).first().log_ratio == pytest.approx(expected)
-    size = model.lexicon.size
-    every_pair = model.bigrams.probabilities(np.arange((size + 1) * size))
-    assert every_pair.reshape(2, size + 1, size).sum(axis=-1) == pytest.approx(1)
+    assert (model.expressions.count(), model.pairs.count()) == (len(weights) + 1, len(bigrams[0] + bigrams[1]))
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores_by_joins(spark, model, examples, monkeypatch):
+    texts = [None, "?", "v1 groblishly unheard", *(text for text, _ in examples[400:])]
+    expected = scored(spark, model, texts, "log_ratio")
+    kept = by_id(model.without_toxic(documents(spark, enumerate(texts))))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    assert scored(spark, fitted(spark, examples[:400]), texts, "log_ratio") == expected
+    assert by_id(model.without_toxic(documents(spark, enumerate(texts)))) == kept
+
+
+def test_a_very_long_labelled_text_is_learned_to_its_end(spark, model, examples):
+    grown = fitted(spark, [*examples[:400], (" ".join([*fresh_words("long", 100) * 3000, "utter snarf"]), 1)])
+    assert grown.pairs.count() == model.pairs.count() + 103
+    assert scored(spark, grown, ["v1 snarf v2", "v1 wlongx1 v2"]) == [1, 0]
 
 
 def test_case_punctuation_and_unseen_endings_hide_no_insult(spark, model):
@@ -170,8 +204,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_corpus, tmp_path):
     given = spark.read.parquet(f"{sample_corpus}/labels.parquet")
     given.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     ours, theirs = (jobs.toxicity_model(spark, folder) for folder in (sample_corpus, str(tmp_path)))
-    assert (ours.lexicon, ours.prior_log_odds) == (theirs.lexicon, theirs.prior_log_odds)
-    np.testing.assert_equal(vars(ours.bigrams), vars(theirs.bigrams))
+    assert ours.prior_log_odds == theirs.prior_log_odds
+    assert_same_rows(ours.expressions, theirs.expressions, tolerance=0)
+    assert_same_rows(ours.pairs, theirs.pairs)
 
 
 def test_odd_rows(spark, model):
