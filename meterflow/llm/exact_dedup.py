@@ -1,7 +1,8 @@
 """Exact deduplication through a minimal perfect hash over the distinct digests seen so far.
 
 Texts are equal if they are identical once ASCII white space is deleted. Only SHA-256 digests are shuffled.
-A corpus that arrives in batches carries its index along::
+Every document is looked up in the index of a history. Its slot settles a member, and the nonmembers are grouped
+among themselves. A corpus that arrives in batches carries its index along::
 
     first = deduplicate(january)
     second = deduplicate(february, history=first.index)
@@ -12,17 +13,25 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from meterflow.llm.arrays import RankedBits
-from meterflow.llm.documents import WHITE_SPACE, identified, one_per_id, shuffle_partitions, text_or_empty
+from pyspark.sql.types import LongType, StructField, StructType
+
+from meterflow.llm.arrays import RankedBits, from_binary
+from meterflow.llm.documents import (
+    ROWS_PER_SALT,
+    WHITE_SPACE,
+    identified,
+    one_per_id,
+    shuffle_partitions,
+    text_or_empty,
+)
 from meterflow.llm.perfect_hash import PerfectHash
+from meterflow.operators.skew import salted_join
 from meterflow.sources.scratch import materialize
 
 DIGESTS_PER_SHARD = 100_000
@@ -30,42 +39,54 @@ DIGESTS_PER_SHARD = 100_000
 MAX_SHARDS = 1_000_000
 LOOKUPS_PER_GROUP = 200_000
 
-_DIGEST_BYTES = 32
+_DIGEST = np.dtype(("<u8", 4))
+# What a slot holds beside its digest: the winner, its code points, and the number of copies.
+_GROUP = ["keep_id", "keep_chars", "group_size"]
 _SHARD_SCHEMA = """
-    shard int, level_sizes array<long>, marks binary, slots array<struct<digest binary, keep_id long, group_size long>>
+    shard int, level_sizes array<long>, marks binary,
+    slots array<struct<digest binary, keep_id long, keep_chars long, group_size long>>
 """
 
 
-class Deduplicated(NamedTuple):
-    verdicts: DataFrame
-    index: DigestIndex
+@dataclass(frozen=True)
+class Deduplicated:
+    """``grouped`` has every document's id and digest, and the ``keep_id``, ``keep_chars`` and size of its group."""
+
+    grouped: DataFrame
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """``doc_id``, ``keep_id`` (the equal document that stays), ``group_size``, ``kept`` and ``text_sha256``."""
+        kept, digest = F.col("doc_id") == F.col("keep_id"), F.lower(F.hex("digest"))
+        return self.grouped.select("doc_id", "keep_id", "group_size", kept.alias("kept"), digest.alias("text_sha256"))
+
+    @cached_property
+    def index(self) -> DigestIndex:
+        """The index of these documents' texts, for later batches. It is built when first asked for."""
+        return DigestIndex.build(self.grouped.select("digest", *_GROUP).distinct())
 
 
 def deduplicate(docs: DataFrame, history: DigestIndex | None = None) -> Deduplicated:
-    """A verdict for every document, and the index of these documents' texts.
+    """Group the documents whose texts are equal. The copy with the most code points stays, and then the smallest id.
 
-    Verdicts have ``doc_id``, ``keep_id`` (the equal document that stays), ``group_size``, ``kept`` and
-    ``text_sha256`` (of the text without white space). A text that ``history`` holds keeps its winner from there,
-    and its earlier copies count towards the group. Texts that it lacks are grouped separately: the copy with the
-    most code points stays, and of those the smallest id.
+    Without a ``history``, the older half of ``docs``, that with the smaller ids, is indexed as one. A longer copy in
+    the newer half then takes the winner's place. The winners of a given ``history`` have been handed out already, so
+    they stay, and their earlier copies count towards the groups.
 
     Null, empty and blank texts are all equal, and long texts count in full. Rows without an id are left out,
     rows that share an id are one document, other columns are ignored, and an empty table gives no rows.
     """
     text = text_or_empty()
-    digest = F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256))
-    rows = materialize(one_per_id(identified(docs, digest.alias("digest"), F.length(text).alias("n_chars"))))
-    winner = F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"]
-    groups = rows.groupBy("digest").agg(winner.alias("keep_id"), F.count("*").alias("group_size"))
-    index = DigestIndex.build(groups if history is None else _continuing(history, groups))
-    verdicts = index.lookup(rows.select("doc_id", "digest"), "doc_id").select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-    )
-    return Deduplicated(verdicts, index)
+    digest, n_chars = F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)), F.length(text).cast("long")
+    rows = materialize(one_per_id(identified(docs, digest.alias("digest"), n_chars.alias("n_chars"))))
+    is_new, winners_stay = F.lit(True), history is not None
+    if history is None:
+        is_new = F.col("doc_id") > F.lit(rows.agg(F.percentile_approx("doc_id", 0.5, 100)).first()[0])
+        history = DigestIndex.build(_groups(rows.where(~is_new)))
+    looked_up, is_member = materialize(history.lookup(rows, "doc_id")), F.col("keep_id").isNotNull()
+    members = _counting_new_copies(looked_up.where(is_member), is_new, winners_stay)
+    nonmembers = looked_up.where(~is_member).drop(*_GROUP)
+    return Deduplicated(members.unionByName(_with_groups(nonmembers, _groups(nonmembers), "group_size")))
 
 
 @dataclass(frozen=True)
@@ -77,8 +98,8 @@ class DigestIndex:
 
     @classmethod
     def build(cls, groups: DataFrame) -> DigestIndex:
-        """Index rows of ``digest``, ``keep_id`` and ``group_size``. No digest may occur twice."""
-        groups = materialize(groups.select("digest", "keep_id", "group_size"))
+        """Index rows of ``digest``, ``keep_id``, ``keep_chars`` and ``group_size``. No digest may occur twice."""
+        groups = materialize(groups.select("digest", *_GROUP))
         needed = math.ceil(groups.count() / DIGESTS_PER_SHARD)
         shards = min(max(needed, 4 * shuffle_partitions(groups)), MAX_SHARDS)
         table = _with_shard(groups, shards).groupBy("shard").applyInArrow(_build_shard, _SHARD_SCHEMA)
@@ -101,7 +122,7 @@ class DigestIndex:
         return DigestIndex.build(self.groups().join(newer.groups(), "digest", "left_anti").union(newer.groups()))
 
     def lookup(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Add ``keep_id`` and ``group_size`` to rows with a ``digest``. Both are null if the index lacks it.
+        """Add ``keep_id``, ``keep_chars`` and ``group_size`` to rows with a ``digest``; null if the index lacks it.
 
         The rows of a crowded shard, such as one with a much-copied text, are spread by ``row_id`` over several
         lanes, each of which gets a copy of the shard. Shards that no row needs are not shuffled.
@@ -115,22 +136,38 @@ class DigestIndex:
         columns = rows.columns
 
         def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            keep_ids, group_sizes = _read_slots(shard, _as_words(asked["digest"].combine_chunks()))
-            return asked.select(columns).append_column("keep_id", keep_ids).append_column("group_size", group_sizes)
+            slots = _read_slots(shard, from_binary(asked["digest"], _DIGEST)[0])
+            return pa.table([*asked.select(columns).columns, *slots], [*columns, *_GROUP])
 
-        schema = StructType(list(rows.schema)).add("keep_id", "long").add("group_size", "long")
+        schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in _GROUP)])
         queries, copies = (side.drop("lanes").groupBy("shard", "lane") for side in (queries, copies))
         return queries.cogroup(copies).applyInArrow(look_up, schema)
 
 
-def _continuing(history: DigestIndex, groups: DataFrame) -> DataFrame:
-    """A batch's groups, with the earlier winner and copies of those that ``history`` holds."""
-    found = history.lookup(materialize(groups.toDF("digest", "new_winner", "new_copies")), "digest")
-    return found.select(
-        "digest",
-        F.coalesce("keep_id", "new_winner").alias("keep_id"),
-        (F.coalesce("group_size", F.lit(0)) + F.col("new_copies")).alias("group_size"),
-    )
+def _groups(rows: DataFrame) -> DataFrame:
+    winner = F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"]
+    return rows.groupBy("digest").agg(winner, F.max("n_chars"), F.count("*")).toDF("digest", *_GROUP)
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame, size: str) -> DataFrame:
+    """Left-join rows to the groups of their digests, splitting those whose column ``size`` is large."""
+    groups = materialize(groups)
+    sizes = groups.select("digest", F.col(size).alias("count"))
+    return salted_join(rows, groups, ["digest"], "doc_id", "left", sizes, ROWS_PER_SALT)
+
+
+def _counting_new_copies(members: DataFrame, is_new: Column, winners_stay: bool) -> DataFrame:
+    """Amend the members' slots by the copies that the history has not counted."""
+    challenger = F.min(F.struct(-F.col("n_chars"), "doc_id", "n_chars")).alias("challenger")
+    grown_size = (F.max("group_size") + F.count("*")).alias("grown_size")
+    amended = _with_groups(members, members.where(is_new).groupBy("digest").agg(challenger, grown_size), "grown_size")
+    wins = F.lit(not winners_stay) & (F.col("challenger.n_chars") > F.col("keep_chars"))
+    changes = {
+        "keep_id": F.when(wins, F.col("challenger.doc_id")),
+        "keep_chars": F.when(wins, F.col("challenger.n_chars")),
+        "group_size": F.col("grown_size"),
+    }
+    return amended.withColumns({name: F.coalesce(new, name) for name, new in changes.items()}).select(members.columns)
 
 
 def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
@@ -138,7 +175,7 @@ def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def _build_shard(groups: pa.Table) -> pa.Table:
-    digests = _as_words(groups["digest"].combine_chunks())
+    digests, _ = from_binary(groups["digest"], _DIGEST)
     perfect = PerfectHash.build(digests)
     slots = groups.drop_columns("shard").take(np.argsort(perfect.slots(digests))).to_struct_array().combine_chunks()
     return pa.table(
@@ -151,18 +188,12 @@ def _build_shard(groups: pa.Table) -> pa.Table:
     )
 
 
-def _read_slots(shard: pa.Table, digests: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The winner and group size of each digest, or nulls unless its slot holds the very same bytes."""
+def _read_slots(shard: pa.Table, digests: np.ndarray) -> list[pa.Array]:
+    """The group of each digest, or nulls unless its slot holds the very same bytes."""
     if not shard.num_rows:
-        return pa.nulls(len(digests), pa.int64()), pa.nulls(len(digests), pa.int64())
+        return [pa.nulls(len(digests), pa.int64())] * len(_GROUP)
     marks = RankedBits(np.frombuffer(shard["marks"][0].as_py(), "<u8"))
     places, slots = PerfectHash(shard["level_sizes"][0].as_py(), marks).slots(digests), shard["slots"][0].values
-    is_member = (places >= 0) & (_as_words(slots.field("digest"))[places] == digests).all(axis=1)
+    is_member = (places >= 0) & (from_binary(slots.field("digest"), _DIGEST)[0][places] == digests).all(axis=1)
     members = pa.array(places, mask=~is_member)
-    return slots.field("keep_id").take(members), slots.field("group_size").take(members)
-
-
-def _as_words(digests: pa.Array) -> np.ndarray:
-    """Digests as the rows of a matrix of 64-bit words."""
-    joined = b"".join(digests.to_numpy(zero_copy_only=False))
-    return np.frombuffer(joined, "<u8").reshape(len(digests), _DIGEST_BYTES // 8)
+    return [slots.field(name).take(members) for name in _GROUP]

@@ -1,9 +1,11 @@
 import hashlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.llm import jobs
 from meterflow.llm.exact_dedup import DigestIndex, deduplicate
 from meterflow.llm.perfect_hash import PerfectHash
 from tests.llm.corpus import by_id, documents
@@ -42,6 +44,30 @@ def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
     assert by_id(result.verdicts)[3].text_sha256 == hashlib.sha256(b"ab").hexdigest()
 
 
+def test_the_job_meets_members_and_nonmembers_and_equals_a_dictionary(spark, sample_corpus, monkeypatch):
+    lookup, answers = DigestIndex.lookup, []
+    monkeypatch.setattr(DigestIndex, "lookup", lambda *arguments: answers.append(lookup(*arguments)) or answers[-1])
+    found, equal = by_id(jobs.exact_duplicate_groups(spark, sample_corpus)), defaultdict(list)
+    for doc_id, text in spark.read.parquet(f"{sample_corpus}/documents.parquet")["doc_id", "text"].collect():
+        equal[hashlib.sha256(b"".join(text.encode().split())).hexdigest()].append((-len(text), doc_id))
+    assert found == {
+        doc_id: (doc_id, min(group)[1], len(group), doc_id == min(group)[1], digest)
+        for digest, group in equal.items()
+        for _, doc_id in group
+    }
+    slots = by_id(answers[0]).values()
+    assert len(slots) == len(found) and 0.4 < sum(row.keep_id is None for row in slots) / len(slots) < 0.52
+    assert any(row.keep_id is not None and row.group_size < found[row.doc_id].group_size for row in slots)
+
+
+def test_a_longer_copy_in_the_newer_half_wins_and_an_equally_long_one_does_not(spark):
+    rows = enumerate(["a b", "c d", "ab", "x", "a  b", "c\td", "y", " y"])
+    assert [verdict[:2] for _, verdict in sorted(verdicts(deduplicate(documents(spark, rows))).items())] == [
+        *[(4, 3), (1, 2), (4, 3), (3, 1)],
+        *[(4, 3), (1, 2), (7, 2), (7, 2)],
+    ]
+
+
 def test_a_saved_history_removes_repeats_and_new_texts_group_separately(spark, tmp_path):
     first = deduplicate(documents(spark, [(number, f"old {number}") for number in range(500)]))
     first.index.save(str(tmp_path / "index"))
