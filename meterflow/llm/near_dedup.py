@@ -16,7 +16,6 @@ Every grouping is a partial aggregate and every join on a key that many rows may
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,11 +62,8 @@ def near_duplicates(
 
     forest = connected_components(_confirmed(_pivot_pairs(members, min_percent), sets, min_percent))
     unsettled = materialize(sets.join(_unsettled_documents(members, forest).hint("shuffle_hash"), "doc_id"))
-    prefixes, sets = _prefixes(unsettled, min_percent), unsettled.drop("component_id")
-    for search in (_likeliest_pairs, partial(_remaining_pairs, sets=sets, min_percent=min_percent)):
-        pairs = search(with_component(prefixes, forest))
-        if not pairs.isEmpty() and not (links := _confirmed(pairs, sets, min_percent)).isEmpty():
-            forest = connected_components(forest.union(links))
+    if not unsettled.isEmpty():
+        forest = _with_remaining_links(forest, unsettled, min_percent)
 
     groups = with_component(representatives, forest).select("set_digest", "component_id")
     grouped = _lookup(with_words, groups, ["set_digest"], representatives)
@@ -78,6 +74,18 @@ def near_duplicates(
     )
 
 
+def _with_remaining_links(forest: DataFrame, unsettled: DataFrame, min_percent: int) -> DataFrame:
+    prefixes, sets = _prefixes(unsettled, min_percent), unsettled.drop("component_id")
+    if prefixes.isEmpty():
+        return forest
+    hot = materialize(prefixes.groupBy("shingle").count().where(F.col("count") > ROWS_PER_SALT))
+    for search in (_likeliest_pairs, partial(_remaining_pairs, sets=sets, min_percent=min_percent)):
+        pairs = search(materialize(with_component(prefixes, forest)), hot)
+        if not pairs.isEmpty() and not (links := _confirmed(pairs, sets, min_percent)).isEmpty():
+            forest = connected_components(forest.union(links))
+    return forest
+
+
 def _signatures(texts: DataFrame, shingle_words: int, bands: int, band_slots: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
@@ -123,27 +131,18 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _pivot_pairs(members: DataFrame, min_percent: int) -> DataFrame:
     close_in_size = 100 * F.col("pivot_size") >= min_percent * F.col("size")
     others = members.where((F.col("doc_id") != F.col("pivot")) & close_in_size)
-    return others.select("doc_id", F.col("pivot").alias("partner")).distinct()
+    return materialize(others.select("doc_id", F.col("pivot").alias("partner")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of ``doc_id`` and ``partner`` whose full sets are similar enough. A partner may be in very many."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = (batch[name].to_numpy(zero_copy_only=False) for name in ("shingles", "partner_shingles"))
-            similar = [_is_similar(ours, theirs, min_percent) for ours, theirs in zip(*sides, strict=True)]
-            yield batch.select(["doc_id", "partner"]).filter(pa.array(similar, pa.bool_()))
-
     with_own = sets.join(pairs.hint("shuffle_hash"), "doc_id")
     partners = sets.toDF("partner", "partner_shingles").hint("merge")
     with_both = _lookup(with_own, partners, ["partner"], pairs.groupBy("partner").count())
-    return materialize(with_both.mapInArrow(verify, "doc_id long, partner long"))
-
-
-def _is_similar(ours: np.ndarray, theirs: np.ndarray, min_percent: int) -> bool:
-    common = len(np.intersect1d(ours, theirs, assume_unique=True))
-    return 100 * common >= min_percent * (len(ours) + len(theirs) - common)
+    common = F.size(F.array_intersect("shingles", "partner_shingles")).cast("long")
+    both_sizes = F.size("shingles").cast("long") + F.size("partner_shingles")
+    similar = with_both.where((100 + min_percent) * common >= min_percent * both_sizes)
+    return materialize(similar.select("doc_id", "partner"))
 
 
 def _unsettled_documents(members: DataFrame, forest: DataFrame) -> DataFrame:
@@ -176,8 +175,8 @@ def _reach(largest_overlap: Column, min_percent: int) -> Column:
 
 
 @keeps_only_result
-def _likeliest_pairs(prefixes: DataFrame) -> DataFrame:
-    """Each document with the most promising partner of each of its prefix shingles.
+def _likeliest_pairs(prefixes: DataFrame, hot: DataFrame) -> DataFrame:
+    """Each document with the most promising partner of each of its prefix shingles. ``hot`` counts the frequent ones.
 
     Trying these first lets a large component absorb its stragglers without meeting them member by member.
     """
@@ -185,11 +184,11 @@ def _likeliest_pairs(prefixes: DataFrame) -> DataFrame:
     slack = F.col("partner_reach") - F.col("partner_size")
     best = F.max(F.struct(slack, "partner", "partner_component", "partner_size", "partner_reach")).alias("best")
     leaders = partners.groupBy("shingle").agg(best).select("shingle", "best.*")
-    return _lookup(prefixes, leaders, ["shingle"]).where(_could_link()).select("doc_id", "partner").distinct()
+    return _lookup(prefixes, leaders, ["shingle"], hot).where(_could_link()).select("doc_id", "partner").distinct()
 
 
 @keeps_only_result
-def _remaining_pairs(prefixes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _remaining_pairs(prefixes: DataFrame, hot: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """All pairs across components that the prefixes cannot rule out.
 
     A document first meets one best-case summary per component, and the members only where that passes.
@@ -200,7 +199,9 @@ def _remaining_pairs(prefixes: DataFrame, sets: DataFrame, min_percent: int) ->
         F.max("partner_reach").alias("partner_reach"),
         F.count("*").alias("count"),
     )
-    hopeful = materialize(_lookup(prefixes, summaries, ["shingle"]).where(_could_link()))
+    hopeful = materialize(_lookup(prefixes, summaries, ["shingle"], hot).where(_could_link()))
+    if hopeful.isEmpty():
+        return hopeful.select(_MEETING).toDF("doc_id", "partner")
     crowded = hopeful.where(F.col("count") > _FEW_PARTNERS)
     if not crowded.isEmpty():
         bounded = hopeful.join(_pooled_overlaps(crowded, partners, sets), _MEETING, "left")
