@@ -14,9 +14,9 @@ from meterflow.llm.documents import WORD, text_or_empty
 
 SAMPLES = 64
 _HEX_DIGITS = 8
-# A text's lowest key times its total weight is standard exponential, so higher keys are not worth computing. Once
-# in 500 million samples that leaves none, and the sample is blank, as for an empty text.
-_HOPELESS = 20.0
+# The keys of a text's heaviest terms are computed first. The lowest of them is a ceiling that most other terms are
+# seen to miss without a logarithm. As a key of the text itself, it never leaves a sample without a winner.
+_LEADING_TERMS = 4
 
 
 def weighted_fingerprints(
@@ -37,17 +37,19 @@ def weighted_fingerprints(
     weighted = (
         docs.select(*keys, terms).toDF(*slots, "terms")
         .select(*slots, "terms", _run_ends(F.col("terms")).alias("ends"))
-        .withColumn("weighted", _weighted_terms(F.col("terms"), F.col("ends")))
-        .select(*slots, "weighted", F.try_divide(F.lit(_HOPELESS), F.size("terms")).alias("hopeless"))
-        .select(*slots, "hopeless", F.inline_outer("weighted"))
+        .select(*slots, F.sort_array(_weighted_terms(F.col("terms"), F.col("ends")), asc=False).alias("weighted"))
     )
-    key, lower_bound = _sample_key()
-    hopeless = F.col("hopeless")
+    leaders = (F.get("weighted", place) for place in range(_LEADING_TERMS))
+    leading_keys = (_sample_key(leader["term"], leader["weight"])[0] for leader in leaders)
+    key, lower_bound = _sample_key(F.col("term"), F.col("weight"))
+    ceiling = F.col("ceiling")
     contenders = (
         weighted.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .where(hopeless.isNull() | (lower_bound < hopeless))
-        .select(*slots, "sample", "hopeless", parsed_once(key=key))
-        .where(hopeless.isNull() | (F.col("key") < hopeless))
+        .select("*", parsed_once(ceiling=F.least(*leading_keys, F.lit(None))))
+        .select(*slots, "sample", "ceiling", F.inline_outer("weighted"))
+        .where(ceiling.isNull() | (lower_bound <= ceiling))
+        .select(*slots, "sample", "ceiling", parsed_once(key=key))
+        .where(ceiling.isNull() | (F.col("key") <= ceiling))
     )
     # A key is a function of its term and level, so the lowest key also identifies the sample.
     lowest = [F.hash(F.min(F.when(F.col("sample") == sample, F.col("key")))) for sample in range(samples)]
@@ -71,23 +73,23 @@ def _run_ends(terms: Column) -> Column:
 def _weighted_terms(terms: Column, ends: Column) -> Column:
     def run(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-        return F.struct(F.get(terms, start).alias("term"), (end - start).cast("double").alias("weight"))
+        return F.struct((end - start).cast("double").alias("weight"), F.get(terms, start).alias("term"))
 
     return F.transform(ends, run)
 
 
-def _sample_key() -> tuple[Column, Column]:
-    """The key with which a row's ``term`` of some ``weight`` competes for a ``sample``, and a lower bound on it.
+def _sample_key(term: Column, weight: Column) -> tuple[Column, Column]:
+    """The key with which a term of some weight competes for the row's ``sample``, and a lower bound on it.
 
     With r and c from Gamma(2, 1) and a uniform beta, all fixed by the term and the sample, the term's level is
     t = floor(ln(weight) / r + beta) and its key is c / exp(r (t - beta + 1)). From four uniform numbers take
     r = -ln(u1 u2), beta = -ln(u1) / r and c = -ln(u3 u4), which are distributed just so and independent. The key
     is then c u2 (u1 u2) ** t, where t is 0 unless weight u2 reaches 1. The bound needs no logarithm.
     """
-    stream = F.col("term").bitwiseXOR(F.col("sample"))
+    stream = term.bitwiseXOR(F.col("sample"))
     u1 = _uniform(F.xxhash64(F.bitwise_not(stream)), 0, 32)
     u2, u3, u4 = (_uniform(F.xxhash64(stream), *bits) for bits in ((32, 32), (16, 16), (0, 16)))
-    weight, r, c = F.col("weight"), -F.log(u1 * u2), -F.log(u3 * u4)
+    r, c = -F.log(u1 * u2), -F.log(u3 * u4)
     at_level_0, level = weight * u2 < 1, F.floor(F.log(weight / u1) / r)
     key = c * u2 * F.when(at_level_0, 1.0).otherwise(F.pow(u1 * u2, level))
     return key, (1 - u3 * u4) * u2 * F.when(at_level_0, 1.0).otherwise(u1 / weight)

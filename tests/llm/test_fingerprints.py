@@ -1,8 +1,10 @@
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from meterflow.llm import fingerprints
@@ -37,12 +39,36 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark, ours, t
     assert np.std(measured) == pytest.approx(deviation, rel=0.25)
 
 
-def test_skipping_hopeless_terms_changes_no_fingerprint(spark, monkeypatch):
+def plain_fingerprint(text):
+    """Ioffe's sampling as published, over every term, with the winners' terms and levels in place of their hashes."""
+
+    def hashed(number):
+        return xxhash.xxh64_intdigest((number % 2**64).to_bytes(8, "little"), 42)
+
+    def draw(word, weight, sample):
+        stream = xxhash.xxh64_intdigest(bytes(4), xxhash.xxh64_intdigest(word.encode(), 42)) ^ sample
+        bits = (hashed(~stream), 32), (hashed(stream) >> 32, 32), (hashed(stream) >> 16, 16), (hashed(stream), 16)
+        u1, u2, u3, u4 = ((number % 2**width + 0.5) / 2**width for number, width in bits)
+        r, c = -math.log(u1 * u2), -math.log(u3 * u4)
+        beta = -math.log(u1) / r
+        level = math.floor(math.log(weight) / r + beta)
+        return c / math.exp(r * (level - beta + 1)), word, level
+
+    weights = Counter(text.split())
+    return [min(draw(*weighted, sample) for weighted in weights.items())[1:] for sample in range(SAMPLES)]
+
+
+@pytest.mark.parametrize("leading_terms", [1, fingerprints._LEADING_TERMS])
+def test_pruning_picks_the_very_samples_of_the_plain_method(spark, monkeypatch, leading_terms):
+    monkeypatch.setattr(fingerprints, "_LEADING_TERMS", leading_terms)
     generator = random.Random(0)
-    docs = documents(spark, [(size, " ".join(random_words(generator, size, 400))) for size in range(1, 3000, 150)])
-    pruned = by_id(weighted_fingerprints(docs))
-    monkeypatch.setattr(fingerprints, "_HOPELESS", float("inf"))
-    assert by_id(weighted_fingerprints(docs)) == pruned
+    texts = [" ".join(random_words(generator, size, 60)) for size in range(1, 600, 25)]
+    texts += [" ".join(fresh_words(0, size)) for size in (200, 300)] + ["v1 " * 5000 + "v2"]
+    prints = by_id(weighted_fingerprints(documents(spark, enumerate([*texts, ""]))))
+    plain = [*map(plain_fingerprint, texts), [None] * SAMPLES]
+    for sample in range(SAMPLES):
+        pairs = {(prints[doc_id].fingerprint[8 * sample :][:8], own[sample]) for doc_id, own in enumerate(plain)}
+        assert len(pairs) == len({ours for ours, _ in pairs}) == len({theirs for _, theirs in pairs})
 
 
 def test_the_end_of_a_very_long_text_counts(spark):
