@@ -1,17 +1,16 @@
 """The main text of web pages, by two passes of block rules (after Pomikálek 2011).
 
-The first pass judges each block by its length, link density and stop-word density. It decides the clear cases
-and leaves the others open. The second pass lets each open block inherit from its nearest decided neighbours.
-Where the markup marks an article, the rules are milder inside it and nothing outside it counts. Where it
-does not, the article is taken to run from the title to the end of the element that holds the most prose.
+The first pass judges every block by its length, link density and stop-word density alone. It decides the clear cases
+and leaves the others open. The article is then the element that ties a title to the most prose, less its furniture.
+The second pass lets each open block in it inherit from its nearest decided neighbours.
 
-Markup can mislead, so what it calls furniture is first checked against the page's title and captions.
+Markup is needed for none of this, and it can mislead. So a name that suggests furniture is only a hint, which the
+blocks under it can outvote, and an article element counts only if the title and the prose agree.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from enum import Enum
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.documents import text_or_empty
-from meterflow.llm.page_blocks import Block, Region, page_blocks
+from meterflow.llm.page_blocks import Block, Hint, page_blocks
 
 # The most common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -34,9 +33,13 @@ STOP_WORDS = frozenset(
 # Block lengths, in characters.
 SHORT, LONG = 70, 200
 LOW_STOP_DENSITY, HIGH_STOP_DENSITY = 0.1, 0.2
-MAX_LINK_DENSITY, MAX_LINK_DENSITY_IN_ARTICLE = 0.3, 0.7
+LOW_LINK_DENSITY, HIGH_LINK_DENSITY = 0.3, 0.7
 
 _PUNCTUATION = ".,;:!?\"'()«»“”‘’¿¡"
+# Letters beyond the Latin script, and those of East Asia, each of which says as much as about three Latin ones.
+_NOT_LATIN, _WIDE = re.compile("[Ͱ-᷿぀-힣]"), re.compile("[぀-힣]")
+# In the search for the article, what other text is worth beside prose, and marked text beside unmarked.
+_OTHER_TEXT_WORTH, _MARKED_WORTH = 0.1, 1.5
 # Whole blocks that announce an advert, and whole headings that announce reader comments, in the same languages.
 _ADVERT_CAPTION = re.compile(r"advertisement|sponsored content|anzeige|werbung|publicité|publicidad", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
@@ -53,6 +56,12 @@ class Label(Enum):
     LIKELY = "likely"
     # Open, and kept if the nearer decided neighbour is content.
     AMBIGUOUS = "ambiguous"
+    # Furniture, or not in the article.
+    OUTSIDE = "outside"
+
+
+_PROSE = (Label.CONTENT, Label.LIKELY)
+_TEXT = (*_PROSE, Label.AMBIGUOUS)
 
 
 def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS) -> DataFrame:
@@ -72,41 +81,81 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 
 
 def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
-    blocks = _unwrapped(page_blocks(html))
-    foreign = {*_announced_furniture(blocks), *_other_articles(blocks)}
-    blocks = [replace(block, is_furniture=True) if number in foreign else block for number, block in enumerate(blocks)]
-    region = _main_region(blocks)
-    has_title = any(block.heading == "h1" and block.region >= region and not block.is_furniture for block in blocks)
-    labels = [_classify(block, region, has_title, stop_words) for block in blocks]
-    if region < Region.ARTICLE:
-        extent = _article_extent(blocks, labels)
-        labels = [label if number in extent else Label.BOILERPLATE for number, label in enumerate(labels)]
-    kept = _resolve(blocks, labels, region)
+    blocks = page_blocks(html)
+    labels = _classify(blocks, stop_words)
+    for number in {*_marked_furniture(blocks, labels), *_announced_furniture(blocks)}:
+        labels[number] = Label.OUTSIDE
+    article = _Layout(blocks, labels).article()
+    kept = _resolve(blocks, [label if number in article else Label.OUTSIDE for number, label in enumerate(labels)])
     return "\n".join(block.text for block, is_content in zip(blocks, kept, strict=True) if is_content)
 
 
-def _unwrapped(blocks: list[Block]) -> list[Block]:
-    """Clear a form or an element with a name like "sidebar-layout" if it turns out to be around the article.
+def _classify(blocks: Sequence[Block], stop_words: frozenset[str]) -> list[Label]:
+    """The first pass. Text in a language without known stop words is judged by its length and its links."""
+    lengths = [len(block.text) + 2 * _count(_WIDE, block.text) for block in blocks]
+    words = [block.text.lower().split() if length >= SHORT else [] for block, length in zip(blocks, lengths)]
+    stops = [sum([word.strip(_PUNCTUATION) in stop_words for word in own]) for own in words]
+    is_known_language = sum(stops) >= LOW_STOP_DENSITY / 2 * sum(map(len, words))
+
+    def judged(block: Block, length: int, n_words: int, n_stops: int) -> Label:
+        if block.link_density > HIGH_LINK_DENSITY:
+            return Label.BOILERPLATE
+        if length < SHORT or block.link_density > LOW_LINK_DENSITY:
+            return Label.AMBIGUOUS
+        has_stop_words = is_known_language and 2 * _count(_NOT_LATIN, block.text) < len(block.text)
+        stop_density = n_stops / n_words if has_stop_words else HIGH_STOP_DENSITY
+        if stop_density < LOW_STOP_DENSITY:
+            return Label.AMBIGUOUS
+        return Label.CONTENT if length >= LONG and stop_density >= HIGH_STOP_DENSITY else Label.LIKELY
+
+    return list(map(judged, blocks, lengths, map(len, words), stops))
+
 
-    It must hold a title and more text than lies outside all furniture, where there must be no article.
+def _count(letters: re.Pattern, text: str) -> int:
+    return 0 if text.isascii() else len(letters.findall(text))
+
+
+def _marked_furniture(blocks: Sequence[Block], labels: Sequence[Label]) -> list[int]:
+    """The numbers of the blocks in furniture elements, and under hints that their blocks do not outvote."""
+    furniture, under = [], defaultdict(list)
+    for number, block in enumerate(blocks):
+        # Of an article's own header, only the headings belong to its text.
+        is_certain = block.element.is_furniture or (block.element.is_header and not block.heading)
+        (furniture if is_certain else under[block.element.hint]).append(number)
+    held = {hint: [(blocks[number], labels[number]) for number in numbers] for hint, numbers in under.items()}
+    stands = {None: False, _wrapper(held): False}
+    for innermost, numbers in under.items():
+        chain, hint = [], innermost
+        while hint not in stands:
+            chain.append(hint)
+            hint = hint.outer
+        for hint in reversed(chain):
+            stands[hint] = stands[hint.outer] or not _names_a_subject(hint, held.get(hint, held[innermost]))
+        furniture += numbers if stands[innermost] else []
+    return furniture
+
+
+def _wrapper(held: dict[Hint | None, list[tuple[Block, Label]]]) -> Hint | None:
+    """The form or the element with a name like "sidebar-layout", if any, that turns out to be around the article.
+
+    It must hold a title and more text than lies outside all hints, where there must be no titled text.
     """
-    readable = [block for block in blocks if block.link_density <= MAX_LINK_DENSITY or block.heading == "h1"]
-    free = [block for block in readable if not block.is_furniture]
-    titled = sorted({block.suspect for block in readable if block.suspect and block.heading == "h1"})
-    if not titled or _include_an_article(free):
-        return blocks
-    lengths = Counter()
-    for block in readable:
-        lengths[block.suspect] += len(block.text)
-    wrapper = max(titled, key=lengths.get)
-    if lengths[wrapper] <= sum(len(block.text) for block in free):
-        return blocks
-    return [replace(block, is_furniture=False, suspect=0) if block.suspect == wrapper else block for block in blocks]
+    texts = {hint: [block for block, label in own if label in _TEXT] for hint, own in {None: [], **held}.items()}
+    titled = [hint for hint, own in held.items() if any(block.heading == "h1" for block, _ in own)]
+    if None in titled and any(len(block.text) >= SHORT for block in texts[None]):
+        return None
+    if any(block.element.frame and len(block.text) >= LONG for block in texts[None]):
+        return None
+    return max([None, *titled], key=lambda hint: sum(len(block.text) for block in texts[hint]))
 
 
-def _include_an_article(blocks: Sequence[Block]) -> bool:
-    has_title = any(block.heading == "h1" for block in blocks)
-    return any(block.region is Region.ARTICLE or (has_title and len(block.text) >= SHORT) for block in blocks)
+def _names_a_subject(hint: Hint, held: Sequence[tuple[Block, Label]]) -> bool:
+    """Whether a name like "related-work" or "cookie-recipes" is that of a heading, or of a section of prose."""
+    (first, _), labels = held[0], [label for _, label in held]
+    is_text = Label.BOILERPLATE not in labels or Label.CONTENT in labels
+    is_titled_so = bool(first.heading) and hint.subject <= set(re.findall(r"[a-z]+", first.text.lower()))
+    is_prose = Label.CONTENT in labels or (len(held) == 1 and bool(first.heading))
+    return bool(hint.subject) and is_text and (is_titled_so or (hint.is_everyday and is_prose))
 
 
 def _announced_furniture(blocks: Sequence[Block]) -> Iterator[int]:
@@ -124,68 +173,122 @@ def _announced_furniture(blocks: Sequence[Block]) -> Iterator[int]:
             yield number
 
 
-def _other_articles(blocks: Sequence[Block]) -> list[int]:
-    """If an article element has a title and a body, the numbers of the blocks in untitled ones: comments, teasers."""
-    own = [block for block in blocks if block.article and not block.is_furniture]
-    titled = {block.article for block in own if block.heading == "h1"}
-    if not any(block.article in titled and not block.heading and len(block.text) >= SHORT for block in own):
-        return []
-    return [number for number, block in enumerate(blocks) if block.article and block.article not in titled]
-
-
-def _main_region(blocks: Sequence[Block]) -> Region:
-    """The narrowest marked region that has text of its own, rather than only links and furniture."""
-    candidates = (block for block in blocks if not block.is_furniture and block.link_density <= MAX_LINK_DENSITY)
-    return max((block.region for block in candidates), default=Region.PAGE)
-
-
-def _classify(block: Block, region: Region, has_title: bool, stop_words: frozenset[str]) -> Label:
-    """The first pass: what a block is on its own, given the main ``region`` and whether that holds a title."""
-    is_marked = region > Region.PAGE
-    if block.is_furniture or block.link_density > (MAX_LINK_DENSITY_IN_ARTICLE if is_marked else MAX_LINK_DENSITY):
-        return Label.BOILERPLATE
-    if block.region < region:
-        # A title often stands just before the element that holds the article's body.
-        return Label.AMBIGUOUS if block.heading and not has_title else Label.BOILERPLATE
-    if "©" in block.text and not is_marked:
-        return Label.BOILERPLATE
-    if len(block.text) < SHORT:
-        return Label.AMBIGUOUS
-    words = block.text.lower().split()
-    stop_density = sum([word.strip(_PUNCTUATION) in stop_words for word in words]) / len(words)
-    if stop_density < LOW_STOP_DENSITY:
-        return Label.AMBIGUOUS
-    if is_marked or (len(block.text) >= LONG and stop_density >= HIGH_STOP_DENSITY):
-        return Label.CONTENT
-    return Label.LIKELY
-
-
-def _article_extent(blocks: Sequence[Block], labels: Sequence[Label]) -> range:
-    """The blocks that an unmarked article can span. Notices before it and comments after it also read like prose.
-
-    Elements that look like the one with the most prose are further sections of the article.
-    """
-    numbers = [number for number, label in enumerate(labels) if label is not Label.BOILERPLATE]
-    title = next((number for number in numbers if blocks[number].heading == "h1"), 0)
-    prose = [number for number in numbers if number >= title and labels[number] is not Label.AMBIGUOUS]
-    if not prose:
-        return range(len(blocks))
-    lengths = Counter()
-    for number in prose:
-        lengths[blocks[number].container] += len(blocks[number].text)
-    body = max(lengths, key=lengths.get)
-    end = max(number for number in numbers if blocks[number].container.template == body.template) + 1
-    while end < len(blocks) and blocks[end].shared_depth >= body.depth:
-        end += 1
-    return range(title, end)
-
-
-def _resolve(blocks: Sequence[Block], labels: Sequence[Label], region: Region) -> Iterator[bool]:
+class _Layout:
+    """Finds the article among classified blocks. Notices before it and comments after it also read like prose."""
+
+    def __init__(self, blocks: Sequence[Block], labels: Sequence[Label]):
+        self._blocks, self._labels = blocks, labels
+        texts = [(number, block) for number, block in enumerate(blocks) if labels[number] in _TEXT]
+        self._titles = [number for number, block in texts if block.heading == "h1"]
+        self._worth = {number: _worth(block, labels[number]) for number, block in texts if not block.heading}
+
+    def article(self) -> set[int]:
+        """The numbers of the blocks from the title to the end of the body, without other articles among them."""
+        titles = self._main_titles()
+        candidates = self._text_under(titles) if titles else list(self._worth)
+        body = self._richest(candidates)
+        if not body:
+            return set(titles)
+        element = self._blocks[body[0]].element
+        if not (titles or element.frame or element.in_main or any(self._labels[n] in _PROSE for n in body)):
+            return set()
+        first, end = self._extent(titles, candidates, body)
+        own = {None, element.article, *(self._blocks[title].element.article for title in titles)}
+
+        def belongs(block: Block) -> bool:
+            is_in_body = element.frame or (block.container is element.container and not block.container.is_page)
+            return block.element.article in own and (bool(is_in_body) or not _is_copyright_line(block))
+
+        return {number for number in range(first, end) if belongs(self._blocks[number])}
+
+    def _main_titles(self) -> list[int]:
+        """The title that the most prose follows, with any others that head prose in the same way."""
+        following, with_prose, title = Counter(dict.fromkeys(self._titles, 0)), set(), None
+        for number in sorted([*self._titles, *self._worth]):
+            if number in following:
+                title = number
+            elif title is not None:
+                following[title] += self._worth[number]
+                if self._labels[number] in _PROSE:
+                    with_prose.add(title)
+        if not following:
+            return []
+        best = max(following, key=following.get)
+
+        def setting(title: int) -> tuple:
+            return self._blocks[title].container.template, self._blocks[title].element.article
+
+        return sorted({best, *(title for title in with_prose if setting(title) == setting(best))})
+
+    def _text_under(self, titles: Sequence[int]) -> list[int]:
+        """The text in the smallest element that holds the titles and some. If that is only a lead, all that follows."""
+        blocks, title = self._blocks, self._blocks[titles[0]].element
+        after = [number for number in self._worth if number > titles[0]]
+        beside = [number for number in after if blocks[number].element.article is title.article]
+        anchor = next((number for number in beside if number > titles[-1] and self._worth[number]), None)
+        if anchor is None:
+            return after
+        _, end = self._span(titles[0], min(block.shared_depth for block in blocks[titles[0] + 1 : anchor + 1]))
+        own = [number for number in beside if number < end]
+        limit = self._span(titles[0], title.article.depth)[1] if title.article else len(blocks)
+        rest = sorted({number for number in after if number < limit}.difference(own))
+        body, paragraphs = self._richest(rest), sum(len(blocks[number].text) >= SHORT for number in own)
+        is_lead = paragraphs == 0 or (paragraphs == 1 < len(body) and not title.article)
+        return rest if is_lead and self._total(body) > 2 * sum(len(blocks[number].text) for number in own) else own
+
+    def _richest(self, numbers: Iterable[int]) -> list[int]:
+        """Those of the blocks that lie in the container with the most prose."""
+        by_container = defaultdict(list)
+        for number in numbers:
+            by_container[self._blocks[number].container].append(number)
+        return max(by_container.values(), key=self._total, default=[])
+
+    def _total(self, numbers: Iterable[int]) -> float:
+        return sum(self._worth[number] for number in numbers)
+
+    def _extent(self, titles: Sequence[int], candidates: Sequence[int], body: Sequence[int]) -> tuple[int, int]:
+        """Without an element that marks the article, those that look like the body's are its further sections."""
+        blocks, element = self._blocks, self._blocks[body[0]].element
+        if element.frame:
+            first, end = self._span(body[0], element.frame.depth)
+            # A title often stands just before the marked element. Beyond a menu, it is the site's.
+            is_own_title = titles and Label.BOILERPLATE not in self._labels[titles[0] : first]
+            return min(first, titles[0]) if is_own_title else first, end
+        templates = {blocks[number].container.template for number in (body[0], *titles)}
+        prose = [number for number in candidates if self._labels[number] in _PROSE and self._worth[number]]
+        sections = [n for n in prose if blocks[n].container.template in templates or blocks[n].element.in_main]
+        first, last = min([*body, *sections]), max([*body, *sections])
+        end = self._span(last, blocks[last].container.depth)[1]
+        return titles[0] if titles else self._span(first, blocks[first].container.depth)[0], end
+
+    def _span(self, number: int, depth: int) -> tuple[int, int]:
+        """The first block, and the one after the last, of the element at that depth around a block."""
+        first, end = number, number + 1
+        while first and self._blocks[first].shared_depth >= depth:
+            first -= 1
+        while end < len(self._blocks) and self._blocks[end].shared_depth >= depth:
+            end += 1
+        return first, end
+
+
+def _worth(block: Block, label: Label) -> float:
+    """How much a block speaks for its container being the article's body."""
+    if _is_copyright_line(block) and not block.element.frame:
+        return 0
+    worth = len(block.text) * (1 if label in _PROSE else _OTHER_TEXT_WORTH)
+    return worth * _MARKED_WORTH if block.element.frame or block.element.in_main else worth
+
+
+def _is_copyright_line(block: Block) -> bool:
+    return block.text.startswith("©") or ("©" in block.text and len(block.text) < LONG)
+
+
+def _resolve(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[bool]:
     """The second pass: whether each block is content.
 
     Of two neighbours, the nearer is the one that shares the deeper element with the block, and content wins a
-    tie. A heading goes with what follows it. In a marked article only its own link lists count against a block:
-    where a neighbour is missing, outside or furniture, the article itself stands in as content.
+    tie. A heading goes with what follows it. Only the article's own link lists count against a block: where a
+    neighbour is missing or outside, the article itself stands in as content.
     """
     if Label.CONTENT not in labels:
         labels = [Label.CONTENT if label is Label.LIKELY else label for label in labels]
@@ -193,24 +296,20 @@ def _resolve(blocks: Sequence[Block], labels: Sequence[Label], region: Region) -
     before = _nearest_decided(numbers, labels, [block.shared_depth for block in blocks])
     after = _nearest_decided(numbers[::-1], labels, [*(block.shared_depth for block in blocks[1:]), 0])[::-1]
 
-    def supports(neighbour: int | None, in_article: bool) -> bool:
-        if neighbour is None or blocks[neighbour].is_furniture or blocks[neighbour].region < region:
-            return in_article
-        return labels[neighbour] is Label.CONTENT
+    def supports(neighbour: int | None) -> bool:
+        return neighbour is None or labels[neighbour] is not Label.BOILERPLATE
 
     for number, (block, label) in enumerate(zip(blocks, labels, strict=True)):
         (previous, previous_depth), (following, following_depth) = before[number], after[number]
-        in_article = block.region >= region > Region.PAGE
-        from_previous, from_following = supports(previous, in_article), supports(following, in_article)
-        if label in (Label.CONTENT, Label.BOILERPLATE):
+        if label not in (Label.LIKELY, Label.AMBIGUOUS):
             yield label is Label.CONTENT
         elif label is Label.LIKELY:
-            yield from_previous or from_following
+            yield supports(previous) or supports(following)
         elif block.heading:
-            # An article's title stays even if links follow it.
-            yield from_following or (in_article and (number == 0 or blocks[number - 1].region < region))
+            # The article's title stays even if links follow it.
+            yield supports(following) or block.heading == "h1"
         else:
-            yield max((previous_depth, from_previous), (following_depth, from_following))[1]
+            yield max((previous_depth, supports(previous)), (following_depth, supports(following)))[1]
 
 
 def _nearest_decided(order: range, labels: Sequence[Label], depths: Sequence[int]) -> list[tuple[int | None, int]]:
@@ -222,6 +321,6 @@ def _nearest_decided(order: range, labels: Sequence[Label], depths: Sequence[int
     for number in order:
         depth = depths[number] if decided == number - order.step else min(depth, depths[number])
         nearest.append((decided, depth))
-        if labels[number] in (Label.CONTENT, Label.BOILERPLATE):
+        if labels[number] not in (Label.LIKELY, Label.AMBIGUOUS):
             decided = number
     return nearest

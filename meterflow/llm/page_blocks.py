@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
 from html.parser import HTMLParser
 
 # Elements that start and end a block of text.
@@ -28,11 +27,22 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
+    """ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus footer gdpr
+    masthead nav navbar newsletter pagination popup promo sidebar signup sponsored subscribe toolbar widget
     anzeige kommentare werbung commentaires publicite comentarios publicidad""".split()
 )
+# Words that mark furniture too, but as often name an article's subject.
+_EVERYDAY_NAMES = frozenset(
+    "banner consent copyright menu modal navigation notice related replies reply share sharing social sponsor".split()
+)
+# Words that describe a layout, and so cast no doubt on those beside them.
+_LAYOUT_NAMES = frozenset(
+    """area articles bar block bottom box button buttons container content icons inner item items left link links list
+    main media page panel posts right section site slot stories text title tools top wrap wrapper""".split()
+)
+# Elements whose names describe the page's layout or a table's parts, and elements whose content names code's syntax.
+_UNNAMED_TAGS = frozenset("body html main tbody tfoot th thead".split())
+_CODE_TAGS = frozenset("code pre samp".split())
 # Whole class names and ids that mark the main text, without their separators.
 _MAIN_NAMES = frozenset("content main maincontent pagecontent".split())
 _ARTICLE_NAMES = frozenset(
@@ -44,32 +54,38 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-cookies" describe an element's surroundings or subject, not its purpose.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-class Region(IntEnum):
-    """How closely the markup ties a block to the main text."""
-
-    PAGE = 0
-    MAIN = 1
-    ARTICLE = 2
+# Python refuses to read very long numbers. Eight digits without leading zeros already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
     text: str
     link_density: float
-    region: Region
-    is_furniture: bool
-    # If it is furniture only by lying in a form or under a telling name, the number of that element; else 0.
-    suspect: int
-    # The number of the innermost article element around it, or 0.
-    article: int
-    heading: str | None
-    # The element around the block's own, which it shares with its sibling paragraphs.
-    container: Element
+    # The innermost element around the start of the text.
+    element: Element
     # The depth of the innermost element that also holds the block before this one.
     shared_depth: int
 
+    @property
+    def heading(self) -> str | None:
+        return self.element.heading
+
+    @property
+    def container(self) -> Element:
+        """The element around the block's own, which it shares with its sibling paragraphs."""
+        return self.element.container
+
+
+@dataclass(slots=True, eq=False, repr=False)
+class Hint:
+    """A form, or an element with a name that suggests furniture. What it holds may show otherwise."""
+
+    outer: Hint | None
+    # The name's other words, such as "work" in "related-work". If there are any, it may be the name of a subject.
+    subject: frozenset[str]
+    is_everyday: bool
+
 
 @dataclass(slots=True, eq=False, repr=False)
 class Element:
@@ -80,61 +96,81 @@ class Element:
     depth: int = 1
     # Equal for elements that are reached through the same tags and classes.
     template: int = 0
-    region: Region = Region.PAGE
+    in_main: bool = False
+    # The innermost article element, and that or else the outermost element with a name such as "post".
+    article: Element | None = None
+    frame: Element | None = None
     is_unseen: bool = False
     is_furniture: bool = False
-    suspect: int = 0
-    article: int = 0
+    hint: Hint | None = None
+    hints: int = 0
     is_header: bool = False
+    is_code: bool = False
     is_link: bool = False
     heading: str | None = None
     container: Element | None = None
 
-    def child(self, number: int, tag: str, attributes: dict[str, str]) -> Element:
-        """The element that opens inside this one. ``number`` counts the page's elements from 1."""
+    @property
+    def is_page(self) -> bool:
+        return self.tag in ("", "html", "body")
+
+    def child(self, tag: str, attributes: dict[str, str]) -> Element:
+        """The element that opens inside this one."""
         names = f"{attributes.get('class', '')} {attributes.get('id', '')} {attributes.get('itemprop', '')}".split()
-        spelled = [_NAME_WORDS.findall(name) for name in names if not _DESCRIPTIVE_NAME.search(name)]
-        whole_names = {"".join(words).lower() for words in spelled}
-        # The names of elements around everything describe the page's layout.
-        name_words = set() if tag in ("html", "body", "main") else {word.lower() for words in spelled for word in words}
-        role = attributes.get("role", "").lower()
+        telling = [] if self.is_code else [name for name in names if not _DESCRIPTIVE_NAME.search(name)]
+        spelled = [[word.lower() for word in _NAME_WORDS.findall(name)] for name in telling]
+        whole_names, role = {"".join(words) for words in spelled}, attributes.get("role", "").lower()
+        spelled = [] if tag in _UNNAMED_TAGS else spelled
         is_main, is_article = "main" in (tag, role), "article" in (tag, role)
-        if is_article or whole_names & _ARTICLE_NAMES:
-            region = Region.ARTICLE
-        else:
-            region = max(self.region, Region.MAIN if is_main or whole_names & _MAIN_NAMES else Region.PAGE)
+        in_main = self.in_main or is_main or bool(whole_names & _MAIN_NAMES)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        is_header = tag == "header" or "header" in name_words
-        is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (is_header and region == Region.PAGE)
+        is_header = tag == "header" or (tag not in ("td", "tr") and any("header" in words for words in spelled))
         # Whatever holds the main element is a wrapper, however it is named.
         outer = Element() if is_main else self
-        return Element(
+        hint = _hint(tag, spelled, outer.hint)
+        child = Element(
             tag=tag,
             parent=self,
             depth=self.depth + 1,
             template=hash((self.template, tag, attributes.get("class"))),
-            region=region,
+            in_main=in_main,
             is_unseen=self.is_unseen or tag in _UNSEEN_TAGS or is_hidden,
-            is_furniture=outer.is_furniture or is_furniture,
-            suspect=number if tag == "form" or name_words & _FURNITURE_NAMES else outer.suspect,
-            article=number if is_article else self.article,
+            is_furniture=outer.is_furniture or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
+            hint=hint or outer.hint,
+            hints=outer.hints + bool(hint),
             is_header=outer.is_header or is_header,
+            is_code=self.is_code or tag in _CODE_TAGS,
             is_link=self.is_link or (tag == "a" and "href" in attributes),
             heading=tag if tag in _HEADING_TAGS else self.heading,
             container=self if tag in _BLOCK_TAGS else self.container,
         )
+        child.article = child if is_article else self.article
+        child.frame = child if is_article or (not self.frame and whole_names & _ARTICLE_NAMES) else self.frame
+        child.is_furniture |= is_header and not in_main and not child.frame
+        return child
 
 
 def page_blocks(html: str) -> list[Block]:
     """The page's visible text in order, with character references decoded and white space reduced to one space."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment, whereas some versions of the parser reject unknown ones.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     return reader.blocks
 
 
+def _hint(tag: str, names: list[list[str]], outer: Hint | None) -> Hint | None:
+    """The strongest hint among an element's names. Within a line of text, a doubtful name is none."""
+    hints = [Hint(outer, frozenset(), False)] if tag == "form" else []
+    for words in map(frozenset, names):
+        if words & _FURNITURE_NAMES or words & _EVERYDAY_NAMES:
+            subject = words - _FURNITURE_NAMES - _EVERYDAY_NAMES - _LAYOUT_NAMES
+            if tag in _BLOCK_TAGS or tag == "a" or not subject:
+                hints.append(Hint(outer, subject, not words & _FURNITURE_NAMES))
+    return min(hints, key=lambda hint: (bool(hint.subject), hint.is_everyday), default=None)
+
+
 class _BlockReader(HTMLParser):
     """Follows the open elements. An end tag also closes whatever was left open inside it; a stray one is ignored."""
 
@@ -143,7 +179,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags = Element(container=Element()), Counter()
         self._pieces: list[tuple[str, Element]] = []
-        self._shared_depth = self._elements = 0
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _SELF_ENDING_TAGS and self._open.tag == tag:
@@ -153,8 +189,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID_TAGS:
-            self._elements += 1
-            self._open = self._open.child(self._elements, tag, {name: value or "" for name, value in attrs})
+            self._open = self._open.child(tag, {name: value or "" for name, value in attrs})
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -175,24 +210,10 @@ class _BlockReader(HTMLParser):
         if not self._pieces:
             return
         # Furniture inside a line of prose, such as a share button, is cut out of it.
-        plainest = min((element.is_furniture, element.suspect) for data, element in self._pieces if data.strip())
-        pieces = [piece for piece in self._pieces if (piece[1].is_furniture, piece[1].suspect) <= plainest]
+        plainest = min((element.is_furniture, element.hints) for data, element in self._pieces if data.strip())
+        pieces = [piece for piece in self._pieces if (piece[1].is_furniture, piece[1].hints) <= plainest]
         text = " ".join("".join(data for data, _ in pieces).split())
         linked = sum(len(" ".join(data.split())) for data, element in pieces if element.is_link)
         first = next(element for data, element in pieces if data.strip())
-        # Of an article's own header, only the headings belong to its text.
-        is_certain = first.is_furniture or (first.is_header and not first.heading)
-        self.blocks.append(
-            Block(
-                text=text,
-                link_density=linked / len(text),
-                region=first.region,
-                is_furniture=is_certain or first.suspect > 0,
-                suspect=0 if is_certain else first.suspect,
-                article=first.article,
-                heading=first.heading,
-                container=first.container,
-                shared_depth=self._shared_depth,
-            )
-        )
+        self.blocks.append(Block(text, linked / len(text), first, self._shared_depth))
         self._pieces, self._shared_depth = [], self._open.depth

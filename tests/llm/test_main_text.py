@@ -1,8 +1,10 @@
 """All pages are made up for the tests, and some are broken on purpose."""
 
 import html
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -136,6 +138,78 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_corpus):
         assert extracted[page.page_id] == (page.page_id, page.url, expected, len(expected))
 
 
+@pytest.mark.parametrize("keeps_classes", [True, False])
+def test_sample_pages_give_the_same_text_with_plain_divs(sample_data, keeps_classes):
+    for page in pq.read_table(sample_data / "sf0.1" / "pages.parquet")["html"].to_pylist():
+        plain = re.sub(r"<(/?)(?:article|nav|footer)>", r"<\1div>", page)
+        assert main_text(plain if keeps_classes else re.sub(' class="[^"]*"', "", plain)) == main_text(page)
+
+
+@pytest.mark.parametrize("tag", ["div", "main"])
+@pytest.mark.parametrize("other", ["<p>Nice post!</p>", f"<h2>Read next</h2><p>{prose('teaser') * 3}</p>"])
+def test_an_article_element_does_not_displace_a_titled_story(tag, other):
+    story, expected = f"<h1>The title</h1><p>{prose('river')}</p>", f"The title\n{prose('river')}"
+    assert main_text(f"<{tag}>{story}</{tag}><article>{other}</article>") == expected
+    assert main_text(f"<article>{other}</article><{tag}>{story}<article>{other}</article></{tag}>") == expected
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_names_of_subjects_code_and_table_parts_delete_nothing(tag):
+    page = f"""<{tag}><h1>The title</h1><p>{prose("river")}</p>
+        <section id="related-work"><h2>Earlier studies</h2><p>{prose("work")}</p></section>
+        <section id="social-history"><p>{prose("history")}</p></section><h2 id="market-share">Sales</h2>
+        <pre><code>x = 1 <span class="hljs-comment"># one</span> <span class="comment"># two</span></code></pre>
+        <table><tr class="header"><th>Year<td class="header">Price</table>
+        <section id="cookie-recipes"><h2>Cookie recipes</h2><p>Bake them.</p></section>
+        <div class="related-posts"><p>{prose("teaser")}</p></div><div class="ad-leaderboard">{prose("advert")}</div>
+        <div class="share-this">Tell your friends</div><p>{prose("sea")}</p>"""
+    assert main_text(page).split("\n") == [
+        *["The title", prose("river"), "Earlier studies", prose("work"), prose("history"), "Sales"],
+        *["x = 1 # one # two", "Year", "Price", "Cookie recipes", "Bake them.", prose("sea")],
+    ]
+
+
+@pytest.mark.parametrize(
+    "paragraph",
+    ["Река медленно течёт через старый город. " * 6, "河水缓缓流过古老的城市。" * 3, "Joki virtaa hitaasti kaupungin läpi. " * 6],
+)
+def test_an_unmarked_article_in_a_language_without_known_stop_words_is_kept(paragraph):
+    page = f"<div>{MENU}</div><div><p>{paragraph}</p><p>?</p><p>{paragraph}</p></div><div>{MENU}<p>Log in</p></div>"
+    assert main_text(page).split("\n") == [paragraph.strip(), "?", paragraph.strip()]
+
+
+def test_a_character_reference_of_any_length_is_read():
+    assert main_text(f"<article title='&#{'9' * 5000}'>&#{'9' * 5000}; &#{'0' * 5000}65;") == "\ufffd A"
+
+
+def made_up_page(generator):
+    """A page in a random layout, with or without telling markup, and the lines of the article that it was built from."""
+
+    def element(choices, content):
+        opening = generator.choice(choices)
+        return f"<{opening}>{content}</{opening.split()[0]}>"
+
+    def maybe(choices, content):
+        return element(choices, content) * generator.randrange(2)
+
+    lines = [prose("river"), *generator.sample([prose("sea"), "Short.", "1 2 3", prose("lake")], 3), prose("pond")]
+    paragraphs = [f"<p>{line}</p>" for line in lines]
+    paragraphs.insert(2, maybe(["aside", "div class='ad-slot'", "form"], prose("advert")))
+    body = element(["div", "section", "div class='entry-content'", "span"], "".join(paragraphs))
+    story = element(["div class='a'", "article", "main", "div class='post'"], f"<h1>The title</h1>{body}")
+    comments = "".join(element(["div", "article", "li"], f"<p>{prose('comment')}</p>") for _ in range(9))
+    before = [maybe(["div", "div id='consent'"], prose("notice")), maybe(["div", "header"], f"<h1>Site</h1>{MENU}")]
+    after = [maybe(["div", "section", "div id='comments'"], comments), maybe(["div", "aside"], prose("blurb") + MENU)]
+    parts = [*before, story, *generator.sample(after, 2), maybe(["div", "footer"], "© Someone")]
+    return element(["body", "div", "form", "div class='has-sidebar'"], "".join(parts)), ["The title", *lines]
+
+
+def test_articles_come_back_whole_from_random_layouts():
+    for seed in range(500):
+        page, lines = made_up_page(random.Random(seed))
+        assert main_text(page).split("\n") == lines, page
+
+
 def test_odd_rows(spark):
     long = "<article>" + "<div><b>😀" * 30_000
     rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "u", MENU), (3, "u", long)]
