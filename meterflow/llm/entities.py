@@ -1,23 +1,13 @@
-"""Finding personal data and secrets in text, with regular expressions that run in the JVM."""
+"""Finding personal data and secrets in text, with regular expressions that run in the JVM.
 
-from pyspark.sql import Column
+One scan puts marks around everything that has the form of an entity or could be a name. All later steps work on the
+pieces between the marks, of which every second one is such a find.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Common given names that are not also ordinary words, by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): """Alice Amelia Ana Anna Barbara Camille Carmen Charlotte Claudia Elena Elizabeth Emily Emma
-        Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Maria Marie Mary Monika Olivia
-        Patricia Priya Sarah Sofia Sophie Susan""".split(),
-    ("latin", "male"): """Ahmed Andreas Andrew Antonio Bob Carlos Charles Daniel David George Hans Henry Jacques James
-        Javier John José Joseph Juan Klaus Lucas Luis Manuel Matthew Michael Miguel Mohammed Nicolas Oliver Paul Peter
-        Pierre Richard Robert Thomas William""".split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
-}
-# Forms of address in English, German, French and Spanish.
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora".split()
+from meterflow.llm.names import run_pattern
 
 # How vendors' access keys begin, and what follows.
 KEY_FORMS = {
@@ -34,14 +24,17 @@ _HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4})"
 # Kinds of entity that can be told from their own form. The first that fits counts.
 _FORMS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    # Without grouping, only the prefixes and lengths that card issuers use, which rules out ISBNs and timestamps.
+    "card": r"4\d{12}(?:\d{3}){0,2}|(?:2[2-7]|5\d)\d{14}|3\d{13,15}|6\d{15,18}"
+    r"|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     # Only global and local unicast addresses, which rules out times and names with a scope such as "face::add".
     "ipv6": r"(?:[23]\p{XDigit}|[fF][c-eC-E])"
     rf"{_HEX_PAIR}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})(?!:\p{{XDigit}})",
     "mac": rf"(?<!\b{_HEX_PAIR}:){_HEX_PAIR}(?::{_HEX_PAIR}){{5}}(?!:\p{{XDigit}})",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[\p{Punct} ]{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[\p{Punct} ]{0,4}|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,13}"
+    r"|0[1-9]\d{0,3}[ -]\d{3,4}[ -]\d{3,4}|0[1-9](?: \d\d){4}",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "secret": "|".join(start + rest for start, rest in KEY_FORMS.items()),
 }
@@ -50,36 +43,63 @@ _ASSIGNED_SECRET = (
     r"""(?<=[=:] ?["']?)(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)"""
     r"""(?=[^\s"',;\d]{0,200}+\d)[^\s"',;]{5,}[\p{L}\p{N}]"""
 )
-_NAME_PART = r"\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
-_TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
-_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-# A title or a known given name, then one or two more names. The first test only saves time.
-_FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{_TITLE}){{1,3}}+|(?:{_GIVEN_NAME}) )"
-    rf"(?:\p{{Lu}}(?:\. |['’]))?{_NAME_PART}(?:[ -]{_NAME_PART})?"
-)
+# Any long number right after a word for a card.
+_ANNOUNCED_CARD = r"(?=\d{13})(?<=(?i:card|karte|carte|tarjeta)\D{1,12})\d{13,19}"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])"
-_NOT_NAMES = "|".join([_ASSIGNED_SECRET, *_FORMS.values()])
+_NOT_NAMES = "|".join([_ASSIGNED_SECRET, *_FORMS.values(), _ANNOUNCED_CARD])
+# A mark begins with a NUL character, so the text's own ones are escaped.
+_NUL, _MARK, _ESCAPED_NUL = "\x00", "\x00\x01", "\x00\x02"
+# How many pieces before a run, and how many characters of each, can tell whether it is a name.
+_CONTEXT_PIECES, _CONTEXT_LENGTH = 9, 40
+
+
+def with_marks(text: Column) -> Column:
+    """The text with marks around its finds."""
+    escaped = F.replace(text, F.lit(_NUL), F.lit(_ESCAPED_NUL))
+    return _marking(escaped, F.lit(f"{_NOT_NAMES}|{run_pattern(unless=_NOT_NAMES)}"))
+
+
+def has_marks(marked: Column) -> Column:
+    return F.coalesce(marked.contains(_MARK), F.lit(False))
+
 
+def unescaped(piece: Column) -> Column:
+    """The original text of a piece without marks."""
+    return F.replace(piece, F.lit(_ESCAPED_NUL), F.lit(_NUL))
 
-def has_entities(text: Column) -> Column:
-    return F.coalesce(text.rlike(f"{_WORD_START}{_NOT_NAMES}|{_FULL_NAME}{_WORD_END}"), F.lit(False))
 
+def possible_names(texts: DataFrame) -> DataFrame:
+    """From each ``row``'s ``marked`` text, every ``run`` that could be a name, with text ``before`` and ``after`` it."""
 
-def mention_pattern(text: Column) -> Column:
-    """A pattern for all mentions in this text.
+    def in_context(piece: Column, place: Column) -> Column:
+        length = F.lit(_CONTEXT_LENGTH)
+        earlier = (F.right(F.get("pieces", place - back), length) for back in range(_CONTEXT_PIECES, 0, -1))
+        before, after = F.concat_ws("", *earlier), F.left(F.get("pieces", place + 1), length)
+        found = F.struct(piece.alias("run"), before.alias("before"), after.alias("after"))
+        return F.when((place % 2 == 1) & (kind_of(piece) == "name"), found)
 
-    Each part of a full name in the text is a mention wherever it stands, so "Lopez" is found in a text that
-    elsewhere says "Maria Lopez" or "Dr. Lopez".
+    split = texts.select("row", F.split("marked", _MARK).alias("pieces"))
+    return split.select("row", F.inline(F.array_compact(F.transform("pieces", in_context))))
+
+
+def gaps_and_mentions(marked: Column, names: Column) -> Column:
+    """The text in pieces, of which every second one is a mention.
+
+    ``names`` has words separated by ``|``, or is null. Each is a mention wherever it stands, in any case.
     """
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(f"{_WORD_START}{_FULL_NAME}{_WORD_END}"), 0), ",")
-    parts = F.regexp_extract_all(F.regexp_replace(full_names, _TITLE, ""), F.lit(_NAME_PART), 0)
-    choices = F.concat_ws("|", F.lit(_NOT_NAMES), F.array_distinct(parts))
-    return F.concat(F.lit(_WORD_START), choices, F.lit(_WORD_END))
+
+    def marked_anew(piece: Column, place: Column) -> Column:
+        whole = F.when((place % 2 == 1) & (kind_of(piece) != "name"), F.concat(F.lit(_MARK), piece, F.lit(_MARK)))
+        return whole.when(names.isNull(), piece).otherwise(_marking(piece, F.concat(F.lit("(?iu)"), names)))
+
+    return F.transform(F.split(F.array_join(F.transform(F.split(marked, _MARK), marked_anew), ""), _MARK), unescaped)
 
 
 def kind_of(mention: Column) -> Column:
-    """One of email, card, ssn, ip, ipv6, mac, phone, iban, secret, given_name and name."""
-    forms = {**_FORMS, "given_name": _GIVEN_NAME, "name": _NAME_PART}
-    fitting = (F.when(mention.rlike(f"^(?:{form})$"), F.lit(kind)) for kind, form in forms.items())
-    return F.coalesce(*fitting, F.lit("secret"))
+    """One of email, card, ssn, ip, ipv6, mac, phone, iban, secret and name."""
+    forms = [*_FORMS.items(), ("card", r"\d{13,19}"), ("name", r"\D+")]
+    return F.coalesce(*(F.when(mention.rlike(f"^(?:{form})$"), F.lit(kind)) for kind, form in forms), F.lit("secret"))
+
+
+def _marking(text: Column, choices: Column) -> Column:
+    return F.regexp_replace(text, F.concat(F.lit(_WORD_START), choices, F.lit(_WORD_END)), f"{_MARK}$0{_MARK}")

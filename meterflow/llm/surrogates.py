@@ -5,7 +5,7 @@ surrogate, which is written back in each mention's own case and layout. So menti
 agree, within and across documents, and different things stay different.
 
 ==============  ==========================================================================================
-given_name      Another given name of the same gender and script
+given_name      Another given name of the same gender and script, with syllables in front once all are taken
 name            Letters of the same script, vowels for vowels; endings that show gender stay
 email           Likewise; punctuation and the top-level domain stay
 phone, ssn      Other digits; punctuation and the country code stay
@@ -25,13 +25,24 @@ from pyspark.sql import functions as F
 
 from meterflow.errors import BadDataError
 from meterflow.llm.documents import ROWS_PER_SALT, document_id
-from meterflow.llm.entities import GIVEN_NAMES, KEY_FORMS, has_entities, kind_of, mention_pattern
+from meterflow.llm.entities import (
+    KEY_FORMS,
+    gaps_and_mentions,
+    has_marks,
+    kind_of,
+    possible_names,
+    unescaped,
+    with_marks,
+)
+from meterflow.llm.names import GIVEN_NAMES, given_name_pool, name_parts
 from meterflow.operators.skew import salted_join
 from meterflow.sources.scratch import keeps_only_result, materialize
 
 # After this many collisions a format counts as nearly used up, and each further attempt makes it wider.
 ATTEMPTS_IN_FORMAT = 6
 MAX_ATTEMPTS = 40
+# A given name gets one more syllable in front after each so many collisions.
+ATTEMPTS_PER_SYLLABLE = 3
 
 _ENTITY = ["kind", "identity"]
 _NUMBER_KINDS = ("phone", "ssn", "card", "iban")
@@ -60,6 +71,8 @@ _ALPHABETS = {
     r"\p{IsHan}": "".join(map(chr, range(ord("一"), ord("一") + 200))),
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
+# A consonant and a vowel of each script that has given names.
+_SYLLABLES = {"latin": "ba", "cyrillic": "ба", "greek": "βα"}
 _ENTITIES_TYPE = "array<struct<kind string, start long, length int, surrogate string>>"
 
 
@@ -68,32 +81,45 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
 
     ``entities`` lists each mention's ``kind``, its ``start`` and ``length`` in the original text (code points,
     from 0) and its ``surrogate``, but not the original. Surrogates depend on ``secret`` and on the set of
-    entities, not on row order. No two identities share one, and none is an identity found in the corpus. Only
-    given names, of which there are few, trade places instead. ``BadDataError`` is raised if a kind runs out.
+    entities, not on row order. No two identities share one, and none is an identity found in the corpus.
+    ``BadDataError`` is raised if a kind runs out. A name found in a text is replaced all over it, in any case.
 
-    Texts without entities, null and empty ones included, are returned as they are. Ids may be null or
-    repeated, other columns are ignored, and an empty table gives no rows. Only texts with entities are
-    shuffled. Scratch tables hold originals, and query plans a key derived from ``secret``: protect both.
+    Texts without entities, null and empty ones included, are returned as they are, and long texts are read in full.
+    Ids may be null or repeated, other columns are ignored, and an empty table gives no rows. Each text is scanned
+    once, and shuffled only if something is found. Scratch tables hold originals, and query plans a key derived from
+    ``secret``: protect both.
     """
-    texts = docs.select(document_id(), F.col("text").cast("string").alias("text"))
-    affected = texts.where(has_entities(F.col("text"))).withColumn("pattern", mention_pattern(F.col("text")))
-    split = materialize(
-        affected.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            F.regexp_extract_all("text", F.col("pattern"), 0).alias("mentions"),
-            F.split("text", F.col("pattern")).alias("gaps"),
-        )
-    )
+    row, marked = F.monotonically_increasing_id().alias("row"), F.col("marked")
+    scanned = materialize(docs.select(row, document_id(), with_marks(F.col("text").cast("string")).alias("marked")))
+    affected = materialize(scanned.where(has_marks(marked)))
+    parts = name_parts(possible_names(affected))
+    split = materialize(_split_at_mentions(affected, parts))
+
     mentions = _identified_mentions(split)
-    entities = materialize(mentions.groupBy(_ENTITY).count())
-    surrogates = _assign_surrogates(entities.select(_ENTITY), secret)
+    genders = parts.groupBy(F.lit("name").alias("kind"), F.lower("part").alias("identity")).sum("female")
+    counted = mentions.groupBy(_ENTITY).count().join(genders.toDF(*_ENTITY, "female"), _ENTITY, "left")
+    entities = materialize(counted.withColumn("pool", given_name_pool(F.col("identity"), F.col("female"))))
+    surrogates = _assign_surrogates(entities.select(*_ENTITY, "pool"), secret)
     replaced = _list_per_row(salted_join(mentions, surrogates, _ENTITY, "row", "inner", entities, ROWS_PER_SALT))
+
     nothing = F.array().cast(_ENTITIES_TYPE)
     listed = split.join(replaced, "row", "left").withColumn("entities", F.coalesce("entities", nothing))
     rewritten = listed.select("doc_id", _interleave(F.col("gaps"), F.col("entities.surrogate")), "entities")
-    untouched = texts.where(~has_entities(F.col("text"))).withColumn("entities", nothing)
-    return untouched.union(rewritten).select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
+    untouched = scanned.where(~has_marks(marked)).select("doc_id", unescaped(marked), nothing)
+    texts = untouched.union(rewritten).toDF("doc_id", "text", "entities")
+    return texts.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
+
+
+def _split_at_mentions(affected: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each row's ``mentions`` and the ``gaps`` around them."""
+    names = parts.groupBy("row").agg(F.array_join(F.collect_set("part"), "|").alias("names"))
+    pieces = gaps_and_mentions(F.col("marked"), F.col("names")).alias("pieces")
+    return affected.join(names, "row", "left").select("row", "doc_id", pieces).select(
+        "row",
+        "doc_id",
+        F.filter("pieces", lambda _, place: place % 2 == 1).alias("mentions"),
+        F.filter("pieces", lambda _, place: place % 2 == 0).alias("gaps"),
+    )
 
 
 def _identified_mentions(split: DataFrame) -> DataFrame:
@@ -121,10 +147,12 @@ def _list_per_row(mentions: DataFrame) -> DataFrame:
     body, surrogate = F.col("body"), F.col("surrogate")
     in_layout = _interleave(F.split(body, r"\d"), F.regexp_extract_all(surrogate, F.lit(r"\d"), 0))
     in_case = F.zip_with(_characters(body), _characters(surrogate), cased_like)
-    written = F.concat("prefix", F.when(_is_number(), in_layout).otherwise(F.array_join(in_case, "")))
-    length = F.length("mention")
+    in_capitals = (F.col("kind") == "name") & (body == F.upper(body))
+    formatted = F.when(_is_number(), in_layout).when(in_capitals, F.upper(surrogate))
+    written, length = F.concat("prefix", formatted.otherwise(F.array_join(in_case, ""))), F.length("mention")
+    kind = F.when(F.col("pool").isNotNull(), "given_name").otherwise(F.col("kind")).alias("kind")
     end = F.sum(F.col("gap") + length).over(Window.partitionBy("row").orderBy("place"))
-    entity = F.struct("kind", (end - length).alias("start"), length.alias("length"), written.alias("surrogate"))
+    entity = F.struct(kind, (end - length).alias("start"), length.alias("length"), written.alias("surrogate"))
     described = mentions.select("row", F.struct("place", entity.alias("entity")).alias("placed"))
     return described.groupBy("row").agg(F.sort_array(F.collect_list("placed"))["entity"].alias("entities"))
 
@@ -137,34 +165,22 @@ def _assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     entities that collide draw again.
     """
     key = hmac.new(secret.encode(), b"surrogates", "sha256").hexdigest()
-    swaps = _given_name_swaps(key)
-    is_given_name = F.col("kind") == "given_name"
-    swapped = F.try_element_at(F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values()))), "identity")
-    settled = [entities.where(is_given_name).withColumn("surrogate", swapped)]
-    taken, waiting = entities.toDF("kind", "surrogate"), entities.where(~is_given_name)
+    settled, taken, waiting = [], entities.select(F.col("identity").alias("surrogate")), entities
     for attempt in range(MAX_ATTEMPTS):
         seeded = waiting.withColumn("seed", F.sha2(F.concat_ws(" ", F.lit(key), F.lit(attempt), *_ENTITY), 256))
-        drawn = materialize(_draw(seeded, widen=max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)))
-        free = drawn.where(~F.col("surrogate").isin(*swaps)).join(taken, ["kind", "surrogate"], "left_anti")
-        won = materialize(free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity")))
+        drawn = materialize(_draw(seeded, attempt))
+        free = drawn.join(taken, "surrogate", "left_anti").groupBy("surrogate")
+        won = materialize(free.agg(F.min(F.struct(*_ENTITY, "pool")).alias("first")).select("first.*", "surrogate"))
         settled.append(won)
         if won.count() == drawn.count():
-            return reduce(DataFrame.unionByName, settled)
-        taken, waiting = taken.union(won.drop("identity")), drawn.select(_ENTITY).join(won, _ENTITY, "left_anti")
+            return reduce(DataFrame.union, settled)
+        taken, waiting = taken.union(won.select("surrogate")), drawn.drop("surrogate").join(won, _ENTITY, "left_anti")
     raise BadDataError(f"{waiting.count()} entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 
-def _given_name_swaps(key: str) -> dict[str, str]:
-    """Each given name's successor in a keyed order of its gender and script: one to one, and never itself."""
-    swaps = {}
-    for names in GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        swaps.update(zip(ring, [*ring[1:], ring[0]], strict=True))
-    return swaps
-
-
-def _draw(entities: DataFrame, widen: int) -> DataFrame:
-    """A ``surrogate`` from each entity's ``seed``, ``widen`` characters longer than its identity."""
+def _draw(entities: DataFrame, attempt: int) -> DataFrame:
+    """A ``surrogate`` from each entity's ``seed``. In late attempts it is longer than its identity."""
+    widen = max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)
     identity, kind, seed, drawn = F.col("identity"), F.col("kind"), F.col("seed"), F.col("drawn")
     stem = F.left(identity, F.length(identity) - F.length("ending"))
     wider = F.concat(stem, F.repeat(F.right(stem, F.lit(1)), widen))
@@ -174,13 +190,22 @@ def _draw(entities: DataFrame, widen: int) -> DataFrame:
         .withColumn("drawn", _scrambled(wider, seed, F.col("is_hex")))
     )
     surrogate = (
-        F.when(kind == "ip", _other_address(identity, seed, any_length=widen > 0))
+        F.when(F.col("pool").isNotNull(), _given_name(F.col("pool"), seed, attempt // ATTEMPTS_PER_SYLLABLE))
+        .when(kind == "ip", _other_address(identity, seed, any_length=widen > 0))
         .when(kind == "ipv6", F.overlay(drawn, F.substring_index(identity, ":", 1), 1))
         .when(kind == "card", _as_card_like(identity, drawn))
         .when(kind == "iban", _as_account_like(wider, drawn, _iban_remainder(identity)))
         .otherwise(F.concat(drawn, "ending"))
     )
-    return scrambled.select(*_ENTITY, surrogate.alias("surrogate"))
+    return scrambled.select(*_ENTITY, "pool", surrogate.alias("surrogate"))
+
+
+def _given_name(pool: Column, seed: Column, syllables: int) -> Column:
+    """A name of the pool, after some made-up syllables. Its ending shows its gender."""
+    names = F.get(F.lit([[name.lower() for name in own] for own in GIVEN_NAMES.values()]), pool)
+    syllable = F.get(F.lit([_SYLLABLES[script] for script, _ in GIVEN_NAMES]), pool)
+    name = F.get(names, F.pmod(F.xxhash64(seed), F.size(names)).cast("int"))
+    return F.concat(_scrambled(F.repeat(syllable, syllables), seed, F.lit(False)), name) if syllables else name
 
 
 def _scrambled(text: Column, seed: Column, is_hex: Column) -> Column:
