@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import calendar_features
 from meterflow.functions.parsing import finite
+from meterflow.operators.calendar_chunks import CALENDAR_CHUNK, CalendarChunks, own_days
 from meterflow.operators.readings import drop_incomplete
 from meterflow.operators.weather import MEASURES, OPTIONAL_MEASURES
-from meterflow.operators.windows import BY_METER
+from meterflow.operators.windows import BY_METER, DailySeries
 from meterflow.sources.tables import require_columns
 
 HORIZON_DAYS = 30
@@ -22,6 +23,11 @@ CALENDAR_FEATURES = ["month", "quarter", "dayofweek", "dayofyear"]
 PLAIN_FEATURES = [*HISTORY_FEATURES, *CALENDAR_FEATURES]
 WEATHER_FEATURES = [*MEASURES, *PLAIN_FEATURES]
 
+# The plain features take a gap-free series, which a stray date can make very long, and so work chunk by chunk. A
+# series with weather has only the days that a station reported.
+FEATURE_CHUNKS = CalendarChunks(back=max(LAG_DAYS.values()), ahead=HORIZON_DAYS)
+_BY_CHUNK = DailySeries(["meter_id", CALENDAR_CHUNK])
+
 
 def _features(lag: Callable[[str, int], Column], rolling: Callable[[Column, int], Column]) -> dict[str, Column]:
     return {
@@ -33,24 +39,33 @@ def _features(lag: Callable[[str, int], Column], rolling: Callable[[Column, int]
 
 
 def daily_features(daily: DataFrame) -> DataFrame:
-    """Add the plain features, and ``partial_30_*`` statistics that need no full 30 days."""
+    """Add the plain features to a gap-free series, and ``partial_30_*`` statistics that need no full 30 days."""
     partial = {
-        "partial_30_mean": BY_METER.rolling_partial(F.avg("energy_kwh"), ROLLING_DAYS),
-        "partial_30_sum": BY_METER.rolling_partial(F.sum("energy_kwh"), ROLLING_DAYS),
+        "partial_30_mean": _BY_CHUNK.rolling_partial(F.avg("energy_kwh"), ROLLING_DAYS),
+        "partial_30_sum": _BY_CHUNK.rolling_partial(F.sum("energy_kwh"), ROLLING_DAYS),
     }
-    added = daily.withColumns({**_features(BY_METER.lag, BY_METER.rolling_full), **partial})
-    return added.select(*daily.columns, *HISTORY_FEATURES, *partial, *CALENDAR_FEATURES)
+    chunked = FEATURE_CHUNKS.spread(daily)
+    added = chunked.withColumns({**_features(_BY_CHUNK.lag, _BY_CHUNK.rolling_full), **partial})
+    return own_days(added.select(*chunked.columns, *HISTORY_FEATURES, *partial, *CALENDAR_FEATURES))
 
 
 def forward_target(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Add ``target_kwh``, the energy of the next ``horizon`` rows; null where fewer follow."""
-    return daily.withColumn("target_kwh", BY_METER.forward_sum("energy_kwh", horizon))
+    """Add ``target_kwh`` to a gap-free series: the energy of the next ``horizon`` days, null where fewer follow."""
+    chunked = CalendarChunks(ahead=horizon).spread(daily)
+    return own_days(chunked.withColumn("target_kwh", _BY_CHUNK.forward_sum("energy_kwh", horizon)))
 
 
 def plain_features(daily: DataFrame) -> DataFrame:
     """Every day's plain features and ``target_kwh``, null where the days before or after it are too few."""
-    labelled = forward_target(daily).withColumns(_features(BY_METER.lag, BY_METER.rolling_full))
-    return labelled.select("meter_id", "day", "energy_kwh", *PLAIN_FEATURES, "target_kwh")
+    target = {"target_kwh": _BY_CHUNK.forward_sum("energy_kwh", HORIZON_DAYS)}
+    labelled = FEATURE_CHUNKS.spread(daily).withColumns(_features(_BY_CHUNK.lag, _BY_CHUNK.rolling_full) | target)
+    return own_days(labelled).select("meter_id", "day", "energy_kwh", *PLAIN_FEATURES, "target_kwh")
+
+
+def last_labelled_days(daily: DataFrame) -> DataFrame:
+    """Per meter of a gap-free series: the ``count`` of its days, and the ``last_day`` that has a label."""
+    last_day = F.date_sub(F.max("day"), HORIZON_DAYS)
+    return daily.groupBy("meter_id").agg(F.count("*").alias("count"), last_day.alias("last_day"))
 
 
 def training_table(daily: DataFrame) -> DataFrame:
@@ -64,7 +79,8 @@ def training_table_weather(joined: DataFrame) -> DataFrame:
     The first year is kept by back-filling its lags. Offsets count rows, so they stretch over days
     that had no weather.
     """
-    labelled = forward_target(joined).withColumns(_features(BY_METER.lag, BY_METER.rolling_partial))
+    target = {"target_kwh": BY_METER.forward_sum("energy_kwh", HORIZON_DAYS)}
+    labelled = joined.withColumns(_features(BY_METER.lag, BY_METER.rolling_partial) | target)
     filled = BY_METER.backfill(labelled, [*MEASURES, *LAG_DAYS])
     return drop_incomplete(filled.select("meter_id", "day", "energy_kwh", *WEATHER_FEATURES, "target_kwh"))
 

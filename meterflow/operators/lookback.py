@@ -85,9 +85,9 @@ def _entries(blocks: DataFrame, field: str) -> DataFrame:
     return blocks.withColumn("leading", leading).select("*", F.posexplode("rows").alias("index", "row"))
 
 
-def lookback_windows(series: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
-    """For each ``split_series`` row with a full history: scaled ``history``, oldest first, and ``target``."""
-    entries = _entries(history_blocks(series, look_back=look_back), "scaled")
+def lookback_windows(blocks: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
+    """For each reading of the blocks that has a full history: scaled ``history``, oldest first, and ``target``."""
+    entries = _entries(blocks, "scaled")
     return entries.where(F.col("index") >= look_back).select(
         "row.reading_id",
         "meter_id",

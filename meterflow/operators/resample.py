@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import month_label
 from meterflow.functions.measures import mean_power, power_to_energy
+from meterflow.operators.calendar_chunks import CALENDAR_CHUNK, CalendarChunks
 
 EMPTY_DAY = {"readings": 0, "energy_kwh": 0.0}
 RECENT_DAYS = 180
@@ -30,24 +31,23 @@ def span_ends(spans: DataFrame) -> DataFrame:
     return spans.select("meter_id", F.explode(F.array("first_day", "last_day")).alias("day"))
 
 
-def fill_empty_days(days: DataFrame, values: Mapping[str, Any]) -> DataFrame:
+def fill_empty_days(days: DataFrame, values: Mapping[str, Any], chunks: CalendarChunks | None = None) -> DataFrame:
     """Add a row with ``values`` for each day that is missing between a meter's first and last.
 
-    Each row is followed by the days up to the next row, so no calendar has to be joined.
+    Each row is followed by the days up to the next row, so no calendar has to be joined. A long gap is filled by many
+    tasks. With ``chunks``, the rows are left in those, so that windows over them need no further shuffle.
     """
     next_day = F.lead("day").over(Window.partitionBy("meter_id").orderBy("day"))
-    spans = days.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), F.col("day")))
-    covered = F.posexplode(F.sequence(F.unix_date("day"), F.unix_date("_until"))).alias("_offset", "_day")
-    return spans.select("meter_id", *values, covered).select(
-        "meter_id",
-        F.date_from_unix_date("_day").alias("day"),
-        *(F.when(F.col("_offset") == 0, F.col(name)).otherwise(value).alias(name) for name, value in values.items()),
-    )
+    runs = days.withColumn("last_day", F.coalesce(F.date_sub(next_day, 1), "day")).withColumnRenamed("day", "first_day")
+    is_given = F.col("day") == F.col("first_day")
+    filled = (F.when(is_given, F.col(name)).otherwise(value).alias(name) for name, value in values.items())
+    chunked = (chunks or CalendarChunks()).expand(runs).select("meter_id", "day", *filled, CALENDAR_CHUNK)
+    return chunked if chunks else chunked.drop(CALENDAR_CHUNK)
 
 
-def resample_daily_sum(totals: DataFrame) -> DataFrame:
+def resample_daily_sum(totals: DataFrame, chunks: CalendarChunks | None = None) -> DataFrame:
     """``daily_totals`` as a gap-free series. Empty days are 0, and partial days are not rescaled."""
-    return fill_empty_days(totals, EMPTY_DAY)
+    return fill_empty_days(totals, EMPTY_DAY, chunks)
 
 
 def daily_means(totals: DataFrame) -> DataFrame:

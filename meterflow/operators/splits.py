@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.skew import salted_join
 from meterflow.operators.windows import BY_METER
 
 TRAIN, TEST = "train", "test"
@@ -21,11 +22,24 @@ def is_test() -> Column:
     return F.col("split") == TEST
 
 
-def holdout_by_time(labelled: DataFrame, days: int) -> DataFrame:
-    """Add ``cutoff_day``, ``days`` before the meter's last day, and ``split``: test after the cutoff."""
-    return labelled.withColumn("cutoff_day", F.date_sub(BY_METER.last_day(), days)).withColumn(
-        "split", F.when(F.col("day") <= F.col("cutoff_day"), TRAIN).otherwise(TEST)
-    )
+def holdout_by_time(labelled: DataFrame, days: int, ends: DataFrame | None = None) -> DataFrame:
+    """Add ``cutoff_day``, ``days`` before the meter's last day, and ``split``: test after the cutoff.
+
+    Given ``ends``, each meter's ``last_day`` and its ``count`` of days, a long series is not sent to one task.
+    """
+    if ends is None:
+        ended = labelled.withColumn("last_day", BY_METER.last_day())
+    else:
+        ended = salted_join(labelled, ends.drop("count"), ["meter_id"], "day", sizes=ends)
+    cutoff = F.date_sub("last_day", days)
+    split = F.when(F.col("day") <= cutoff, TRAIN).otherwise(TEST)
+    return ended.withColumns({"cutoff_day": cutoff, "split": split}).drop("last_day")
+
+
+def train_rows(series_rows: Column, train: float = TRAIN_FRACTION) -> Column:
+    """The share ``train`` of a series' rows, rounded down."""
+    share = Fraction(train).limit_denominator(10_000)
+    return F.call_function("div", series_rows * share.numerator, F.lit(share.denominator))
 
 
 def holdout_by_fraction(numbered: DataFrame, train: float = TRAIN_FRACTION) -> DataFrame:
@@ -34,14 +48,13 @@ def holdout_by_fraction(numbered: DataFrame, train: float = TRAIN_FRACTION) -> D
     ``position`` and ``series_rows`` then count within the split.
     """
     position, rows = F.col("position"), F.col("series_rows")
-    share = Fraction(train).limit_denominator(10_000)
-    train_rows = F.call_function("div", rows * share.numerator, F.lit(share.denominator))
-    trains = position < train_rows
+    border = train_rows(rows, train)
+    trains = position < border
     return numbered.withColumns(
         {
             "split": F.when(trains, TRAIN).otherwise(TEST),
-            "position": F.when(trains, position).otherwise(position - train_rows),
-            "series_rows": F.when(trains, train_rows).otherwise(rows - train_rows),
+            "position": F.when(trains, position).otherwise(position - border),
+            "series_rows": F.when(trains, border).otherwise(rows - border),
         }
     )
 
@@ -51,9 +64,9 @@ def split_sizes(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.count_if(is_train()).alias("train_rows"), F.count_if(is_test()).alias("test_rows"))
 
 
-def holdout_readiness(meter_ids: DataFrame, labelled: DataFrame, days: int) -> DataFrame:
+def holdout_readiness(meter_ids: DataFrame, labelled: DataFrame, days: int, ends: DataFrame | None = None) -> DataFrame:
     """For each of ``meter_ids``, its split sizes and whether it has rows to train on."""
-    sizes = split_sizes(holdout_by_time(labelled, days), "meter_id", "cutoff_day")
+    sizes = split_sizes(holdout_by_time(labelled, days, ends), "meter_id", "cutoff_day")
     status = F.when(F.col("cutoff_day").isNull(), "empty").when(F.col("train_rows") == 0, "no_train")
     return (
         meter_ids.join(sizes, "meter_id", "left")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class DailySeries:
-    """Window expressions for the series named by ``key``.
+    """Window expressions for the series named by ``key``, one column or several.
 
     All windows share one partitioning, so any number of them cost one shuffle.
     Offsets count rows unless a method's name says calendar.
     """
 
-    key: str = "meter_id"
+    key: str | list[str] = "meter_id"
     day: str = "day"
 
     @property

@@ -11,17 +11,18 @@ from meterflow.sources.store import Outputs
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add lags, full and partial 30-day statistics and calendar fields to each meter's daily kWh."""
-    return features.daily_features(Inputs(spark, data_dir).daily().drop("readings"))
+    return features.daily_features(Inputs(spark, data_dir).daily(features.FEATURE_CHUNKS).drop("readings"))
 
 
 def forward_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each meter and day with the kWh of the following 30 days."""
-    return features.forward_target(Inputs(spark, data_dir).daily().drop("readings"))
+    return features.forward_target(Inputs(spark, data_dir).daily(features.FEATURE_CHUNKS).drop("readings"))
 
 
 def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the labelled daily features without weather, written to ``training_table``."""
-    return Outputs(spark, out_dir).write("training_table", features.training_table(Inputs(spark, data_dir).daily()))
+    table = features.training_table(Inputs(spark, data_dir).daily(features.FEATURE_CHUNKS))
+    return Outputs(spark, out_dir).write("training_table", table)
 
 
 def training_table_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,8 +48,9 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_by_time(spark: SparkSession, data_dir: str, days: int = splits.PLAIN_HOLDOUT_DAYS) -> DataFrame:
     """Split each meter's labelled days into train and test, a year before its last one."""
-    labelled = features.training_table(Inputs(spark, data_dir).daily())
-    return splits.holdout_by_time(labelled.select("meter_id", "day"), days)
+    daily = materialize(Inputs(spark, data_dir).daily())
+    labelled = features.training_table(daily).select("meter_id", "day")
+    return splits.holdout_by_time(labelled, days, materialize(features.last_labelled_days(daily)))
 
 
 def holdout_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +58,12 @@ def holdout_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     daily = materialize(inputs.daily())
 
-    def readiness(variant: str, labelled: DataFrame, days: int) -> DataFrame:
+    def readiness(variant: str, labelled: DataFrame, days: int, ends: DataFrame | None = None) -> DataFrame:
         meter_ids = daily.select("meter_id", F.lit(variant).alias("variant")).distinct()
-        return splits.holdout_readiness(meter_ids, labelled, days)
+        return splits.holdout_readiness(meter_ids, labelled, days, ends)
 
+    ends = materialize(features.last_labelled_days(daily))
     with_weather = features.training_table_weather(inputs.daily_with_weather(daily))
-    return readiness("plain", features.training_table(daily), splits.PLAIN_HOLDOUT_DAYS).unionByName(
+    return readiness("plain", features.training_table(daily), splits.PLAIN_HOLDOUT_DAYS, ends).unionByName(
         readiness("weather", with_weather, splits.WEATHER_HOLDOUT_DAYS)
     )

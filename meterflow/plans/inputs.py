@@ -8,6 +8,7 @@ from meterflow.errors import MissingInputError
 from meterflow.models.anomaly import AnomalyModel
 from meterflow.models.energy import EnergyModel
 from meterflow.models.power import PowerModel
+from meterflow.operators.calendar_chunks import CalendarChunks
 from meterflow.operators.features import unique_requests
 from meterflow.operators.readings import READING_COLUMNS, raw_rows_near, slice_time, valid_messages, valid_readings
 from meterflow.operators.resample import daily_totals, resample_daily_sum
@@ -70,9 +71,9 @@ class Inputs:
         """The callers' forecast requests, each once."""
         return unique_requests(self.table("forecast_requests"))
 
-    def daily(self) -> DataFrame:
-        """The archive's gap-free daily kWh."""
-        return resample_daily_sum(daily_totals(self.readings()))
+    def daily(self, chunks: CalendarChunks | None = None) -> DataFrame:
+        """The archive's gap-free daily kWh, in ``chunks`` if those are given."""
+        return resample_daily_sum(daily_totals(self.readings()), chunks)
 
     def weather(self) -> DataFrame:
         """Each station's days, interpolated. Training and serving both take their weather from here."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import lookback, scaling, splits
 from meterflow.operators.ordering import order_series
 from meterflow.operators.readings import READING_COLUMNS, SERIES_ORDER, usable_messages
+from meterflow.operators.sample_blocks import sample_blocks
 from meterflow.plans.inputs import Inputs
 from meterflow.sources.scratch import materialize
 from meterflow.sources.store import Outputs
@@ -46,7 +47,7 @@ def holdout_by_fraction(spark: SparkSession, data_dir: str, train: float = split
 
 def lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each scaled reading with the 30 before it in its meter's train or test split."""
-    return lookback.lookback_windows(lookback.split_series(Inputs(spark, data_dir).readings()))
+    return lookback.lookback_windows(sample_blocks(Inputs(spark, data_dir).stored_readings()))
 
 
 def warm_start(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from meterflow.models.power import PowerModel
 from meterflow.operators.evaluation import power_metrics
 from meterflow.operators.lookback import LOOK_BACK, forecast_month, has_history, history_blocks, split_series
 from meterflow.operators.readings import default_month
+from meterflow.operators.sample_blocks import sample_blocks
 from meterflow.operators.scaling import fit_bounds
 from meterflow.operators.splits import is_test
 from meterflow.plans.inputs import Inputs
@@ -42,7 +43,7 @@ def first_test_predictions(
     """Take each meter's first test predictions, for a view of actual against predicted power."""
     inputs = Inputs(spark, data_dir, prepared_dir)
     model, step = inputs.power_model(model_path), F.col("position") - LOOK_BACK
-    beginnings = split_series(inputs.readings(), inputs.prepared_bounds()).where(is_test() & (step < steps))
+    beginnings = split_series(inputs.stored_readings(), inputs.prepared_bounds()).where(is_test() & (step < steps))
     forecasts = model.predict_blocks(history_blocks(beginnings)).where(has_history())
     return forecasts.select("meter_id", step.cast("int").alias("step"), "reading_id", "ts", "actual_kw", "predicted_kw")
 
@@ -96,5 +97,5 @@ def append_predictions(
 
 
 def _forecasts(inputs: Inputs, model: PowerModel) -> DataFrame:
-    series = split_series(inputs.readings(), inputs.prepared_bounds())
-    return model.predict_blocks(history_blocks(series)).where(has_history())
+    blocks = sample_blocks(inputs.stored_readings(), inputs.prepared_bounds())
+    return model.predict_blocks(blocks).where(has_history())

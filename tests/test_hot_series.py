@@ -1,6 +1,6 @@
 """The operators that split a dominant series give the same results as those that would not."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import Window
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import moment
 from meterflow.models.power import PowerModel
-from meterflow.operators import lookback, ordering, skew
+from meterflow.operators import calendar_chunks, features, lookback, ordering, resample, sample_blocks, skew, splits
 from meterflow.operators.scaling import unscaled
-from tests.support import assert_same_rows, column
+from meterflow.plans import features as feature_jobs
+from meterflow.plans import features_sql
+from tests.support import assert_same_rows, column, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -80,10 +82,48 @@ def test_forecasts_do_not_depend_on_where_blocks_are_cut(spark, odd_fleet, readi
 def test_windows_stay_within_their_split_and_skip_its_last_reading(spark):
     ramp = spark.range(200).selectExpr("id AS reading_id", "1L AS meter_id", "double(id) AS power_kw")
     ramp = ramp.withColumn("ts", moment(datetime(2024, 1, 1)))
-    windows = lookback.lookback_windows(lookback.split_series(ramp)).orderBy("reading_id").collect()
+    windows = lookback.lookback_windows(sample_blocks.sample_blocks(ramp)).orderBy("reading_id").collect()
     assert [row.reading_id for row in windows] == [*range(30, 159), *range(190, 199)]
     assert [round(199 * value) for value in (*windows[129].history, windows[129].target)] == list(range(160, 191))
-    assert lookback.lookback_windows(lookback.split_series(ramp, drop_last=False)).count() == len(windows) + 2
+    assert lookback.lookback_windows(sample_blocks.sample_blocks(ramp, drop_last=False)).count() == len(windows) + 2
+
+
+@pytest.mark.parametrize(("partitions", "batch_rows"), [(8, 17), (300, 10_000)])
+def test_samples_do_not_depend_on_where_partitions_parts_and_runs_end(
+    spark, readings, monkeypatch, partitions, batch_rows
+):
+    expected = lookback.lookback_windows(lookback.history_blocks(lookback.split_series(readings))).toArrow()
+    monkeypatch.setattr(sample_blocks, "PART_ROWS", 100)
+    monkeypatch.setattr(sample_blocks, "BLOCK_ROWS", 41)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    blocks = sample_blocks.sample_blocks(session.createDataFrame(readings.toArrow(), readings.schema))
+    assert_same_rows(lookback.lookback_windows(blocks), expected)
+
+
+def split_training_rows(totals):
+    daily = resample.resample_daily_sum(totals)
+    return splits.holdout_by_time(features.training_table(daily), 365, features.last_labelled_days(daily))
+
+
+@pytest.mark.parametrize(
+    ("operator", "lost_days"),
+    [(resample.resample_daily_sum, 0), (resample.resample_daily_mean, 0), (split_training_rows, 395)],
+)
+def test_the_days_up_to_a_reading_dated_9999_are_spread_over_all_tasks(spark, operator, lost_days):
+    ends = [(1, date(2024, 1, 1), 1, 2.0), (1, date.max, 1, 3.0)]
+    days = operator(spark.createDataFrame(ends, "meter_id bigint, day date, readings bigint, energy_kwh double"))
+    per_task = column(days.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == (date.max - date(2024, 1, 1)).days + 1 - lost_days
+    assert max(per_task) < sum(per_task) / 3
+
+
+@pytest.mark.parametrize("job", [feature_jobs.daily_features, feature_jobs.training_table, feature_jobs.holdout_by_time])
+def test_features_do_not_depend_on_where_the_calendar_is_cut(spark, odd_fleet, monkeypatch, job):
+    monkeypatch.setattr(calendar_chunks, "CHUNK_DAYS", 100)
+    assert_same_rows(job(spark, odd_fleet), run_sql(getattr(features_sql, job.__name__.upper()), odd_fleet))
 
 
 def test_copies_are_numbered_without_gaps_across_steps(spark, monkeypatch):

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from meterflow.operators import sample_blocks
 from meterflow.plans.catalog import all_jobs
+from meterflow.sources import scratch
 
 
 @pytest.fixture
@@ -25,7 +27,9 @@ def test_daily_features_parse_each_reading_once_and_shuffle_only_days(plan_of):
     assert plan.count("as timestamp_ntz") == plan.count("try_cast(global_active_power") == 1
     assert "struct<meter_id:bigint,reading_date:string,reading_time:string,global_active_power:string>" in plan
     steps = operators(plan)
-    assert steps.count("Exchange") == 2 and steps.index("HashAggregate") < steps.index("Exchange")
+    assert steps.count("Exchange") == 3 and steps.index("HashAggregate") < steps.index("Exchange")
+    # The empty days are made only after the last shuffle.
+    assert [step for step in steps if step in ("Exchange", "Generate")][-3:] == ["Generate", "Exchange", "Generate"]
 
 
 def test_a_period_total_is_one_aggregate_with_no_day_expansion(plan_of):
@@ -48,9 +52,19 @@ def test_blocks_are_not_copied_onto_each_of_their_readings(plan_of, name):
     assert "rows#" not in carried
 
 
+@pytest.mark.parametrize("name", ["lookback_windows", "predict_next_minute"])
+def test_samples_cost_one_parse_and_one_shuffle_of_the_readings(plan_of, many_partitions, monkeypatch, name):
+    store = scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, scope: rows.explain("formatted") or store(rows, scope))
+    plans = plan_of(name)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans)
+    assert sum("reading_id" in columns for columns in shuffled) == plans.count("try_cast(global_active_power") == 1
+
+
 def test_warm_up_histories_are_cut_short_before_they_are_shuffled(plan_of):
     assert re.search(r"row_number\(\), 30, Partial", plan_of("warm_start"))
 
 
-def test_tables_that_grow_with_the_fleet_are_never_forced_into_a_broadcast(plan_of, many_partitions):
+def test_tables_that_grow_with_the_fleet_are_never_forced_into_a_broadcast(plan_of, many_partitions, monkeypatch):
+    monkeypatch.setattr(sample_blocks, "MAX_BROADCAST_PARTS", 1)
     assert "Broadcast" not in plan_of("predict_30d") + plan_of("predict_next_minute")
