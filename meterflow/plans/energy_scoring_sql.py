@@ -35,11 +35,12 @@ FROM numbered LEFT JOIN (SELECT id, sum(leaf_kwh) AS predicted_kwh FROM leaves G
 """
 
 
-def latest_forecast(features: str) -> str:
-    """Each meter's forecast from the last of its origin days."""
+def latest_forecast(features: str, *shown: str) -> str:
+    """Each meter's forecast from the last of its origin days, beside the features ``shown``."""
     latest = f"""SELECT *, {FEATURE_VECTOR} AS vector FROM ({features})
         QUALIFY origin_day = max(origin_day) OVER (PARTITION BY meter_id)"""
-    return f"SELECT meter_id, origin_day, rolling_30_sum AS last_30_kwh, predicted_kwh FROM ({_predicted(latest)})"
+    columns = ", ".join(["meter_id", "origin_day", *shown, "rolling_30_sum AS last_30_kwh", "predicted_kwh"])
+    return f"SELECT {columns} FROM ({_predicted(latest)})"
 
 
 SCORE_FORECAST_REQUESTS = _predicted(REQUEST_VECTORS)

@@ -1,12 +1,14 @@
 """DuckDB SQL for what the streaming jobs have stored once all input has arrived."""
 
+from meterflow.operators.weather import MEASURES
 from meterflow.plans.anomalies_sql import ALERT_MESSAGE, scored
 from meterflow.plans.energy_scoring_sql import latest_forecast
 from meterflow.plans.features_sql import serving_features
 from meterflow.plans.inputs_sql import MESSAGES, PARSED_READINGS, READINGS_AND_MESSAGES, daily_energy
 from meterflow.plans.power_samples_sql import FEED_STARTS, warm_up
 from meterflow.plans.power_scoring_sql import predicted_power, with_history
-from meterflow.plans.weather_sql import with_weather
+from meterflow.plans.upserts_sql import UPSERT_WEATHER
+from meterflow.plans.weather_sql import interpolated, with_weather
 
 STREAM_INGEST_READINGS = f"""
 SELECT reading_id, meter_id, ts, power_kw,
@@ -19,6 +21,10 @@ STREAM_DAILY_ENERGY = f"SELECT *, energy_kwh * 60 / nullif(readings, 0) AS mean_
 
 STREAM_LATEST_FORECAST_30D = latest_forecast(serving_features(with_weather(daily_energy(READINGS_AND_MESSAGES))))
 
+STREAM_WEATHER_INTO_FORECASTS = latest_forecast(
+    serving_features(with_weather(daily_energy(READINGS_AND_MESSAGES), interpolated(UPSERT_WEATHER))), *MEASURES
+)
+
 STREAM_ANOMALY_ALERTS = f"""
 SELECT message_id, meter_id, ts, power_kw, score, {ALERT_MESSAGE} AS message FROM ({scored(MESSAGES)}) WHERE is_anomaly
 """

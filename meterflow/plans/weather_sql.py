@@ -33,9 +33,13 @@ _INTERPOLATED = """coalesce(
         / (min(if({m} IS NULL, NULL, day)) OVER onward - max(if({m} IS NULL, NULL, day)) OVER upto),
     last_value({m} IGNORE NULLS) OVER upto)"""
 
-INTERPOLATE_WEATHER = f"""
-SELECT station_id, day, {for_each_measure(_INTERPOLATED)} FROM ({NORMALIZE_WEATHER}) {_BEFORE_AND_AFTER}
-"""
+
+def interpolated(weather: str) -> str:
+    """Each station's days with their missing measures filled in."""
+    return f"SELECT station_id, day, {for_each_measure(_INTERPOLATED)} FROM ({weather}) {_BEFORE_AND_AFTER}"
+
+
+INTERPOLATE_WEATHER = interpolated(NORMALIZE_WEATHER)
 
 BACKFILL_WEATHER = f"""
 SELECT station_id, day, {for_each_measure("first_value({m} IGNORE NULLS) OVER onward")}
@@ -43,11 +47,11 @@ FROM ({NORMALIZE_WEATHER}) {_BEFORE_AND_AFTER}
 """
 
 
-def with_weather(daily: str) -> str:
+def with_weather(daily: str, weather: str = INTERPOLATE_WEATHER) -> str:
     """Daily kWh beside the weather of each meter's station."""
     return f"""
 SELECT meter_id, day, station_id, energy_kwh, tavg, tmin, tmax, prcp, wspd
-FROM ({daily}) JOIN meters USING (meter_id) JOIN ({INTERPOLATE_WEATHER}) USING (station_id, day)
+FROM ({daily}) JOIN meters USING (meter_id) JOIN ({weather}) USING (station_id, day)
 """
 
 

@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 # Additions are compacted after this many, which bounds the files and the merging left to readers.
 COMPACT_AFTER = 32
 
-_MARKER = "_commit.json"
+COMMIT_MARKER = "_commit.json"
 _PART = "part"
 _FOLDER_NAME = re.compile(r"version=(\d{10})\.(full|added)\.([^/]*)")
 
@@ -62,7 +62,7 @@ class StoredTable:
         self.location = Location(spark, path)
         self.keys = list(keys)
         self._partition = partition
-        self._versions = self._list(holding=_MARKER)
+        self._versions = self._list(holding=COMMIT_MARKER)
         self._last_number = max((version.number for version in self._list()), default=0)
         self._markers: dict[_Version, dict[str, Any]] = {}
 
@@ -136,7 +136,7 @@ class StoredTable:
 
     def _marker(self, version: _Version) -> dict[str, Any]:
         if version not in self._markers:
-            self._markers[version] = json.loads((self.location / version.folder / _MARKER).read_text())
+            self._markers[version] = json.loads((self.location / version.folder / COMMIT_MARKER).read_text())
         return self._markers[version]
 
     def _layout(self) -> dict[str, Any]:
@@ -203,7 +203,7 @@ class StoredTable:
             "folders": [*taken_over, *own],
             "properties": dict(properties or {}),
         }
-        (folder / _MARKER).write_text(json.dumps(marker))
+        (folder / COMMIT_MARKER).write_text(json.dumps(marker))
         self._versions.append(version)
 
 

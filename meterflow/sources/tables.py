@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.errors import MissingInputError
 from meterflow.sources.folders import Location
-from meterflow.sources.store import StoredTable
+from meterflow.sources.store import COMMIT_MARKER, StoredTable
 
 # The columns that the jobs use. A table may have more.
 SCHEMAS = {
@@ -77,6 +77,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of each of an input table's files. None is opened."""
+    require_tables(spark, data_dir, name)
+    table = table_location(spark, data_dir, name)
+    folders = [table / version for version in table.folders("version=*", holding=COMMIT_MARKER)] or [table]
+    return spark.read.load(list(map(str, folders)), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, oldest first, with the declared schema."""
     require_tables(spark, data_dir, name)

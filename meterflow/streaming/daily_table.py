@@ -22,11 +22,11 @@ class DailyTable:
 
     def __init__(self, outputs: Outputs, name: str, first_load: DataFrame | None = None):
         self.table = outputs.table(name, METER_DAY, month_partition())
-        self._spans = outputs.table(f"{name}_spans", ["meter_id"])
+        self.spans = outputs.table(f"{name}_spans", ["meter_id"])
         self._increments, self._ids = outputs.table(f"{name}_increments"), outputs.table(f"{name}_ids")
-        if not self._spans.exists():
+        if not self.spans.exists():
             days = no_rows(outputs.spark, _NO_DAYS) if first_load is None else first_load
-            self._spans.replace(day_spans(self.table.initialize(days.withColumn("change", F.lit(KEPT)))))
+            self.spans.replace(day_spans(self.table.initialize(days.withColumn("change", F.lit(KEPT)))))
 
     @scratch_scope()
     def merge(self, readings: DataFrame, row_id: str) -> None:
@@ -44,10 +44,10 @@ class DailyTable:
             label = f"merge-{len(self._increments.labels()) + 1}"
             self._increments.append(daily_totals(new), label)
             self._ids.append(new.select(row_id), label)
-        for label in self._ids.labels(missing_from=self._spans):
+        for label in self._ids.labels(missing_from=self.spans):
             self._count_in(self._increments.read_label(label), label)
 
     def _count_in(self, totals: DataFrame, label: str) -> None:
-        old_spans = self._spans.read().join(totals, "meter_id", "left_semi")
+        old_spans = self.spans.read().join(totals, "meter_id", "left_semi")
         self.table.upsert(daily_changes(self.table.read_near(totals), old_spans, totals), label)
-        self._spans.upsert(day_spans(span_ends(old_spans).union(totals.select(METER_DAY))), label)
+        self.spans.upsert(day_spans(span_ends(old_spans).union(totals.select(METER_DAY))), label)
