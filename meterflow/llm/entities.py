@@ -69,7 +69,7 @@ def unescaped(piece: Column) -> Column:
 
 
 def possible_names(texts: DataFrame) -> DataFrame:
-    """From each ``row``'s ``marked`` text, every ``run`` that could be a name, with text ``before`` and ``after`` it."""
+    """From each ``row``'s ``marked`` text, every ``run`` that may be a name, and what is ``before`` and ``after``."""
 
     def in_context(piece: Column, place: Column) -> Column:
         length = F.lit(_CONTEXT_LENGTH)

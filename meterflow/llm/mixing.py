@@ -36,9 +36,10 @@ def mix_sources(
     Returns per document: ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` (words,
     repeats counted), ``copies`` and ``source``. It depends on ``seed`` but not on row order or partitioning.
 
-    Null is a source like any other, and a null text has size 0. A quality that is null, NaN or not positive
-    puts a document last, and equal keys are ordered by id. Rows without an id are left out, rows that share an
-    id are one document, other columns are ignored, and an empty table gives no rows.
+    Null is a source like any other. A null text has size 0, and a very long one is counted and taken whole. A
+    quality that is null, NaN or not positive puts a document last, and equal keys are ordered by id. Rows without
+    an id are left out, rows that share an id are one document, other columns are ignored, and an empty table gives
+    no rows.
     """
     quality = prose_share(text_or_empty()) if quality is None else quality
     described = identified(

@@ -173,7 +173,8 @@ def _mean_log_ratios(words: Words, expressions: KeyedTable, pairs: KeyedTable) -
     own = []
     for name in CLASSES:
         totals, unigrams = expressions[f"{name}_total"][contexts], expressions[f"{name}_unigram"][followers]
-        mass = np.maximum(pairs[name][seen] - DISCOUNT, 0) + DISCOUNT * expressions[f"{name}_types"][contexts] * unigrams
+        freed = DISCOUNT * expressions[f"{name}_types"][contexts]
+        mass = np.maximum(pairs[name][seen] - DISCOUNT, 0) + freed * unigrams
         own.append(np.where(totals > 0, mass / np.maximum(totals, 1), unigrams))
     mean, kept = (own[0] + own[1]) / 2, expressions["weight"][followers] * (own[1] - own[0]) / 2
     surpluses = expressions["surplus"][contexts]

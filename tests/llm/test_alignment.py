@@ -129,7 +129,8 @@ def test_a_very_long_text_is_aligned_by_many_tasks(spark, aligner, many_partitio
 
 
 def test_odd_rows(spark, aligner):
-    rows = [(1, None), (2, ""), (3, " "), (4, "a ▁ b"), (5, "twice "), (5, "twice "), (None, "twice"), (6, "x" * 70_000)]
+    rows = [(1, None), (2, ""), (3, " "), (4, "a ▁ b"), (5, "twice "), (5, "twice "), (None, "twice")]
+    rows.append((6, "x" * 70_000))
     assert described(spark, aligner, rows) == brute_force(rows)
     assert described(spark, aligner, []) == Counter()
 

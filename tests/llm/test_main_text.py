@@ -183,7 +183,7 @@ def test_a_character_reference_of_any_length_is_read():
 
 
 def made_up_page(generator):
-    """A page in a random layout, with or without telling markup, and the lines of the article that it was built from."""
+    """A page in a random layout, with or without telling markup, and the lines of its article."""
 
     def element(choices, content):
         opening = generator.choice(choices)

@@ -1,7 +1,9 @@
+import math
 import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from meterflow.llm.mixing import cycling_weights, mix_sources, prose_share
@@ -56,6 +58,25 @@ def test_sources_come_near_their_capped_targets_in_whole_epochs_and_one_more(spa
     assert by_id(mix_sources(rearranged, weights(spark, by_source.items()))) == rows
 
 
+def test_the_documents_taken_are_those_of_a_plain_loop_and_equal_keys_go_by_id(spark, uneven_rows, many_partitions):
+    def key(doc_id, source):
+        hashed = xxhash.xxh64_intdigest(bytes(4), xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        return -math.log(((hashed >> 11) + 1) / 2**53) / (math.inf if source == "Z" else 1 + doc_id % 5), doc_id
+
+    by_source, sizes, expected = {"": 1, "Z": 2, "a": 3, "b": 1, "\uffff": 1, "😀": 2, None: 1}, Counter(), {}
+    for _, text, source in uneven_rows:
+        sizes[source] += len(text.split())
+    for source, target in targets_by_resharing(sizes, by_source).items():
+        epochs, rest = divmod(target, sizes[source])
+        for (_, doc_id), text in sorted((key(doc_id, own), text) for doc_id, text, own in uneven_rows if own == source):
+            expected[doc_id] = epochs + (len(text.split()) / 2 < rest)
+            rest -= len(text.split())
+
+    quality = F.when(F.col("source") == "Z", math.inf).otherwise(1 + F.col("doc_id") % 5)
+    mixed = mix_sources(documents(spark, uneven_rows), weights(spark, by_source.items()), quality=quality)
+    assert dict(mixed.select("doc_id", "copies").collect()) == expected
+
+
 def test_of_two_documents_the_better_is_chosen_in_proportion_to_its_quality(spark):
     docs = documents(spark, [(doc_id, "word", str(doc_id // 2)) for doc_id in range(4000)])
     mixed = mix_sources(docs, cycling_weights(docs, [1]), budget_share=0.5, quality=1 + F.col("doc_id") % 2 * 3)

@@ -126,6 +126,12 @@ def test_the_layout_of_a_corpus_has_the_right_checksums_and_hardly_any_waste(spa
     assert sequences <= sum(row.length for row in layout) / 4096 + 2
 
 
+def test_equal_lengths_are_placed_in_the_order_of_their_ids(spark):
+    rows = [(2, 0, 20), (1, 1, 20), (3, 0, 20), (1, 0, 20)]
+    tied = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    assert [row[3:] for row in sorted(pack_pieces(tied, 64).collect())] == [(0, 0), (0, 20), (0, 40), (1, 0)]
+
+
 def test_empty_tables_and_blank_texts(spark):
     for rows in ([], [(1, None)]):
         pieces = token_pieces(documents(spark, rows), tokenizer_file(), 1, 64, wordwise=True)

@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, losing_shuffle_files
 def test_lost_shuffle_files_change_no_result(spark, sample_data, many_partitions):
     def results():
         shuffling = (corpus_pipeline.run, jobs.repeated_passages, jobs.document_fingerprints, jobs.pseudonymised_texts)
+        shuffling += (jobs.shared_lines, jobs.benchmark_matches, jobs.token_alignments)
         return [job(spark, str(sample_data / "sf0.001")).toArrow() for job in shuffling]
 
     undisturbed = results()
