@@ -120,7 +120,9 @@ def test_the_days_up_to_a_reading_dated_9999_are_spread_over_all_tasks(spark, op
     assert max(per_task) < sum(per_task) / 3
 
 
-@pytest.mark.parametrize("job", [feature_jobs.daily_features, feature_jobs.training_table, feature_jobs.holdout_by_time])
+@pytest.mark.parametrize(
+    "job", [feature_jobs.daily_features, feature_jobs.training_table, feature_jobs.holdout_by_time]
+)
 def test_features_do_not_depend_on_where_the_calendar_is_cut(spark, odd_fleet, monkeypatch, job):
     monkeypatch.setattr(calendar_chunks, "CHUNK_DAYS", 100)
     assert_same_rows(job(spark, odd_fleet), run_sql(getattr(features_sql, job.__name__.upper()), odd_fleet))
