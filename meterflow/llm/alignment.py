@@ -11,9 +11,9 @@ texts are one range and never move. The ranges of a long text go to different ta
 their fragments.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import count
+from itertools import count, starmap
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,10 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterflow.llm.arrays import from_binary, offsets_of, run_lengths
 from meterflow.llm.documents import document_id, text_or_empty
-from meterflow.llm.fragments import GROUP_SIZE, TOKEN_ID, Fragment, Tokens, fragments, links
+from meterflow.llm.fragments import Fragment, Tokens, fragments, links
 from meterflow.llm.lookups import KeyedTable, map_with_tables
 from meterflow.llm.token_bytes import ByteTokenizer, TokenizerFile, spaced_words, word_borders
-from meterflow.llm.words import bounded_slices
+from meterflow.llm.words import bounded_slices, with_one_vocabulary
 from meterflow.sources.scratch import materialize
 
 CHUNK_BYTES = 32 << 10
@@ -37,18 +37,22 @@ FAN_IN = 8
 
 # Texts that share one vocabulary of words. The more there are, the smaller the share that has to be encoded.
 _BYTES_PER_VOCABULARY = 32 << 20
+# Work on tokens needs many times the memory of their text, so they are handled and stored in small portions.
+_SLICE_BYTES = 1 << 20
+_STORAGE = {"compression": "zstd", "parquet.block.size": str(2 << 20), "parquet.page.size.row.check.min": "1"}
 _PLACE = ["doc_id", "row", "chunk"]
 # ``text`` reaches from a word border before the chunk's range to one after it. ``first`` and ``end`` lie in it.
 _CHUNK = pa.struct({"text": pa.binary(), "first": pa.int64(), "end": pa.int64()})
 _CUT_TEXTS = pa.schema({"doc_id": pa.int64(), "levels": pa.int32(), "chunks": pa.list_(_CHUNK)})
 _FRAGMENTS = "doc_id long, row long, chunk int, a_ids binary, b_ids binary, sizes binary, faithful boolean"
+_ALIGNMENTS = "doc_id long, a_ids binary, b_ids binary, group_bits binary"
 _DESCRIPTIONS = """
     doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string
 """
 # What follows an id: within a side, after the A side, after a group, and at the end.
 _SEPARATORS = (",", "|", ";", "")
 
-_alignment_slices = partial(bounded_slices, column="a_ids")
+_alignment_slices = partial(bounded_slices, limit=_SLICE_BYTES, column="a_ids")
 
 
 class TokenAligner:
@@ -59,11 +63,12 @@ class TokenAligner:
         self._token_lengths = [file.load().lengths for file in self._files]
 
     def align(self, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, fan_in: int = FAN_IN) -> DataFrame:
-        """Per row, as a scratch table: ``doc_id``, ``a_ids``, ``b_ids`` and ``group_sizes``.
+        """Per row, as a scratch table: ``doc_id`` and, all binary, ``a_ids``, ``b_ids`` and ``group_bits``.
 
-        All three are binary and hold little-endian 32-bit numbers. ``group_sizes`` has each group's numbers of A
-        and of B tokens; groups end wherever tokens of both sides end. Both sides encode a space and the whole text,
-        in which the strings of special tokens are plain text. The result does not depend on the other arguments.
+        Ids are little-endian and unsigned, of 16 bits or, if a vocabulary needs it, 32. Groups end wherever tokens of
+        both sides end. Each is a 0 bit per A token and then a 1 bit per B token, highest bit first. Both sides encode
+        a space and the whole text, in which the strings of special tokens are plain text. The result does not depend
+        on the other arguments.
 
         A text that is null or empty, or that either side's tokens do not spell exactly, has no tokens. Every row is
         a document, also if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
@@ -73,20 +78,20 @@ class TokenAligner:
         spaced = F.when(text_or_empty() != "", F.concat(F.lit(" "), text_or_empty())).otherwise("")
         texts, size = docs.select(document_id(), spaced.cast("binary").alias("text")), F.length("text").cast("long")
         whole = {"row": F.lit(0).cast("long"), "chunk": F.lit(0), "first": F.lit(0).cast("long"), "end": size}
-        finished = [self._fragments(texts.where(size <= chunk_bytes).withColumns(whole))]
+        finished = [self._fragments(texts.where(size <= chunk_bytes).withColumns(whole), is_last=True)]
 
         cut_into_chunks = partial(_cut_into_chunks, chunk_bytes=chunk_bytes, fan_in=fan_in)
         cut = texts.where(size > chunk_bytes).mapInArrow(cut_into_chunks, from_arrow_schema(_CUT_TEXTS))
         numbered = cut.withColumn("row", F.monotonically_increasing_id())
         exploded = numbered.select("doc_id", "row", "levels", F.posexplode("chunks").alias("chunk", "range"))
-        chunks = materialize(exploded.select(*_PLACE, "levels", "range.*"), compression="zstd")
+        chunks = materialize(exploded.select(*_PLACE, "levels", "range.*"), **_STORAGE)
         # Each text goes through only as many levels as it needs.
         for levels in sorted(chunks.agg(F.collect_set("levels")).first()[0]):
-            tree = self._fragments(chunks.where(F.col("levels") == levels).repartition("row", "chunk"))
-            for _ in range(levels):
-                tree = _join_neighbours(tree, fan_in)
+            tree = self._fragments(chunks.where(F.col("levels") == levels).repartition("row", "chunk"), is_last=False)
+            for level in range(1, levels + 1):
+                tree = _join_neighbours(tree, fan_in, *self._output(is_last=level == levels))
             finished.append(tree)
-        return materialize(_closed(reduce(DataFrame.union, finished)), compression="zstd")
+        return materialize(reduce(DataFrame.union, finished), **_STORAGE)
 
     def link_counts(self, alignments: DataFrame) -> DataFrame:
         """For each ``a_id`` and ``b_id`` whose bytes overlap somewhere, the number of ``documents`` where they do.
@@ -119,7 +124,7 @@ class TokenAligner:
         key = F.col("a_id").cast("long") * len(lengths[1]) + F.col("b_id")
         counts = materialize(link_counts.select(key.alias("key"), "documents", is_best.cast("byte").alias("is_best")))
         return map_with_tables(
-            alignments.select("doc_id", "a_ids", "b_ids", "group_sizes"),
+            alignments.select("doc_id", "a_ids", "b_ids", "group_bits"),
             [counts],
             lambda part: [_distinct_links(part, lengths).pairs],
             partial(_described, token_lengths=lengths),
@@ -127,16 +132,22 @@ class TokenAligner:
             _alignment_slices,
         )
 
-    def _fragments(self, chunks: DataFrame) -> DataFrame:
-        files = self._files
+    def _fragments(self, chunks: DataFrame, is_last: bool) -> DataFrame:
+        files, (to_rows, schema) = self._files, self._output(is_last)
 
         def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizers = None
             for batch in bounded_slices(batches, _BYTES_PER_VOCABULARY):
                 tokenizers = tokenizers or [file.load() for file in files]
-                yield from _aligned(batch, tokenizers)
+                yield from starmap(to_rows, _aligned(batch, tokenizers))
 
-        return chunks.select(*_PLACE, "text", "first", "end").mapInArrow(align, _FRAGMENTS)
+        return chunks.select(*_PLACE, "text", "first", "end").mapInArrow(align, schema)
+
+    def _output(self, is_last: bool) -> tuple[Callable[..., pa.RecordBatch], str]:
+        """How a step writes its fragments, and the schema of that. The last step's are those of whole texts."""
+        if is_last:
+            return partial(_alignment_rows, id_type=_id_type(self._token_lengths)), _ALIGNMENTS
+        return _fragment_rows, _FRAGMENTS
 
 
 def _cut_into_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int, fan_in: int) -> Iterator[pa.RecordBatch]:
@@ -155,15 +166,15 @@ def _cut_into_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int, fan_in
         yield pa.record_batch({"doc_id": part["doc_id"], "levels": levels, "chunks": chunks}, _CUT_TEXTS)
 
 
-def _aligned(chunks: pa.RecordBatch, tokenizers: Sequence[ByteTokenizer]) -> Iterator[pa.RecordBatch]:
-    words, done = spaced_words(chunks["text"]), 0
-    sides = [(tokenizer.ids_per_word(words.vocabulary), tokenizer.lengths) for tokenizer in tokenizers]
-    for part in bounded_slices([chunks]):
-        codes = words.codes[words.offsets[done] : words.offsets[done + len(part)]]
-        a, b = (_tokens(ids_per_word.take(codes).values.to_numpy(), lengths) for ids_per_word, lengths in sides)
+def _aligned(chunks: pa.RecordBatch, tokenizers: Sequence[ByteTokenizer]) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Slices of the chunks, each with its chunks' fragments."""
+    parts = list(bounded_slices([chunks], _SLICE_BYTES))
+    sliced = with_one_vocabulary(spaced_words(part["text"]) for part in parts)
+    sides = [(tokenizer.ids_per_word(sliced[0].vocabulary), tokenizer.lengths) for tokenizer in tokenizers]
+    for part, words in zip(parts, sliced, strict=True):
+        a, b = (_tokens(ids_per_word.take(words.codes).values.to_numpy(), lengths) for ids_per_word, lengths in sides)
         starts = offsets_of(pc.binary_length(part["text"]).to_numpy())[:-1, None]
-        yield _fragment_rows(part, list(fragments(a, b, starts + np.column_stack([part["first"], part["end"]]))))
-        done += len(part)
+        yield part, list(fragments(a, b, starts + np.column_stack([part["first"], part["end"]])))
 
 
 def _tokens(ids: np.ndarray, token_lengths: np.ndarray) -> Tokens:
@@ -175,25 +186,25 @@ def _fragment_rows(places: pa.RecordBatch, found: Sequence[Fragment]) -> pa.Reco
     return pa.record_batch([*places.select(_PLACE).columns, *columns], [*_PLACE, *Fragment._fields])
 
 
-def _join_neighbours(rows: DataFrame, fan_in: int) -> DataFrame:
+def _alignment_rows(places: pa.RecordBatch, found: Sequence[Fragment], id_type: np.dtype) -> pa.RecordBatch:
+    columns = map(pa.array, zip(*(fragment.closed(id_type) for fragment in found), strict=True))
+    return pa.record_batch([places["doc_id"], *columns], ["doc_id", "a_ids", "b_ids", "group_bits"])
+
+
+def _id_type(token_lengths: Sequence[np.ndarray]) -> np.dtype:
+    return np.dtype("<u2" if max(map(len, token_lengths)) <= 2**16 else "<u4")
+
+
+def _join_neighbours(rows: DataFrame, fan_in: int, to_rows: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     """One level of the tree: every ``fan_in`` consecutive fragments of a text become one."""
 
     def join(neighbours: pa.Table) -> pa.Table:
         in_order = neighbours.sort_by("order").select(Fragment._fields).to_pylist()
         joined = reduce(Fragment.then, (Fragment.from_row(**row) for row in in_order))
-        return pa.table(_fragment_rows(neighbours.to_batches()[0][:1], [joined]))
+        return pa.table(to_rows(neighbours.to_batches()[0][:1], [joined]))
 
     parents = rows.withColumns({"order": F.col("chunk"), "chunk": F.floor(F.col("chunk") / fan_in).cast("int")})
-    return parents.groupBy("row", "chunk").applyInArrow(join, _FRAGMENTS)
-
-
-def _closed(whole: DataFrame) -> DataFrame:
-    """The fragments of whole texts as alignments. A text's start closes the prefix, and its suffix is empty."""
-    group_sizes = F.substring("sizes", 1, F.length("sizes") - GROUP_SIZE.itemsize)
-    parts = {"a_ids": F.col("a_ids"), "b_ids": F.col("b_ids"), "group_sizes": group_sizes}
-    return whole.select(
-        "doc_id", *(F.when(F.col("faithful"), part).otherwise(F.lit(b"")).alias(name) for name, part in parts.items())
-    )
+    return parents.groupBy("row", "chunk").applyInArrow(join, schema)
 
 
 class _Links(NamedTuple):
@@ -205,7 +216,7 @@ class _Links(NamedTuple):
 
 
 def _distinct_links(alignments: pa.RecordBatch, token_lengths: Sequence[np.ndarray]) -> _Links:
-    (a_ids, n_a), (b_ids, _) = (from_binary(alignments[side], TOKEN_ID) for side in ("a_ids", "b_ids"))
+    (a_ids, n_a), (b_ids, _) = (from_binary(alignments[side], _id_type(token_lengths)) for side in ("a_ids", "b_ids"))
     a_places, b_places = links(*map(_tokens, (a_ids, b_ids), token_lengths))
     row_bits = len(alignments).bit_length()
     a_codes = (a_ids.astype(np.int64) * len(token_lengths[1]) << row_bits) + np.repeat(np.arange(len(n_a)), n_a)
@@ -225,30 +236,29 @@ def _described(alignments: pa.RecordBatch, counts: KeyedTable, token_lengths: Se
         np.add.at(sums, found.documents, found.occurrences * values)
         return sums
 
-    def items(column: str, item: np.dtype) -> np.ndarray:
-        return pc.binary_length(alignments[column]).to_numpy().astype(np.int64) // item.itemsize
-
+    (a_ids, n_a), (b_ids, n_b) = (from_binary(alignments[side], _id_type(token_lengths)) for side in ("a_ids", "b_ids"))
+    packed = zip(alignments["group_bits"].to_pylist(), n_a + n_b, strict=True)
+    is_b = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=size) for bits, size in packed]) == 1
+    ids, text_borders = np.empty(len(is_b), np.int32), offsets_of(n_a + n_b)
+    ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = a_ids, b_ids
+    side_ends = np.cumsum(run_lengths(is_b)[1]) - 1
     return pa.record_batch(
         {
             "doc_id": alignments["doc_id"],
-            "n_a": items("a_ids", TOKEN_ID),
-            "n_b": items("b_ids", TOKEN_ID),
-            "n_groups": items("group_sizes", GROUP_SIZE),
+            "n_a": n_a,
+            "n_b": n_b,
+            "n_groups": np.diff(side_ends.searchsorted(text_borders)) // 2,
             "n_links": sum_over_links(1),
             "n_best": sum_over_links(counts["is_best"][places]),
             "count_sum": sum_over_links(counts["documents"][places]),
-            "groups": _spelled_groups(alignments),
+            "groups": _spelled_groups(ids, side_ends, text_borders),
         }
     )
 
 
-def _spelled_groups(alignments: pa.RecordBatch) -> pa.Array:
-    (a_ids, n_a), (b_ids, n_b) = (from_binary(alignments[side], TOKEN_ID) for side in ("a_ids", "b_ids"))
-    sides = from_binary(alignments["group_sizes"], GROUP_SIZE)[0].ravel()
-    is_b = np.repeat(np.arange(len(sides)) % 2 == 1, sides)
-    ids = np.empty(len(is_b), np.int32)
-    ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = a_ids, b_ids
-    separators, side_ends, text_borders = np.zeros(len(ids), np.int32), np.cumsum(sides) - 1, offsets_of(n_a + n_b)
+def _spelled_groups(ids: np.ndarray, side_ends: np.ndarray, text_borders: np.ndarray) -> pa.Array:
+    """``ids`` has each group's A side and then its B side, and ``side_ends`` the place of each side's last token."""
+    separators = np.zeros(len(ids), np.int32)
     for separator, lasts in enumerate([side_ends[::2], side_ends[1::2], text_borders[text_borders > 0] - 1], 1):
         separators[lasts] = separator
     is_used = np.bincount(ids) > 0

@@ -62,6 +62,16 @@ class Fragment(NamedTuple):
             self.faithful and right.faithful,
         )
 
+    def closed(self, id_type: np.dtype) -> tuple[bytes, bytes, bytes]:
+        """A whole text's A ids, B ids and groups, each as a 0 bit per A token and then a 1 bit per B token.
+
+        The text's start closes the prefix, and its suffix is empty.
+        """
+        if not self.faithful:
+            return b"", b"", b""
+        bits = np.packbits(np.repeat(np.arange(self.sizes.size) % 2 == 1, self.sizes.ravel()))
+        return self.a_ids.astype(id_type).tobytes(), self.b_ids.astype(id_type).tobytes(), bits.tobytes()
+
 
 def fragments(a: Tokens, b: Tokens, ranges: np.ndarray) -> Iterator[Fragment]:
     """From two tokenizations of the same bytes, the fragment of each row of ``ranges``: (first byte, end)."""

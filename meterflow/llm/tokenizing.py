@@ -12,7 +12,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from meterflow.llm.arrays import expand, offsets_of
 from meterflow.llm.documents import document_id, text_or_empty
-from meterflow.llm.words import Words, bounded_slices
+from meterflow.llm.words import Words, bounded_slices, with_one_vocabulary
 
 ID_TYPE = np.dtype("<u4")
 # Texts that share one vocabulary. The more there are, the smaller the share of their words that are distinct.
@@ -84,10 +84,10 @@ class _WordEncoder(_TextEncoder):
         self._ending_ids = [number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
 
     def encode(self, slices: Sequence[pa.Array]) -> Iterator[pa.LargeListArray]:
-        sliced = _with_one_vocabulary(slices)
+        sliced = with_one_vocabulary(map(Words.of, slices))
         spellings = (part["text"] for part in bounded_slices([pa.record_batch({"text": sliced[0].vocabulary})]))
         apart = [pc.replace_substring_regex(words, r"([A-Za-z])([.,;:!?]+)$", r"\1 \2") for words in spellings]
-        parts = _with_one_vocabulary(apart or [sliced[0].vocabulary])
+        parts = with_one_vocabulary(map(Words.of, apart or [sliced[0].vocabulary]))
         ids_per_part = self._ids_per_part(parts[0].vocabulary)
         ids_per_word = pa.concat_arrays([_spelled_out(words, ids_per_part) for words in parts])
         return (_spelled_out(words, ids_per_word) for words in sliced)
@@ -109,18 +109,6 @@ class _WordEncoder(_TextEncoder):
         return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(is_text)[is_end]), ids[is_text])
 
 
-def _with_one_vocabulary(slices: Sequence[pa.Array]) -> list[Words]:
-    """The words of each slice of texts. Only one slice at a time is held as separate strings."""
-    sliced = [Words.of(texts) for texts in slices]
-    shared = pa.concat_arrays([words.vocabulary for words in sliced]).dictionary_encode()
-    codes = shared.indices.to_numpy()
-    for number, words in enumerate(sliced):
-        sliced[number] = Words(shared.dictionary, codes[words.codes], words.offsets)
-        codes = codes[len(words.vocabulary) :]
-    pa.default_memory_pool().release_unused()
-    return sliced
-
-
 def _spelled_out(words: Words, ids_per_word: pa.LargeListArray) -> pa.LargeListArray:
     """The ids of each text, given those of each word of the vocabulary."""
     in_order = ids_per_word.take(words.codes)

@@ -68,3 +68,15 @@ class Words:
         stretches, places = expand(lengths)
         spelled = self.vocabulary.take(self.codes[starts[stretches] + places])
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(lengths), spelled), " ")
+
+
+def with_one_vocabulary(slices: Iterable[Words]) -> list[Words]:
+    """The words of some slices of texts, recoded to share a vocabulary. Splitting them slice by slice saves memory."""
+    sliced = list(slices)
+    shared = pa.concat_arrays([words.vocabulary for words in sliced]).dictionary_encode()
+    codes = shared.indices.to_numpy()
+    for number, words in enumerate(sliced):
+        sliced[number] = Words(shared.dictionary, codes[words.codes], words.offsets)
+        codes = codes[len(words.vocabulary) :]
+    pa.default_memory_pool().release_unused()
+    return sliced

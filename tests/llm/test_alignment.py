@@ -118,9 +118,9 @@ def test_a_deep_tree_of_tiny_chunks_and_joined_counts_change_nothing(spark, alig
 def test_a_very_long_text_is_aligned_by_many_tasks(spark, aligner, many_partitions, monkeypatch):
     join_neighbours, tasks = alignment._join_neighbours, []
 
-    def watched(rows, fan_in):
+    def watched(rows, *rest):
         tasks.append(None if tasks else rows.select(F.spark_partition_id()).distinct().count())
-        return join_neighbours(rows, fan_in)
+        return join_neighbours(rows, *rest)
 
     monkeypatch.setattr(alignment, "_join_neighbours", watched)
     rows = [(1, " ".join(f"wörd{number}" for number in range(60_000)))]
