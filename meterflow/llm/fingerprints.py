@@ -45,7 +45,9 @@ def weighted_fingerprints(
     ceiling = F.col("ceiling")
     contenders = (
         weighted.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .select("*", parsed_once(ceiling=F.least(*leading_keys, F.lit(None))))
+        # Only a projection shares the keys' common parts. Repeated, they make a method too long for the JVM to compile.
+        .withColumn("leading_key", F.least(*leading_keys, F.lit(None)))
+        .select(*slots, "sample", "weighted", parsed_once(ceiling=F.col("leading_key")))
         .select(*slots, "sample", "ceiling", F.inline_outer("weighted"))
         .where(ceiling.isNull() | (lower_bound <= ceiling))
         .select(*slots, "sample", "ceiling", parsed_once(key=key))
