@@ -128,9 +128,10 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores_by_joins(spark, mo
 
 
 def test_a_very_long_labelled_text_is_learned_to_its_end(spark, model, examples):
-    grown = fitted(spark, [*examples[:400], (" ".join([*fresh_words("long", 100) * 3000, "utter snarf"]), 1)])
+    without_stems = [f"{number:02}" for number in range(100)]
+    grown = fitted(spark, [*examples[:400], (" ".join([*without_stems * 3000, "utter snarf"]), 1)])
     assert grown.pairs.count() == model.pairs.count() + 103
-    assert scored(spark, grown, ["v1 snarf v2", "v1 wlongx1 v2"]) == [1, 0]
+    assert scored(spark, grown, ["v1 snarf v2", "v1 42 v2"]) == [1, 0]
 
 
 def test_case_punctuation_and_unseen_endings_hide_no_insult(spark, model):
