@@ -24,10 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.mapInArrow(_unite, _FOREST)
     while True:
         forest = materialize(edges.repartition("node").mapInArrow(_unite, _FOREST))
-        if _is_flat(forest):
+        inner = materialize(_inner_nodes(forest))
+        if inner.isEmpty():
             return forest
-        parents = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")
-        climbed = salted_join(forest, parents, ["root"], "node", "left", rows_per_salt=ROWS_PER_SALT)
+        climbed = salted_join(forest, inner.drop("count"), ["root"], "node", "left", inner, ROWS_PER_SALT)
         edges = climbed.select("node", F.coalesce("above", "root").alias("root"))
 
 
@@ -37,11 +37,11 @@ def with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every id is either a root, or a node with exactly one root."""
-    roles = forest.select(F.stack(F.lit(2), "node", F.lit(1), "root", F.lit(0)).alias("id", "is_node"))
-    counted = roles.groupBy("id").agg(F.count("*").alias("roles"), F.max("is_node").alias("is_node"))
-    return counted.where((F.col("roles") > 1) & (F.col("is_node") == 1)).count() == 0
+def _inner_nodes(forest: DataFrame) -> DataFrame:
+    """The nodes that are also a ``root`` or have several, with the smallest ``above`` them and a ``count`` of links."""
+    roles = forest.select(F.stack(F.lit(2), "node", "root", "root", F.lit(None)).alias("root", "above"))
+    counted = roles.groupBy("root").agg(F.min("above").alias("above"), F.count("*").alias("count"))
+    return counted.where((F.col("count") > 1) & F.col("above").isNotNull())
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

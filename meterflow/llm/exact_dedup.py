@@ -17,7 +17,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -81,12 +82,12 @@ def deduplicate(docs: DataFrame, history: DigestIndex | None = None) -> Deduplic
     rows = materialize(one_per_id(identified(docs, digest.alias("digest"), n_chars.alias("n_chars"))))
     is_new, winners_stay = F.lit(True), history is not None
     if history is None:
-        is_new = F.col("doc_id") > F.lit(rows.agg(F.percentile_approx("doc_id", 0.5, 100)).first()[0])
-        history = DigestIndex.build(_groups(rows.where(~is_new)))
+        median_id, n_rows = rows.agg(F.percentile_approx("doc_id", 0.5, 100), F.count("*")).first()
+        is_new = F.col("doc_id") > F.lit(median_id)
+        history = DigestIndex.of(_groups(rows.where(~is_new)), n_rows // 2)
     looked_up, is_member = materialize(history.lookup(rows, "doc_id")), F.col("keep_id").isNotNull()
-    members = _counting_new_copies(looked_up.where(is_member), is_new, winners_stay)
-    nonmembers = looked_up.where(~is_member).drop(*_GROUP)
-    return Deduplicated(members.unionByName(_with_groups(nonmembers, _groups(nonmembers), "group_size")))
+    amended_slots = _counting_in(looked_up.where(is_member & is_new), winners_stay)
+    return Deduplicated(_with_groups(looked_up, materialize(amended_slots.union(_groups(looked_up.where(~is_member))))))
 
 
 @dataclass(frozen=True)
@@ -97,13 +98,18 @@ class DigestIndex:
     shards: int
 
     @classmethod
-    def build(cls, groups: DataFrame) -> DigestIndex:
+    def of(cls, groups: DataFrame, expected_rows: int) -> DigestIndex:
         """Index rows of ``digest``, ``keep_id``, ``keep_chars`` and ``group_size``. No digest may occur twice."""
-        groups = materialize(groups.select("digest", *_GROUP))
-        needed = math.ceil(groups.count() / DIGESTS_PER_SHARD)
-        shards = min(max(needed, 4 * shuffle_partitions(groups)), MAX_SHARDS)
-        table = _with_shard(groups, shards).groupBy("shard").applyInArrow(_build_shard, _SHARD_SCHEMA)
-        return cls(materialize(table), shards)
+        shards = min(max(math.ceil(expected_rows / DIGESTS_PER_SHARD), 4 * shuffle_partitions(groups)), MAX_SHARDS)
+        sharded = _with_shard(groups.select("digest", *_GROUP), shards)
+        return cls(sharded.groupBy("shard").applyInArrow(_build_shard, _SHARD_SCHEMA), shards)
+
+    @classmethod
+    def build(cls, groups: DataFrame) -> DigestIndex:
+        """As ``of``, but stored, for more than one use."""
+        groups = materialize(groups)
+        index = cls.of(groups, groups.count())
+        return cls(materialize(index.table), index.shards)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DigestIndex:
@@ -128,8 +134,9 @@ class DigestIndex:
         lanes, each of which gets a copy of the shard. Shards that no row needs are not shuffled.
         """
         sharded = _with_shard(rows, self.shards)
-        loads = materialize(sharded.groupBy("shard").count())
-        per_lane = min(2 * (loads.agg(F.avg("count")).first()[0] or 1), LOOKUPS_PER_GROUP)
+        loads = sharded.groupBy("shard").count().toArrow()
+        per_lane = min(2 * (pc.mean(loads["count"]).as_py() or 1), LOOKUPS_PER_GROUP)
+        loads = rows.sparkSession.createDataFrame(loads)
         lanes = F.broadcast(loads.select("shard", F.ceil(F.col("count") / per_lane).alias("lanes")))
         queries = sharded.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64(row_id), "lanes"))
         copies = self.table.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
@@ -149,25 +156,21 @@ def _groups(rows: DataFrame) -> DataFrame:
     return rows.groupBy("digest").agg(winner, F.max("n_chars"), F.count("*")).toDF("digest", *_GROUP)
 
 
-def _with_groups(rows: DataFrame, groups: DataFrame, size: str) -> DataFrame:
-    """Left-join rows to the groups of their digests, splitting those whose column ``size`` is large."""
-    groups = materialize(groups)
-    sizes = groups.select("digest", F.col(size).alias("count"))
-    return salted_join(rows, groups, ["digest"], "doc_id", "left", sizes, ROWS_PER_SALT)
-
-
-def _counting_new_copies(members: DataFrame, is_new: Column, winners_stay: bool) -> DataFrame:
-    """Amend the members' slots by the copies that the history has not counted."""
-    challenger = F.min(F.struct(-F.col("n_chars"), "doc_id", "n_chars")).alias("challenger")
-    grown_size = (F.max("group_size") + F.count("*")).alias("grown_size")
-    amended = _with_groups(members, members.where(is_new).groupBy("digest").agg(challenger, grown_size), "grown_size")
-    wins = F.lit(not winners_stay) & (F.col("challenger.n_chars") > F.col("keep_chars"))
-    changes = {
-        "keep_id": F.when(wins, F.col("challenger.doc_id")),
-        "keep_chars": F.when(wins, F.col("challenger.n_chars")),
-        "group_size": F.col("grown_size"),
-    }
-    return amended.withColumns({name: F.coalesce(new, name) for name, new in changes.items()}).select(members.columns)
+def _counting_in(new_members: DataFrame, winners_stay: bool) -> DataFrame:
+    """The slots that the members found, amended by these copies. A winner, being older, keeps its place in a tie."""
+    outgrows = F.lit(not winners_stay) & (F.col("n_chars") > F.col("keep_chars"))
+    challenger = F.min(F.when(outgrows, F.struct(-F.col("n_chars"), "doc_id", "n_chars")))
+    slots = new_members.groupBy("digest", *_GROUP).agg(challenger.alias("longer"), F.count("*").alias("copies"))
+    winner = F.coalesce("longer.doc_id", "keep_id"), F.coalesce("longer.n_chars", "keep_chars")
+    return slots.select("digest", *winner, F.col("group_size") + F.col("copies")).toDF("digest", *_GROUP)
+
+
+def _with_groups(looked_up: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give rows the group of their digest in place of their slot, if ``groups`` has one. Large groups are split."""
+    sizes = groups.select("digest", F.col("group_size").alias("count"))
+    newer = groups.select("digest", F.struct(*_GROUP).alias("newer"))
+    joined = salted_join(looked_up, newer, ["digest"], "doc_id", "left", sizes, ROWS_PER_SALT)
+    return joined.withColumns({name: F.coalesce(f"newer.{name}", name) for name in _GROUP}).drop("newer")
 
 
 def _with_shard(rows: DataFrame, shards: int) -> DataFrame:

@@ -66,24 +66,23 @@ def near_duplicates(
         forest = _with_remaining_links(forest, unsettled, min_percent)
 
     groups = with_component(representatives, forest).select("set_digest", "component_id")
-    grouped = _lookup(with_words, groups, ["set_digest"], representatives)
-    alone = documents.where(F.col("size") == 0).withColumn("component_id", F.col("doc_id"))
-    kept = F.col("doc_id") == F.col("component_id")
-    return grouped.unionByName(alone).select(
-        "doc_id", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")
-    )
+    keyed = documents.withColumn("set_digest", F.when(F.col("size") > 0, F.col("set_digest")))
+    grouped = salted_join(keyed, groups, ["set_digest"], "doc_id", "left", representatives, ROWS_PER_SALT)
+    root = F.coalesce("component_id", "doc_id")
+    kept = F.col("doc_id") == root
+    return grouped.select("doc_id", F.col("size").alias("n_shingles"), root.alias("component_id"), kept.alias("kept"))
 
 
 def _with_remaining_links(forest: DataFrame, unsettled: DataFrame, min_percent: int) -> DataFrame:
-    prefixes, sets = _prefixes(unsettled, min_percent), unsettled.drop("component_id")
+    prefixes, sets, grown = _prefixes(unsettled, min_percent), unsettled.drop("component_id"), forest
     if prefixes.isEmpty():
         return forest
     hot = materialize(prefixes.groupBy("shingle").count().where(F.col("count") > ROWS_PER_SALT))
     for search in (_likeliest_pairs, partial(_remaining_pairs, sets=sets, min_percent=min_percent)):
-        pairs = search(materialize(with_component(prefixes, forest)), hot)
+        pairs = search(prefixes if grown is forest else materialize(with_component(prefixes, grown)), hot)
         if not pairs.isEmpty() and not (links := _confirmed(pairs, sets, min_percent)).isEmpty():
-            forest = connected_components(forest.union(links))
-    return forest
+            grown = connected_components(grown.union(links))
+    return grown
 
 
 def _signatures(texts: DataFrame, shingle_words: int, bands: int, band_slots: int) -> DataFrame:
@@ -131,7 +130,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _pivot_pairs(members: DataFrame, min_percent: int) -> DataFrame:
     close_in_size = 100 * F.col("pivot_size") >= min_percent * F.col("size")
     others = members.where((F.col("doc_id") != F.col("pivot")) & close_in_size)
-    return materialize(others.select("doc_id", F.col("pivot").alias("partner")).distinct())
+    return others.select("doc_id", F.col("pivot").alias("partner")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -162,10 +161,11 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
         "doc_id", "component_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
     )
     frequent_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
-    ordered = _across_components(shingles, "shingle").groupBy("doc_id", "size").agg(frequent_first.alias("shared"))
-    placed = ordered.select("doc_id", "size", F.posexplode("shared").alias("place", "shingle"))
+    document = ["doc_id", "component_id", "size"]
+    ordered = _across_components(shingles, "shingle").groupBy(document).agg(frequent_first.alias("shared"))
+    placed = ordered.select(*document, F.posexplode("shared").alias("place", "shingle"))
     reach = _reach(F.col("place").cast("long") + 1, min_percent)
-    reaching = placed.select("doc_id", "size", "shingle", reach.alias("reach"))
+    reaching = placed.select(*document, "shingle", reach.alias("reach"))
     return reaching.where(100 * F.col("reach") >= min_percent * F.col("size"))
 
 

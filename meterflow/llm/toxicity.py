@@ -106,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 10_000
     below 0.5 if there are no labels at all.
     """
     given = labels.select(document_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).dropna()
-    usable = materialize(given.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    usable = given.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     classes = [F.col("label") == label for label in range(len(CLASSES))]
     n_ordinary, n_toxic = usable.agg(*map(F.count_if, classes)).first()
     sample = [usable.where(own).orderBy(F.xxhash64("doc_id")).limit(max_per_class) for own in classes]
