@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.parsing import parsed_once
 from meterflow.operators.lookback import BLOCK_ROWS, BLOCKS_PER_SALT, LOOK_BACK
 from meterflow.operators.readings import SERIES_ORDER
 from meterflow.operators.scaling import BOUNDS, scaled
@@ -158,5 +159,5 @@ def _blocks_per_split(runs: DataFrame, drop_last: bool) -> DataFrame:
         "split",
         *BOUNDS,
         (F.col("first") - F.col("split_start")).alias("block"),
-        F.transform(F.sequence("first", F.col("end") - 1), entry).alias("rows"),
+        parsed_once(rows=F.transform(F.sequence("first", F.col("end") - 1), entry)),
     )
