@@ -187,14 +187,23 @@ def _per_class(codes: np.ndarray, labels: np.ndarray, size: int) -> list[np.ndar
     return [np.bincount(codes[labels == label], minlength=size) for label in range(len(CLASSES))]
 
 
+def _holdings(codes: np.ndarray, holders: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a code and the number of a text that holds it."""
+    return np.divmod(run_lengths(np.sort(codes.astype(np.int64) * n_texts + holders, axis=None))[0], n_texts)
+
+
+def _word_holdings(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    n_texts = len(words.counts)
+    return _holdings(words.codes, np.repeat(np.arange(n_texts), words.counts), n_texts)
+
+
 def _count_texts(examples: DataFrame) -> DataFrame:
     """How many ``ordinary`` and ``toxic`` texts hold each ``word``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
             words = _plain_words(batch["text"])
-            uses = words.codes.astype(np.int64) * len(batch) + np.repeat(np.arange(len(batch)), words.counts)
-            codes, holders = np.divmod(run_lengths(np.sort(uses))[0], len(batch))
+            codes, holders = _word_holdings(words)
             counts = _per_class(codes, batch["label"].to_numpy()[holders], len(words.vocabulary))
             yield pa.record_batch([words.vocabulary, *counts], ["word", *CLASSES])
 
@@ -202,6 +211,21 @@ def _count_texts(examples: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in CLASSES))
 
 
+def _count_stem_texts(examples: DataFrame) -> DataFrame:
+    """Partial counts of the ``texts`` that hold any word with each ``stem``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches):
+            words = _plain_words(batch["text"])
+            codes, holders = _word_holdings(words)
+            keys = _stem_keys(words.vocabulary)[:, 1:]
+            stems, of_words = np.unique(keys, return_inverse=True)
+            held, _ = _holdings(of_words.reshape(keys.shape)[codes], holders[:, None], len(batch))
+            yield pa.record_batch([stems, np.bincount(held, minlength=len(stems))], ["stem", "texts"])
+
+    return examples.select("text").mapInArrow(count, "stem long, texts long")
+
+
 def _count_pairs(examples: DataFrame) -> DataFrame:
     """How often, in ``ordinary`` and in ``toxic`` texts, the word with a ``key`` follows the one with a ``context``."""
 
@@ -222,7 +246,8 @@ def _lexicon(examples: DataFrame) -> DataFrame:
 
     A word that ordinary texts lack only has to beat chance; the lift asked of it grows as they use it. It takes
     its stem's evidence where that is more, less what its own texts say against it. A stem is judged without its
-    strongest word, or "worthless" alone would make "word" and "work" toxic.
+    strongest word, or "worthless" alone would make "word" and "work" toxic. It also needs a second toxic text,
+    or a single one with many forms of a harmless word would make them all toxic.
     """
     words, (ordinary, toxic), g = materialize(_count_texts(examples)), map(F.col, CLASSES), F.col("evidence")
     all_ordinary, all_toxic = words.agg(*map(F.sum, CLASSES)).first()
@@ -230,7 +255,9 @@ def _lexicon(examples: DataFrame) -> DataFrame:
 
     cut = words.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.length("word") >= F.col("length"))
     cut = cut.withColumn("stem", F.xxhash64(F.concat(F.left("word", "length"), F.lit(_STEM_MARK))))
-    pooled = cut.groupBy("stem").agg((F.sum(toxic) - F.max(toxic)).alias("toxic"), F.sum(ordinary).alias("ordinary"))
+    counts = cut.unionByName(_count_stem_texts(examples.where(F.col("label") == 1)), allowMissingColumns=True)
+    witnesses = F.when(F.sum("texts") > 1, F.sum(toxic) - F.max(toxic)).otherwise(0)
+    pooled = counts.groupBy("stem").agg(witnesses.alias("toxic"), F.sum(ordinary).alias("ordinary"))
     stems = materialize(pooled.select("stem", _evidence(MIN_LIFT * odds)).where(g > 0))
     best_stem = F.max(F.struct(g, -F.col("length"), "stem")).alias("best")
     stemmed = words.join(lookup_join(cut, stems, "stem", "word").groupBy("word").agg(best_stem), "word", "left")

@@ -73,7 +73,8 @@ def weights_by_hand(examples):
     words, of_stems = {*holding[0], *holding[1]}, {}
     for stem in {word[:length] for word in words for length in range(3, min(len(word), 8) + 1)}:
         ordinary, toxic = ([texts[word] for word in words if word.startswith(stem)] for texts in holding)
-        of_stems[stem] = evidence(sum(ordinary), sum(toxic) - max(toxic), 3)
+        if sum(f" {stem}" in f" {text}" for text, label in examples if label) > 1:
+            of_stems[stem] = evidence(sum(ordinary), sum(toxic) - max(toxic), 3)
     stems = sorted((stem for stem, g in of_stems.items() if g > 0), key=lambda stem: (-of_stems[stem], stem))
     g = {f"{stem}-": of_stems[stem] for stem in stems}
     for word in words:
@@ -128,10 +129,18 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores_by_joins(spark, mo
 
 
 def test_a_very_long_labelled_text_is_learned_to_its_end(spark, model, examples):
-    without_stems = [f"{number:02}" for number in range(100)]
-    grown = fitted(spark, [*examples[:400], (" ".join([*without_stems * 3000, "utter snarf"]), 1)])
+    grown = fitted(spark, [*examples[:400], (" ".join([*fresh_words("long", 100) * 3000, "utter snarf"]), 1)])
     assert grown.pairs.count() == model.pairs.count() + 103
-    assert scored(spark, grown, ["v1 snarf v2", "v1 42 v2"]) == [1, 0]
+    assert scored(spark, grown, ["v1 snarf v2", "v1 wlongx1 v2"]) == [1, 0]
+
+
+def test_forms_of_a_stem_are_evidence_only_if_several_texts_hold_them(spark, examples):
+    in_one_text, scattered = ([f"{stem}{ending}" for ending in range(40)] for stem in ("lantern", "zibbet"))
+    rows = [(" ".join([*in_one_text, "snarf"]), 1)]
+    rows += [(*texts_with(form, 1, seed), 1) for seed, form in enumerate(scattered)]
+    model = fitted(spark, examples[:400] + rows)
+    texts = [f"v1 {word} v2" for word in ("lantern7", "lanterns", "zibbet7", "zibbets")]
+    assert scored(spark, model, texts) == [0, 0, 1, 1]
 
 
 def test_case_punctuation_and_unseen_endings_hide_no_insult(spark, model):
