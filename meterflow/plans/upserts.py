@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.changes import KEPT
 from meterflow.functions.dates import moment
 from meterflow.operators.features import training_table
-from meterflow.operators.increments import METER_DAY, days_in_reach, month_partition, training_changes
+from meterflow.operators.increments import METER_DAY, days_in_reach, month_partition, partition_days, training_changes
 from meterflow.operators.readings import valid_readings
 from meterflow.operators.resample import daily_totals, resample_daily_sum
 from meterflow.operators.weather import STATION_DAY, normalize_weather, weather_changes
@@ -60,5 +60,6 @@ def refresh_training_table(
     daily.merge(valid_readings(raw.where(~in_first_load)), "reading_id")
     for label in daily.table.labels(missing_from=table):
         in_reach = days_in_reach(daily.table.read_label(label))
-        table.upsert(training_changes(table.read_near(in_reach), daily.table.read_near(in_reach), in_reach), label)
+        months = partition_days(in_reach)
+        table.upsert(training_changes(table.read_near(months), daily.table.read_near(months), in_reach), label)
     return table.read()

@@ -48,6 +48,6 @@ class DailyTable:
             self._count_in(self._increments.read_label(label), label)
 
     def _count_in(self, totals: DataFrame, label: str) -> None:
-        old_spans = self.spans.read().join(totals, "meter_id", "left_semi")
+        old_spans = self.spans.read().join(totals.select("meter_id").distinct(), "meter_id", "left_semi")
         self.table.upsert(daily_changes(self.table.read_near(totals), old_spans, totals), label)
         self.spans.upsert(day_spans(span_ends(old_spans).union(totals.select(METER_DAY))), label)

@@ -1,8 +1,12 @@
 """Merges can be interrupted and repeated, and do not go back to the first load."""
 
+import re
+from datetime import date
+
 import pyarrow.compute as pc
 import pytest
 
+from meterflow.operators import increments
 from meterflow.plans import upserts, upserts_sql
 from meterflow.sources import store
 from tests import fleet
@@ -66,3 +70,18 @@ def test_an_interrupted_refresh_finishes_from_the_increment_alone(spark, odd_fle
     for _ in range(2):
         refreshed = upserts.refresh_training_table(spark, first_load_gone, out_dir)
     assert_same_rows(refreshed, run_sql(upserts_sql.REFRESH_TRAINING_TABLE, odd_fleet))
+
+
+def test_a_refresh_broadcasts_no_table_of_days(spark, odd_fleet, tmp_path, monkeypatch, capsys):
+    write = store.StoredTable._write
+    monkeypatch.setattr(store.StoredTable, "_write", lambda *given: given[1].explain() or write(*given))
+    upserts.refresh_training_table(spark, odd_fleet, str(tmp_path)).explain()
+    joins = re.findall(r"(\w+Join) \[meter_id#\d+L, day#", capsys.readouterr().out)
+    assert set(joins) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(("last", "months"), [(date(2024, 1, 31), 1), (date(2024, 3, 1), 3), (date(9999, 12, 31), 120)])
+def test_a_span_gives_one_day_for_each_partition_that_it_touches(spark, last, months):
+    spans = spark.createDataFrame([(date(2024, 1, 31), last)], "first_day date, last_day date")
+    touched = increments.partition_days(spans).select(increments.month_partition()).collect()
+    assert [part for (part,) in touched] == [(2024 * 12 + 1 + month) % 120 for month in range(months)]
