@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 
@@ -131,3 +132,35 @@ def test_each_meter_gets_a_network_or_is_listed_as_skipped(spark, odd_fleet, tmp
     assert (rows.actual_kw - rows.predicted_kw).abs().mean() < (rows.actual_kw - own_mean).abs().mean()
     assert column(stored(spark, tmp_path, "meters_without_network"), "meter_id") == [fleet.LONE, fleet.UNLISTED]
     assert stored(spark, tmp_path, "meter_power_models").dropna().count() == 7
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_training_step_allocates_no_gates_of_its_own(monkeypatch):
+    def measured(*given):
+        peaks.append(peak_bytes(lambda: gradient(*given)))
+        return gradient(*given)
+
+    peaks, values = [], np.random.default_rng(0).random(300, np.float32)
+    monkeypatch.setattr(lstm_epochs, "gradient", measured)
+    Progress.start(NetworkSettings()).measure((0, values, np.arange(210), values, np.arange(1)))
+    assert len(peaks) == 3 and min(peaks) < np.empty((3, 100, 70), np.float32).nbytes
+
+
+@pytest.mark.parametrize(("units", "batch_size", "dropout"), [(100, 70, 0.2), (5, 7, 0.35), (3, 9, 0.0)])
+def test_dropout_is_what_uniform_draws_batch_by_batch_would_give(monkeypatch, units, batch_size, dropout):
+    masks, values = [], np.random.default_rng(0).random(700, np.float32)
+    monkeypatch.setattr(lstm_epochs, "gradient", lambda *given: masks.append(given[2].copy()) or gradient(*given))
+    settings = NetworkSettings(units=units, batch_size=batch_size, dropout=dropout)
+    Progress.start(settings).measure((3, values, np.arange(653), values, np.arange(1)))
+    random = np.random.default_rng([settings.seed, 1, 3])
+    assert sum(mask.shape[1] for mask in masks) == 653
+    for mask in masks:
+        assert np.array_equal(mask, (random.random(mask.shape, np.float32) >= dropout) * np.float32(1 / (1 - dropout)))
