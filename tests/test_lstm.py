@@ -3,6 +3,7 @@ from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterflow.models import lstm_epochs
@@ -164,3 +165,12 @@ def test_dropout_is_what_uniform_draws_batch_by_batch_would_give(monkeypatch, un
     assert sum(mask.shape[1] for mask in masks) == 653
     for mask in masks:
         assert np.array_equal(mask, (random.random(mask.shape, np.float32) >= dropout) * np.float32(1 / (1 - dropout)))
+
+
+def test_forecasting_many_blocks_takes_little_more_memory_than_the_forecasts():
+    random = np.random.default_rng(0)
+    model = PowerModel(random.normal(0, 0.3, PowerModel.zeros(units=2).weights.shape))
+    blocks = pa.array([random.random(length) for length in [1054, 0, 1054, 30, 1054, 31, 1054] * 200])
+    forecasts = model.forecast_lists(blocks)
+    assert forecasts == pa.concat_arrays([model.forecast_lists(blocks[i : i + 1]) for i in range(len(blocks))])
+    assert peak_bytes(lambda: model.forecast_lists(blocks)) < 1.3 * forecasts.nbytes
