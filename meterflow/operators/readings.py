@@ -13,6 +13,7 @@ from meterflow.functions.parsing import coerce_numeric, finite, parse_timestamp,
 
 READING_COLUMNS = ["reading_id", "meter_id", "ts", "power_kw"]
 RAW_TEXT_COLUMNS = ["reading_date", "reading_time", "global_active_power"]
+STATUSES = ["ok", "no_meter", "bad_time", "bad_power"]
 SERIES_ORDER = ["ts", "reading_id"]
 MONTH_PARTITION = "year_month"
 # Testing a date's text for more months than this costs more than parsing it.

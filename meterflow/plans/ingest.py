@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from meterflow.errors import BadDataError
 from meterflow.functions.measures import power_to_energy
 from meterflow.operators.quality import series_profile
-from meterflow.operators.readings import READING_COLUMNS, parse_readings, triage_readings
+from meterflow.operators.readings import READING_COLUMNS, STATUSES, parse_readings, triage_readings
 from meterflow.sources import meter_files, weather_files
 from meterflow.sources.scratch import scratch_scope
-from meterflow.sources.store import Outputs, StoredTable
+from meterflow.sources.store import Outputs, StoredTable, open_partitions
 from meterflow.sources.tables import read_table, stored_table, table_location
 
 
@@ -21,7 +21,8 @@ def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     raw = read_table(spark, data_dir, "meter_readings")
     triaged = triage_readings(raw, strict).withColumn("energy_kwh", power_to_energy(F.col("power_kw")))
-    stored = Outputs(spark, out_dir).write("readings", triaged, ["status"])
+    with open_partitions(spark, len(STATUSES)):
+        stored = Outputs(spark, out_dir).write("readings", triaged, ["status"])
     if (written := stored.count()) != (read := raw.count()):
         raise BadDataError(f"The archive has {read} rows, but {written} were kept or set aside.")
     return stored.where(F.col("status") == "ok").select(*READING_COLUMNS, "energy_kwh")

@@ -14,7 +14,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
@@ -33,6 +34,7 @@ COMPACT_AFTER = 32
 
 COMMIT_MARKER = "_commit.json"
 _PART = "part"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _FOLDER_NAME = re.compile(r"version=(\d{10})\.(full|added)\.([^/]*)")
 
 
@@ -213,6 +215,21 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within the block, a task writes up to ``most`` partitions side by side instead of sorting all its rows first."""
+    before = spark.conf.get(_OPEN_FILES, None)
+    # Spark falls back on sorting as soon as it has opened as many files as it may.
+    spark.conf.set(_OPEN_FILES, most + 1)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES)
+        else:
+            spark.conf.set(_OPEN_FILES, before)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that Catalyst knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
