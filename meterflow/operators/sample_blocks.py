@@ -68,9 +68,10 @@ def _cut_partition(batches: Iterator[pa.RecordBatch], part_rows: int, run_rows:
     for batch in batches:
         meters = batch["meter_id"].to_numpy()
         if held and held[0]["meter_id"][0].as_py() != meters[-1]:
-            ended = int(meters.searchsorted(meters[-1]))
-            yield _runs(pa.concat_batches([*held, batch[:ended]]), number, continues, False, run_rows)
-            held, batch, number, continues = [], batch[ended:], number + 1, False
+            rows = pa.concat_batches([*held, batch])
+            ended = int(rows["meter_id"].to_numpy().searchsorted(meters[-1]))
+            yield _runs(rows[:ended], number, continues, False, run_rows)
+            held, batch, number, continues = [], rows[ended:], number + 1, False
         elif sum(map(len, held)) >= part_rows:
             yield _runs(pa.concat_batches(held), number, continues, True, run_rows)
             held, number, continues = [], number + 1, True
