@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.models.arrays import aligned, at_valid_rows
 from meterflow.models.saved import load_model, save_model
-from meterflow.operators.lookback import BLOCKS_PER_SALT, LOOK_BACK, unpack_forecasts
+from meterflow.operators.lookback import BLOCKS_PER_SALT, LOOK_BACK, shorter_blocks, unpack_forecasts
 from meterflow.operators.skew import salted_join
 
 GATES = ("input", "output", "cell")
@@ -23,6 +23,8 @@ _UNIT_COLUMNS = [f"{gate}_{part}" for gate in GATES for part in ("weights", "bia
 _SCORING_BATCH = 128
 # A task receives thousands of blocks at once, but holds the working arrays of only this many.
 _LISTS_AT_ONCE = 32
+# Spark hands over a fixed number of rows at once, so short blocks keep a batch to a few megabytes.
+_SAMPLES_PER_LIST = 96
 
 
 class PowerModel:
@@ -102,7 +104,8 @@ class PowerModel:
         def forecast(scaled: pa.Array) -> pa.Array:
             return self.forecast_lists(scaled)
 
-        return unpack_forecasts(blocks.withColumn("forecasts", F.arrow_udf(forecast, "array<double>")("rows.scaled")))
+        short = shorter_blocks(blocks, _SAMPLES_PER_LIST)
+        return unpack_forecasts(short.withColumn("forecasts", F.arrow_udf(forecast, "array<double>")("rows.scaled")))
 
     def forecast_lists(self, scaled: pa.Array) -> pa.Array:
         """For each list of scaled values, the predictions of those that have a full history."""

@@ -78,6 +78,14 @@ def history_blocks(
     )
 
 
+def shorter_blocks(blocks: DataFrame, samples: int) -> DataFrame:
+    """Cut blocks into overlapping ones of at most that many ``samples``. ``block`` stays 0 only for a series' first."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("rows") - LOOK_BACK - 1, F.lit(0)), F.lit(samples))
+    pieces = F.transform(starts, lambda start: F.slice("rows", start + 1, samples + LOOK_BACK))
+    cut = blocks.select(*(name for name in blocks.columns if name != "rows"), F.posexplode(pieces).alias("_no", "rows"))
+    return cut.withColumn("block", F.col("block") + F.col("_no")).drop("_no")
+
+
 def _entries(blocks: DataFrame, field: str) -> DataFrame:
     """A row per entry: its ``index``, the entry as ``row``, and ``field`` of all but the last as ``leading``."""
     # Catalyst would move a bare ``rows.field`` above the explode, and so copy the array for every entry.

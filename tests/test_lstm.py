@@ -174,3 +174,29 @@ def test_forecasting_many_blocks_takes_little_more_memory_than_the_forecasts():
     forecasts = model.forecast_lists(blocks)
     assert forecasts == pa.concat_arrays([model.forecast_lists(blocks[i : i + 1]) for i in range(len(blocks))])
     assert peak_bytes(lambda: model.forecast_lists(blocks)) < 1.3 * forecasts.nbytes
+
+
+@pytest.mark.parametrize("readings", [20, 158, 2600])
+def test_the_network_is_handed_short_lists_and_still_predicts_every_sample(spark, readings):
+    class Frugal(PowerModel):
+        def forecast_lists(self, scaled):
+            if len(scaled.flatten()) > 128 * len(scaled):
+                raise MemoryError("A full batch of lists this long takes more than ten megabytes.")
+            return super().forecast_lists(scaled)
+
+    series = split_series(
+        spark.range(readings).selectExpr(
+            "id AS reading_id",
+            "1L AS meter_id",
+            "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, int(id)) AS ts",
+            "sin(id / 5) AS power_kw",
+        )
+    )
+    model = Frugal(np.random.default_rng(0).normal(0, 0.3, PowerModel.zeros(units=2).weights.shape))
+    forecasts = model.predict_blocks(history_blocks(series)).toArrow().sort_by("reading_id").to_pandas()
+    assert forecasts.reading_id.is_unique and len(forecasts) == readings - 2
+    power = np.sin(np.arange(readings) / 5)
+    for _, own in forecasts.groupby("split"):
+        expected = model.predict(own.scaled.to_numpy(), np.arange(len(own) - 30)) * np.ptp(power) + power.min()
+        assert own.predicted_kw[:30].isna().all()
+        assert own.predicted_kw[30:].to_numpy() == pytest.approx(expected, abs=1e-12)
