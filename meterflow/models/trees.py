@@ -51,15 +51,20 @@ class Trees:
             return self._follow_paths(values)
         columns = np.ascontiguousarray(values.T)
 
-        # In trees this shallow, testing every split on whole columns beats following each row's path.
-        def leaf_below(node: int) -> np.ndarray | np.int32:
+        # In trees this shallow, testing every split on whole columns beats following each row's path. Counted from
+        # their root, the node numbers of most trees take only a byte a row.
+        def leaf_below(node: int, root: int, kind: type) -> np.ndarray | np.integer:
             if node not in self._splits:
-                return np.int32(node)
+                return kind(node - root)
             feature, limit, left, right = self._splits[node]
-            if_left, if_right = leaf_below(left), leaf_below(right)
-            return if_left + (columns[feature] >= limit) * (if_right - if_left)
+            if_left, if_right = leaf_below(left, root, kind), leaf_below(right, root, kind)
+            return if_left + (columns[feature] >= limit).view(np.int8) * (if_right - if_left)
 
-        return (np.broadcast_to(leaf_below(root), len(values)) for root in self._roots)
+        def walk(root: int, end: int) -> np.ndarray:
+            leaf = leaf_below(root, root, np.min_scalar_type(root - end).type)
+            return np.broadcast_to(np.add(leaf, root, dtype=np.int32), len(values))
+
+        return map(walk, self._roots, [*self._roots[1:], self._nodes])
 
     def _follow_paths(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """``leaves`` level by level. For few rows, a call per split would cost more than the work in it."""
