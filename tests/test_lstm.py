@@ -200,3 +200,16 @@ def test_the_network_is_handed_short_lists_and_still_predicts_every_sample(spark
         expected = model.predict(own.scaled.to_numpy(), np.arange(len(own) - 30)) * np.ptp(power) + power.min()
         assert own.predicted_kw[:30].isna().all()
         assert own.predicted_kw[30:].to_numpy() == pytest.approx(expected, abs=1e-12)
+
+
+def test_meters_with_one_shard_share_their_dropout_draws(monkeypatch):
+    masks, values = [], np.random.default_rng(0).random(700, np.float32)
+    progress = Progress.start(NetworkSettings(units=5, batch_size=7))
+    random = np.random.default_rng([progress.settings.seed, 1, 0])
+    progress.measure((0, values, np.arange(40), values, np.arange(1)))
+    monkeypatch.setattr(np.random, "default_rng", lambda seed: pytest.fail("The dropout was drawn again."))
+    monkeypatch.setattr(lstm_epochs, "gradient", lambda *given: masks.append(given[2].copy()) or gradient(*given))
+    progress.measure((0, values, np.arange(lstm_epochs.SAMPLES_PER_SHARD) % 653, values, np.arange(1)))
+    assert sum(mask.shape[1] for mask in masks) == lstm_epochs.SAMPLES_PER_SHARD
+    for mask in masks:
+        assert np.array_equal(mask, (random.random(mask.shape, np.float32) >= 0.2) * np.float32(1.25))
