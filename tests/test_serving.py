@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from meterflow.errors import InvalidModelError, MissingInputError, MissingModelError
+from meterflow.errors import InvalidModelError, MissingInputError, MissingModelError, NotEnoughDataError
 from meterflow.models import saved
 from meterflow.models.anomaly import AnomalyModel
 from meterflow.models.energy import EnergyModel
@@ -89,3 +89,14 @@ def test_the_whole_system_resumes_without_retraining_and_serves_its_own_models(s
     assert_same_rows(stored(spark, out_dir, "month_forecasts"), run_sql(energy_scoring_sql.MONTH_BACKTEST, trained))
     assert_same_rows(stored(spark, out_dir, "predictions").select(predictions.column_names), predictions)
     assert (sum(column(summary, "messages")), sum(column(summary, "alerts"))) == (len(predictions), len(alerts))
+
+
+def test_the_served_network_trains_on_blocks_without_ids_or_times(spark, odd_fleet, tmp_path, monkeypatch):
+    def look(blocks):
+        raise NotEnoughDataError(*blocks.schema["rows"].dataType.elementType.names)
+
+    Inputs(spark, odd_fleet).energy_model().save(spark, f"{tmp_path}/energy_model")
+    monkeypatch.setattr(serving, "fit_lstm", look)
+    with pytest.raises(NotEnoughDataError) as stop:
+        serving.train_and_serve_all(spark, odd_fleet, str(tmp_path))
+    assert stop.value.args == ("position", "power_kw", "scaled")
